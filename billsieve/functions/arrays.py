@@ -1,0 +1,13 @@
+"""Helpers for expressions over arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
