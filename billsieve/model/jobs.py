@@ -12,6 +12,7 @@ from billsieve.ledger.store import read_ledger_tables
 from billsieve.model import scaling, text_vectors
 from billsieve.model.classifier import model_folder, saved_model, train_and_save
 from billsieve.model.features import Features
+from billsieve.model.sentence_model import load_sentence_model
 from billsieve.model.split import assign_splits, rows_of, save_splits
 from billsieve.model.text_vectors import HashedWords, TextModel
 from billsieve.session import output_folder
@@ -52,6 +53,15 @@ def description_vectors(
     return text_vectors.embed_descriptions(_labelled_lines(spark, data_dir), vectors)
 
 
+def pretrained_description_embeddings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sentence_model_dir: str
+) -> DataFrame:
+    """Write each distinct description's embedding by a pretrained sentence model that was exported to ONNX."""
+    out_dir = output_folder(spark, out_dir)
+    embedded = description_vectors(spark, data_dir, out_dir, text_model=load_sentence_model(spark, sentence_model_dir))
+    return write_table(embedded, out_dir, "description_embeddings")
+
+
 def assemble_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_model: TextModel | None = None
 ) -> DataFrame:

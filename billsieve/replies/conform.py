@@ -47,7 +47,7 @@ def _filled(blank: dict | list | str, path: str) -> Column:
         layout = ",".join(f"{json.dumps(key)}:%s" for key in blank)
         return F.format_string(f"{{{layout}}}", *[_filled(part, f"{path}.{key}") for key, part in blank.items()])
     if isinstance(blank, list):
-        return F.concat(F.lit("["), F.concat_ws(",", path), F.lit("]"))
+        return F.concat_ws("", F.lit("["), F.array_join(path, ",", "null"), F.lit("]"))
     return F.coalesce(f"{path}.source", F.lit('""'))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,24 +36,30 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def read_bytes(spark: SparkSession, path: str, limit: int = 1 << 30) -> bytes:
+    """The content of a file, which may not be larger than ``limit``."""
+    system, location = _locate(spark, path)
+    if system.getFileStatus(location).getLen() > limit:
+        raise ValueError(f"{path} is larger than {limit} bytes")
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, replacing an earlier one."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a JSON file."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a value as a JSON file, replacing an earlier one."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(bytearray(json.dumps(value, indent=2), "utf-8"))
-    finally:
-        stream.close()
+    write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
 def rename_to_new(spark: SparkSession, source: str, target: str) -> None:

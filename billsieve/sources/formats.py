@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values as they are.
-_CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A CSV file with line breaks inside values is read by one task, so no file may grow without bound.
 _ROWS_PER_CSV_FILE = 500_000
@@ -15,13 +23,13 @@ _ROWS_PER_CSV_FILE = 500_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write standard CSV files with a header, replacing earlier ones. Null and '' are written alike."""
-    options = {"quoteAll": True, "maxRecordsPerFile": _ROWS_PER_CSV_FILE, **_CSV_DIALECT, **_KEEP_SPACES}
+    options = {"quoteAll": True, "maxRecordsPerFile": _ROWS_PER_CSV_FILE, **_CSV_DIALECT}
     rows.write.options(**options).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read standard CSV files whose header matches ``schema``. Empty cells are null; damaged rows fail."""
-    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **_CSV_DIALECT, **_KEEP_SPACES}
+    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **_CSV_DIALECT}
     return spark.read.schema(schema).options(**options).csv(path)
 
 

@@ -47,7 +47,7 @@ def write_table(rows: DataFrame, folder: str, name: str, apart_by: str | None =
     """
     path = table_path(folder, name)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=apart_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*[f"`{name}`" for name in rows.columns])
 
 
 def as_declared(rows: DataFrame, schema: str) -> DataFrame:
