@@ -10,7 +10,7 @@ from billsieve.documents.versions import current_documents
 from billsieve.functions.money import or_zero, signed_amount, sum_of, unparsed_amount
 from billsieve.functions.strict_json import TEXT, Shape, elements, members, parse_object, record, views
 from billsieve.functions.text import empty_as_null
-from billsieve.session import cached, side_by_side
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import report
 from billsieve.sources.schemas import BANK_FIELDS, FLAT_HEADER, FLAT_TOTALS, LINE_NUMBERS
 from billsieve.sources.tables import counted, write_table
@@ -75,19 +75,19 @@ def flat_lines(parsed: DataFrame, *keep: str) -> DataFrame:
 def save_flat_lines(deliveries: DataFrame, out_dir: str) -> DataFrame:
     """Flatten the current documents into the table ``flat_items`` and quarantine the unreadable ones."""
     spark = deliveries.sparkSession
-    with cached(parse_documents(current_documents(deliveries))) as parsed:
-        items = or_zero(F.array_size(F.array_compact("invoice.line_items")))
-        tally, seen = counted(
-            parsed,
-            unreadable=F.count_if(F.isnull("invoice")),
-            without_items=F.count_if(F.isnotnull("invoice") & (items == 0)),
-            line_items=or_zero(F.sum(items)),
-        )
-        flat, _ = side_by_side(
-            spark,
-            lambda: write_table(flat_lines(parsed), out_dir, "flat_items"),
-            lambda: write_table(unreadable_documents(tally), out_dir, "unreadable_files"),
-        )
-        figures = dict(seen.get)
+    items = or_zero(F.array_size(F.array_compact("invoice.line_items")))
+    parsed, seen = counted(
+        parse_documents(current_documents(deliveries)),
+        unreadable=F.count_if(F.isnull("invoice")),
+        without_items=F.count_if(F.isnotnull("invoice") & (items == 0)),
+        line_items=or_zero(F.sum(items)),
+    )
+    parsed = checkpoint(parsed)
+    flat, _ = side_by_side(
+        spark,
+        lambda: write_table(flat_lines(parsed), out_dir, "flat_items"),
+        lambda: write_table(unreadable_documents(parsed), out_dir, "unreadable_files"),
+    )
+    figures = dict(seen.get)
     report(spark, out_dir, "flat_items", files=figures.pop("rows"), **figures)
     return flat

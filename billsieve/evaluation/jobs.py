@@ -95,3 +95,8 @@ def invoice_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage against leaked loss for every pass mark from 0% to 100%."""
     return leakage.sweep_thresholds(_scored(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per tenth of the score range whether scores can be read as probabilities."""
+    return metrics.calibration(_scored(spark, data_dir))

@@ -62,3 +62,14 @@ def class_report(scored: DataFrame) -> DataFrame:
     rows = zip([*CLASS_NAMES, "macro avg", "weighted avg"], [*figures, plain, weighted], [*supports, lines, lines])
     table = F.array(*[F.struct(F.lit(name), *values, support) for name, values, support in rows])
     return scored.agg(*outcome_counts()).select(F.inline(table).alias("class_name", "precision", "recall", "f1", "support"))
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of scores that occurs, counted from 0: the mean score beside the real share without loss."""
+    band = F.least(F.floor(F.col("pred_prob") * bands), F.lit(bands - 1)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("line_count"),
+        F.avg("pred_prob").alias("mean_pred_prob"),
+        F.avg("label_num").alias("share_without_loss"),
+        F.sum("saving_loss").alias("loss"),
+    )

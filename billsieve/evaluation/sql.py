@@ -108,3 +108,9 @@ SELECT threshold_pct, passed_lines,
     100 - 100 * passed_loss / (SELECT nullif(sum(saving_loss), 0) FROM scored_lines) AS saving_coverage_pct
 FROM passing
 """
+
+SCORE_CALIBRATION = """
+SELECT least(floor(pred_prob * 10), 9)::INT AS band, count(*) AS line_count, avg(pred_prob) AS mean_pred_prob,
+    avg(label_num) AS share_without_loss, sum(saving_loss) AS loss
+FROM scored_lines GROUP BY band
+"""

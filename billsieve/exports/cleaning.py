@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.dates import invoice_date
@@ -36,23 +38,22 @@ def missing_columns(lines: DataFrame) -> list[str]:
     return [name for name in COLUMN_KINDS if name not in lines.columns]
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def clean_lines(lines: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Clean each expected column that is there, by its kind, and turn '' into null in all other text.
 
     Amounts lose their sign, since a discount is printed with or without one. Flattened documents are
-    accepted too: each parsed amount and its ``_text`` column become one cleaned column.
+    accepted too: each parsed amount and its ``_text`` column become one cleaned column. Cleaning twice
+    changes nothing. ``only`` limits the work to some of the columns.
     """
-    types = dict(lines.dtypes)
-    parsed = [name for name in EXPECTED_COLUMNS["numeric"] if types.get(name, "string") != "string"]
-    cleaned: dict[str, Column] = {
-        name: CLEANERS.get(COLUMN_KINDS.get(name), empty_as_null)(f"`{name}`")
-        for name, data_type in types.items()
-        if data_type == "string"
-    }
-    for name in parsed:
-        leftovers = [digits_amount(f"{name}_text")] if f"{name}_text" in types else []
-        cleaned[name] = F.coalesce(F.abs(name).cast("double"), *leftovers)
-    return lines.withColumns(cleaned).drop(*[f"{name}_text" for name in parsed])
+    types, cleaned = dict(lines.dtypes), {}
+    for name in types if only is None else only:
+        kind = COLUMN_KINDS.get(name)
+        if types[name] == "string":
+            cleaned[name] = CLEANERS.get(kind, empty_as_null)(f"`{name}`")
+        elif kind == "numeric":
+            leftovers = [digits_amount(f"{name}_text")] if f"{name}_text" in types else []
+            cleaned[name] = F.coalesce(F.abs(name).cast("double"), *leftovers)
+    return lines.withColumns(cleaned).drop(*[f"{name}_text" for name in EXPECTED_COLUMNS["numeric"] if name in cleaned])
 
 
 def save_clean_lines(lines: DataFrame, out_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.exports import cleaning, quality
+from billsieve.operators.parallelism import on_all_cores
 from billsieve.session import output_folder
 from billsieve.sources.formats import read_csv, write_csv
 from billsieve.sources.tables import read_as_stored, read_table
@@ -12,19 +13,19 @@ from billsieve.sources.tables import read_as_stored, read_table
 
 def clean_flat_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the export with tidy text, numeric amounts and real dates."""
-    return cleaning.save_clean_lines(read_as_stored(spark, data_dir, "flat_lines"), output_folder(spark, out_dir))
+    return cleaning.save_clean_lines(on_all_cores(read_as_stored(spark, data_dir, "flat_lines")), output_folder(spark, out_dir))
 
 
 def flat_lines_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the export over as standard CSV files and return what a reader of those files gets."""
-    lines, path = read_table(spark, data_dir, "flat_lines"), f"{output_folder(spark, out_dir)}/flat_lines.csv"
+    lines, path = on_all_cores(read_table(spark, data_dir, "flat_lines")), f"{output_folder(spark, out_dir)}/flat_lines.csv"
     write_csv(lines, path)
     return read_csv(spark, path, lines.schema)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of each expected column before and after cleaning."""
-    return quality.missing_values(read_as_stored(spark, data_dir, "flat_lines"))
+    return quality.missing_values(on_all_cores(read_as_stored(spark, data_dir, "flat_lines")))
 
 
 def lossy_number_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def is_blank(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Trim the text and turn each run of white space into one space; null if nothing is left."""
-    return F.regexp_replace(empty_as_null(strip(text)), F.lit(_UNTIDY_SPACE), F.lit(" "))
+    return empty_as_null(F.trim(F.regexp_replace(text, F.lit(_UNTIDY_SPACE), F.lit(" "))))
 
 
 def without(text: Column | str, *pieces: str) -> Column:

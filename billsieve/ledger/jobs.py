@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.exports.cleaning import clean_lines
 from billsieve.ledger import identity, integrity, merge, star
 from billsieve.ledger.store import Ledger, open_ledger, read_ledger, read_ledger_tables
 from billsieve.operators.joins import attach_salted
@@ -13,32 +12,32 @@ from billsieve.sources.schemas import BANK_FIELDS, INVOICE_TOTALS
 from billsieve.sources.tables import read_table, table_path
 
 
-def _clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(read_table(spark, data_dir, "flat_lines"))
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "flat_lines")
 
 
 def star_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's vendors: one per name, numbered in order of appearance, with their first details."""
-    vendors = star.VENDOR.stored(star.VENDOR.numbered(_clean_export(spark, data_dir)))
+    vendors = star.VENDOR.stored(star.VENDOR.numbered(_export(spark, data_dir)))
     return vendors.select("vendor_id", "name", "address", "gstin")
 
 
 def star_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's customers: one per name and address, numbered in order of appearance."""
-    customers = star.CUSTOMER.stored(star.CUSTOMER.numbered(_clean_export(spark, data_dir)))
+    customers = star.CUSTOMER.stored(star.CUSTOMER.numbered(_export(spark, data_dir)))
     return customers.select("customer_id", "name", "address", "email", "phone", "website")
 
 
 def star_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's invoices: one per number, with the header, vendor and customer of its first line."""
     header = "invoice_id", "file_name", "invoice_number", "invoice_date", "due_date", "vendor_id", "customer_id"
-    invoices = star.build_invoices(_clean_export(spark, data_dir))
+    invoices = star.build_invoices(_export(spark, data_dir))
     return invoices.select(*header, *INVOICE_TOTALS, *BANK_FIELDS, "notes", "terms")
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the export as a whole ledger; return its lines with their invoice's file, vendor and customer."""
-    ledger = star.load_ledger(_clean_export(spark, data_dir), output_folder(spark, out_dir))
+    ledger = star.load_ledger(_export(spark, data_dir), output_folder(spark, out_dir))
     invoices = ledger.invoices.select("invoice_id", "file_name", "vendor_id", "customer_id")
     lines = attach_salted(ledger.lines, "line_item_id", (invoices, ["invoice_id"]))
     return lines.select("line_item_id", *invoices.columns, *star.LINE_FIELDS)
@@ -50,9 +49,9 @@ def merge_lines_into_ledger(spark: SparkSession, data_dir: str, out_dir: str | N
     store = open_ledger(spark, out_dir)
     if store.is_new:
         source = open_ledger(spark, data_dir)
-        plain = {name: [table_path(data_dir, f"ledger_{name}")] for name in Ledger._fields}
+        plain = {name: [table_path(spark, data_dir, f"ledger_{name}")] for name in Ledger._fields}
         store.start_from(plain if source.is_new else source.folders)
-    return merge.merge_lines(_clean_export(spark, data_dir), store, out_dir)
+    return merge.merge_lines(_export(spark, data_dir), store, out_dir)
 
 
 def repair_ledger_reloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

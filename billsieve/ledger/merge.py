@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billsieve.exports.cleaning import clean_lines
 from billsieve.ledger.star import CUSTOMER, ENTITIES, INVOICE, LINE_FIELDS, VENDOR, Entity, link_invoices
 from billsieve.ledger.store import Ledger
 from billsieve.operators.joins import attach, attach_salted
@@ -29,7 +30,7 @@ def assign_ids(entity: Entity, lines: DataFrame, known: DataFrame, first_id: int
     numbering serves all rows.
     """
     seen = attach(entity.first_seen(lines), known, entity.key).withColumn("is_new", F.isnull("stored_id"))
-    numbered = number_rows(seen, [F.desc("is_new"), "row_no"], entity.id, first_id)
+    numbered = entity.with_clean_details(number_rows(seen, [F.desc("is_new"), "row_no"], entity.id, first_id))
     return numbered.withColumn(entity.id, F.coalesce("stored_id", entity.id)).drop("stored_id")
 
 
@@ -40,10 +41,10 @@ def _merged(entity: Entity, lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_lines(lines: DataFrame, store: TableSet, out_dir: str) -> DataFrame:
-    """Add the unseen vendors, customers and invoices of cleaned ``lines`` to ``store``, in one commit.
+    """Add the unseen vendors, customers and invoices of ``lines`` to ``store``, in one commit.
 
-    Lines of an invoice that the ledger already holds are 'skipped' and kept in ``skipped_lines``, so
-    merging the same export twice adds nothing. Returns each row's ``action`` and ids.
+    Lines of an invoice that the ledger already holds are 'skipped', so merging the same export twice adds
+    nothing. They are kept in ``skipped_lines``. Returns each row's ``action`` and ids.
     """
     spark, ledger = lines.sparkSession, Ledger(*map(store.read, Ledger._fields))
     vendors, customers, invoices, first_line_id = side_by_side(
@@ -54,16 +55,23 @@ def merge_lines(lines: DataFrame, store: TableSet, out_dir: str) -> DataFrame:
     invoice_ids = invoices.select(*INVOICE.key, INVOICE.id, "is_new"), INVOICE.key
 
     def place_lines() -> DataFrame:
-        keyed = attach_salted(lines, "row_no", VENDOR.ids(vendors), CUSTOMER.ids(customers), invoice_ids)
-        narrow = keyed.select("row_no", "is_new", *[entity.id for entity in ENTITIES], *LINE_FIELDS)
+        keyed = clean_lines(lines, only=[name for entity in ENTITIES for name in entity.key])
+        linked = attach_salted(keyed, "row_no", VENDOR.ids(vendors), CUSTOMER.ids(customers), invoice_ids)
+        narrow = linked.select("row_no", "is_new", *[entity.id for entity in ENTITIES], *LINE_FIELDS)
         return number_rows(narrow, [F.desc("is_new"), "row_no"], "line_item_id", first_line_id)
 
     def keep_skipped() -> None:
         held = INVOICE.ids(invoices.where(~F.col("is_new")))
-        write_table(attach_salted(lines, "row_no", held, how="inner"), out_dir, "skipped_lines")
+        skipped = attach_salted(clean_lines(lines, only=INVOICE.key), "row_no", held, how="inner")
+        write_table(skipped, out_dir, "skipped_lines")
 
     placed, _ = side_by_side(spark, place_lines, keep_skipped)
-    additions = Ledger(VENDOR.stored(vendors), CUSTOMER.stored(customers), link_invoices(invoices, vendors, customers), placed)
+    additions = Ledger(
+        VENDOR.stored(vendors),
+        CUSTOMER.stored(customers),
+        link_invoices(invoices, vendors, customers),
+        clean_lines(placed),
+    )
     inserted = store.commit(append={name: rows.where("is_new") for name, rows in additions.tables().items()})
     report(spark, out_dir, "ledger_merge", **inserted)
     return placed.select(

@@ -1,4 +1,8 @@
-"""Building the star schema from cleaned lines, which ``row_no`` puts in order."""
+"""Building the star schema from flat lines, which ``row_no`` puts in order.
+
+The lines need not be cleaned yet. Keys are cleaned on every line, but the many header fields only on
+the first line of each entity, after the others have been dropped.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from billsieve.exports.cleaning import clean_lines
 from billsieve.ledger.store import Ledger, open_ledger
 from billsieve.operators.first_rows import first_rows
 from billsieve.operators.joins import attach, attach_salted
@@ -26,16 +31,19 @@ class Entity:
     key: tuple[str, ...]
     details: tuple[str, ...]
     prefix: str
-    parents: tuple[Entity, ...] = ()
 
     def first_seen(self, lines: DataFrame) -> DataFrame:
-        """One row per key, null being a key too, with the ``row_no`` and details of its first line."""
-        parent_keys = [name for parent in self.parents for name in parent.key]
-        return first_rows(lines.selectExpr("row_no", *self.key, *self.details, *parent_keys), self.key, "row_no")
+        """One row per cleaned key, null being a key too, with the ``row_no`` and details of its first line."""
+        keyed = clean_lines(lines.selectExpr("row_no", *self.key, *self.details), only=self.key)
+        return first_rows(keyed, self.key, "row_no")
+
+    def with_clean_details(self, first_seen: DataFrame) -> DataFrame:
+        """Clean the columns that :meth:`first_seen` left as they were."""
+        return clean_lines(first_seen, only=self.details)
 
     def numbered(self, lines: DataFrame) -> DataFrame:
-        """:meth:`first_seen` with ids that count from 1 in order of first appearance."""
-        return number_rows(self.first_seen(lines), ["row_no"], self.id)
+        """The cleaned entities of ``lines``, with ids that count from 1 in order of first appearance."""
+        return self.with_clean_details(number_rows(self.first_seen(lines), ["row_no"], self.id))
 
     def ids(self, numbered: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
         """The lookup from key to id, with its key columns."""
@@ -56,9 +64,8 @@ CUSTOMER = Entity("customer_id", ("buyer_name", "buyer_address"), ("buyer_email"
 INVOICE = Entity(
     "invoice_id",
     ("invoice_number",),
-    ("file_name", "invoice_date", "due_date", *FLAT_TOTALS, *BANK_FIELDS, "notes", "terms"),
+    ("file_name", "invoice_date", "due_date", *FLAT_TOTALS, *BANK_FIELDS, "notes", "terms", *VENDOR.key, *CUSTOMER.key),
     "totals_",
-    parents=(VENDOR, CUSTOMER),
 )
 ENTITIES = (VENDOR, CUSTOMER, INVOICE)
 
@@ -86,7 +93,7 @@ def build_ledger(lines: DataFrame) -> Ledger:
         VENDOR.stored(vendors),
         CUSTOMER.stored(customers),
         link_invoices(invoices, vendors, customers),
-        attach_salted(items, "line_item_id", INVOICE.ids(invoices)),
+        attach_salted(clean_lines(items), "line_item_id", INVOICE.ids(invoices)),
     )
 
 

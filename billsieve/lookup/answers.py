@@ -10,11 +10,13 @@ from billsieve.evaluation.publishing import PREDICTIONS_FILE, read_published_pre
 from billsieve.functions.labels import class_name
 from billsieve.functions.names import base_name
 from billsieve.functions.strict_json import KIND, parse_object
+from billsieve.functions.text import without
 from billsieve.lookup.matching import document_names, first_predictions, match_predictions, resolve_names
 from billsieve.operators.joins import attach, attach_salted
 from billsieve.session import checkpoint
 from billsieve.sources import files
 from billsieve.sources.tables import read_table
+from billsieve.sources.versions import new_version
 
 ERRORS = {
     "no_file": "No invoice document matches this name.",
@@ -35,37 +37,41 @@ def answer_requests(requests: DataFrame, deliveries: DataFrame, scored: DataFram
 
     Each distinct name is answered once, and only the documents that were asked for are parsed.
     """
-    asked = requests.withColumn("fragment", base_name("requested_name"))
-    resolved = checkpoint(resolve_names(asked.select("fragment").distinct(), document_names(deliveries)))
-    wanted = resolved.select("file_name").distinct()
-    documents = current_documents(attach(deliveries, wanted, ["file_name"], "left_semi"))
+    asked = requests.withColumn("asked_name", base_name("requested_name"))
+    names = resolve_names(asked.selectExpr("asked_name AS fragment").distinct(), document_names(deliveries))
+    matched = checkpoint(match_predictions(names.withColumnRenamed("fragment", "asked_name"), first_predictions(scored)))
+    documents = current_documents(attach(deliveries, matched.select("file_name").distinct(), ["file_name"], "left_semi"))
     checked = documents.withColumn("kind", parse_object("content", KIND))
 
-    status = F.when(F.isnull("kind"), "unreadable").when(F.isnull("scored_file"), "no_prediction").otherwise("ok")
+    status = (
+        F.when(F.isnull("file_name"), "no_file")
+        .when(F.isnull("kind"), "unreadable")
+        .when(F.isnull("scored_file"), "no_prediction")
+        .otherwise("ok")
+    )
     shown = {"content": F.col("content"), "actual_label": class_name("label_num"), "predicted_label": class_name("pred_num")}
-    per_file = checked.join(match_predictions(wanted, first_predictions(scored)), "file_name").select(
-        "file_name", status.alias("status"), *[F.when(status == "ok", value).alias(name) for name, value in shown.items()]
+    answers = attach(matched, checked, ["file_name"]).select(
+        "asked_name",
+        "file_name",
+        status.alias("status"),
+        *[F.when(status == "ok", value).alias(name) for name, value in shown.items()],
     )
-    answers = attach_salted(asked, "request_id", (attach(resolved, per_file, ["file_name"]), ["fragment"]))
-    return answers.fillna({"status": "no_file"}).drop("fragment")
+    return attach_salted(asked, "request_id", (answers, ["asked_name"])).drop("asked_name")
 
 
 def answer_json() -> Column:
-    """An answer as one line of JSON: the request, and the document with both labels added or an error."""
-    status = F.col("status")
-    # Strict JSON has line breaks only between tokens, so they can become spaces.
-    document = F.regexp_replace("content", r"[\r\n]\s*+", " ")
-    members = F.regexp_extract(document, r"(?s)\{\s*+(.*)\}", 1)
-    labels = F.format_string('"actual_label":"%s","predicted_label":"%s"', "actual_label", "predicted_label")
-    labelled = F.format_string("{%s}", F.concat_ws(",", F.nullif(members, F.lit("")), labels))
-    messages = F.create_map(*[F.lit(text) for pair in ERRORS.items() for text in pair])
-    answer = F.when(status == "ok", labelled).otherwise(F.to_json(F.struct(messages[status].alias("error"))))
-    request = F.to_json(F.struct("request_id", "requested_name", "file_name", "status"))
-    return F.concat(F.left(request, F.length(request) - 1), F.lit(',"answer":'), answer, F.lit("}"))
+    """An answer as one line of JSON, with either both labels and the ``document`` or an ``error``."""
+    error = F.create_map(*[F.lit(text) for pair in ERRORS.items() for text in pair])[F.col("status")].alias("error")
+    fields = "request_id", "requested_name", "file_name", "status", "actual_label", "predicted_label"
+    head = F.to_json(F.struct(*fields, error), {"ignoreNullFields": "true"})
+    # Strict JSON has line breaks only between tokens, so they can be left out.
+    document = F.concat(F.lit('"document":'), without("content", "\r", "\n"))
+    return F.concat(F.concat_ws(",", F.rtrim(head, F.lit("}")), document), F.lit("}"))
 
 
 def save_answers(requests: DataFrame, deliveries: DataFrame, scored: DataFrame, out_dir: str) -> DataFrame:
     """Answer each request once, however often it was logged, and write the answers as JSON Lines."""
     answers = checkpoint(answer_requests(requests.distinct(), deliveries, scored))
-    answers.select(answer_json()).write.mode("overwrite").text(f"{out_dir}/answers.json")
+    with new_version(requests.sparkSession, f"{out_dir}/answers.json") as folder:
+        answers.select(answer_json()).write.text(folder)
     return answers

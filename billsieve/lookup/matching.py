@@ -1,7 +1,7 @@
 """Matching requested names to documents, and documents to predictions.
 
 Both steps fall back on "name contains name". They run once per distinct name and through
-:func:`~billsieve.operators.substrings.aggregate_containing`, so no names are compared in pairs.
+:func:`~billsieve.operators.substrings.attach_containing`, so no names are compared in pairs.
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.money import or_zero
 from billsieve.functions.names import base_name, is_json_name
-from billsieve.operators.joins import attach
-from billsieve.operators.substrings import aggregate_containing
-from billsieve.session import checkpoint
+from billsieve.operators.substrings import attach_containing
 
 
 def document_names(deliveries: DataFrame) -> DataFrame:
@@ -28,14 +26,14 @@ def first_predictions(scored: DataFrame) -> DataFrame:
 
 
 def resolve_names(base_names: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ``file_name`` for each distinct ``fragment``, a base name, that has one.
+    """Add to each ``fragment``, a base name, the ``file_name`` that it stands for, if any.
 
     The file of exactly that name wins; otherwise the least name whose base name contains the fragment.
     """
     name = F.col("file_name")
     is_exact = name == F.concat("fragment", F.lit(".json"))
     best = F.coalesce(F.min(F.when(is_exact, name)), F.min(name)).alias("file_name")
-    return aggregate_containing(checkpoint(base_names), documents, base_name(name), best)
+    return attach_containing(base_names, documents, base_name(name), best)
 
 
 def match_predictions(documents: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -43,11 +41,10 @@ def match_predictions(documents: DataFrame, predictions: DataFrame) -> DataFrame
 
     ``candidate_files`` counts those names; it and the prediction's columns are null if there is none.
     """
+    earliest = [F.min_by(name, "first_line").alias(name) for name in ("scored_file", "label_num", "pred_num")]
+    candidates = F.count("*").alias("candidate_files")
     named = documents.withColumn("fragment", base_name("file_name"))
-    earliest = F.min_by(F.struct("scored_file", "label_num", "pred_num"), "first_line").alias("prediction")
-    fragments = checkpoint(named.select("fragment").distinct())
-    found = aggregate_containing(fragments, predictions, F.lower("scored_file"), earliest, F.count("*").alias("candidate_files"))
-    return attach(named, found.select("fragment", "prediction.*", "candidate_files"), ["fragment"]).drop("fragment")
+    return attach_containing(named, predictions, F.lower("scored_file"), *earliest, candidates).drop("fragment")
 
 
 def audit_matches(deliveries: DataFrame, scored: DataFrame) -> DataFrame:

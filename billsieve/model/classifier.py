@@ -14,9 +14,10 @@ from billsieve.functions.labels import class_name
 from billsieve.model.features import Features
 from billsieve.model.split import rows_of, save_splits
 from billsieve.model.text_vectors import TextModel
-from billsieve.session import side_by_side
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import report
 from billsieve.sources.tables import read_table
+from billsieve.sources.versions import new_version, resolve
 
 # Many shallow trees, each grown on half the rows and choosing among half the features.
 BOOSTING = {"maxIter": 50, "maxDepth": 2, "stepSize": 0.2, "subsamplingRate": 0.5, "featureSubsetStrategy": "0.5"}
@@ -49,8 +50,9 @@ class LossModel:
         rows, features = side_by_side(spark, train.count, lambda: Features.fit(train, text_model))
         if rows == 0:
             raise ValueError("There are no train rows: training needs lines from at least two invoice files")
-        examples = _as_examples(features, train).select("line_item_id", "label_num", "features")
-        laid_out = examples.repartition(_training_tasks(spark, rows), "line_item_id").sortWithinPartitions("line_item_id")
+        tasks = _training_tasks(spark, rows)
+        examples = _as_examples(features, train.repartition(tasks)).select("line_item_id", "label_num", "features")
+        laid_out = checkpoint(examples.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id"))
         return cls(features, GBTClassifier(labelCol="label_num", seed=seed, **BOOSTING).fit(laid_out))
 
     def score(self, lines: DataFrame) -> DataFrame:
@@ -70,14 +72,16 @@ class LossModel:
         return [loss / 2 for loss in self.trees.evaluateEachIteration(_as_examples(self.features, lines))]
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Write trees, scaling and text-vector settings, replacing an earlier model."""
-        self.trees.write().overwrite().save(f"{model_dir}/trees")
-        self.features.save(spark, model_dir)
+        """Write trees, scaling and text-vector settings, which replace an earlier model together."""
+        with new_version(spark, model_dir) as folder:
+            self.trees.save(f"{folder}/trees")
+            self.features.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, text_model: TextModel | None = None) -> LossModel:
-        """Read a saved model."""
-        return cls(Features.load(spark, model_dir, text_model), GBTClassificationModel.load(f"{model_dir}/trees"))
+        """Read the current version of a saved model, or the version that ``model_dir`` names."""
+        folder = resolve(spark, model_dir)
+        return cls(Features.load(spark, folder, text_model), GBTClassificationModel.load(f"{folder}/trees"))
 
 
 def _as_examples(features: Features, lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from billsieve.model.scaling import Scaler
 from billsieve.model.text_vectors import HashedWords, TextModel, TextVectors, load_settings, save_settings
+from billsieve.sources.versions import resolve
 
 
 @dataclass(frozen=True)
@@ -38,4 +39,5 @@ class Features:
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, text_model: TextModel | None = None) -> Features:
         """Read them back; nothing is fitted."""
-        return cls(load_settings(spark, model_dir, text_model), Scaler.load(spark, model_dir))
+        folder = resolve(spark, model_dir)
+        return cls(load_settings(spark, folder, text_model), Scaler.load(spark, folder))

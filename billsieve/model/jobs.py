@@ -5,12 +5,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.audit.totals import billed_invoices, billed_lines
 from billsieve.ledger.store import read_ledger_tables
 from billsieve.model import scaling, text_vectors
-from billsieve.model.classifier import model_folder, saved_model, train_and_save
+from billsieve.model.classifier import saved_model, train_and_save
 from billsieve.model.features import Features
 from billsieve.model.sentence_model import load_sentence_model
 from billsieve.model.split import assign_splits, rows_of, save_splits
@@ -18,6 +19,7 @@ from billsieve.model.text_vectors import HashedWords, TextModel
 from billsieve.session import output_folder
 from billsieve.sources.files import read_report
 from billsieve.sources.tables import read_table, write_table
+from billsieve.sources.versions import new_version
 
 
 def _labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def description_vectors(
 ) -> DataFrame:
     """Give each distinct description its vector, and save the settings that reproduce it."""
     vectors = text_model or HashedWords()
-    text_vectors.save_settings(spark, vectors, model_folder(output_folder(spark, out_dir)))
+    with new_version(spark, f"{output_folder(spark, out_dir)}/text_settings") as folder:
+        text_vectors.save_settings(spark, vectors, folder)
     return text_vectors.embed_descriptions(_labelled_lines(spark, data_dir), vectors)
 
 
@@ -69,7 +72,8 @@ def assemble_features(
     out_dir = output_folder(spark, out_dir)
     splits, _ = assign_splits(_labelled_lines(spark, data_dir))
     features = Features.fit(rows_of(splits, "train"), text_model)
-    features.save(spark, model_folder(out_dir))
+    with new_version(spark, f"{out_dir}/feature_settings") as folder:
+        features.save(spark, folder)
     rows = features.add_to(splits).select("line_item_id", "file_name", "split", "label_num", "features")
     return write_table(rows, out_dir, "features", apart_by="split")
 
@@ -92,8 +96,8 @@ def validation_loss_curve(
         "train_log_loss": model.log_loss_per_tree(rows_of(splits, "train")),
         "val_log_loss": read_report(spark, out_dir, "training")["val_log_loss"],
     }
-    rows = [(number, *losses) for number, losses in enumerate(zip(*curves.values()), start=1)]
-    return spark.createDataFrame(rows, "round int, train_log_loss double, val_log_loss double")
+    table = pa.table({"round": range(1, model.trees.getNumTrees + 1), **curves})
+    return spark.createDataFrame(table, "round int, train_log_loss double, val_log_loss double")
 
 
 def score_ledger_lines(

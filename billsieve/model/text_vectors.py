@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from billsieve.operators.inference import ModelLoader, run_model
 from billsieve.operators.joins import attach_salted
+from billsieve.operators.parallelism import in_full_width
 from billsieve.sources import files
 
 
@@ -49,8 +50,8 @@ class TextModel:
 
     def embed(self, rows: DataFrame) -> DataFrame:
         """Add the ``vector`` of each row's ``description``. A failed call or a wrong size fails the job."""
-        called = rows.withColumn("_call", run_model(F.col("description"), self.load, ArrayType(DoubleType())))
-        vector = F.col("_call.output")
+        call = run_model(F.col("description"), self.load, ArrayType(DoubleType()))
+        called, vector = in_full_width(rows).withColumn("_call", call), F.col("_call.output")
         complaint = F.concat_ws(": ", F.lit(f"{self.name} gave no vector of {self.dimensions} values"), "_call.error")
         checked = F.when(F.array_size(vector) == self.dimensions, vector).otherwise(F.raise_error(complaint))
         return _unit_length(called.withColumn("_raw", array_to_vector(checked))).drop("_call")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from billsieve.operators.joins import attach
 from billsieve.session import checkpoint
+from billsieve.sources.tables import counted
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,9 +30,9 @@ def group_by_shared_keys(holdings: DataFrame, finish_limit: int = 200_000) -> Da
     """
     merges = []
     for attempt in itertools.count():
-        shared = checkpoint(_shared_holdings(holdings, attempt))
-        remaining = shared.count()
-        if merges and remaining <= finish_limit:
+        shared, seen = counted(_shared_holdings(holdings, attempt))
+        shared = checkpoint(shared)
+        if merges and seen.get["rows"] <= finish_limit:
             break
         best = F.min_by("leader", F.xxhash64(F.lit(attempt), "leader"))
         merges.append(checkpoint(shared.groupBy("node").agg(best.alias("parent"))))
@@ -50,7 +51,8 @@ def _shared_holdings(holdings: DataFrame, attempt: int) -> DataFrame:
         F.min_by("node", F.xxhash64(F.lit(attempt), "node")).alias("leader"),
         (F.min("node") < F.max("node")).alias("is_shared"),
     )
-    return attach(holdings, keys.where("is_shared").drop("is_shared"), ["key"], "inner")
+    # Holdings usually come from an explode, whose size Spark underestimates; they must not be broadcast.
+    return attach(holdings, keys.where("is_shared").drop("is_shared").hint("merge"), ["key"], "inner")
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_HOT_KEYS = 200
+from billsieve.operators.parallelism import shuffle_partitions
+
+_MOST_HOT_KEYS = 100
+_PARTS_PER_PARTITION = 8
+_SMALLEST_PART = 1_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,19 +29,21 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
 def attach_salted(
     rows: DataFrame, row_id: str, *lookups: tuple[DataFrame, Sequence[str]], how: str = "left"
 ) -> DataFrame:
-    """:func:`attach` each ``(lookup, key columns)`` in turn, spreading hot keys over all partitions.
+    """:func:`attach` each ``(lookup, key columns)`` in turn, spreading hot keys over many tasks.
 
     Meant for line-level tables, where one invoice, vendor or name can own a third of the rows. One
-    pass over the key columns finds, with a fixed-size sketch, the keys that exceed a partition's fair
-    share. Their rows are salted by ``row_id``, and only their lookup rows are repeated for each salt.
+    pass over the key columns finds, with a fixed-size sketch, the keys that would crowd a partition.
+    Their rows are salted by ``row_id`` into as many parts as they need, and only their lookup rows are
+    repeated. The sketch decides how work is spread, never what the join returns.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.select([F.xxhash64(*on).alias(f"key_{place}") for place, (_, on) in enumerate(lookups)])
-    hot_hashes = hashes.freqItems(hashes.columns, 1 / min(salts, _MOST_HOT_KEYS)).first()
-    for (lookup, on), hot in zip(lookups, hot_hashes):
-        is_hot = F.xxhash64(*on).isin(hot)
-        own_salt = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        salted = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
-        rows = attach(*salted, [*on, "_salt"], how).drop("_salt")
+    frequent = [F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MOST_HOT_KEYS)) for _, on in lookups]
+    total, *frequent = rows.agg(F.count("*"), *frequent).first()
+    part_size = max(total // (_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), _SMALLEST_PART)
+    for (lookup, on), counts in zip(lookups, frequent):
+        hot = [f"{key_hash}L, {count // part_size}" for key_hash, count in counts or [] if count >= 2 * part_size]
+        if hot:
+            parts = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(hot)})"), F.xxhash64(*on)), F.lit(1))
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), parts).cast("int"))
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        rows = attach(rows, lookup, [*on, "_salt"] if hot else on, how).drop("_salt")
     return rows

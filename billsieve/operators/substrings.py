@@ -5,35 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsieve.operators.joins import attach
+from billsieve.operators.parallelism import in_full_width
+from billsieve.session import checkpoint
+from billsieve.sources.tables import counted
+
 _FILTER_SLOTS = 1 << 22
 
 
-def aggregate_containing(fragments: DataFrame, rows: DataFrame, name: Column, *aggregates: Column) -> DataFrame:
-    """For each fragment, aggregate the ``rows`` whose ``name`` contains it literally.
+def attach_containing(asked: DataFrame, rows: DataFrame, name: Column, *aggregates: Column) -> DataFrame:
+    """Add to each ``asked`` row the aggregates over the ``rows`` whose ``name`` contains its ``fragment``.
 
-    ``fragments`` has one column, ``fragment``, without repeats. It is read three times, so it should
-    be cheap to compute. Fragments that no name contains give no row.
+    Matching is literal, and the aggregates are null where no name matches.
 
-    Each name is cut into its distinct pieces of the lengths that fragments have; names are short, so
-    that is a small multiple of the input. Pieces are aggregated before they meet the fragments, so a
-    fragment found in every name costs one row per task. A filter of hash slots, which never exceeds
+    Each name is cut into its pieces of the lengths that fragments have; names are short, so that is a
+    small multiple of the input. Pieces are aggregated before they meet the fragments, so a fragment
+    found in every name costs one row per task. A broadcast filter of hash slots, which can't exceed
     four million integers, discards most pieces that nobody asks for before the shuffle.
     """
-    fragment, text = F.col("fragment"), F.col("_name")
-    lengths = fragments.agg(F.collect_set(F.length(fragment))).first()[0]
+    fragment, text, length, start = map(F.col, ("fragment", "_name", "_length", "_start"))
+    asked, seen = counted(asked, lengths=F.collect_set(F.length(fragment)))
+    asked = checkpoint(asked)
     slot = F.pmod(F.hash(fragment), F.lit(_FILTER_SLOTS))
-    asked_slots = F.broadcast(fragments.select(slot.alias("_slot")).distinct())
-
-    length = F.col("_length")
-    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
-    pieces = F.array_distinct(F.transform(starts, lambda start: text.substr(start, length)))
-    return (
-        rows.withColumn("_name", name)
-        .withColumn("_length", F.explode(F.lit(lengths).cast("array<int>")))
+    asked_slots = F.broadcast(asked.select(slot.alias("_slot")).distinct())
+    pieces = (
+        in_full_width(rows)
+        .withColumn("_name", name)
+        .withColumn("_length", F.explode(F.lit(list(seen.get["lengths"])).cast("array<int>")))
         .where(length <= F.length(text))
-        .withColumn("fragment", F.explode(pieces))
-        .join(asked_slots, slot == F.col("_slot"), "left_semi")
-        .groupBy("fragment")
-        .agg(*aggregates)
-        .join(fragments, "fragment")
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
+        .withColumn("fragment", text.substr(start, length))
     )
+    is_first_occurrence = F.position(fragment, text) == start
+    wanted = pieces.where(is_first_occurrence).join(asked_slots, slot == F.col("_slot"), "left_semi")
+    return attach(asked, wanted.groupBy(fragment).agg(*aggregates), ["fragment"])

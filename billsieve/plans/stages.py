@@ -14,6 +14,7 @@ from billsieve.ledger.store import Ledger, read_ledger_tables
 from billsieve.model.classifier import train_and_save
 from billsieve.model.text_vectors import TextModel
 from billsieve.operators.inference import ModelLoader
+from billsieve.operators.parallelism import on_all_cores
 from billsieve.replies.conform import save_documents
 from billsieve.replies.prompting import save_replies
 from billsieve.scans.ocr import save_ocr_texts, save_raw_texts
@@ -48,15 +49,16 @@ def preprocessing_stage(
     """
     files = _sampled_files(read_table(spark, data_dir, "scan_images"), out_dir, percent)
     is_png = F.col("path").endswith(".png")
-    recognised = save_ocr_texts(files.where(is_png), ocr_engine, out_dir).where(F.col("status") == "read")
+    recognised = save_ocr_texts(on_all_cores(files.where(is_png)), ocr_engine, out_dir).where(F.col("status") == "read")
     listing = recognised.unionByName(files.where(~is_png), allowMissingColumns=True)
-    raw_texts = save_raw_texts(as_declared(listing.withColumn("ocr_blocks", F.lit(None)), SCHEMAS["scan_files"]), out_dir, language_model)
-    return save_documents(save_replies(raw_texts, language_model, out_dir), out_dir)
+    scan_files = as_declared(listing.withColumn("ocr_blocks", F.lit(None)), SCHEMAS["scan_files"])
+    raw_texts = save_raw_texts(scan_files, out_dir, language_model)
+    return save_documents(save_replies(on_all_cores(raw_texts), language_model, out_dir), out_dir)
 
 
 def extraction_stage(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """From ``raw_texts`` with recorded replies to invoice documents. Returns the status of each file."""
-    return save_documents(read_raw_texts(spark, data_dir), out_dir)
+    return save_documents(on_all_cores(read_raw_texts(spark, data_dir)), out_dir)
 
 
 def database_stage(spark: SparkSession, data_dir: str, out_dir: str) -> Ledger:

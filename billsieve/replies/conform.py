@@ -23,7 +23,7 @@ TEXT_FIELDS = tuple(name for name in LEAVES if name not in FLAT_TOTALS)
 _ANSWER = views(keys=KEYS, invoice=template_shape(views(text=TEXT, source=SOURCE), elements(SOURCE)))
 
 
-def _search(raw_texts: DataFrame, shape: Shape) -> DataFrame:
+def search_replies(raw_texts: DataFrame, shape: Shape) -> DataFrame:
     """Per '.json' file: the ``cleaned_text`` of its reply, its parsed ``answer``, and any ``failure``."""
     asked = ~is_blank("raw_text")
     failure = (
@@ -70,7 +70,7 @@ def conform_replies(raw_texts: DataFrame) -> DataFrame:
         **{name: F.when(answered, value) for name, value in results.items()},
         "cleaned_text": F.when(F.col("failure") == "bad_json", F.col("cleaned_text")),
     }
-    return _search(raw_texts, _ANSWER).withColumns(columns).select("file_name", "modified_at", *columns)
+    return search_replies(raw_texts, _ANSWER).withColumns(columns).select("file_name", "modified_at", *columns)
 
 
 def documents_of(conformed: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def save_documents(raw_texts: DataFrame, out_dir: str) -> DataFrame:
 def dead_letters(raw_texts: DataFrame) -> DataFrame:
     """The whole cleaned text of each reply that holds no object or a malformed one, with the ``reason``."""
     return (
-        _search(raw_texts, KIND)
+        search_replies(raw_texts, KIND)
         .where(F.col("failure").isin("no_json", "bad_json"))
         .select(
             "file_name",

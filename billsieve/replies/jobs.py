@@ -5,30 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.operators.inference import ModelLoader
-from billsieve.replies import conform, prompting
+from billsieve.operators.parallelism import on_all_cores
+from billsieve.replies import conform, grounding, prompting
 from billsieve.session import output_folder
 from billsieve.sources.folders import read_raw_texts
 from billsieve.sources.tables import write_table
 
 
+def _raw_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_raw_texts(spark, data_dir))
+
+
 def generate_model_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, language_model: ModelLoader
 ) -> DataFrame:
     """Have the caller's language model fill the template from each raw text; failed calls are recorded."""
-    return prompting.save_replies(read_raw_texts(spark, data_dir), language_model, output_folder(spark, out_dir))
+    return prompting.save_replies(_raw_texts(spark, data_dir), language_model, output_folder(spark, out_dir))
 
 
 def replies_to_invoice_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write an invoice document for each usable reply and give every file a status."""
-    conformed = conform.save_documents(read_raw_texts(spark, data_dir), output_folder(spark, out_dir))
+    conformed = conform.save_documents(_raw_texts(spark, data_dir), output_folder(spark, out_dir))
     return conformed.drop("modified_at", "cleaned_text")
 
 
 def extraction_dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the replies without usable JSON, for debugging and retries."""
-    return write_table(conform.dead_letters(read_raw_texts(spark, data_dir)), output_folder(spark, out_dir), "dead_letters")
+    return write_table(conform.dead_letters(_raw_texts(spark, data_dir)), output_folder(spark, out_dir), "dead_letters")
 
 
 def recover_nested_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the invoices that are nested too deeply for the usual search or have braces in their text."""
-    return conform.recover_objects(read_raw_texts(spark, data_dir))
+    return conform.recover_objects(_raw_texts(spark, data_dir))
+
+
+def reply_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per field how often the model's value really stands in the raw text."""
+    return grounding.grounding_by_field(_raw_texts(spark, data_dir))

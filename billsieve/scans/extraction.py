@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions.money import total_adds_up
+from billsieve.functions.money import cents, sum_of, total_adds_up
 from billsieve.scans import fields
-from billsieve.scans.ocr import text_of_blocks
-from billsieve.scans.parties import party_fields, tidy_page
+from billsieve.scans.catalog import classify_files
+from billsieve.scans.ocr import input_texts, text_of_blocks
+from billsieve.scans.parties import PARTY_FIELDS, with_parties
 
 SCAN_KEY = ("origin", "path")
 
@@ -43,5 +44,41 @@ def line_items_of(scans: DataFrame) -> DataFrame:
 def parties_of(scans: DataFrame) -> DataFrame:
     """Vendor, buyer, bank, notes and terms of each image or PDF that has OCR output."""
     readable = scans.where(F.isnotnull("ocr_text") | F.isnotnull("ocr_blocks"))
-    pages = readable.withColumn("page", tidy_page(F.coalesce("ocr_text", text_of_blocks("ocr_blocks"))))
-    return pages.withColumns(party_fields(F.col("page"))).select(*SCAN_KEY, "vendor.*", "buyer.*", "bank.*", "notes", "terms")
+    text = F.coalesce("ocr_text", text_of_blocks("ocr_blocks"))
+    return with_parties(readable, text).select(*SCAN_KEY, *PARTY_FIELDS)
+
+
+def documents_of(scan_files: DataFrame) -> DataFrame:
+    """An invoice document per input, filled by patterns alone, in the columns of ``invoice_files``.
+
+    ``is_consistent`` marks the documents whose items add up to the subtotal and whose totals add up.
+    Those were read in full; only the others are worth a language model's time.
+    """
+    text = F.col("invoice_text")
+    found = with_parties(input_texts(classify_files(scan_files)), text).withColumns(
+        fields.header_fields(text) | {"items": fields.item_lines(text), "totals": fields.printed_totals(text)}
+    )
+
+    def section(party: str, *more: str) -> Column:
+        return F.struct(F.col(f"{party}_name").alias("name"), F.col(f"{party}_address").alias("address"), *more)
+
+    document = F.struct(
+        "invoice_number",
+        "invoice_date",
+        "due_date",
+        section("vendor", "gstin").alias("vendor"),
+        section("buyer").alias("buyer"),
+        F.transform("items", lambda item: item.dropFields("line_no")).alias("line_items"),
+        "totals",
+        section("bank").alias("bank_info"),
+        "notes",
+        "terms",
+    )
+    items_add_up = cents(sum_of(F.col("items.amount"))) == cents(F.col("subtotal"))
+    return found.select("*", "totals.*").select(
+        "file_name",
+        "modified_at",
+        F.to_json(document).alias("content"),
+        F.array_size("items").alias("line_count"),
+        (items_add_up & total_adds_up()).eqNullSafe(True).alias("is_consistent"),
+    )

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.operators.inference import ModelLoader
+from billsieve.operators.parallelism import on_all_cores
 from billsieve.scans import catalog, extraction, ocr, sampling
 from billsieve.session import output_folder
-from billsieve.sources.tables import read_table
+from billsieve.sources.tables import read_table, write_table
+
+
+def _scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "scan_files"))
 
 
 def sample_scans_to_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -29,7 +34,8 @@ def scan_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ocr_scan_images(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ocr_engine: ModelLoader) -> DataFrame:
     """Read every scan with the caller's OCR engine, setting aside the ones it can't read."""
-    return ocr.save_ocr_texts(read_table(spark, data_dir, "scan_images"), ocr_engine, output_folder(spark, out_dir))
+    images = on_all_cores(read_table(spark, data_dir, "scan_images"))
+    return ocr.save_ocr_texts(images, ocr_engine, output_folder(spark, out_dir))
 
 
 def scans_to_raw_text(
@@ -42,24 +48,30 @@ def scans_to_raw_text(
 
 def extract_header_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each scan's invoice number, dates and tax number."""
-    return extraction.headers_of(read_table(spark, data_dir, "scan_files"))
+    return extraction.headers_of(_scans(spark, data_dir))
 
 
 def extract_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the e-mail addresses, phone numbers and websites on each scan."""
-    return extraction.contacts_of(read_table(spark, data_dir, "scan_files"))
+    return extraction.contacts_of(_scans(spark, data_dir))
 
 
 def extract_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each scan's printed totals and check their arithmetic."""
-    return extraction.totals_of(read_table(spark, data_dir, "scan_files"))
+    return extraction.totals_of(_scans(spark, data_dir))
 
 
 def extract_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rows of each scan's item table."""
-    return extraction.line_items_of(read_table(spark, data_dir, "scan_files"))
+    return extraction.line_items_of(_scans(spark, data_dir))
 
 
 def extract_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each scan's vendor, buyer, bank, notes and terms."""
-    return extraction.parties_of(read_table(spark, data_dir, "scan_files"))
+    return extraction.parties_of(_scans(spark, data_dir))
+
+
+def scans_to_invoice_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write an invoice document for each input without a language model, marking those that add up."""
+    documents = extraction.documents_of(read_table(spark, data_dir, "scan_files"))
+    return write_table(documents, output_folder(spark, out_dir), "invoice_files")

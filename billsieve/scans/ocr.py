@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.text import is_blank, null_as_empty
 from billsieve.operators.inference import ModelLoader, run_model
+from billsieve.operators.parallelism import in_full_width
 from billsieve.scans.catalog import classify_files, is_input, winning_inputs
 from billsieve.scans.sampling import has_image
 from billsieve.session import side_by_side
@@ -57,16 +58,22 @@ def text_of_blocks(blocks: Column | str) -> Column:
     return F.array_join(lines, "")
 
 
+def input_texts(files: DataFrame) -> DataFrame:
+    """One row per output of the classified ``files``, with the OCR text of its winning input as ``invoice_text``."""
+    text = F.when(F.col("kind") == "store_pdf", text_of_blocks("ocr_blocks")).otherwise(F.col("ocr_text"))
+    return winning_inputs(files, "modified_at", null_as_empty(text).alias("invoice_text"))
+
+
 def read_scans(files: DataFrame, load_model: ModelLoader | None = None) -> DataFrame:
-    """One row per output of the classified ``files``, with the model's reading of its text as ``raw_text``.
+    """The :func:`input_texts` with the model's reading of each as ``raw_text``.
 
     Without a model, ``raw_text`` is the prompt itself. It is null where the model failed. Inputs that
     would be overwritten are dropped first, so the model is never asked about them.
     """
-    text = F.when(F.col("kind") == "store_pdf", text_of_blocks("ocr_blocks")).otherwise(F.col("ocr_text"))
-    scans = winning_inputs(files, "modified_at", null_as_empty(text).alias("invoice_text"))
-    prompt = F.format_string(READING_PROMPT, "invoice_text")
-    return scans.withColumn("raw_text", run_model(prompt, load_model)["output"] if load_model else prompt)
+    scans, prompt = input_texts(files), F.format_string(READING_PROMPT, "invoice_text")
+    if load_model is None:
+        return scans.withColumn("raw_text", prompt)
+    return in_full_width(scans).withColumn("raw_text", run_model(prompt, load_model)["output"])
 
 
 def save_raw_texts(scan_files: DataFrame, out_dir: str, load_model: ModelLoader | None = None) -> DataFrame:

@@ -1,82 +1,80 @@
 """Vendor, buyer, bank, notes and terms in OCR text, whatever the order of the page's blocks.
 
-The buyer, bank, notes and terms follow a label. The vendor usually has none: it is the first block of
-unlabelled lines above the buyer and the item table, whether it stands before or after the title.
-Labels are recognised even with one letter misread or lost.
+The buyer, bank, notes and terms follow a label, which is recognised even with one letter misread or
+lost. The vendor usually has none: it is the first block of plain lines above the other blocks and the
+item table, whether it stands before or after the title.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions.arrays import let
 from billsieve.functions.text import clean_text, first_match
 
 # The words that introduce each block.
-VENDOR_LABELS = ("vendor", "seller", "supplier", "sold by", "bill from", "from")
-BUYER_LABELS = ("buyer", "bill to", "billed to", "sold to", "customer", "client")
-BANK_LABELS = ("bank", "bank name", "bank details")
-NOTE_LABELS = ("note", "notes", "remarks")
-TERMS_LABELS = ("terms", "payment terms", "terms and conditions")
-
-# Marks that OCR leaves at the edges of lines.
-_EDGE_NOISE = r"(?md)^[ \t\f\r|\p{Pi}]++|(?<![ \t\f\r|])[ \t\f\r|]++$"
-
-
-def _nearly(*words: str) -> str:
-    """A pattern for any of the words with at most one character replaced or missing."""
-    variants = (f"{word[:place]}[^\\n:]?{word[place + 1 :]}" for word in words for place in range(len(word)))
-    return f"(?:{'|'.join(variants)})"
-
-
-_TITLE = rf"(?:\p{{L}}++ ?)??(?:\p{{L}}*){_nearly('invoice')}(?:$| ?(?:#|{_nearly('number')}|{_nearly('no', 'id')}\.? ?\S*[0-9]))"
-_TABLE_HEAD = rf"[^\n]*?(?:{_nearly('qty', 'quantity')})[^\n]*?{_nearly('amount', 'total')}$"
-_CONTACT = r"[^\n]*?(?:@|://|\([0-9]{3}\)|[0-9]{3}-[0-9]{4})"
-_DATE_OR_MONEY = r"[^\n]*?(?:[0-9]-[a-z0-9]{2,3}-[0-9]|[0-9]\.[0-9]{2})"
-_LABELLED = rf"(?:[\p{{L}}0-9 _.#()%]{{1,30}}+:|{_nearly('gstin')} ?[0-9])"
-
-# A line that belongs to a name, an address or running text, and to nothing else on the page.
-_PLAIN_LINE = rf"(?!{_LABELLED}|{_TITLE}|{_TABLE_HEAD}|{_CONTACT}|{_DATE_OR_MONEY})[^\n]++"
-
-
-def _labelled_block(page: Column, labels: tuple[str, ...], further_line: str = _PLAIN_LINE) -> Column:
-    """What follows the first of the labels, down to the end of its block."""
-    return first_match(page, rf"(?imd)^{_label(labels)} *+\n?+((?:(?<!\n)[^\n]++|{further_line})(?:\n{further_line})*+)")
-
-
-def _label(labels: tuple[str, ...]) -> str:
-    """A label with its colon, or a faultless one that lost the colon before a capital or digit."""
-    return rf"(?:{_nearly(*labels)} *+:|(?:{'|'.join(labels)})(?![^\n]{{0,20}}:)(?= *+(?-i:[\p{{Lu}}\p{{Lo}}0-9])))"
-
-
-def _name_and_address(block: Column, party: str) -> Column:
-    """A block's first line is the name, unless it was lost and the block starts with a house number."""
-    name = first_match(block, r"\A(?![0-9]++ )([^\n]*+)")
-    address = F.regexp_replace(block, r"\A(?![0-9]++ )[^\n]*+\n?", "")
-    return F.struct(
-        clean_text(name).alias(f"{party}_name"),
-        clean_text(F.replace(address, F.lit("\n"), F.lit(", "))).alias(f"{party}_address"),
+LABELS = {
+    "vendor": ("vendor", "seller", "supplier", "sold by", "bill from"),
+    "buyer": ("buyer", "bill to", "billed to", "sold to", "customer", "client"),
+    "bank": ("bank details", "bank name", "bank"),
+    "notes": ("notes", "note", "remarks"),
+    "terms": ("terms and conditions", "payment terms", "terms"),
+}
+PARTIES = ("vendor", "buyer", "bank")
+PARTY_FIELDS = (*(f"{party}_{field}" for party in PARTIES for field in ("name", "address")), "notes", "terms")
+
+_EDGE_MARKS = r"(?md)^[ \t\f\r|\p{Pi}]++|(?<![ \t\f\r|])[ \t\f\r|]++$"
+_HEADING = "(?:item|description|qty|quantity|price|amount)"
+_TABLE_HEAD = rf"(?imd)^(?=[^0-9<\n]++$).*?{_HEADING}.*?{_HEADING}.*+"
+_OTHER_LABEL = r"(?md)^[\p{L}0-9 _.#()%]{1,30}+:.*+"
+
+# Parts of titles, contacts, tax numbers, dates and amounts: a line with one is no name or address.
+_FOREIGN = (
+    r"\binv\w?\w?ce",
+    r"\binvoi",
+    r"oice\b(?<!choice)",
+    "@|://",
+    r"[0-9]{3}[)-] ?[0-9]{3}",
+    r"[0-9][a-z]{5}[0-9]",
+    r"[0-9]-\w{2,3}-[0-9]",
+    r"[0-9]\.[0-9]{2}",
+)
+_FOREIGN_LINE = rf"(?imd)^(?!<).*?(?:{'|'.join(_FOREIGN)}).*+"
+_BLOCK = r"([^\n]++(?:\n[^\n]++)*+)"
+
+
+def _label_pattern(labels: tuple[str, ...]) -> str:
+    """A label with at most one slip and its colon, or a faultless one that lost the colon."""
+    slips = "|".join(f"{label[:place]}.?{label[place + 1 :]}" for label in labels for place in range(len(label)))
+    before_value = r"(?!.{0,20}:)(?= ?(?-i:[\p{Lu}\p{Lo}0-9]))"
+    return rf"(?imd)^(?:(?=[^:\n]{{3,24}}+:)(?:{slips}) *+:|(?:{'|'.join(labels)}){before_value}) *+\n?"
+
+
+def _marked(text: Column) -> Column:
+    """The page with each known block opened by a blank line and ``<name>``, and other labelled lines emptied."""
+    page = F.regexp_replace(text, _EDGE_MARKS, "")
+    for block, labels in LABELS.items():
+        page = F.regexp_replace(page, _label_pattern(labels), f"\n<{block}>")
+    return F.regexp_replace(F.regexp_replace(page, _TABLE_HEAD, "\n<items>"), _OTHER_LABEL, "")
+
+
+def _name_and_address(party: str) -> dict[str, Column]:
+    """A block's first line is the name, unless that was lost and the block starts with a house number."""
+    name_line = r"\A(?![0-9]++ )([^\n]*+)\n?"
+    address = F.replace(F.regexp_replace(f"_{party}", name_line, ""), F.lit("\n"), F.lit(", "))
+    return {f"{party}_name": clean_text(first_match(f"_{party}", name_line)), f"{party}_address": clean_text(address)}
+
+
+def with_parties(scans: DataFrame, text: Column) -> DataFrame:
+    """Add the ``PARTY_FIELDS`` found in ``text``; what isn't printed is null."""
+    blocks = {f"_{party}": first_match("_names", f"<{party}>{_BLOCK}") for party in PARTIES}
+    blocks["_vendor"] = F.coalesce(blocks["_vendor"], first_match("_names", rf"\A\n*+(?!<){_BLOCK}"))
+    fields = {name: value for party in PARTIES for name, value in _name_and_address(party).items()}
+    fields |= {block: clean_text(first_match("_page", f"<{block}>{_BLOCK}")) for block in ("notes", "terms")}
+    return (
+        scans.withColumn("_page", _marked(text))
+        .withColumn("_names", F.regexp_replace("_page", _FOREIGN_LINE, ""))
+        .withColumns(blocks)
+        .withColumns(fields)
+        .drop("_page", "_names", *blocks)
     )
-
-
-def tidy_page(text: Column) -> Column:
-    """OCR text without the stray marks at the edges of its lines."""
-    return F.regexp_replace(text, _EDGE_NOISE, "")
-
-
-def party_fields(page: Column) -> dict[str, Column]:
-    """From a :func:`tidy_page`: name and address structs for vendor, buyer and bank; notes; terms."""
-    letterhead = F.get(F.split(page, rf"(?imd)^(?:{_label(BUYER_LABELS)}|{_TABLE_HEAD})", 2), 0)
-    unlabelled_vendor = first_match(letterhead, rf"(?imd)^({_PLAIN_LINE}(?:\n{_PLAIN_LINE})*+)")
-    blocks = {
-        "vendor": F.coalesce(_labelled_block(page, VENDOR_LABELS), unlabelled_vendor),
-        "buyer": _labelled_block(page, BUYER_LABELS),
-        "bank": _labelled_block(page, BANK_LABELS, rf"(?!{_label(NOTE_LABELS + TERMS_LABELS)}){_PLAIN_LINE}"),
-    }
-    prose_line = rf"(?!{_LABELLED}|{_label(BANK_LABELS + NOTE_LABELS + TERMS_LABELS)})[^\n]++"
-    parties = {party: let(block, lambda found, party=party: _name_and_address(found, party)) for party, block in blocks.items()}
-    return parties | {
-        "notes": clean_text(_labelled_block(page, NOTE_LABELS, prose_line)),
-        "terms": clean_text(_labelled_block(page, TERMS_LABELS, prose_line)),
-    }

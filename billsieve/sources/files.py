@@ -1,4 +1,4 @@
-"""Small control files (settings, counters, commit records) on any file system that Spark can reach."""
+"""Paths and small control files (settings, counters, commits) on any file system that Spark can reach."""
 
 from __future__ import annotations
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from billsieve.functions.names import last_segment
 from billsieve.functions.strict_json import TEXT, parse_object, record
 from billsieve.sources import files
+from billsieve.sources.formats import read_json_lines
+from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.tables import read_table, table_path
+from billsieve.sources.versions import current_version
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -55,21 +58,24 @@ def read_raw_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input lies: its table or, if there is none, the folder ``name`` with one file per document."""
-    table, folder = table_path(data_dir, name), f"{data_dir}/{name}"
-    return folder if not files.exists(spark, table) and files.exists(spark, folder) else table
+    """Where an input lies: in its table, else in JSON Lines that a job wrote, else in a folder of single files."""
+    table = table_path(spark, data_dir, name)
+    places = table, current_version(spark, f"{data_dir}/{name}.json"), f"{data_dir}/{name}"
+    return next((path for path in places if path and files.exists(spark, path)), table)
 
 
-def _read_either(spark: SparkSession, data_dir: str, name: str, read_folder: Callable[..., DataFrame]) -> DataFrame:
+def _read_input(spark: SparkSession, data_dir: str, name: str, read_folder: Callable[..., DataFrame]) -> DataFrame:
     path = input_path(spark, data_dir, name)
-    return read_table(spark, data_dir, name) if path == table_path(data_dir, name) else read_folder(spark, path)
+    if path == table_path(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return read_folder(spark, path) if path == f"{data_dir}/{name}" else read_json_lines(spark, path, SCHEMAS[name])
 
 
 def read_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``invoice_files`` of a data folder; see :func:`input_path`."""
-    return _read_either(spark, data_dir, "invoice_files", read_document_folder)
+    return _read_input(spark, data_dir, "invoice_files", read_document_folder)
 
 
 def read_raw_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``raw_texts`` of a data folder; see :func:`input_path`."""
-    return _read_either(spark, data_dir, "raw_texts", read_raw_text_folder)
+    return _read_input(spark, data_dir, "raw_texts", read_raw_text_folder)

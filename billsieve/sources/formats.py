@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from billsieve.sources.versions import new_version, resolve
+
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values as they are.
 _CSV_DIALECT = {
     "header": True,
@@ -21,23 +23,24 @@ _CSV_DIALECT = {
 _ROWS_PER_CSV_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, output: str) -> None:
     """Write standard CSV files with a header, replacing earlier ones. Null and '' are written alike."""
-    options = {"quoteAll": True, "maxRecordsPerFile": _ROWS_PER_CSV_FILE, **_CSV_DIALECT}
-    rows.write.options(**options).csv(path, mode="overwrite")
+    with new_version(rows.sparkSession, output) as folder:
+        rows.write.options(quoteAll=True, maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read standard CSV files whose header matches ``schema``. Empty cells are null; damaged rows fail."""
+    """Read an output, or any CSV files, whose header matches ``schema``. Empty cells are null; bad rows fail."""
     options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **_CSV_DIALECT}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(resolve(spark, path))
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
+def write_json_lines(rows: DataFrame, output: str) -> None:
     """Write one UTF-8 JSON record per row, nulls included, replacing earlier ones."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    with new_version(rows.sparkSession, output) as folder:
+        rows.write.json(folder, ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read JSON records with a declared schema. Absent fields are null."""
-    return spark.read.schema(schema).json(path)
+    """Read an output, or any JSON Lines files, with a declared schema. Absent fields are null."""
+    return spark.read.schema(schema).json(resolve(spark, path), mode="FAILFAST")

@@ -48,7 +48,7 @@ class TableSet:
         schema, folders = self.schemas[name], self.folders[name]
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)
+        return self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
     def start_from(self, folders: dict[str, list[str]]) -> None:
         """Begin as a working copy of existing tables, by naming their files instead of copying them."""

@@ -1,6 +1,7 @@
-"""Parquet tables in a folder. A table ``name`` is the file or folder ``<folder>/<name>.parquet``.
+"""The Parquet tables of a data folder.
 
-Jobs write their tables under the same convention, so one job's output folder is the next one's input.
+A table ``name`` is either supplied, as the file or folder ``<folder>/<name>.parquet``, or written by a
+job, as the versions in ``<folder>/<name>``. One job's output folder can so be the next one's input.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billsieve.sources.schemas import SCHEMAS
+from billsieve.sources.versions import current_version, new_version
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where the table ``name`` of a folder lies."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the current content of a table lies."""
+    return current_version(spark, f"{folder}/{name}") or f"{folder}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """A table, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, folder, name))
 
 
 def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with the columns that it really has, for jobs that must notice missing ones."""
-    path = table_path(folder, name)
+    path = table_path(spark, folder, name)
     try:
         return spark.read.parquet(path)
     except (Py4JJavaError, PySparkException) as error:
@@ -34,9 +36,9 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
-    """An input table as a stream of the files that it has and gains, with its declared schema."""
+    """A supplied table as a stream of the files that it has and gains, with its declared schema."""
     # A file stream can't be given a single file, but it accepts a glob that matches one.
-    pattern = table_path(folder, f"{{{name}}}")
+    pattern = f"{folder}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
@@ -45,9 +47,10 @@ def write_table(rows: DataFrame, folder: str, name: str, apart_by: str | None =
 
     ``apart_by`` names a column whose values each get a folder of their own.
     """
-    path = table_path(folder, name)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=apart_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*[f"`{name}`" for name in rows.columns])
+    with new_version(rows.sparkSession, f"{folder}/{name}") as path:
+        rows.write.parquet(path, partitionBy=apart_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if apart_by else stored
 
 
 def as_declared(rows: DataFrame, schema: str) -> DataFrame:

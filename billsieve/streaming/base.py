@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billsieve.session import cached
 from billsieve.sources.files import log
 from billsieve.sources.table_set import Tables, TableSet
 
@@ -32,9 +31,9 @@ class TableStream(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = TableSet(spark, folder, self.schemas)
 
-    @abstractmethod
     def prepare(self, batch: DataFrame) -> DataFrame:
-        """The costly work on a batch, which is done once for all tables."""
+        """Do, once, the costly work on a batch that all tables share."""
+        return batch
 
     @abstractmethod
     def additions(self, prepared: DataFrame) -> Tables:
@@ -65,8 +64,8 @@ class TableStream(ABC):
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.tables.batch_id:
             return
-        with cached(self.prepare(batch)) as prepared:
-            written = self.tables.commit(self.additions(prepared), self.replacements(prepared), batch_id)
+        prepared = self.prepare(batch)
+        written = self.tables.commit(self.additions(prepared), self.replacements(prepared), batch_id)
         log.info("%s committed batch %d: %s", type(self).__name__, batch_id, written)
 
     def _unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:

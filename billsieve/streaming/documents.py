@@ -11,6 +11,7 @@ from billsieve.functions.money import digits_amount, gap_cents, sum_of
 from billsieve.functions.names import is_json_name
 from billsieve.functions.strict_json import TEXT, record
 from billsieve.operators.joins import attach
+from billsieve.session import checkpoint
 from billsieve.sources.schemas import INVOICE_TOTALS, SCHEMAS
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
@@ -46,7 +47,7 @@ class CurrentLines(_VersionStream):
     }
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return parse_documents(self._new_versions(batch))
+        return checkpoint(parse_documents(self._new_versions(batch)))
 
     def additions(self, prepared: DataFrame) -> Tables:
         return super().additions(prepared) | {"lines": flat_lines(prepared, "modified_at")}
@@ -65,7 +66,7 @@ class DailyLoss(_VersionStream):
     schemas = _VersionStream.schemas | {"daily": "day date, documents bigint, wrong_documents bigint, loss_cents bigint"}
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return parse_documents(self._new_versions(batch), _TOTALS)
+        return checkpoint(parse_documents(self._new_versions(batch), _TOTALS))
 
     def replacements(self, prepared: DataFrame) -> Tables:
         amounts = {name: digits_amount(f"invoice.totals.{name}") for name in INVOICE_TOTALS if name != "taxes"}

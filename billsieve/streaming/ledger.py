@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from billsieve.exports.cleaning import clean_lines
 from billsieve.ledger.merge import assign_ids, next_id
-from billsieve.ledger.star import CUSTOMER, INVOICE, VENDOR, link_invoices
+from billsieve.ledger.star import CUSTOMER, INVOICE, LINE_FIELDS, VENDOR, link_invoices
 from billsieve.ledger.store import LEDGER_SCHEMAS, Ledger
 from billsieve.operators.first_rows import first_rows, last_rows
 from billsieve.operators.joins import attach, attach_salted
-from billsieve.session import side_by_side
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
 
@@ -29,18 +29,16 @@ class StarLoad(TableStream):
 
     schemas = LEDGER_SCHEMAS | {name: f"{LEDGER_SCHEMAS[name]}, row_no bigint" for name in _ENTITIES}
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return clean_lines(batch)
-
     def additions(self, prepared: DataFrame) -> Tables:
         identified = [partial(self._identify, name, prepared) for name in _ENTITIES]
         vendors, customers, invoices = side_by_side(prepared.sparkSession, *identified)
+        items = clean_lines(prepared.selectExpr("row_no AS line_item_id", *INVOICE.key, *LINE_FIELDS))
         changed = F.col("is_new") | (F.col("row_no") < F.col("stored_row"))
         return Ledger(
             VENDOR.stored(vendors.where(changed)),
             CUSTOMER.stored(customers.where(changed)),
             link_invoices(invoices.where(changed), vendors, customers),
-            attach_salted(prepared, "row_no", INVOICE.ids(invoices)).withColumnRenamed("row_no", "line_item_id"),
+            attach_salted(items, "line_item_id", INVOICE.ids(invoices)),
         ).tables()
 
     def current(self, name: str) -> DataFrame:
@@ -49,7 +47,8 @@ class StarLoad(TableStream):
 
     def _identify(self, name: str, lines: DataFrame) -> DataFrame:
         entity, stored = _ENTITIES[name], self.tables.read(name)
-        mentioned = attach(entity.with_line_key(stored), lines.select(*entity.key).distinct(), entity.key, "left_semi")
+        keys = clean_lines(lines.select(*entity.key)).distinct()
+        mentioned = attach(entity.with_line_key(stored), keys, entity.key, "left_semi")
         known = mentioned.groupBy(*entity.key).agg(F.min(entity.id).alias("stored_id"), F.min("row_no").alias("stored_row"))
         return assign_ids(entity, lines, known, next_id(stored, entity.id))
 
@@ -72,7 +71,8 @@ class DuplicateAlerts(TableStream):
         self._ledger_invoices = ledger_invoices
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("invoice_number") != "").groupBy(*self._PAIR).agg(F.min("row_no").alias("first_row"))
+        numbered = batch.where(F.col("invoice_number") != "")
+        return checkpoint(numbered.groupBy(*self._PAIR).agg(F.min("row_no").alias("first_row")))
 
     def additions(self, prepared: DataFrame) -> Tables:
         numbers = prepared.select("invoice_number").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from billsieve.functions.dates import utc_day, utc_hour
 from billsieve.functions.labels import NOT_CORRECT
 from billsieve.lookup.answers import answer_requests
+from billsieve.session import checkpoint
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
@@ -30,7 +31,7 @@ class LookupAnswers(TableStream):
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         requests = self._unseen(batch.withColumn("day", utc_day("requested_at")), "answers", ["request_id"])
-        return answer_requests(requests, self._deliveries, self._scored)
+        return checkpoint(answer_requests(requests, self._deliveries, self._scored))
 
     def additions(self, prepared: DataFrame) -> Tables:
         return {"answers": prepared}

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsieve.functions.dates import utc_day
-from billsieve.replies.conform import bad_replies_of, conform_replies, documents_of
+from billsieve.operators.parallelism import on_all_cores
+from billsieve.replies.conform import TEXT_FIELDS, bad_replies_of, conform_replies, documents_of
+from billsieve.session import checkpoint
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
@@ -22,7 +24,7 @@ class ReplyStatus(TableStream):
     }
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        return conform_replies(batch).select("file_name", "modified_at", "status", "document", "cleaned_text")
+        return checkpoint(conform_replies(on_all_cores(batch)).drop(*TEXT_FIELDS))
 
     def additions(self, prepared: DataFrame) -> Tables:
         return {"documents": documents_of(prepared), "quarantine": bad_replies_of(prepared)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billsieve.audit.totals import billed_invoices, billed_lines
 from billsieve.model.classifier import LossModel
+from billsieve.session import checkpoint
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
 
@@ -35,7 +36,7 @@ class LineScoring(TableStream):
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         scored = self._model.score(billed_lines(batch, self._invoices))
-        return scored.select("line_item_id", "invoice_id", "pred_prob", "pred_num", "pred_label")
+        return checkpoint(scored.select("line_item_id", "invoice_id", "pred_prob", "pred_num", "pred_label"))
 
     def additions(self, prepared: DataFrame) -> Tables:
         tallies = prepared.selectExpr("invoice_id", "1 AS line_count", "1 - pred_num AS flagged_lines", "pred_prob AS min_pred_prob")

@@ -21,9 +21,14 @@ def write_rows(folder, name, rows, part=0):
     pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{part}.parquet")
 
 
+def written(folder, name):
+    """The folder with the current version of an output, if there is one."""
+    return max((marker.parent for marker in Path(folder, name).glob("v*/_SUCCESS")), default=None)
+
+
 def read_rows(folder, name):
     """A table as dicts."""
-    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+    return pq.read_table(written(folder, name) or Path(folder) / f"{name}.parquet").to_pylist()
 
 
 def rows_of(result):

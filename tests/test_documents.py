@@ -3,7 +3,6 @@
 import json
 import shutil
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from billsieve.documents.template import COLUMN_PREFIXES, LEAVES, TEMPLATE
 from billsieve.functions.strict_json import KIND, SOURCE, TEXT, parse_object, record
 from billsieve.sources.files import read_report
 from tests import awkward, by_hand
-from tests.support import assert_same_rows, grouped, read_rows, rows_of
+from tests.support import assert_same_rows, grouped, read_rows, rows_of, written
 
 
 @pytest.fixture
@@ -85,7 +84,7 @@ def test_every_file_gets_a_verdict(spark, data_dir, deliveries):
 
 def test_unreadable_files_are_stored_apart_with_their_text(spark, awkward_dir, out_dir):
     jobs.validate_invoice_files(spark, awkward_dir, out_dir)
-    shelves = Path(out_dir) / "judged_files.parquet"
+    shelves = written(out_dir, "judged_files")
     quarantined = grouped(rows_of(spark.read.parquet(str(shelves / "shelf=quarantined"))), "file_name")
     assert quarantined["spoilt.json"][0]["content"] == "{"
     assert set(grouped(rows_of(spark.read.parquet(str(shelves / "shelf=accepted"))), "status")) == {"ok", "no_lines"}

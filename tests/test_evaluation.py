@@ -3,19 +3,18 @@
 import csv
 import json
 import random
-from pathlib import Path
 
 import pytest
 
 from billsieve.evaluation import jobs, sql
 from billsieve.evaluation.publishing import publish_reports
 from billsieve.sources.tables import read_table
-from tests.support import rows_of, run_sql, write_rows
+from tests.support import rows_of, run_sql, write_rows, written
 
 
 def csv_rows(folder, name):
     rows = []
-    for path in Path(folder).glob(f"{name}/part-*"):
+    for path in written(folder, name).glob("part-*"):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
@@ -68,7 +67,7 @@ def test_publishing_replaces_earlier_reports(spark, sample_dir, awkward_dir, out
     for name, statement in reports.items():
         expected, published = run_sql(statement, awkward_dir), csv_rows(out_dir, name)
         assert (len(published), list(published[0])) == (expected.num_rows, expected.column_names)
-    (summary,) = Path(out_dir).glob("metrics_summary.json/part-*")
+    (summary,) = written(out_dir, "metrics_summary.json").glob("part-*")
     assert json.loads(summary.read_text()) == pytest.approx(run_sql(sql.METRIC_SUMMARY, awkward_dir).to_pylist()[0])
 
 

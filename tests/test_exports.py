@@ -3,14 +3,13 @@
 import csv
 import logging
 import random
-from pathlib import Path
 
 import pytest
 
 from billsieve.exports import jobs
 from billsieve.sources.tables import read_table
 from tests import by_hand
-from tests.support import assert_same_rows, grouped, read_rows, rows_of, write_rows
+from tests.support import assert_same_rows, grouped, read_rows, rows_of, write_rows, written
 
 
 def test_missing_columns_are_reported_and_the_rest_is_cleaned(spark, tmp_path, caplog):
@@ -46,7 +45,7 @@ def test_any_text_survives_csv_for_spark_and_for_a_standard_reader(spark, tmp_pa
 
     csv.field_size_limit(1_000_000)
     plain = []
-    for path in Path(out_dir).glob("flat_lines.csv/part-*"):
+    for path in written(out_dir, "flat_lines.csv").glob("part-*"):
         with path.open(newline="", encoding="utf-8") as file:
             plain += [{name: value or None for name, value in row.items()} for row in csv.DictReader(file, strict=True)]
     assert_same_rows([row | {"row_no": int(row["row_no"])} for row in plain], expected)

@@ -1,12 +1,12 @@
 """Answers to lookup requests."""
 
 import json
-from pathlib import Path
 
 from billsieve.evaluation.jobs import publish_evaluation_reports
+from billsieve.lookup.answers import ERRORS
 from billsieve.lookup.jobs import lookup_invoices
 from tests import awkward, by_hand
-from tests.support import assert_same_rows, read_rows, write_rows
+from tests.support import assert_same_rows, read_rows, write_rows, written
 
 
 def expected_answers(folder):
@@ -18,15 +18,13 @@ def test_each_request_gets_one_answer(spark, data_dir, out_dir):
     expected = expected_answers(data_dir)
     assert_same_rows(lookup_invoices(spark, data_dir, out_dir), expected)
 
-    lines = [line for path in Path(out_dir).glob("answers.json/part-*") for line in path.read_bytes().splitlines()]
-    written = {record["request_id"]: record["answer"] for record in map(json.loads, lines)}
+    lines = [line for path in written(out_dir, "answers.json").glob("part-*") for line in path.read_bytes().splitlines()]
+    records = {record["request_id"]: record for record in map(json.loads, lines)}
     assert len(lines) == len(expected)
     for row in expected:
-        if row["status"] == "ok":
-            labels = {name: row[name] for name in ("actual_label", "predicted_label")}
-            assert written[row["request_id"]] == json.loads(row["content"]) | labels
-        else:
-            assert list(written[row["request_id"]]) == ["error"]
+        content = row.pop("content")
+        outcome = {"document": json.loads(content)} if row["status"] == "ok" else {"error": ERRORS[row["status"]]}
+        assert records[row["request_id"]] == {name: value for name, value in row.items() if value is not None} | outcome
 
 
 def test_the_awkward_requests_meet_every_outcome(awkward_dir):

@@ -92,14 +92,14 @@ def test_features_are_the_vector_and_the_numbers_scaled_on_train_rows(spark, req
     texts = [vectors[lines[row["line_item_id"]]["description"] or ""] for row in result]
     np.testing.assert_allclose([row["features"] for row in result], np.hstack([texts, scaled]), atol=1e-4)
 
-    again = Features.load(spark, model_folder(out_dir), text_model).add_to(read_table(spark, data_dir, "training_lines"))
+    again = Features.load(spark, f"{out_dir}/feature_settings", text_model).add_to(read_table(spark, data_dir, "training_lines"))
     assert dict(again.select("line_item_id", "features").collect()) == {row["line_item_id"]: row["features"] for row in result}
 
 
 def test_scoring_insists_on_the_text_model_used_in_training(spark, awkward_dir, out_dir):
     jobs.assemble_features(spark, awkward_dir, out_dir, text_model=LENGTHS)
     with pytest.raises(ValueError, match="needs the text model 'lengths'"):
-        Features.load(spark, model_folder(out_dir))
+        Features.load(spark, f"{out_dir}/feature_settings")
 
 
 def test_a_vector_of_the_wrong_size_fails_the_job(spark, awkward_dir):

@@ -11,7 +11,7 @@ from billsieve.operators.components import group_by_shared_keys
 from billsieve.operators.draws import RandomOrder
 from billsieve.operators.joins import attach, attach_salted
 from billsieve.operators.ordering import number_rows, running_totals
-from billsieve.operators.substrings import aggregate_containing
+from billsieve.operators.substrings import attach_containing
 from tests import by_hand
 from tests.support import final_plan, grouped, rows_of
 
@@ -58,8 +58,8 @@ def test_draws_are_even_and_independent_of_each_other(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_salting_changes_no_row(spark, how):
-    rows = skewed(spark, 3_000)
-    lookup = spark.range(0, 3_000, 2).selectExpr("nullif(id, 2) AS key", "-id AS value")
+    rows = skewed(spark, 30_000)
+    lookup = spark.range(0, 30_000, 2).selectExpr("nullif(id, 2) AS key", "-id AS value")
     values = dict(lookup.collect())
     expected = {
         "left": [(*row, values.get(row.key)) for row in rows.collect()],
@@ -93,7 +93,7 @@ def test_substring_join_equals_comparing_all_pairs(spark):
     draw = random.Random(1)
     names = {"".join(draw.choices("ab.%📦", k=draw.randrange(12))) for _ in range(400)}
     fragments = {"".join(draw.choices("ab.%📦", k=draw.choice([0, 1, 2, 4, 7, 300]))) for _ in range(200)}
-    found = aggregate_containing(
+    found = attach_containing(
         spark.createDataFrame([(fragment,) for fragment in fragments], "fragment string"),
         spark.createDataFrame([(name,) for name in names], "name string"),
         F.col("name"),
@@ -101,7 +101,7 @@ def test_substring_join_equals_comparing_all_pairs(spark):
         F.max("name"),
     )
     holders = {fragment: [name for name in names if fragment in name] for fragment in fragments}
-    assert sorted(found.collect()) == sorted((fragment, len(held), max(held)) for fragment, held in holders.items() if held)
+    assert sorted(found.collect()) == sorted((fragment, len(held) or None, max(held, default=None)) for fragment, held in holders.items())
     assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 

@@ -14,7 +14,7 @@ from billsieve.plans import jobs
 from billsieve.plans.resume import run_in_order
 from billsieve.sources.files import read_report
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_same_rows, grouped, read_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, grouped, read_rows, rows_of, written
 
 
 def test_scans_become_documents_through_both_prompts(spark, sample_dir, out_dir):
@@ -25,7 +25,7 @@ def test_scans_become_documents_through_both_prompts(spark, sample_dir, out_dir)
         return lambda prompts: [json.dumps({"notes": f"<{prompt.split('<')[1].split('>')[0]}!>"}) for prompt in prompts]
 
     result = rows_of(jobs.run_preprocessing_stage(spark, sample_dir, out_dir, ocr_engine=load_engine, language_model=load_model))
-    local = rows_of(spark.read.parquet(f"{out_dir}/local_scans.parquet/folder=png"))
+    local = rows_of(spark.read.parquet(str(written(out_dir, "local_scans") / "folder=png")))
     images = {f"{row['position']}.json": row["image"] for row in local}
     images |= {f"test_{row['position']}.json": row["image"] for row in read_rows(out_dir, "stored_scans")}
     assert {row["file_name"]: row["notes"] for row in result} == {name: f"<{image.hex()}!!>" for name, image in images.items()}

@@ -2,21 +2,21 @@
 
 import json
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from billsieve.documents.jobs import flatten_invoice_files
 from billsieve.scans import jobs, sampling
 from billsieve.scans.catalog import INPUT_KINDS, catalog_files
-from billsieve.scans.extraction import parties_of
+from billsieve.scans.extraction import line_items_of, parties_of
 from billsieve.scans.ocr import READING_PROMPT
 from billsieve.scans.sql import SCAN_FILE_CATALOG
 from billsieve.sources.files import read_report
 from billsieve.sources.folders import list_scan_folders
 from billsieve.sources.tables import read_table
 from tests import by_hand
-from tests.support import assert_same_rows, grouped, read_rows, rows_of, run_sql, write_rows
+from tests.support import assert_same_rows, grouped, read_rows, rows_of, run_sql, write_rows, written
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_a_hundredth_of_the_training_scans_is_saved_and_halved(spark, images, tm
     assert folders["pdfs"] == (40 - folders[None]) // 2
     expected = {"read": 4_098, "drawn": 40, "png": folders["png"], "pdfs": folders["pdfs"], "unsaved": folders[None]}
     assert read_report(spark, out_dir, "local_scans") == expected
-    in_pdfs = rows_of(spark.read.parquet(f"{out_dir}/local_scans.parquet/folder=pdfs"))
+    in_pdfs = rows_of(spark.read.parquet(str(written(out_dir, "local_scans") / "folder=pdfs")))
     assert len(in_pdfs) == folders["pdfs"] and all(row["image"] == images[row["image_id"]]["image"] for row in in_pdfs)
 
 
@@ -92,7 +92,7 @@ def test_unreadable_images_are_set_aside(spark, images, tmp_path, out_dir):
         else:
             assert (row["status"], row["ocr_text"]) == (("blank", " ") if int(image) < 100 else ("read", f"page {int(image)}"))
     assert not images
-    assert (Path(out_dir) / "ocr_texts.parquet" / "status=unreadable").is_dir()
+    assert (written(out_dir, "ocr_texts") / "status=unreadable").is_dir()
 
 
 def test_each_output_takes_the_text_of_its_winning_scan(spark, data_dir, out_dir):
@@ -114,7 +114,7 @@ def test_each_output_takes_the_text_of_its_winning_scan(spark, data_dir, out_dir
 def test_a_rerun_with_a_model_replaces_the_records(spark, awkward_dir, out_dir):
     saved = jobs.scans_to_raw_text(spark, awkward_dir, out_dir).count()
     jobs.scans_to_raw_text(spark, awkward_dir, out_dir, language_model=lambda: lambda prompts: ["倉庫"] * len(prompts))
-    lines = [line for file in Path(out_dir).glob("raw_texts.json/part-*") for line in file.read_text("utf-8").splitlines()]
+    lines = [line for file in written(out_dir, "raw_texts.json").glob("part-*") for line in file.read_text("utf-8").splitlines()]
     assert len(lines) == saved
     assert all("倉庫" in line and json.loads(line)["raw_text"] == "倉庫" for line in lines)
 
@@ -167,3 +167,21 @@ def test_extracted_vendors_are_vendors_that_the_ledger_knows(spark, large_dir):
     scans = read_table(spark, large_dir, "scan_files").where(F.length("ocr_text") > 100)
     names = [row["vendor_name"] for row in rows_of(parties_of(scans))]
     assert sum(name is not None and name in known for name in names) > 0.85 * len(names)
+
+
+def test_documents_made_by_patterns_flatten_to_the_printed_items(spark, data_dir, out_dir):
+    documents = rows_of(jobs.scans_to_invoice_json(spark, data_dir, out_dir))
+    texts = jobs.scans_to_raw_text(spark, data_dir).selectExpr("'' AS origin", "file_name AS path", "invoice_text AS ocr_text")
+    printed = line_items_of(texts).withColumnRenamed("path", "file_name").drop("origin", "line_no")
+    assert len(documents) == texts.count()
+    assert_same_rows(flatten_invoice_files(spark, out_dir).select(printed.columns), printed)
+
+
+def test_a_document_is_consistent_only_if_items_and_totals_add_up(spark, tmp_path):
+    page = "\n".join([TITLE, VENDOR, BUYER, TABLE + "Subtotal: 2.00", FOOT])
+    texts = {"whole": page, "lost item": page.replace("| 1 |", ""), "wrong total": page.replace("Total: 2", "Total: 3")}
+    write_rows(tmp_path, "scan_files", [{"origin": "store", "path": f"png/{name}.png", "ocr_text": texts[name]} for name in texts])
+    (whole,) = rows_of(jobs.scans_to_invoice_json(spark, str(tmp_path)).where("is_consistent"))
+    found = by_hand.leaves(json.loads(whole["content"]))
+    assert (whole["file_name"], found["invoice_number"], found["invoice_date"]) == ("whole.json", "77", "2024-03-01")
+    assert (found["buyer_name"], found["bank_name"], found["totals_total_amount"]) == ("Ann Örn", "Fir Bank", 2.0)
