@@ -69,7 +69,8 @@ SELECT
          WHEN gap = {cents("taxes")} THEN 'taxes_left_out'
          WHEN gap = -{cents("discount")} THEN 'discount_ignored'
          ELSE 'other' END AS cause,
-    count(*) AS invoices, sum(greatest(gap, 0))::BIGINT AS loss_cents, sum(greatest(-gap, 0))::BIGINT AS overcharge_cents
+    count(*) AS invoices, sum(greatest(gap, 0))::BIGINT AS loss_cents,
+    sum(greatest(-gap, 0))::BIGINT AS overcharge_cents
 FROM ({_GAPS}) WHERE gap <> 0 GROUP BY cause
 """
 
@@ -92,7 +93,8 @@ FROM months
 """
 
 TOP_LOSS_INVOICES = f"""
-SELECT vendor.name AS vendor_name, row_number() OVER (PARTITION BY vendor.name ORDER BY gap DESC, invoice_id)::INT AS place,
+SELECT vendor.name AS vendor_name,
+    row_number() OVER (PARTITION BY vendor.name ORDER BY gap DESC, invoice_id)::INT AS place,
     invoice_id, file_name, invoice_number, customer.name AS customer_name, gap AS loss_cents
 FROM ({_GAPS}) LEFT JOIN ledger_vendors vendor USING (vendor_id) LEFT JOIN ledger_customers customer USING (customer_id)
 WHERE gap > 0 QUALIFY place <= 10

@@ -54,7 +54,9 @@ def audit_files(lines: DataFrame, invoices: DataFrame) -> DataFrame:
     The totals and ``is_wrong`` are those of the file's first line. ``saving_loss`` is the worst
     shortfall among its invoices, and ``all_add_up`` tells whether every one of them is right.
     """
-    per_invoice = lines.groupBy("invoice_id").agg(F.count("*").alias("lines"), F.min("line_item_id").alias("first_line"))
+    per_invoice = lines.groupBy("invoice_id").agg(
+        F.count("*").alias("lines"), F.min("line_item_id").alias("first_line")
+    )
     return (
         billed_invoices(invoices)
         .join(per_invoice, "invoice_id")
@@ -78,7 +80,9 @@ def save_training_table(
     The remaining wrong totals give each line its ``saving_loss`` and its file's label.
     """
     spark = lines.sparkSession
-    faulty = checkpoint(audit_files(lines, invoices).where(~F.col("all_add_up")).select("file_name", "is_wrong", "saving_loss"))
+    faulty = checkpoint(
+        audit_files(lines, invoices).where(~F.col("all_add_up")).select("file_name", "is_wrong", "saving_loss")
+    )
     wrong = RandomOrder(faulty.where("is_wrong"), "file_name", "correction", seed)
     corrections = wrong.size * corrected_percent // 100
     verdicts = faulty.select("file_name", (F.col("is_wrong") & wrong.among_first(corrections)).alias("is_corrected"))
@@ -87,7 +91,9 @@ def save_training_table(
     label = label_name(is_corrected.isNull() | is_corrected)
     audited = (
         attach(billed_invoices(invoices), verdicts, ["file_name"])
-        .withColumn("total_amount", F.when(is_corrected, F.col("corrected_total_amount")).otherwise(F.col("total_amount")))
+        .withColumn(
+            "total_amount", F.when(is_corrected, F.col("corrected_total_amount")).otherwise(F.col("total_amount"))
+        )
         .withColumns({"saving_loss": _shortfall(), "invoice_label": label, "label": label})
     )
     training = write_table(billed_lines(lines, audited).selectExpr(*TRAINING_COLUMNS), out_dir, "training_lines")

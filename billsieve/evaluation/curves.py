@@ -22,7 +22,11 @@ class Curves:
         per_score = scored.groupBy(F.col("pred_prob").alias("threshold")).agg(
             F.count_if(is_positive).alias("tied_positives"), F.count_if(~is_positive).alias("tied_negatives")
         )
-        steps = {"point": F.lit(1), "true_positives": F.col("tied_positives"), "false_positives": F.col("tied_negatives")}
+        steps = {
+            "point": F.lit(1),
+            "true_positives": F.col("tied_positives"),
+            "false_positives": F.col("tied_negatives"),
+        }
         self._points, totals = running_totals(per_score, [F.desc("threshold")], steps)
         self._positives, self._negatives = (F.lit(totals[name]).cast("bigint") for name in list(steps)[1:])
 
@@ -47,7 +51,9 @@ class Curves:
         """One row with the chance that a positive scores above a negative, ties counting half."""
         pairs_won = F.col("tied_negatives") * (F.col("true_positives") - F.col("tied_positives") / 2)
         auc = F.try_divide(F.sum(pairs_won), self._positives.cast("double") * self._negatives)
-        return self._points.agg(self._positives.alias("positives"), self._negatives.alias("negatives"), auc.alias("auc"))
+        return self._points.agg(
+            self._positives.alias("positives"), self._negatives.alias("negatives"), auc.alias("auc")
+        )
 
 
 def _quantiles(values: Column, shares: list[float]) -> Column:
@@ -62,11 +68,12 @@ def sketched_roc(scored: DataFrame) -> DataFrame:
     """
     score, is_positive, budget = F.col("pred_prob"), F.col("label_num") == 1, F.col("fpr_pct")
     midpoints = [(place + 0.5) / _SKETCHED_POSITIVES for place in range(_SKETCHED_POSITIVES)]
+    from_the_top = [(100 - percent) / 100 for percent in range(100)]
     sketches = scored.agg(
         F.count_if(is_positive).alias("positives"),
         F.count_if(~is_positive).alias("negatives"),
         _quantiles(F.when(is_positive, score), midpoints).alias("positive_scores"),
-        _quantiles(F.when(~is_positive, score), [(100 - percent) / 100 for percent in range(100)]).alias("barred_scores"),
+        _quantiles(F.when(~is_positive, score), from_the_top).alias("barred_scores"),
     )
     barred = F.coalesce(F.get("barred_scores", budget), F.lit(float("-inf")))
     passing = F.array_size(F.filter("positive_scores", lambda positive: positive > barred))

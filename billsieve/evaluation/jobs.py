@@ -22,13 +22,18 @@ def evaluate_saved_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    trained_dir: str | None = None,
     target: str | None = None,
     text_model: TextModel | None = None,
 ) -> DataFrame:
-    """Train on ``training_lines``, then judge the model as saved on its test split and publish the reports."""
+    """Judge a saved model on its test split and publish the reports.
+
+    ``trained_dir`` is the output folder of a training run. Without it, ``training_lines`` is trained on first.
+    """
     out_dir = output_folder(spark, out_dir)
-    train_and_save(read_table(spark, data_dir, "training_lines"), out_dir, text_model)
-    return publishing.evaluate(spark, out_dir, target, text_model)
+    if trained_dir is None:
+        train_and_save(read_table(spark, data_dir, "training_lines"), out_dir, text_model)
+    return publishing.evaluate(spark, trained_dir or out_dir, out_dir, target, text_model)
 
 
 def publish_evaluation_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

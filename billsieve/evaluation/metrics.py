@@ -38,7 +38,10 @@ def summarise(scored: DataFrame) -> DataFrame:
 
 def confusion_table(scored: DataFrame) -> DataFrame:
     """A row per actual class and a column per predicted class."""
-    rows = [F.struct(F.lit(name), *[or_zero(OUTCOMES[actual, predicted]) for predicted in (0, 1)]) for actual, name in enumerate(CLASS_NAMES)]
+    rows = [
+        F.struct(F.lit(name), *[or_zero(OUTCOMES[actual, predicted]) for predicted in (0, 1)])
+        for actual, name in enumerate(CLASS_NAMES)
+    ]
     columns = ["actual_label", *[f"predicted_{name}" for name in CLASS_NAMES]]
     return scored.agg(*outcome_counts()).select(F.inline(F.array(*rows)).alias(*columns))
 
@@ -61,7 +64,9 @@ def class_report(scored: DataFrame) -> DataFrame:
     weighted = [_ratio(first * supports[0] + second * supports[1], lines) for first, second in zip(*figures)]
     rows = zip([*CLASS_NAMES, "macro avg", "weighted avg"], [*figures, plain, weighted], [*supports, lines, lines])
     table = F.array(*[F.struct(F.lit(name), *values, support) for name, values, support in rows])
-    return scored.agg(*outcome_counts()).select(F.inline(table).alias("class_name", "precision", "recall", "f1", "support"))
+    return scored.agg(*outcome_counts()).select(
+        F.inline(table).alias("class_name", "precision", "recall", "f1", "support")
+    )
 
 
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:

@@ -66,20 +66,22 @@ def read_published_predictions(spark: SparkSession, target: str) -> DataFrame:
     return read_csv(spark, f"{target}/{PREDICTIONS_FILE}", PREDICTIONS_SCHEMA)
 
 
-def evaluate(spark: SparkSession, folder: str, target: str | None = None, text_model: TextModel | None = None) -> DataFrame:
-    """Score the test split in ``folder`` with the model saved there; nothing is fitted.
+def evaluate(
+    spark: SparkSession, trained_dir: str, out_dir: str, target: str | None = None, text_model: TextModel | None = None
+) -> DataFrame:
+    """Score the test split in ``trained_dir`` with the model saved there; nothing is fitted.
 
-    Writes the table ``scored_lines``, publishes the reports to ``target`` (``<folder>/reports`` by
+    Writes the table ``scored_lines``, publishes the reports to ``target`` (``<out_dir>/reports`` by
     default) and returns one row of headline figures.
     """
     model, splits = side_by_side(
         spark,
-        lambda: LossModel.load(spark, model_folder(folder), text_model),
-        lambda: read_as_stored(spark, folder, "splits"),
+        lambda: LossModel.load(spark, model_folder(trained_dir), text_model),
+        lambda: read_as_stored(spark, trained_dir, "splits"),
     )
-    scored = write_table(with_label_names(model.score(rows_of(splits, "test"))), folder, "scored_lines")
-    curves = Curves(scored)
-    area, _ = side_by_side(spark, curves.area().first, lambda: publish_reports(scored, target or f"{folder}/reports", curves))
+    scored = write_table(with_label_names(model.score(rows_of(splits, "test"))), out_dir, "scored_lines")
+    curves, target = Curves(scored), target or f"{out_dir}/reports"
+    area, _ = side_by_side(spark, curves.area().first, lambda: publish_reports(scored, target, curves))
 
     lines = F.count("*")
     return scored.agg(

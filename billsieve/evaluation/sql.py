@@ -30,7 +30,8 @@ WITH shares AS (
         (SELECT count(*) FROM scored_lines WHERE label_num = class) AS support
     FROM (VALUES (0), (1)) classes(class)
 ), per_class AS (
-    SELECT class_name, precision, recall, coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support
+    SELECT class_name, precision, recall,
+        coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support
     FROM shares
 )
 SELECT * FROM per_class
@@ -99,7 +100,8 @@ APPROVAL_THRESHOLD_SWEEP = """
 WITH passing AS (
     SELECT threshold_pct::INT AS threshold_pct, count(pred_prob) AS passed_lines,
         count(*) FILTER (label_num = 0) AS leakage_count,
-        coalesce(sum(saving_loss) FILTER (label_num = 0), 0) AS leakage_cost, coalesce(sum(saving_loss), 0) AS passed_loss
+        coalesce(sum(saving_loss) FILTER (label_num = 0), 0) AS leakage_cost,
+        coalesce(sum(saving_loss), 0) AS passed_loss
     FROM range(101) thresholds(threshold_pct) LEFT JOIN scored_lines ON pred_prob > threshold_pct / 100
     GROUP BY threshold_pct
 )

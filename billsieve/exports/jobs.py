@@ -13,12 +13,14 @@ from billsieve.sources.tables import read_as_stored, read_table
 
 def clean_flat_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the export with tidy text, numeric amounts and real dates."""
-    return cleaning.save_clean_lines(on_all_cores(read_as_stored(spark, data_dir, "flat_lines")), output_folder(spark, out_dir))
+    lines = on_all_cores(read_as_stored(spark, data_dir, "flat_lines"))
+    return cleaning.save_clean_lines(lines, output_folder(spark, out_dir))
 
 
 def flat_lines_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the export over as standard CSV files and return what a reader of those files gets."""
-    lines, path = on_all_cores(read_table(spark, data_dir, "flat_lines")), f"{output_folder(spark, out_dir)}/flat_lines.csv"
+    lines = on_all_cores(read_table(spark, data_dir, "flat_lines"))
+    path = f"{output_folder(spark, out_dir)}/flat_lines.csv"
     write_csv(lines, path)
     return read_csv(spark, path, lines.schema)
 

@@ -89,9 +89,7 @@ def estimated_sizes(lines: DataFrame) -> DataFrame:
         "vendors": [clean_text("vendor_name")],
         "customers": [clean_text("buyer_name"), clean_text("buyer_address")],
     }
-    sketches = {
-        entity: F.hll_sketch_agg(F.xxhash64(*map(null_as_empty, parts)), _SKETCH_BITS) for entity, parts in keys.items()
-    }
-    estimates = [F.hll_sketch_estimate(sketch).alias(entity) for entity, sketch in sketches.items()]
-    totals = lines.agg(F.count("*").alias("row_count"), *estimates)
+    hashes = lines.select([F.xxhash64(*map(null_as_empty, parts)).alias(entity) for entity, parts in keys.items()])
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(entity, _SKETCH_BITS)).alias(entity) for entity in keys]
+    totals = hashes.agg(F.count("*").alias("row_count"), *estimates)
     return totals.unpivot("row_count", list(keys), "entity", "estimate").select("entity", "estimate", "row_count")

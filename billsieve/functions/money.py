@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsieve.functions.text import empty_as_null, strip, without
+from billsieve.functions.text import empty_as_null, strip, unless_empty, without
 
 # A cast alone would also accept 'NaN', 'Infinity', '5d' and hexadecimal floats.
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -35,7 +35,7 @@ def unparsed_amount(text: Column | str) -> Column:
 
 def digits_amount(text: Column | str) -> Column:
     """Read only the digits and dots: '12.00 EUR' gives 12, but '-2.5' gives 2.5."""
-    return empty_as_null(F.regexp_replace(text, F.lit("[^0-9.]+"), F.lit(""))).try_cast("double")
+    return unless_empty(F.regexp_replace(text, F.lit("[^0-9.]+"), F.lit(""))).try_cast("double")
 
 
 def sum_of(amounts: Column) -> Column:

@@ -44,7 +44,8 @@ def invoice_date(text: str) -> str:
 def cents(amount: str) -> str:
     """Whole cents, with halves going to the even neighbour."""
     scaled = f"(({amount}) * 100)"
-    return f"(CASE WHEN abs({scaled} - trunc({scaled})) = 0.5 THEN 2 * round({scaled} / 2) ELSE round({scaled}) END)::BIGINT"
+    is_half = f"abs({scaled} - trunc({scaled})) = 0.5"
+    return f"(CASE WHEN {is_half} THEN 2 * round({scaled} / 2) ELSE round({scaled}) END)::BIGINT"
 
 
 def base_name(name: str) -> str:

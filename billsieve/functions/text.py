@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space.
-_SPACE_CODES = (0x20, *range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
+_SPACE_CODES += (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
 
 # Any run of white space other than one plain space, so that tidy text has nothing to replace.
@@ -23,6 +24,15 @@ def empty_as_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def unless_empty(costly: Column) -> Column:
+    """:func:`empty_as_null` for a costly expression in a wide projection.
+
+    Testing it twice makes it a common subexpression, which Spark generates as a method of its own.
+    Twenty of them inline would make the stage's one method too large for the JVM to compile.
+    """
+    return F.when(F.isnotnull(costly) & (costly != ""), costly)
+
+
 def null_as_empty(text: Column | str) -> Column:
     """``''`` for null, any other text unchanged."""
     return F.coalesce(text, F.lit(""))
@@ -35,7 +45,7 @@ def is_blank(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Trim the text and turn each run of white space into one space; null if nothing is left."""
-    return empty_as_null(F.trim(F.regexp_replace(text, F.lit(_UNTIDY_SPACE), F.lit(" "))))
+    return unless_empty(F.trim(F.regexp_replace(text, F.lit(_UNTIDY_SPACE), F.lit(" "))))
 
 
 def without(text: Column | str, *pieces: str) -> Column:

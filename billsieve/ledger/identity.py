@@ -59,7 +59,9 @@ def customer_groups(customers: DataFrame, invoices: DataFrame) -> DataFrame:
     invoice_counts = invoices.groupBy(node).agg(F.count("*").alias("invoices"))
     members = _with_component(customers.select(node).join(invoice_counts, "node", "left"), holdings)
     groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size"), or_zero(F.sum("invoices")).alias("group_invoices")
+        F.min("node").alias("group_id"),
+        F.count("*").alias("group_size"),
+        or_zero(F.sum("invoices")).alias("group_invoices"),
     )
     return attach(members, groups, ["component"]).select(
         F.col("node").alias("customer_id"), "group_id", "group_size", "group_invoices"

@@ -75,7 +75,9 @@ def repair_reloads(ledger: Ledger, out_dir: str) -> DataFrame:
     )
 
     store = open_ledger(spark, out_dir)
-    kept, *before = side_by_side(spark, partial(store.commit, replace=repaired.tables()), *[rows.count for rows in ledger])
+    kept, *before = side_by_side(
+        spark, partial(store.commit, replace=repaired.tables()), *[rows.count for rows in ledger]
+    )
     report(spark, out_dir, "ledger_repair", **{name: rows - kept[name] for name, rows in zip(Ledger._fields, before)})
 
     removed = (

@@ -66,7 +66,9 @@ def ledger_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vendor names of the export and the ledger that differ only by misread characters."""
-    return identity.spelling_groups(read_table(spark, data_dir, "flat_lines"), *read_ledger_tables(spark, data_dir, "vendors"))
+    return identity.spelling_groups(
+        read_table(spark, data_dir, "flat_lines"), *read_ledger_tables(spark, data_dir, "vendors")
+    )
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

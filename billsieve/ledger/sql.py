@@ -56,7 +56,8 @@ WITH matched AS (
     SELECT *,
         (SELECT min(vendor_id) FROM ledger_vendors WHERE name IS NOT DISTINCT FROM vendor_name) AS known_vendor,
         (SELECT min(customer_id) FROM ledger_customers
-            WHERE name IS NOT DISTINCT FROM buyer_name AND address IS NOT DISTINCT FROM buyer_address) AS known_customer,
+            WHERE name IS NOT DISTINCT FROM buyer_name
+                AND address IS NOT DISTINCT FROM buyer_address) AS known_customer,
         (SELECT min(invoice_id) FROM ledger_invoices held
             WHERE held.invoice_number IS NOT DISTINCT FROM line.invoice_number) AS known_invoice
     FROM ({_FIRST_ROWS}) line

@@ -60,7 +60,9 @@ class Entity:
 
 
 VENDOR = Entity("vendor_id", ("vendor_name",), ("vendor_address", "vendor_gstin"), "vendor_")
-CUSTOMER = Entity("customer_id", ("buyer_name", "buyer_address"), ("buyer_email", "buyer_phone", "buyer_website"), "buyer_")
+CUSTOMER = Entity(
+    "customer_id", ("buyer_name", "buyer_address"), ("buyer_email", "buyer_phone", "buyer_website"), "buyer_"
+)
 INVOICE = Entity(
     "invoice_id",
     ("invoice_number",),
@@ -78,7 +80,9 @@ def link_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame)
 
 def build_invoices(lines: DataFrame) -> DataFrame:
     """The invoice table alone."""
-    vendors, customers, invoices = side_by_side(lines.sparkSession, *[partial(entity.numbered, lines) for entity in ENTITIES])
+    vendors, customers, invoices = side_by_side(
+        lines.sparkSession, *[partial(entity.numbered, lines) for entity in ENTITIES]
+    )
     return link_invoices(invoices, vendors, customers)
 
 

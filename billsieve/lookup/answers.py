@@ -39,8 +39,12 @@ def answer_requests(requests: DataFrame, deliveries: DataFrame, scored: DataFram
     """
     asked = requests.withColumn("asked_name", base_name("requested_name"))
     names = resolve_names(asked.selectExpr("asked_name AS fragment").distinct(), document_names(deliveries))
-    matched = checkpoint(match_predictions(names.withColumnRenamed("fragment", "asked_name"), first_predictions(scored)))
-    documents = current_documents(attach(deliveries, matched.select("file_name").distinct(), ["file_name"], "left_semi"))
+    matched = checkpoint(
+        match_predictions(names.withColumnRenamed("fragment", "asked_name"), first_predictions(scored))
+    )
+    documents = current_documents(
+        attach(deliveries, matched.select("file_name").distinct(), ["file_name"], "left_semi")
+    )
     checked = documents.withColumn("kind", parse_object("content", KIND))
 
     status = (
@@ -49,7 +53,11 @@ def answer_requests(requests: DataFrame, deliveries: DataFrame, scored: DataFram
         .when(F.isnull("scored_file"), "no_prediction")
         .otherwise("ok")
     )
-    shown = {"content": F.col("content"), "actual_label": class_name("label_num"), "predicted_label": class_name("pred_num")}
+    shown = {
+        "content": F.col("content"),
+        "actual_label": class_name("label_num"),
+        "predicted_label": class_name("pred_num"),
+    }
     answers = attach(matched, checked, ["file_name"]).select(
         "asked_name",
         "file_name",

@@ -20,7 +20,9 @@ def lookup_invoices(
         answers.read_predictions(spark, predictions_dir or data_dir),
         output_folder(spark, out_dir),
     )
-    return answered.select("request_id", "requested_name", "file_name", "status", "content", "actual_label", "predicted_label")
+    return answered.select(
+        "request_id", "requested_name", "file_name", "status", "content", "actual_label", "predicted_label"
+    )
 
 
 def prediction_match_audit(spark: SparkSession, data_dir: str, *, predictions_dir: str | None = None) -> DataFrame:

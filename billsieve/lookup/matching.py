@@ -22,7 +22,9 @@ def document_names(deliveries: DataFrame) -> DataFrame:
 def first_predictions(scored: DataFrame) -> DataFrame:
     """Per ``scored_file``, the id and classes of its first line: the only one that a lookup can show."""
     firsts = [F.min_by(name, "line_item_id").alias(name) for name in ("label_num", "pred_num")]
-    return scored.groupBy(F.col("file_name").alias("scored_file")).agg(F.min("line_item_id").alias("first_line"), *firsts)
+    return scored.groupBy(F.col("file_name").alias("scored_file")).agg(
+        F.min("line_item_id").alias("first_line"), *firsts
+    )
 
 
 def resolve_names(base_names: DataFrame, documents: DataFrame) -> DataFrame:
@@ -61,6 +63,10 @@ def audit_matches(deliveries: DataFrame, scored: DataFrame) -> DataFrame:
         .when(F.isnotnull("own_line"), "shadowed")
         .otherwise("foreign")
     )
-    return match_predictions(documents, predictions).join(own, "file_name", "left").select(
-        "file_name", status.alias("status"), matched.alias("matched_file"), or_zero("candidate_files").alias("candidate_files")
+    matches = match_predictions(documents, predictions).join(own, "file_name", "left")
+    return matches.select(
+        "file_name",
+        status.alias("status"),
+        matched.alias("matched_file"),
+        or_zero("candidate_files").alias("candidate_files"),
     )

@@ -113,4 +113,6 @@ def score_ledger_lines(
     model = saved_model(spark, data_dir, out_dir, model_dir, text_model)
     lines, invoices = read_ledger_tables(spark, data_dir, "lines", "invoices")
     scored = model.score(billed_lines(lines, billed_invoices(invoices)))
-    return write_table(scored.select("line_item_id", "invoice_id", "pred_prob", "pred_label"), out_dir, "line_predictions")
+    return write_table(
+        scored.select("line_item_id", "invoice_id", "pred_prob", "pred_label"), out_dir, "line_predictions"
+    )

@@ -20,7 +20,12 @@ from billsieve.sources.tables import read_as_stored, read_table
 
 
 def run_preprocessing_stage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ocr_engine: ModelLoader, language_model: ModelLoader
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    ocr_engine: ModelLoader,
+    language_model: ModelLoader,
 ) -> DataFrame:
     """Turn a sample of the scans into invoice documents with the caller's OCR engine and language model."""
     conformed = stages.preprocessing_stage(spark, data_dir, output_folder(spark, out_dir), ocr_engine, language_model)
@@ -30,7 +35,9 @@ def run_preprocessing_stage(
 def run_database_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the invoice documents as a ledger; return each stored invoice with its parties and line totals."""
     vendors, customers, invoices, lines = stages.database_stage(spark, data_dir, output_folder(spark, out_dir))
-    sums = lines.groupBy("invoice_id").agg(F.count("*").alias("line_count"), or_zero(F.sum("amount")).alias("amount_sum"))
+    sums = lines.groupBy("invoice_id").agg(
+        F.count("*").alias("line_count"), or_zero(F.sum("amount")).alias("amount_sum")
+    )
     described = invoices.join(sums, "invoice_id")
     described = attach(described, vendors.selectExpr("vendor_id", "name AS vendor_name"), ["vendor_id"])
     described = attach(described, customers.selectExpr("customer_id", "name AS customer_name"), ["customer_id"])

@@ -19,7 +19,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{files.qualified(spark, path)}#{list_folder(spark, path).agg(digest).first()[0]}"
 
 
-def run_in_order(spark: SparkSession, stages: dict[str, Stage], data_dir: str, first_input: str, out_dir: str) -> list[str]:
+def run_in_order(
+    spark: SparkSession, stages: dict[str, Stage], data_dir: str, first_input: str, out_dir: str
+) -> list[str]:
     """Run each stage from the folder of the one before into ``<out_dir>/<name>``; return those that ran.
 
     A stage is skipped if its input and its own output are both as they were when it last finished.

@@ -34,13 +34,22 @@ def _sampled_files(images: DataFrame, out_dir: str, percent: int) -> DataFrame:
     )
     ending = F.when(F.col("folder") == "pdfs", "pdf").otherwise("png")
     local_path = F.format_string("data/raw/%s/%d.%s", "folder", "position", ending)
-    local_files = local.where(F.isnotnull("folder")).select(F.lit("local").alias("origin"), local_path.alias("path"), "image")
+    local_files = local.where(F.isnotnull("folder")).select(
+        F.lit("local").alias("origin"), local_path.alias("path"), "image"
+    )
     stored_files = stored.where("uploaded").select(F.lit("store").alias("origin"), "path", "image")
-    return local_files.union(stored_files).withColumns({"size_bytes": F.length("image"), "modified_at": F.current_timestamp()})
+    return local_files.union(stored_files).withColumns(
+        {"size_bytes": F.length("image"), "modified_at": F.current_timestamp()}
+    )
 
 
 def preprocessing_stage(
-    spark: SparkSession, data_dir: str, out_dir: str, ocr_engine: ModelLoader, language_model: ModelLoader, percent: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    ocr_engine: ModelLoader,
+    language_model: ModelLoader,
+    percent: int = 1,
 ) -> DataFrame:
     """From ``scan_images`` to invoice documents: sample, OCR, prompt the model twice, conform.
 

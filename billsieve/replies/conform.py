@@ -75,7 +75,9 @@ def conform_replies(raw_texts: DataFrame) -> DataFrame:
 
 def documents_of(conformed: DataFrame) -> DataFrame:
     """The documents of :func:`conform_replies`, in the columns of ``invoice_files``."""
-    return conformed.where(F.isnotnull("document")).select("file_name", "modified_at", F.col("document").alias("content"))
+    return conformed.where(F.isnotnull("document")).select(
+        "file_name", "modified_at", F.col("document").alias("content")
+    )
 
 
 def bad_replies_of(conformed: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ def ask_model(raw_texts: DataFrame, load_model: ModelLoader) -> DataFrame:
 
 def save_replies(raw_texts: DataFrame, load_model: ModelLoader, out_dir: str) -> DataFrame:
     """Record the replies as a ``raw_texts`` table, so that later steps never call the model again."""
-    statuses = {status: F.count_if(F.col("status") == status) for status in ("answered", "failed", "empty_text", "ignored")}
+    statuses = {
+        status: F.count_if(F.col("status") == status) for status in ("answered", "failed", "empty_text", "ignored")
+    }
     replies, seen = counted(ask_model(raw_texts, load_model), **statuses)
     saved = write_table(replies, out_dir, "raw_texts")
     report(raw_texts.sparkSession, out_dir, "model_replies", **seen.get)

@@ -26,7 +26,9 @@ def headers_of(scans: DataFrame) -> DataFrame:
 
 def contacts_of(scans: DataFrame) -> DataFrame:
     """One row per e-mail address, phone number and website, with its ``position`` among its ``kind``."""
-    by_kind = _with_ocr_text(scans).select(*SCAN_KEY, F.explode(fields.contacts(F.col("ocr_text"))).alias("kind", "found"))
+    by_kind = _with_ocr_text(scans).select(
+        *SCAN_KEY, F.explode(fields.contacts(F.col("ocr_text"))).alias("kind", "found")
+    )
     return by_kind.select(*SCAN_KEY, "kind", F.posexplode("found").alias("position", "value"))
 
 

@@ -32,7 +32,9 @@ def scan_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_files(read_table(spark, data_dir, "scan_files"))
 
 
-def ocr_scan_images(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ocr_engine: ModelLoader) -> DataFrame:
+def ocr_scan_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ocr_engine: ModelLoader
+) -> DataFrame:
     """Read every scan with the caller's OCR engine, setting aside the ones it can't read."""
     images = on_all_cores(read_table(spark, data_dir, "scan_images"))
     return ocr.save_ocr_texts(images, ocr_engine, output_folder(spark, out_dir))

@@ -54,7 +54,9 @@ def save_ocr_texts(images: DataFrame, load_engine: ModelLoader, out_dir: str) ->
 
 def text_of_blocks(blocks: Column | str) -> Column:
     """The LINE blocks of a PDF's OCR result in reading order, each followed by a line feed."""
-    lines = F.transform(blocks, lambda block: F.when(block["block_type"] == "LINE", F.concat(block["text"], F.lit("\n"))))
+    lines = F.transform(
+        blocks, lambda block: F.when(block["block_type"] == "LINE", F.concat(block["text"], F.lit("\n")))
+    )
     return F.array_join(lines, "")
 
 
@@ -86,6 +88,11 @@ def save_raw_texts(scan_files: DataFrame, out_dir: str, load_model: ModelLoader
 
     if local_pdfs:
         log.warning("%d local PDFs were skipped: PDFs are read only from the object store", local_pdfs)
-    figures = {"found": inputs, "skipped_local_pdfs": local_pdfs, "saved": seen.get["rows"], "failed": seen.get["failed"]}
+    figures = {
+        "found": inputs,
+        "skipped_local_pdfs": local_pdfs,
+        "saved": seen.get["rows"],
+        "failed": seen.get["failed"],
+    }
     report(spark, out_dir, "raw_texts", **figures)
     return read_json_lines(spark, path, texts.schema)

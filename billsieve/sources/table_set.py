@@ -48,7 +48,8 @@ class TableSet:
         schema, folders = self.schemas[name], self.folders[name]
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+        blank = self.spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
+        return blank.select("row.*").where(F.lit(False))
 
     def start_from(self, folders: dict[str, list[str]]) -> None:
         """Begin as a working copy of existing tables, by naming their files instead of copying them."""
@@ -63,7 +64,9 @@ class TableSet:
         changed = append | replace
         root, load = files.qualified(self.spark, self.root), uuid.uuid4().hex
         paths = {name: f"{root}/{name}/{load}" for name in changed}
-        written = side_by_side(self.spark, *[partial(self._write, name, changed[name], paths[name]) for name in changed])
+        written = side_by_side(
+            self.spark, *[partial(self._write, name, changed[name], paths[name]) for name in changed]
+        )
 
         folders = self.folders | {name: [] for name in replace}
         folders |= {name: [*folders[name], paths[name]] for name, rows in zip(changed, written) if rows}

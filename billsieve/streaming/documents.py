@@ -63,7 +63,9 @@ class CurrentLines(_VersionStream):
 class DailyLoss(_VersionStream):
     """Audits the total of every version and keeps ``daily`` figures by the UTC day it was written."""
 
-    schemas = _VersionStream.schemas | {"daily": "day date, documents bigint, wrong_documents bigint, loss_cents bigint"}
+    schemas = _VersionStream.schemas | {
+        "daily": "day date, documents bigint, wrong_documents bigint, loss_cents bigint"
+    }
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return checkpoint(parse_documents(self._new_versions(batch), _TOTALS))

@@ -49,7 +49,9 @@ class StarLoad(TableStream):
         entity, stored = _ENTITIES[name], self.tables.read(name)
         keys = clean_lines(lines.select(*entity.key)).distinct()
         mentioned = attach(entity.with_line_key(stored), keys, entity.key, "left_semi")
-        known = mentioned.groupBy(*entity.key).agg(F.min(entity.id).alias("stored_id"), F.min("row_no").alias("stored_row"))
+        known = mentioned.groupBy(*entity.key).agg(
+            F.min(entity.id).alias("stored_id"), F.min("row_no").alias("stored_row")
+        )
         return assign_ids(entity, lines, known, next_id(stored, entity.id))
 
 

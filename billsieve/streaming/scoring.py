@@ -27,7 +27,9 @@ class LineScoring(TableStream):
 
     schemas = {
         "predictions": "line_item_id bigint, invoice_id bigint, pred_prob double, pred_label string",
-        "flags": "invoice_id bigint, line_count bigint, flagged_lines bigint, min_pred_prob double, needs_review boolean",
+        "flags": (
+            "invoice_id bigint, line_count bigint, flagged_lines bigint, min_pred_prob double, needs_review boolean"
+        ),
     }
 
     def __init__(self, spark: SparkSession, folder: str, model: LossModel, invoices: DataFrame):
@@ -39,7 +41,9 @@ class LineScoring(TableStream):
         return checkpoint(scored.select("line_item_id", "invoice_id", "pred_prob", "pred_num", "pred_label"))
 
     def additions(self, prepared: DataFrame) -> Tables:
-        tallies = prepared.selectExpr("invoice_id", "1 AS line_count", "1 - pred_num AS flagged_lines", "pred_prob AS min_pred_prob")
+        tallies = prepared.selectExpr(
+            "invoice_id", "1 AS line_count", "1 - pred_num AS flagged_lines", "pred_prob AS min_pred_prob"
+        )
         return {"predictions": prepared, "flags": _per_invoice(tallies)}
 
     def current(self, name: str) -> DataFrame:

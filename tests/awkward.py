@@ -29,7 +29,8 @@ _OCR_TEXTS = [
     "Invoice note\nDate: 2024-13-01\nDate: 2024-02-29\ndue  date:2024-02-29\nGSTIN : 00abcde1234f1z5xx",
     "Subtotal: $1,000.00\n* Discount (5%) : (-) 50.00 EUR\nVAT(1%):0.10\nvat(1%):0.10\nTax: 0.105\nTOTAL AMOUNT:950.30",
     "Total: 5.00\r\nTotal: 6.00\nGrand total: 7.00\nSub_total (net\n): 1.00\nTax:\n2.00\nTotal\r: 1.00",
-    "| Nuts | 2 | $1,000.00 | $2,000.00 |\n 1.5 2.00 3.00\n1 2.00 3.00\r\nA\tB 1 2 3.00 4.00\n$ 1, 2.00 3.00\n2.00 3.00",
+    "| Nuts | 2 | $1,000.00 | $2,000.00 |\n 1.5 2.00 3.00\n1 2.00 3.00\r\n"
+    "A\tB 1 2 3.00 4.00\n$ 1, 2.00 3.00\n2.00 3.00",
     "a@b.example_c@d.example x@y z@z.example. +(555) 010-0000(555)010-0001 http://x.example/a.. https://. a@b.example",
     "w" * 50_000 + "\n" + "Bolts 1 2.00 2.00\n" * 700,
 ]
@@ -48,7 +49,9 @@ _PATHS = [
     ("store", "png/4.png"),
     ("store", "png/5.png\n"),
 ]
-_BLOCKS = _rows("block_type page text", ("PAGE", 1, None), ("LINE", 1, "a"), ("WORD", 1, "a"), ("LINE", 1, None), ("LINE", 2, ""))
+_BLOCKS = _rows(
+    "block_type page text", ("PAGE", 1, None), ("LINE", 1, "a"), ("WORD", 1, "a"), ("LINE", 1, None), ("LINE", 2, "")
+)
 SCAN_FILES = [
     {"origin": origin, "path": path, "size_bytes": 1, "modified_at": at(0), "ocr_text": text, "ocr_blocks": blocks}
     for (origin, path), text, blocks in [
@@ -62,13 +65,17 @@ SCAN_FILES = [
 _ITEM = '{"description": "Bolts", "quantity": 2, "unit_price": "$1,204.50", "amount": 2409.00}'
 JSON_TEXTS = [
     f'{{"invoice_number": 1.50, "notes": true, "terms": ["x"], "line_items": [7, {_ITEM}, null, {{}}, [{_ITEM}]]}}',
-    f' \n{{"invoice_number": "a", "invoice_number": "b", "vendor": {{"name": "x", "name": null}}, "line_items": [{_ITEM}]}}\t',
+    f' \n{{"invoice_number": "a", "invoice_number": "b", "vendor": {{"name": "x", "name": null}}, '
+    f'"line_items": [{_ITEM}]}}\t',
     '{"vendor": "Acme", "buyer": [], "totals": null, "bank_info": 3, "line_items": {"description": "x"}}',
     '{"totals": {"subtotal": "1e2", "discount": " -.5 ", "taxes": {"A": 1, "B b": "$2,000.", "C": "5%", "D": null, '
-    '"E": {"x": 1}, "F": true, "A": -3}, "total_amount": "5% off"}, "line_items": [{"amount": "$ ,"}, {"amount": "NaN"}]}',
-    '{"totals": {"taxes": {}, "subtotal": 1E-2, "discount": false}, "line_items": [{"quantity": "5d", "amount": "1.2.3"}]}',
+    '"E": {"x": 1}, "F": true, "A": -3}, "total_amount": "5% off"}, '
+    '"line_items": [{"amount": "$ ,"}, {"amount": "NaN"}]}',
+    '{"totals": {"taxes": {}, "subtotal": 1E-2, "discount": false}, '
+    '"line_items": [{"quantity": "5d", "amount": "1.2.3"}]}',
     '{"bank_info": {"name": "", "bank_name": "Ex Bank", "zip": 1200, "bank_zip": "9", "city": {}, "bank_city": "Öl"}, '
-    '"ship_to": {"Door No": 1e1, "ok": false, "tags": [], "": ""}, "line_items": [{"description": " "}], "notes": {"a": 1}}',
+    '"ship_to": {"Door No": 1e1, "ok": false, "tags": [], "": ""}, '
+    '"line_items": [{"description": " "}], "notes": {"a": 1}}',
     json.dumps({"notes": 'braces } in { "text" \\', "terms": "倉庫 📦", "line_items": [{"description": "{}"}]}),
     json.dumps({"invoice_number": "long", "line_items": [{"description": "x" * 100, "amount": 1}] * 2_000}),
     '{"description": "only an item"}',
@@ -124,9 +131,48 @@ RAW_TEXTS = _rows(
     ("other.txt", at(0), "text", JSON_TEXTS[3]),
 )
 
-_TEXTS = ["Acme", f" Acme{NO_BREAK_SPACE}", "ACME", "Acne", "Acn", "A\r\n c\tme", "", None, EM_SPACE, '"q", \\', "NA", "📦me"]
-_AMOUNTS = ["1", "-2.5", "$1,204.50", "5% off", "Rs. 1.20", "1.2e+02", ".", "5.", " .5 ", "", None, "-0", "٣", "1e0", ","]
-_DATES = ["7-mar-2024", " 07-MAR-2024\n", "2024-03-07", "2024-3-7", "30-Feb-2024", "7-March-2024", "2023-02-29", "", None]
+_TEXTS = [
+    "Acme",
+    f" Acme{NO_BREAK_SPACE}",
+    "ACME",
+    "Acne",
+    "Acn",
+    "A\r\n c\tme",
+    "",
+    None,
+    EM_SPACE,
+    '"q", \\',
+    "NA",
+    "📦me",
+]
+_AMOUNTS = [
+    "1",
+    "-2.5",
+    "$1,204.50",
+    "5% off",
+    "Rs. 1.20",
+    "1.2e+02",
+    ".",
+    "5.",
+    " .5 ",
+    "",
+    None,
+    "-0",
+    "٣",
+    "1e0",
+    ",",
+]
+_DATES = [
+    "7-mar-2024",
+    " 07-MAR-2024\n",
+    "2024-03-07",
+    "2024-3-7",
+    "30-Feb-2024",
+    "7-March-2024",
+    "2023-02-29",
+    "",
+    None,
+]
 _NUMBERS = ["A", "a", "A ", "", None, "held", "A"]
 FLAT_LINES = [
     {
@@ -148,7 +194,9 @@ FLAT_LINES = [
     for number in range(60)
 ]
 
-LEDGER_VENDORS = _rows("vendor_id name", (3, "Acme"), (5, "Acme"), (6, None), (8, None), (9, "Acnes"), (12, "Zed  Co"), (13, "cAme"))
+LEDGER_VENDORS = _rows(
+    "vendor_id name", (3, "Acme"), (5, "Acme"), (6, None), (8, None), (9, "Acnes"), (12, "Zed  Co"), (13, "cAme")
+)
 LEDGER_CUSTOMERS = _rows(
     "customer_id name address email phone",
     (1, "Acme", "Acme", None, "555-0100"),
@@ -183,7 +231,10 @@ LEDGER_LINES = _rows(
     (7, 6, "Nuts", 0.5, 0.25, -0.125),
     (8, None, "Lost", 1.0, 1.0, 1.0),
     (9, 99, "Lost", 1.0, 1.0, 1.0),
-    *[(10 + place, invoice_id, "Glue", 1.0, 7.0, 7.0) for place, invoice_id in enumerate([7, 8, 9, 10, 11, 20, 21, 22])],
+    *[
+        (10 + place, invoice_id, "Glue", 1.0, 7.0, 7.0)
+        for place, invoice_id in enumerate([7, 8, 9, 10, 11, 20, 21, 22])
+    ],
 )
 
 _SCORES = [0.0, 0.5, 1.0, 0.29, 0.29, 0.07, 0.57, 0.58, 0.995, 1e-20, 0.5000001]
@@ -209,7 +260,24 @@ SCORED_LINES = [
     for number in range(25)
 ]
 
-_REQUESTED = ["0", "0.PNG", "1.json", "2", "", ".", ".json", "..json", "REÇU_1.pdf", "eçu", "a.b", "a.b.c", "%", "_", " 0", "spoilt"]
+_REQUESTED = [
+    "0",
+    "0.PNG",
+    "1.json",
+    "2",
+    "",
+    ".",
+    ".json",
+    "..json",
+    "REÇU_1.pdf",
+    "eçu",
+    "a.b",
+    "a.b.c",
+    "%",
+    "_",
+    " 0",
+    "spoilt",
+]
 LOOKUP_REQUESTS = 2 * _rows(
     "request_id requested_at requested_name",
     *[(number, at(number / 3), name) for number, name in enumerate([*_REQUESTED, "emptied", "10", "x" * 300, "0"])],

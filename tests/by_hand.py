@@ -90,7 +90,9 @@ def clean_date(text):
 
 
 def latest_versions(deliveries):
-    return {name: max(rows, key=lambda row: row["modified_at"]) for name, rows in grouped(deliveries, "file_name").items()}
+    return {
+        name: max(rows, key=lambda row: row["modified_at"]) for name, rows in grouped(deliveries, "file_name").items()
+    }
 
 
 def current_documents(deliveries):
@@ -125,7 +127,10 @@ def stored_invoices(deliveries):
             name: digits_amount(row[f"{name}_text"]) if row[name] is None else abs(row[name])
             for name in ("amount", *(f"totals_{total}" for total in TOTALS))
         }
-        vendor, customer = clean_text(row["vendor_name"]), (clean_text(row["buyer_name"]), clean_text(row["buyer_address"]))
+        vendor, customer = clean_text(row["vendor_name"]), (
+            clean_text(row["buyer_name"]),
+            clean_text(row["buyer_address"]),
+        )
         first = {
             "invoice_id": len(invoices) + 1,
             "invoice_number": row["invoice_number"],
@@ -192,7 +197,9 @@ def reply_outcome(row):
         return "" if value is None else value
 
     document = {key: or_blank(answer.get(key)) for key in TEMPLATE}
-    document |= {name: {key: or_blank(section(answer, name).get(key)) for key in TEMPLATE[name]} for name in COLUMN_PREFIXES}
+    document |= {
+        name: {key: or_blank(section(answer, name).get(key)) for key in TEMPLATE[name]} for name in COLUMN_PREFIXES
+    }
     if not isinstance(document["line_items"], list):
         document["line_items"] = []
     return "processed" if set(answer) & set(TEMPLATE) else "partial", document
@@ -202,11 +209,15 @@ def lookup_answers(requests, deliveries, scored):
     def base(name):
         return os.path.splitext(name.lower())[0]
 
-    files = {name: row["content"] for name, row in sorted(latest_versions(deliveries).items()) if name.endswith(".json")}
+    files = {
+        name: row["content"] for name, row in sorted(latest_versions(deliveries).items()) if name.endswith(".json")
+    }
     scored = sorted(scored, key=lambda line: line["line_item_id"])
     for request, *_ in grouped(requests, "request_id").values():
         asked = base(request["requested_name"])
-        name = f"{asked}.json" if f"{asked}.json" in files else next((name for name in files if asked in base(name)), None)
+        name = f"{asked}.json" if f"{asked}.json" in files else next(
+            (name for name in files if asked in base(name)), None
+        )
         answer = request | {"file_name": name} | dict.fromkeys(("content", "actual_label", "predicted_label"))
         if name is None:
             yield answer | {"status": "no_file"}
@@ -214,7 +225,12 @@ def lookup_answers(requests, deliveries, scored):
             yield answer | {"status": "unreadable"}
         elif line := next((line for line in scored if base(name) in line["file_name"].lower()), None):
             actual, predicted = (["not_correct", "correct"][line[column]] for column in ("label_num", "pred_num"))
-            yield answer | {"status": "ok", "content": files[name], "actual_label": actual, "predicted_label": predicted}
+            yield answer | {
+                "status": "ok",
+                "content": files[name],
+                "actual_label": actual,
+                "predicted_label": predicted,
+            }
         else:
             yield answer | {"status": "no_prediction"}
 

@@ -20,7 +20,9 @@ def uncorrected_lines(folder):
             joined = invoices[line["invoice_id"]] | line
             row = {name: joined[name] or "" for name in ("file_name", "invoice_number", "description")}
             row |= {name: joined[name] or 0.0 for name in NUMBERS} | {"line_item_id": line["line_item_id"]}
-            yield row | {"corrected_total_amount": round((row["subtotal"] - row["discount"] + row["taxes"]) * 100) / 100}
+            yield row | {
+                "corrected_total_amount": round((row["subtotal"] - row["discount"] + row["taxes"]) * 100) / 100
+            }
 
 
 def adds_up(row):
@@ -66,7 +68,9 @@ def assert_quantiles_in_place(spark, folder):
         ordered = sorted(losses[row["vendor_id"]])
         assert (row["loss_count"], row["max_cents"]) == (len(ordered), ordered[-1])
         for percent in (50, 90, 99):
-            first, last = math.floor((percent - 0.5) / 100 * len(ordered)), math.ceil((percent + 0.5) / 100 * len(ordered))
+            first, last = math.floor((percent - 0.5) / 100 * len(ordered)), math.ceil(
+                (percent + 0.5) / 100 * len(ordered)
+            )
             assert row[f"p{percent}_cents"] in ordered[max(first - 1, 0) : last]
 
 
@@ -77,5 +81,10 @@ def test_quantiles_are_losses_near_the_right_place(spark, data_dir):
 def test_quantiles_hold_when_sketches_are_merged(spark, tmp_path):
     for part in range(6):
         ids = range(part * 10_000, (part + 1) * 10_000)
-        write_rows(tmp_path, "ledger_invoices", [{"invoice_id": id, "vendor_id": id % 2, "subtotal": id**1.5} for id in ids], part)
+        write_rows(
+            tmp_path,
+            "ledger_invoices",
+            [{"invoice_id": id, "vendor_id": id % 2, "subtotal": id**1.5} for id in ids],
+            part,
+        )
     assert_quantiles_in_place(spark, str(tmp_path))

@@ -28,7 +28,9 @@ def verdicts(deliveries):
             status = "unreadable" if name.endswith(".json") else "ignored"
             yield verdict | {"status": status, "line_count": None, "missing_fields": None}
         else:
-            lines, missing = len(by_hand.items(document)), sum(leaf in (None, "") for leaf in by_hand.leaves(document).values())
+            lines, missing = len(by_hand.items(document)), sum(
+                leaf in (None, "") for leaf in by_hand.leaves(document).values()
+            )
             yield verdict | {"status": "ok" if lines else "no_lines", "line_count": lines, "missing_fields": missing}
 
 
@@ -66,7 +68,11 @@ def test_flattening_again_replaces_the_table(spark, sample_dir, awkward_dir, out
 def test_documents_can_come_from_a_folder_of_files(spark, tmp_path, out_dir):
     folder = tmp_path / "invoice_files"
     (folder / "archive").mkdir(parents=True)
-    texts = {"reçu 1 (copy).json": json.dumps(json.loads(awkward.JSON_TEXTS[6]), indent=4), "2.json": "{", "3.txt": "{}"}
+    texts = {
+        "reçu 1 (copy).json": json.dumps(json.loads(awkward.JSON_TEXTS[6]), indent=4),
+        "2.json": "{",
+        "3.txt": "{}",
+    }
     for name, text in texts.items():
         (folder / name).write_text(text, "utf-8")
     (folder / "latin.json").write_bytes(b'{"notes": "\xe9"}')
@@ -112,12 +118,17 @@ def test_flat_columns_are_profiled_by_type(spark, data_dir, deliveries):
     columns = {}
     for _, section, field, value in section_fields(deliveries):
         if section in COLUMN_PREFIXES:
-            zeros = dict.fromkeys(("documents", "nulls", "empty_strings", "strings", "numbers", "booleans", "nested"), 0)
+            zeros = dict.fromkeys(
+                ("documents", "nulls", "empty_strings", "strings", "numbers", "booleans", "nested"), 0
+            )
             counts = columns.setdefault(COLUMN_PREFIXES[section] + field, zeros)
             heading = "nested" if isinstance(value, list | dict) else f"{by_hand.kind(value)}s"
             counts["empty_strings" if value == "" else heading] += 1
             counts["documents"] += 1
-    assert_same_rows(jobs.discover_flat_columns(spark, data_dir), [{"column_name": name} | counts for name, counts in columns.items()])
+    assert_same_rows(
+        jobs.discover_flat_columns(spark, data_dir),
+        [{"column_name": name} | counts for name, counts in columns.items()],
+    )
 
 
 def test_fields_outside_the_template_are_kept(spark, data_dir, deliveries):
@@ -164,6 +175,8 @@ def test_source_keeps_numbers_and_accents_as_written(spark):
 
 
 def test_a_filter_on_the_result_does_not_parse_twice(spark, awkward_dir):
-    parsed = spark.read.parquet(f"{awkward_dir}/invoice_files.parquet").withColumn("kind", parse_object("content", KIND))
+    parsed = spark.read.parquet(f"{awkward_dir}/invoice_files.parquet").withColumn(
+        "kind", parse_object("content", KIND)
+    )
     plan = parsed.where("kind IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1

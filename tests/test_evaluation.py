@@ -44,12 +44,16 @@ def test_the_sketched_curve_follows_the_exact_one(spark, data_dir):
     assert_sketch_follows_the_curve(spark, data_dir)
 
 
-@pytest.mark.parametrize(("lines", "positive_share", "digits"), [(3, 0.5, 1), (8_000, 0.7, 9), (8_000, 0.99, 1), (9, 0, 2), (9, 1, 2)])
+@pytest.mark.parametrize(
+    ("lines", "positive_share", "digits"), [(3, 0.5, 1), (8_000, 0.7, 9), (8_000, 0.99, 1), (9, 0, 2), (9, 1, 2)]
+)
 def test_the_sketched_curve_holds_for_ties_and_lopsided_classes(spark, tmp_path, lines, positive_share, digits):
     draw = random.Random(4)
     for part in range(5):
         labels = [int(draw.random() < positive_share) for _ in range(lines)]
-        rows = [{"label_num": label, "pred_prob": round(draw.betavariate(1 + label + part, 2), digits)} for label in labels]
+        rows = [
+            {"label_num": label, "pred_prob": round(draw.betavariate(1 + label + part, 2), digits)} for label in labels
+        ]
         write_rows(tmp_path, "scored_lines", rows, part)
     assert_sketch_follows_the_curve(spark, str(tmp_path))
 
@@ -81,4 +85,6 @@ def test_a_failing_report_does_not_stop_the_others(spark, awkward_dir, out_dir):
 
 def test_false_positives_are_written_as_csv(spark, awkward_dir, out_dir):
     leaks = rows_of(jobs.false_positives(spark, awkward_dir, out_dir))
-    assert leaks and sorted(int(row["line_item_id"]) for row in csv_rows(out_dir, "false_positives.csv")) == sorted(row["line_item_id"] for row in leaks)
+    assert leaks and sorted(
+        int(row["line_item_id"]) for row in csv_rows(out_dir, "false_positives.csv")
+    ) == sorted(row["line_item_id"] for row in leaks)

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, grouped, read_rows, rows_of, write_r
 
 
 def test_missing_columns_are_reported_and_the_rest_is_cleaned(spark, tmp_path, caplog):
-    spark.createDataFrame([(1, " a  b ", "$5", " x ")], "row_no bigint, id string, amount string, `extra.field` string").write.parquet(
+    spark.createDataFrame(
+        [(1, " a  b ", "$5", " x ")], "row_no bigint, id string, amount string, `extra.field` string"
+    ).write.parquet(
         str(tmp_path / "flat_lines.parquet")
     )
     with caplog.at_level(logging.WARNING, "billsieve"):
@@ -35,12 +37,17 @@ def test_any_text_survives_csv_for_spark_and_for_a_standard_reader(spark, tmp_pa
     draw = random.Random(3)
     pieces = ['"', ",", "\\", "\n", "\r", "\t", " ", "#", "a", "📦", "\x85", "\x00", "\N{BYTE ORDER MARK}", "row_no"]
     rows = [
-        {"row_no": number} | {name: "".join(draw.choices(pieces, k=draw.randrange(5))) for name in ("file_name", "notes", "amount")}
+        {"row_no": number} | {
+            name: "".join(draw.choices(pieces, k=draw.randrange(5))) for name in ("file_name", "notes", "amount")
+        }
         for number in range(4_000)
     ]
     write_rows(tmp_path, "flat_lines", rows[:2_000])
     write_rows(tmp_path, "flat_lines", [*rows[2_000:], {"row_no": -1, "notes": "long " * 100_000}], part=1)
-    expected = [{name: None if value == "" else value for name, value in row.items()} for row in read_rows(tmp_path, "flat_lines")]
+    expected = [
+        {name: None if value == "" else value for name, value in row.items()}
+        for row in read_rows(tmp_path, "flat_lines")
+    ]
     assert_same_rows(jobs.flat_lines_csv_roundtrip(spark, str(tmp_path), out_dir), expected)
 
     csv.field_size_limit(1_000_000)
@@ -57,7 +64,9 @@ def assert_close_sizes(spark, folder):
         "files": {row["file_name"] for row in rows},
         "invoices": {row["invoice_number"] or None for row in rows},
         "vendors": {by_hand.clean_text(row["vendor_name"]) for row in rows},
-        "customers": {(by_hand.clean_text(row["buyer_name"]), by_hand.clean_text(row["buyer_address"])) for row in rows},
+        "customers": {
+            (by_hand.clean_text(row["buyer_name"]), by_hand.clean_text(row["buyer_address"])) for row in rows
+        },
     }
     estimates = jobs.approx_star_sizes(spark, folder).collect()
     assert sorted((row.entity, row.row_count) for row in estimates) == sorted((entity, len(rows)) for entity in keys)

@@ -48,7 +48,12 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, awkward_dir, out_dir):
     first.commit(append=vendors)
     with pytest.raises(FileExistsError):
         second.commit(append=vendors)
-    assert sizes(stored(spark, out_dir)) == {"vendors": len(awkward.LEDGER_VENDORS), "customers": 0, "invoices": 0, "lines": 0}
+    assert sizes(stored(spark, out_dir)) == {
+        "vendors": len(awkward.LEDGER_VENDORS),
+        "customers": 0,
+        "invoices": 0,
+        "lines": 0,
+    }
 
 
 def test_a_merge_keeps_stored_rows_and_adds_nothing_twice(spark, sample_dir, out_dir, like_a_cluster):
@@ -56,10 +61,17 @@ def test_a_merge_keeps_stored_rows_and_adds_nothing_twice(spark, sample_dir, out
     actions = rows_of(jobs.merge_lines_into_ledger(spark, sample_dir, out_dir))
     assert_same_rows(actions, run_sql(sql.MERGED_LINES, sample_dir).to_pylist())
     after, by_action = stored(spark, out_dir), grouped(actions, "action")
-    assert {row["row_no"] for row in read_rows(out_dir, "skipped_lines")} == set(grouped(by_action["skipped"], "row_no"))
+    assert {row["row_no"] for row in read_rows(out_dir, "skipped_lines")} == set(
+        grouped(by_action["skipped"], "row_no")
+    )
 
     added = {}
-    for name, key in {"vendors": "vendor_id", "customers": "customer_id", "invoices": "invoice_id", "lines": "line_item_id"}.items():
+    for name, key in {
+        "vendors": "vendor_id",
+        "customers": "customer_id",
+        "invoices": "invoice_id",
+        "lines": "line_item_id",
+    }.items():
         old_ids = set(grouped(before[name], key))
         assert_same_rows([row for row in after[name] if row[key] in old_ids], before[name])
         added[name] = [row for row in after[name] if row[key] not in old_ids]
@@ -97,7 +109,12 @@ def assert_spelling_groups(spark, folder):
     lines = Counter(by_hand.clean_text(row["vendor_name"]) for row in read_rows(folder, "flat_lines"))
     names = (set(lines) | {by_hand.clean_text(row["name"]) for row in read_rows(folder, "ledger_vendors")}) - {None}
     expected = [
-        {"name": name, "line_count": lines[name], "group_name": min(group, key=lambda name: (-lines[name], name)), "group_size": len(group)}
+        {
+            "name": name,
+            "line_count": lines[name],
+            "group_name": min(group, key=lambda name: (-lines[name], name)),
+            "group_size": len(group),
+        }
         for group in by_hand.connected_groups(names, one_slip_apart)
         for name in group
     ]

@@ -11,14 +11,19 @@ from tests.support import assert_same_rows, read_rows, write_rows, written
 
 def expected_answers(folder):
     tables = (read_rows(folder, name) for name in ("lookup_requests", "invoice_files", "scored_lines"))
-    return [{name: value for name, value in row.items() if name != "requested_at"} for row in by_hand.lookup_answers(*tables)]
+    return [
+        {name: value for name, value in row.items() if name != "requested_at"}
+        for row in by_hand.lookup_answers(*tables)
+    ]
 
 
 def test_each_request_gets_one_answer(spark, data_dir, out_dir):
     expected = expected_answers(data_dir)
     assert_same_rows(lookup_invoices(spark, data_dir, out_dir), expected)
 
-    lines = [line for path in written(out_dir, "answers.json").glob("part-*") for line in path.read_bytes().splitlines()]
+    lines = [
+        line for path in written(out_dir, "answers.json").glob("part-*") for line in path.read_bytes().splitlines()
+    ]
     records = {record["request_id"]: record for record in map(json.loads, lines)}
     assert len(lines) == len(expected)
     for row in expected:

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from billsieve.evaluation.jobs import evaluate_saved_model
-from billsieve.evaluation.publishing import evaluate, read_published_predictions
+from billsieve.evaluation.publishing import read_published_predictions
 from billsieve.model import jobs
 from billsieve.model.classifier import LossModel, model_folder
 from billsieve.model.features import Features
@@ -30,7 +30,9 @@ def log_loss(rows, score=None):
     return -sum(math.log(chance if label else 1 - chance) for label, chance in scores) / len(rows)
 
 
-@pytest.mark.parametrize(("files", "sizes"), [(0, (0, 0, 0)), (1, (0, 0, 1)), (6, (4, 1, 1)), (51, (40, 5, 6)), (100, (80, 10, 10))])
+@pytest.mark.parametrize(
+    ("files", "sizes"), [(0, (0, 0, 0)), (1, (0, 0, 1)), (6, (4, 1, 1)), (51, (40, 5, 6)), (100, (80, 10, 10))]
+)
 def test_split_sizes(files, sizes):
     assert tuple(split_sizes(files).values()) == sizes
 
@@ -39,7 +41,12 @@ def test_every_file_is_in_exactly_one_split(spark, data_dir, out_dir):
     lines, result = read_rows(data_dir, "training_lines"), rows_of(jobs.group_split(spark, data_dir, out_dir))
     splits = {row["file_name"]: row["split"] for row in result}
     expected = [
-        {"line_item_id": line["line_item_id"], "file_name": line["file_name"], "label_num": int(line["saving_loss"] == 0), "split": splits[line["file_name"]]}
+        {
+            "line_item_id": line["line_item_id"],
+            "file_name": line["file_name"],
+            "label_num": int(line["saving_loss"] == 0),
+            "split": splits[line["file_name"]],
+        }
         for line in lines
     ]
     assert_same_rows(result, expected)
@@ -71,7 +78,9 @@ def test_descriptions_become_unit_vectors(spark, data_dir):
 
 def test_descriptions_that_share_a_word_lie_closer(spark, sample_dir):
     result = rows_of(jobs.description_vectors(spark, sample_dir))
-    vectors, words = np.array([row["vector"] for row in result]), [set(row["description"].lower().split()) for row in result]
+    vectors, words = np.array([row["vector"] for row in result]), [
+        set(row["description"].lower().split()) for row in result
+    ]
     share = np.array([[bool(one & other) for other in words] for one in words])
     cosines, distinct = vectors @ vectors.T, ~np.eye(len(result), dtype=bool)
     assert cosines[share & distinct].mean() > cosines[~share & distinct].mean() + 0.1
@@ -82,7 +91,10 @@ def test_descriptions_that_share_a_word_lie_closer(spark, sample_dir):
 def test_features_are_the_vector_and_the_numbers_scaled_on_train_rows(spark, request, folder, text_model, out_dir):
     data_dir = request.getfixturevalue(folder)
     lines = {line["line_item_id"]: line for line in read_rows(data_dir, "training_lines")}
-    vectors = {row["description"]: row["vector"] for row in rows_of(jobs.description_vectors(spark, data_dir, text_model=text_model))}
+    vectors = {
+        row["description"]: row["vector"]
+        for row in rows_of(jobs.description_vectors(spark, data_dir, text_model=text_model))
+    }
     result = rows_of(jobs.assemble_features(spark, data_dir, out_dir, text_model=text_model))
     assert sorted(row["line_item_id"] for row in result) == sorted(lines)
 
@@ -92,8 +104,12 @@ def test_features_are_the_vector_and_the_numbers_scaled_on_train_rows(spark, req
     texts = [vectors[lines[row["line_item_id"]]["description"] or ""] for row in result]
     np.testing.assert_allclose([row["features"] for row in result], np.hstack([texts, scaled]), atol=1e-4)
 
-    again = Features.load(spark, f"{out_dir}/feature_settings", text_model).add_to(read_table(spark, data_dir, "training_lines"))
-    assert dict(again.select("line_item_id", "features").collect()) == {row["line_item_id"]: row["features"] for row in result}
+    again = Features.load(spark, f"{out_dir}/feature_settings", text_model).add_to(
+        read_table(spark, data_dir, "training_lines")
+    )
+    assert dict(again.select("line_item_id", "features").collect()) == {
+        row["line_item_id"]: row["features"] for row in result
+    }
 
 
 def test_scoring_insists_on_the_text_model_used_in_training(spark, awkward_dir, out_dir):
@@ -109,10 +125,16 @@ def test_a_vector_of_the_wrong_size_fails_the_job(spark, awkward_dir):
 
 def test_the_sentence_encoder_averages_over_the_whole_text():
     table = np.array([[9.0, 9.0], [1.0, 0.0], [0.0, 1.0]])
-    session = SimpleNamespace(get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, inputs: [table[inputs["input_ids"]]])
+    session = SimpleNamespace(
+        get_inputs=lambda: [SimpleNamespace(name="input_ids")], run=lambda _, inputs: [table[inputs["input_ids"]]]
+    )
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "nut": 1, "bolt": 2}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
-    assert SentenceEncoder(session, tokenizer, window=4)(["nut", "", "nut " * 150 + "bolt " * 50]) == [[1, 0], [0, 0], [0.75, 0.25]]
+    assert SentenceEncoder(session, tokenizer, window=4)(["nut", "", "nut " * 150 + "bolt " * 50]) == [
+        [1, 0],
+        [0, 0],
+        [0.75, 0.25],
+    ]
 
 
 def test_the_classifier_beats_the_base_rate_on_files_it_never_saw(spark, trained):
@@ -126,8 +148,8 @@ def test_the_classifier_beats_the_base_rate_on_files_it_never_saw(spark, trained
     assert len(curve) == 50 and curve[-1] == pytest.approx(log_loss(splits["val"]))
 
 
-def test_the_saved_model_scores_as_it_did_before_saving(spark, trained, out_dir):
-    (figures,) = rows_of(evaluate(spark, trained.folder, out_dir))
+def test_the_saved_model_scores_as_it_did_before_saving(spark, large_dir, trained, out_dir):
+    (figures,) = rows_of(evaluate_saved_model(spark, large_dir, trained_dir=trained.folder, target=out_dir))
     test = grouped(trained.predictions, "split")["test"]
     published = read_published_predictions(spark, out_dir).select("line_item_id", "pred_prob")
     assert dict(published.collect()) == {row["line_item_id"]: row["pred_prob"] for row in test}
@@ -163,7 +185,11 @@ def test_ledger_lines_with_a_loss_score_lower(spark, large_dir, trained):
 
 
 def test_the_loss_curve_falls_and_is_null_for_an_empty_split(spark, tmp_path):
-    write_rows(tmp_path, "training_lines", [line | {"file_name": str(place % 3)} for place, line in enumerate(awkward.SCORED_LINES)])
+    write_rows(
+        tmp_path,
+        "training_lines",
+        [line | {"file_name": str(place % 3)} for place, line in enumerate(awkward.SCORED_LINES)],
+    )
     curve = sorted(jobs.validation_loss_curve(spark, str(tmp_path)).collect())
     assert [(row[0], row.val_log_loss) for row in curve] == [(trees, None) for trees in range(1, 51)]
     assert 0 <= curve[-1].train_log_loss < curve[0].train_log_loss

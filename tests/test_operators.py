@@ -27,7 +27,9 @@ def test_rows_are_numbered_across_ranges(spark):
     names = spark.range(0, 5_000, 1, 5).select(F.md5(F.col("id").cast("string")).alias("name"))
     numbered = number_rows(names, [F.desc("name")], "number", start=2**40)
     assert numbered.rdd.getNumPartitions() > 1
-    assert sorted(numbered.collect()) == list(enumerate(sorted((row.name for row in names.collect()), reverse=True), 2**40))
+    assert sorted(numbered.collect()) == list(
+        enumerate(sorted((row.name for row in names.collect()), reverse=True), 2**40)
+    )
 
 
 def test_running_totals_continue_across_ranges(spark):
@@ -101,7 +103,9 @@ def test_substring_join_equals_comparing_all_pairs(spark):
         F.max("name"),
     )
     holders = {fragment: [name for name in names if fragment in name] for fragment in fragments}
-    assert sorted(found.collect()) == sorted((fragment, len(held) or None, max(held, default=None)) for fragment, held in holders.items())
+    assert sorted(found.collect()) == sorted(
+        (fragment, len(held) or None, max(held, default=None)) for fragment, held in holders.items()
+    )
     assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
@@ -111,7 +115,9 @@ def test_components_follow_long_chains_and_hot_keys(spark, finish_limit):
     keys = {node: {f"chain {node}", f"chain {node + 1}"} for node in range(80)}
     keys |= {node: {"hot", f"own {node}"} for node in range(100, 300)}
     keys |= {node: {f"loose {draw.randrange(500)}" for _ in range(2)} for node in range(300, 500)}
-    holdings = spark.createDataFrame([(node, key) for node in keys for key in keys[node]] * 2, "node bigint, key string")
+    holdings = spark.createDataFrame(
+        [(node, key) for node in keys for key in keys[node]] * 2, "node bigint, key string"
+    )
 
     components = grouped(rows_of(group_by_shared_keys(holdings, finish_limit)), "component")
     found = {component: sorted(row["node"] for row in rows) for component, rows in components.items()}

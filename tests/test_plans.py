@@ -24,13 +24,19 @@ def test_scans_become_documents_through_both_prompts(spark, sample_dir, out_dir)
     def load_model():
         return lambda prompts: [json.dumps({"notes": f"<{prompt.split('<')[1].split('>')[0]}!>"}) for prompt in prompts]
 
-    result = rows_of(jobs.run_preprocessing_stage(spark, sample_dir, out_dir, ocr_engine=load_engine, language_model=load_model))
+    result = rows_of(
+        jobs.run_preprocessing_stage(spark, sample_dir, out_dir, ocr_engine=load_engine, language_model=load_model)
+    )
     local = rows_of(spark.read.parquet(str(written(out_dir, "local_scans") / "folder=png")))
     images = {f"{row['position']}.json": row["image"] for row in local}
     images |= {f"test_{row['position']}.json": row["image"] for row in read_rows(out_dir, "stored_scans")}
-    assert {row["file_name"]: row["notes"] for row in result} == {name: f"<{image.hex()}!!>" for name, image in images.items()}
+    assert {row["file_name"]: row["notes"] for row in result} == {
+        name: f"<{image.hex()}!!>" for name, image in images.items()
+    }
     assert set(grouped(read_rows(out_dir, "invoice_files"), "file_name")) == set(images)
-    assert read_report(spark, out_dir, "raw_texts")["skipped_local_pdfs"] == read_report(spark, out_dir, "local_scans")["pdfs"]
+    assert read_report(spark, out_dir, "raw_texts")["skipped_local_pdfs"] == read_report(
+        spark, out_dir, "local_scans"
+    )["pdfs"]
 
 
 def test_documents_become_a_ledger(spark, data_dir, out_dir):
@@ -43,7 +49,10 @@ def test_documents_become_a_ledger(spark, data_dir, out_dir):
 
 def test_the_database_stage_replaces_an_earlier_run(spark, sample_dir, awkward_dir, out_dir, like_a_cluster):
     jobs.run_database_stage(spark, awkward_dir, out_dir)
-    assert_same_rows(jobs.run_database_stage(spark, sample_dir, out_dir), by_hand.stored_invoices(read_rows(sample_dir, "invoice_files")))
+    assert_same_rows(
+        jobs.run_database_stage(spark, sample_dir, out_dir),
+        by_hand.stored_invoices(read_rows(sample_dir, "invoice_files")),
+    )
 
 
 def test_the_model_stage_scores_only_the_test_split(spark, sample_dir):
@@ -88,7 +97,9 @@ def test_a_restart_runs_only_unfinished_and_outdated_stages(spark, tmp_path, out
         Path(folder, "value").write_text(Path(data_dir, "value").read_text())
 
     def run():
-        return run_in_order(spark, dict.fromkeys(("first", "second", "third"), copy), str(tmp_path), str(source), out_dir)
+        return run_in_order(
+            spark, dict.fromkeys(("first", "second", "third"), copy), str(tmp_path), str(source), out_dir
+        )
 
     with pytest.raises(OSError, match="stage failed"):
         run()

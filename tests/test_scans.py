@@ -22,7 +22,11 @@ from tests.support import assert_same_rows, grouped, read_rows, rows_of, run_sql
 @pytest.fixture
 def images(spark, tmp_path):
     rows = [
-        {"image_id": number * 7, "dataset_split": "test" if number % 5 == 0 else "train", "image": [None, b"", b"same", b"%d" % number][number % 4]}
+        {
+            "image_id": number * 7,
+            "dataset_split": "test" if number % 5 == 0 else "train",
+            "image": [None, b"", b"same", b"%d" % number][number % 4],
+        }
         for number in range(5_123)
     ]
     write_rows(tmp_path, "scan_images", rows)
@@ -46,7 +50,9 @@ def test_a_hundredth_of_the_training_scans_is_saved_and_halved(spark, images, tm
 
 def test_test_scans_are_published_under_numbered_keys(spark, images, tmp_path, out_dir):
     drawn = rows_of(jobs.sample_scans_to_store(spark, str(tmp_path), out_dir))
-    assert sorted((row["position"], row["path"]) for row in drawn) == [(place, f"png/test_{place}.png") for place in range(10)]
+    assert sorted((row["position"], row["path"]) for row in drawn) == [
+        (place, f"png/test_{place}.png") for place in range(10)
+    ]
     uploads = {row["path"]: images[row["image_id"]]["image"] for row in drawn if images[row["image_id"]]["image"]}
     assert {row["path"] for row in drawn if row["uploaded"]} == set(uploads)
     assert {row["path"]: row["image"] for row in read_rows(out_dir, "stored_scans")} == uploads
@@ -62,7 +68,9 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, images, tmp
 
 
 def test_a_small_split_gives_one_scan_and_an_empty_one_none(spark, awkward_dir, empty_dir):
-    assert [(row["position"], row["folder"]) for row in rows_of(jobs.sample_scans_to_folders(spark, awkward_dir))] == [(0, None)]
+    assert [
+        (row["position"], row["folder"]) for row in rows_of(jobs.sample_scans_to_folders(spark, awkward_dir))
+    ] == [(0, None)]
     assert [row["uploaded"] for row in rows_of(jobs.sample_scans_to_store(spark, awkward_dir))] == [True]
     assert jobs.sample_scans_to_folders(spark, empty_dir).isEmpty()
     assert jobs.sample_scans_to_store(spark, empty_dir).isEmpty()
@@ -90,7 +98,9 @@ def test_unreadable_images_are_set_aside(spark, images, tmp_path, out_dir):
         if not image or image == b"same":
             assert (row["status"], row["ocr_text"]) == ("unreadable" if image else "no_image", None)
         else:
-            assert (row["status"], row["ocr_text"]) == (("blank", " ") if int(image) < 100 else ("read", f"page {int(image)}"))
+            assert (row["status"], row["ocr_text"]) == (
+                ("blank", " ") if int(image) < 100 else ("read", f"page {int(image)}")
+            )
     assert not images
     assert (written(out_dir, "ocr_texts") / "status=unreadable").is_dir()
 
@@ -103,18 +113,31 @@ def test_each_output_takes_the_text_of_its_winning_scan(spark, data_dir, out_dir
         winner = max(rivals, key=lambda row: (INPUT_KINDS.index(row["kind"]), row["path"]))
         (scan,) = scans[winner["origin"], winner["path"]]
         lines = [block["text"] for block in scan["ocr_blocks"] or [] if block and block["block_type"] == "LINE"]
-        text = "".join(f"{line}\n" for line in lines if line is not None) if winner["kind"] == "store_pdf" else scan["ocr_text"] or ""
-        expected.append({"file_name": name, "path": scan["path"], "invoice_text": text, "raw_text": READING_PROMPT % text})
+        text = "".join(
+            f"{line}\n" for line in lines if line is not None
+        ) if winner["kind"] == "store_pdf" else scan["ocr_text"] or ""
+        expected.append(
+            {"file_name": name, "path": scan["path"], "invoice_text": text, "raw_text": READING_PROMPT % text}
+        )
 
     assert_same_rows(jobs.scans_to_raw_text(spark, data_dir, out_dir), expected)
     skipped = sum(row["kind"] == "local_pdf" for row in catalog)
-    assert read_report(spark, out_dir, "raw_texts") == {"found": len(inputs), "skipped_local_pdfs": skipped, "saved": len(expected), "failed": 0}
+    assert read_report(spark, out_dir, "raw_texts") == {
+        "found": len(inputs),
+        "skipped_local_pdfs": skipped,
+        "saved": len(expected),
+        "failed": 0,
+    }
 
 
 def test_a_rerun_with_a_model_replaces_the_records(spark, awkward_dir, out_dir):
     saved = jobs.scans_to_raw_text(spark, awkward_dir, out_dir).count()
     jobs.scans_to_raw_text(spark, awkward_dir, out_dir, language_model=lambda: lambda prompts: ["倉庫"] * len(prompts))
-    lines = [line for file in written(out_dir, "raw_texts.json").glob("part-*") for line in file.read_text("utf-8").splitlines()]
+    lines = [
+        line
+        for file in written(out_dir, "raw_texts.json").glob("part-*")
+        for line in file.read_text("utf-8").splitlines()
+    ]
     assert len(lines) == saved
     assert all("倉庫" in line and json.loads(line)["raw_text"] == "倉庫" for line in lines)
 
@@ -157,8 +180,12 @@ def test_parties_are_found_in_any_layout(spark, tmp_path, text):
 
 
 def test_every_scan_with_ocr_output_gets_a_row_of_parties(spark, data_dir):
-    readable = [row for row in read_rows(data_dir, "scan_files") if (row["ocr_text"], row["ocr_blocks"]) != (None, None)]
-    assert sorted((row["origin"], row["path"]) for row in rows_of(jobs.extract_parties(spark, data_dir))) == sorted(grouped(readable, "origin", "path"))
+    readable = [
+        row for row in read_rows(data_dir, "scan_files") if (row["ocr_text"], row["ocr_blocks"]) != (None, None)
+    ]
+    assert sorted(
+        (row["origin"], row["path"]) for row in rows_of(jobs.extract_parties(spark, data_dir))
+    ) == sorted(grouped(readable, "origin", "path"))
 
 
 def test_extracted_vendors_are_vendors_that_the_ledger_knows(spark, large_dir):
@@ -171,7 +198,9 @@ def test_extracted_vendors_are_vendors_that_the_ledger_knows(spark, large_dir):
 
 def test_documents_made_by_patterns_flatten_to_the_printed_items(spark, data_dir, out_dir):
     documents = rows_of(jobs.scans_to_invoice_json(spark, data_dir, out_dir))
-    texts = jobs.scans_to_raw_text(spark, data_dir).selectExpr("'' AS origin", "file_name AS path", "invoice_text AS ocr_text")
+    texts = jobs.scans_to_raw_text(spark, data_dir).selectExpr(
+        "'' AS origin", "file_name AS path", "invoice_text AS ocr_text"
+    )
     printed = line_items_of(texts).withColumnRenamed("path", "file_name").drop("origin", "line_no")
     assert len(documents) == texts.count()
     assert_same_rows(flatten_invoice_files(spark, out_dir).select(printed.columns), printed)
@@ -180,7 +209,11 @@ def test_documents_made_by_patterns_flatten_to_the_printed_items(spark, data_dir
 def test_a_document_is_consistent_only_if_items_and_totals_add_up(spark, tmp_path):
     page = "\n".join([TITLE, VENDOR, BUYER, TABLE + "Subtotal: 2.00", FOOT])
     texts = {"whole": page, "lost item": page.replace("| 1 |", ""), "wrong total": page.replace("Total: 2", "Total: 3")}
-    write_rows(tmp_path, "scan_files", [{"origin": "store", "path": f"png/{name}.png", "ocr_text": texts[name]} for name in texts])
+    write_rows(
+        tmp_path,
+        "scan_files",
+        [{"origin": "store", "path": f"png/{name}.png", "ocr_text": texts[name]} for name in texts],
+    )
     (whole,) = rows_of(jobs.scans_to_invoice_json(spark, str(tmp_path)).where("is_consistent"))
     found = by_hand.leaves(json.loads(whole["content"]))
     assert (whole["file_name"], found["invoice_number"], found["invoice_date"]) == ("whole.json", "77", "2024-03-01")

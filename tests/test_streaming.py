@@ -72,7 +72,12 @@ def daily_loss(folder):
             audits.append({"day": version["modified_at"].date(), "gap": gap})
     for day, rows in grouped(audits, "day").items():
         gaps = [row["gap"] for row in rows]
-        yield {"day": day, "documents": len(gaps), "wrong_documents": len(gaps) - gaps.count(0), "loss_cents": sum(max(gap, 0) for gap in gaps)}
+        yield {
+            "day": day,
+            "documents": len(gaps),
+            "wrong_documents": len(gaps) - gaps.count(0),
+            "loss_cents": sum(max(gap, 0) for gap in gaps),
+        }
 
 
 def test_only_the_latest_version_of_a_file_has_lines(spark, source, deliver, out_dir):
@@ -138,7 +143,9 @@ def test_the_star_keeps_its_ids_and_takes_details_from_the_lowest_row(spark, sou
     vendors = {row["name"]: row for row in rows_of(stream.current("vendors"))}
     customers = {(row["name"], row["address"]): row for row in rows_of(stream.current("customers"))}
     lines = sorted(run_sql(CLEAN_LINES, source).to_pylist(), key=lambda line: line["row_no"])
-    assert {name: row["gstin"] for name, row in vendors.items()} == {name: rows[0]["vendor_gstin"] for name, rows in grouped(lines, "vendor_name").items()}
+    assert {name: row["gstin"] for name, row in vendors.items()} == {
+        name: rows[0]["vendor_gstin"] for name, rows in grouped(lines, "vendor_name").items()
+    }
     assert set(customers) == set(grouped(lines, "buyer_name", "buyer_address"))
     for table, id_column in ((vendors, "vendor_id"), (customers, "customer_id"), (final, "invoice_id")):
         assert sorted(row[id_column] for row in table.values()) == list(range(1, len(table) + 1))
@@ -170,7 +177,9 @@ def test_a_late_first_row_withdraws_an_alert_and_a_later_one_raises_it_again(spa
     write_rows(tmp_path, "ledger_invoices", [])
     for part, (row_no, file_name) in enumerate([(8, "a"), (9, "b"), (2, "b"), (1, "c")]):
         write_rows(tmp_path, "flat_lines", [{"row_no": row_no, "file_name": file_name, "invoice_number": "7"}], part)
-        assert_matches_sql(jobs.stream_duplicate_invoice_alerts(spark, str(tmp_path), out_dir), DUPLICATE_INVOICE_ALERTS, tmp_path)
+        assert_matches_sql(
+            jobs.stream_duplicate_invoice_alerts(spark, str(tmp_path), out_dir), DUPLICATE_INVOICE_ALERTS, tmp_path
+        )
         if part == 2:
             DuplicateAlerts(spark, f"{out_dir}/duplicate_alerts", None).compact()
 
@@ -180,7 +189,12 @@ def test_each_request_is_answered_once_and_counted_in_its_utc_hour(spark, source
     answers = list(by_hand.lookup_answers(*(read_rows(source, name) for name in tables)))
     timed = (answer | {"hour": answer["requested_at"].replace(minute=0, second=0, microsecond=0)} for answer in answers)
     expected = [
-        {"hour": hour.timestamp(), "status": status, "requests": len(rows), "flagged": Counter(row["predicted_label"] for row in rows)["not_correct"]}
+        {
+            "hour": hour.timestamp(),
+            "status": status,
+            "requests": len(rows),
+            "flagged": Counter(row["predicted_label"] for row in rows)["not_correct"],
+        }
         for (hour, status), rows in grouped(timed, "hour", "status").items()
     ]
     result = deliver(jobs.stream_lookup_answers, *tables)[-1]
@@ -211,7 +225,13 @@ def test_a_restart_keeps_the_model_of_the_first_run(spark, awkward_dir, out_dir)
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.stream_invoice_file_upsert, jobs.stream_daily_loss, jobs.stream_reply_status, jobs.stream_star_load, jobs.stream_lookup_answers],
+    [
+        jobs.stream_invoice_file_upsert,
+        jobs.stream_daily_loss,
+        jobs.stream_reply_status,
+        jobs.stream_star_load,
+        jobs.stream_lookup_answers,
+    ],
 )
 def test_an_empty_input_gives_an_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
