@@ -80,4 +80,4 @@ def model_stage(spark: SparkSession, data_dir: str, out_dir: str, text_model: Te
     """From a ledger to a saved model and its reports: audit, split, train, evaluate. Returns the headline figures."""
     training = save_training_table(*read_ledger_tables(spark, data_dir, "lines", "invoices"), out_dir)
     train_and_save(training, out_dir, text_model)
-    return evaluate(spark, out_dir, text_model=text_model)
+    return evaluate(spark, trained_dir=out_dir, out_dir=out_dir, text_model=text_model)
