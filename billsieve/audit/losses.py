@@ -11,6 +11,7 @@ from billsieve.ledger.integrity import RELOAD_KEY
 from billsieve.operators.first_rows import first_rows
 from billsieve.operators.joins import attach
 from billsieve.operators.ordering import running_totals
+from billsieve.operators.parallelism import for_sketching
 from billsieve.session import checkpoint
 
 
@@ -99,7 +100,7 @@ def loss_quantiles(invoices: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
     """Per ``vendor_id``: the number of losses, the greatest, and percentiles from a mergeable sketch."""
     losses = invoices.select("vendor_id", gap_cents().alias("loss")).where(F.col("loss") > 0)
     sketch = F.percentile_approx("loss", [percent / 100 for percent in percents], accuracy=2_000)
-    return losses.groupBy("vendor_id").agg(
+    return for_sketching(losses).groupBy("vendor_id").agg(
         F.count("*").alias("loss_count"),
         *[sketch[place].alias(f"p{percent}_cents") for place, percent in enumerate(percents)],
         F.max("loss").alias("max_cents"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billsieve.documents.template import COLUMN_PREFIXES, TEMPLATE
 from billsieve.functions.money import signed_amount
+from billsieve.functions.nested import text_map
 from billsieve.functions.strict_json import KIND, TEXT, members, parse_object, record, views
 
 
@@ -21,7 +22,7 @@ def section_fields(documents: DataFrame) -> DataFrame:
 
 def flat_column_types(documents: DataFrame) -> DataFrame:
     """Every column that the open-ended sections would give, with the number of documents per value type."""
-    prefixes = F.create_map(*[F.lit(text) for pair in COLUMN_PREFIXES.items() for text in pair])
+    prefix = text_map(COLUMN_PREFIXES)[F.col("section")]
     kind, is_empty = F.col("json_type"), F.col("text") == ""
     tallies = {
         "nulls": kind == "null",
@@ -34,7 +35,7 @@ def flat_column_types(documents: DataFrame) -> DataFrame:
     return (
         section_fields(documents)
         .where(F.col("section").isin(*COLUMN_PREFIXES))
-        .groupBy(F.concat(prefixes[F.col("section")], "field").alias("column_name"))
+        .groupBy(F.concat(prefix, "field").alias("column_name"))
         .agg(F.count("*").alias("documents"), *[F.count_if(holds).alias(name) for name, holds in tallies.items()])
     )
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsieve.functions.nested import number_array
 from billsieve.operators.ordering import running_totals
+from billsieve.operators.parallelism import for_sketching
 
 _SKETCHED_POSITIVES = 1_000
+_SKETCH_ACCURACY = 2_000
 
 
 class Curves:
@@ -57,7 +60,7 @@ class Curves:
 
 
 def _quantiles(values: Column, shares: list[float]) -> Column:
-    return F.percentile_approx(values, F.expr(f"array({', '.join(f'{share}D' for share in shares)})"))
+    return F.percentile_approx(values, number_array(shares, "double"), _SKETCH_ACCURACY)
 
 
 def sketched_roc(scored: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def sketched_roc(scored: DataFrame) -> DataFrame:
     score, is_positive, budget = F.col("pred_prob"), F.col("label_num") == 1, F.col("fpr_pct")
     midpoints = [(place + 0.5) / _SKETCHED_POSITIVES for place in range(_SKETCHED_POSITIVES)]
     from_the_top = [(100 - percent) / 100 for percent in range(100)]
-    sketches = scored.agg(
+    sketches = for_sketching(scored).agg(
         F.count_if(is_positive).alias("positives"),
         F.count_if(~is_positive).alias("negatives"),
         _quantiles(F.when(is_positive, score), midpoints).alias("positive_scores"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from billsieve.exports.cleaning import CLEANERS, COLUMN_KINDS, EXPECTED_COLUMNS
 from billsieve.functions.money import digits_amount, signed_amount
+from billsieve.functions.nested import text_map
 from billsieve.functions.text import clean_text, empty_as_null, null_as_empty, strip
+from billsieve.operators.parallelism import for_sketching
 
 # 2**14 registers keep the standard error of a distinct count below 1%.
 _SKETCH_BITS = 14
@@ -46,8 +48,9 @@ def lossy_cells(lines: DataFrame) -> DataFrame:
     )
     # Nearly all cells are plain amounts, which read the same both ways and need no parsing.
     needs_a_look = (raw != "") & ~raw.rlike(r"\A\$?[0-9][0-9,]*+\.?[0-9]*+\z")
+    cells = text_map({name: F.col(name) for name in EXPECTED_COLUMNS["numeric"]})
     return (
-        lines.unpivot("row_no", list(EXPECTED_COLUMNS["numeric"]), "column_name", "raw_text")
+        lines.select("row_no", F.explode(cells).alias("column_name", "raw_text"))
         .where(needs_a_look)
         .withColumns({"signed_value": signed_amount(raw), "stripped_value": digits_amount(raw)})
         .where(~(signed == stripped).eqNullSafe(True))
@@ -91,5 +94,5 @@ def estimated_sizes(lines: DataFrame) -> DataFrame:
     }
     hashes = lines.select([F.xxhash64(*map(null_as_empty, parts)).alias(entity) for entity, parts in keys.items()])
     estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(entity, _SKETCH_BITS)).alias(entity) for entity in keys]
-    totals = hashes.agg(F.count("*").alias("row_count"), *estimates)
+    totals = for_sketching(hashes).agg(F.count("*").alias("row_count"), *estimates)
     return totals.unpivot("row_count", list(keys), "entity", "estimate").select("entity", "estimate", "row_count")

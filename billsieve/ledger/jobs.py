@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.ledger import identity, integrity, merge, star
-from billsieve.ledger.store import Ledger, open_ledger, read_ledger, read_ledger_tables
+from billsieve.ledger.store import read_ledger, read_ledger_tables, working_copy
 from billsieve.operators.joins import attach_salted
 from billsieve.session import output_folder
 from billsieve.sources.schemas import BANK_FIELDS, INVOICE_TOTALS
-from billsieve.sources.tables import read_table, table_path
+from billsieve.sources.tables import read_table
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_lines_into_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the export into the ledger in ``out_dir``, which starts as a working copy of the input ledger."""
     out_dir = output_folder(spark, out_dir)
-    store = open_ledger(spark, out_dir)
-    if store.is_new:
-        source = open_ledger(spark, data_dir)
-        plain = {name: [table_path(spark, data_dir, f"ledger_{name}")] for name in Ledger._fields}
-        store.start_from(plain if source.is_new else source.folders)
-    return merge.merge_lines(_export(spark, data_dir), store, out_dir)
+    return merge.merge_lines(_export(spark, data_dir), working_copy(spark, data_dir, out_dir), out_dir)
 
 
 def repair_ledger_reloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -66,9 +61,7 @@ def ledger_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vendor names of the export and the ledger that differ only by misread characters."""
-    return identity.spelling_groups(
-        read_table(spark, data_dir, "flat_lines"), *read_ledger_tables(spark, data_dir, "vendors")
-    )
+    return identity.spelling_groups(_export(spark, data_dir), *read_ledger_tables(spark, data_dir, "vendors"))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

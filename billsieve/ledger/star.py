@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billsieve.exports.cleaning import clean_lines
+from billsieve.functions.money import or_zero
 from billsieve.ledger.store import Ledger, open_ledger
 from billsieve.operators.first_rows import first_rows
 from billsieve.operators.joins import attach, attach_salted
@@ -107,3 +109,14 @@ def load_ledger(lines: DataFrame, out_dir: str) -> Ledger:
     written = store.commit(replace=build_ledger(lines).tables())
     report(lines.sparkSession, out_dir, "ledger_load", **written)
     return Ledger(*map(store.read, Ledger._fields))
+
+
+def describe_invoices(ledger: Ledger) -> DataFrame:
+    """Each invoice that has lines, with its parties' names, its ``line_count`` and its ``amount_sum``."""
+    sums = ledger.lines.groupBy("invoice_id").agg(
+        F.count("*").alias("line_count"), or_zero(F.sum("amount")).alias("amount_sum")
+    )
+    vendors = ledger.vendors.selectExpr("vendor_id", "name AS vendor_name")
+    customers = ledger.customers.selectExpr("customer_id", "name AS customer_name", "address AS customer_address")
+    invoices = ledger.invoices.join(sums, "invoice_id")
+    return attach(attach(invoices, vendors, ["vendor_id"]), customers, ["customer_id"])

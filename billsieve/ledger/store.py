@@ -6,10 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.sources import files
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.table_set import Tables, TableSet
-from billsieve.sources.tables import read_table
+from billsieve.sources.tables import read_table, table_path
 
 LEDGER_SCHEMAS = {name: SCHEMAS[f"ledger_{name}"] for name in ("vendors", "customers", "invoices", "lines")}
 
@@ -33,12 +32,21 @@ def open_ledger(spark: SparkSession, folder: str) -> TableSet:
 
 
 def read_ledger_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Tables of the ledger that a job stored in ``folder``, or else its plain ``ledger_*`` tables."""
-    if files.exists(spark, f"{folder}/ledger/_commits"):
-        return list(map(open_ledger(spark, folder).read, names))
-    return [read_table(spark, folder, f"ledger_{name}") for name in names]
+    """Tables of the ledger that a job stored in ``folder``, or else its supplied ``ledger_*`` tables."""
+    store = open_ledger(spark, folder)
+    return [read_table(spark, folder, f"ledger_{name}") if store.is_new else store.read(name) for name in names]
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
     """All four tables; see :func:`read_ledger_tables`."""
     return Ledger(*read_ledger_tables(spark, folder, *Ledger._fields))
+
+
+def working_copy(spark: SparkSession, data_dir: str, out_dir: str) -> TableSet:
+    """The ledger in ``out_dir``. On first use it starts from the one in ``data_dir``, whose files it shares."""
+    store = open_ledger(spark, out_dir)
+    if store.is_new:
+        source = open_ledger(spark, data_dir)
+        supplied = {name: [table_path(spark, data_dir, f"ledger_{name}")] for name in Ledger._fields}
+        store.start_from(supplied if source.is_new else source.folders)
+    return store

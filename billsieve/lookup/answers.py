@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +12,14 @@ from billsieve.documents.versions import current_documents
 from billsieve.evaluation.publishing import PREDICTIONS_FILE, read_published_predictions
 from billsieve.functions.labels import class_name
 from billsieve.functions.names import base_name
+from billsieve.functions.nested import text_map
 from billsieve.functions.strict_json import KIND, parse_object
 from billsieve.functions.text import without
 from billsieve.lookup.matching import document_names, first_predictions, match_predictions, resolve_names
 from billsieve.operators.joins import attach, attach_salted
-from billsieve.session import checkpoint
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources import files
+from billsieve.sources.folders import read_invoice_files
 from billsieve.sources.tables import read_table
 from billsieve.sources.versions import new_version
 
@@ -32,54 +37,72 @@ def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "scored_lines")
 
 
-def answer_requests(requests: DataFrame, deliveries: DataFrame, scored: DataFrame) -> DataFrame:
-    """Add ``file_name``, ``status`` and, if that is 'ok', ``content`` and both labels to distinct requests.
+@dataclass(frozen=True)
+class InvoiceIndex:
+    """What requests are answered from: all deliveries, their distinct names, and each file's first prediction."""
 
-    Each distinct name is answered once, and only the documents that were asked for are parsed.
-    """
-    asked = requests.withColumn("asked_name", base_name("requested_name"))
-    names = resolve_names(asked.selectExpr("asked_name AS fragment").distinct(), document_names(deliveries))
-    matched = checkpoint(
-        match_predictions(names.withColumnRenamed("fragment", "asked_name"), first_predictions(scored))
-    )
-    documents = current_documents(
-        attach(deliveries, matched.select("file_name").distinct(), ["file_name"], "left_semi")
-    )
-    checked = documents.withColumn("kind", parse_object("content", KIND))
+    deliveries: DataFrame
+    names: DataFrame
+    predictions: DataFrame
+
+    @classmethod
+    def of(cls, deliveries: DataFrame, scored: DataFrame) -> InvoiceIndex:
+        """The index over ``invoice_files`` and ``scored_lines``. Nothing is computed yet."""
+        return cls(deliveries, document_names(deliveries), first_predictions(scored))
+
+    def prepared(self) -> InvoiceIndex:
+        """The same index with its aggregations done, for answering many batches."""
+        actions = partial(checkpoint, self.names), partial(checkpoint, self.predictions)
+        return InvoiceIndex(self.deliveries, *side_by_side(self.deliveries.sparkSession, *actions))
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Add ``file_name``, ``status`` and, if that is 'ok', ``content`` and both labels to each request.
 
+        Each distinct name is answered once, and only the documents that were asked for are parsed.
+        """
+        asked = requests.withColumn("asked_name", base_name("requested_name"))
+        resolved = resolve_names(asked.selectExpr("asked_name AS fragment").distinct(), self.names)
+        matched = checkpoint(match_predictions(resolved.withColumnRenamed("fragment", "asked_name"), self.predictions))
+        wanted = attach(self.deliveries, matched.select("file_name").distinct(), ["file_name"], "left_semi")
+        documents = current_documents(wanted).withColumn("kind", parse_object("content", KIND))
+        answers = attach(matched, documents, ["file_name"]).select("asked_name", "file_name", *_outcome())
+        return attach_salted(asked, "request_id", (answers, ["asked_name"])).drop("asked_name")
+
+
+def read_index(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> InvoiceIndex:
+    """The documents of ``data_dir`` with the predictions of ``predictions_dir``, by default the same folder."""
+    return InvoiceIndex.of(read_invoice_files(spark, data_dir), read_predictions(spark, predictions_dir or data_dir))
+
+
+def _outcome() -> list[Column]:
     status = (
         F.when(F.isnull("file_name"), "no_file")
         .when(F.isnull("kind"), "unreadable")
         .when(F.isnull("scored_file"), "no_prediction")
         .otherwise("ok")
     )
-    shown = {
-        "content": F.col("content"),
-        "actual_label": class_name("label_num"),
-        "predicted_label": class_name("pred_num"),
-    }
-    answers = attach(matched, checked, ["file_name"]).select(
-        "asked_name",
-        "file_name",
+    is_ok = status == "ok"
+    return [
         status.alias("status"),
-        *[F.when(status == "ok", value).alias(name) for name, value in shown.items()],
-    )
-    return attach_salted(asked, "request_id", (answers, ["asked_name"])).drop("asked_name")
+        F.when(is_ok, F.col("content")).alias("content"),
+        F.when(is_ok, class_name("label_num")).alias("actual_label"),
+        F.when(is_ok, class_name("pred_num")).alias("predicted_label"),
+    ]
 
 
 def answer_json() -> Column:
     """An answer as one line of JSON, with either both labels and the ``document`` or an ``error``."""
-    error = F.create_map(*[F.lit(text) for pair in ERRORS.items() for text in pair])[F.col("status")].alias("error")
+    error = text_map(ERRORS)[F.col("status")].alias("error")
     fields = "request_id", "requested_name", "file_name", "status", "actual_label", "predicted_label"
     head = F.to_json(F.struct(*fields, error), {"ignoreNullFields": "true"})
     # Strict JSON has line breaks only between tokens, so they can be left out.
     document = F.concat(F.lit('"document":'), without("content", "\r", "\n"))
-    return F.concat(F.concat_ws(",", F.rtrim(head, F.lit("}")), document), F.lit("}"))
+    return F.concat(F.concat_ws(",", F.btrim(head, F.lit("}")), document), F.lit("}"))
 
 
-def save_answers(requests: DataFrame, deliveries: DataFrame, scored: DataFrame, out_dir: str) -> DataFrame:
+def save_answers(requests: DataFrame, index: InvoiceIndex, out_dir: str) -> DataFrame:
     """Answer each request once, however often it was logged, and write the answers as JSON Lines."""
-    answers = checkpoint(answer_requests(requests.distinct(), deliveries, scored))
+    answers = checkpoint(index.answer(requests.distinct()))
     with new_version(requests.sparkSession, f"{out_dir}/answers.json") as folder:
         answers.select(answer_json()).write.text(folder)
     return answers

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.lookup import answers, matching
+from billsieve.lookup.answers import read_index, save_answers
+from billsieve.lookup.matching import audit_matches
 from billsieve.session import output_folder
-from billsieve.sources.folders import read_invoice_files
 from billsieve.sources.tables import read_table
 
 
@@ -14,18 +14,11 @@ def lookup_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, predictions_dir: str | None = None
 ) -> DataFrame:
     """Answer every logged request. Predictions come from ``predictions_dir``, by default ``data_dir``."""
-    answered = answers.save_answers(
-        read_table(spark, data_dir, "lookup_requests").select("request_id", "requested_name"),
-        read_invoice_files(spark, data_dir),
-        answers.read_predictions(spark, predictions_dir or data_dir),
-        output_folder(spark, out_dir),
-    )
-    return answered.select(
-        "request_id", "requested_name", "file_name", "status", "content", "actual_label", "predicted_label"
-    )
+    requests = read_table(spark, data_dir, "lookup_requests").select("request_id", "requested_name")
+    return save_answers(requests, read_index(spark, data_dir, predictions_dir), output_folder(spark, out_dir))
 
 
 def prediction_match_audit(spark: SparkSession, data_dir: str, *, predictions_dir: str | None = None) -> DataFrame:
     """Tell for each document whose prediction a lookup would show."""
-    scored = answers.read_predictions(spark, predictions_dir or data_dir)
-    return matching.audit_matches(read_invoice_files(spark, data_dir), scored)
+    index = read_index(spark, data_dir, predictions_dir)
+    return audit_matches(index.names, index.predictions)

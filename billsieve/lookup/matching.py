@@ -49,12 +49,11 @@ def match_predictions(documents: DataFrame, predictions: DataFrame) -> DataFrame
     return attach_containing(named, predictions, F.lower("scored_file"), *earliest, candidates).drop("fragment")
 
 
-def audit_matches(deliveries: DataFrame, scored: DataFrame) -> DataFrame:
+def audit_matches(documents: DataFrame, predictions: DataFrame) -> DataFrame:
     """Whether a lookup of each document shows its 'own' prediction, a 'foreign' one or 'none'.
 
     A document is 'shadowed' if it has a prediction but another file's comes first: '17.json' for '7.json'.
     """
-    documents, predictions = document_names(deliveries), first_predictions(scored)
     own = predictions.select(F.col("scored_file").alias("file_name"), F.col("first_line").alias("own_line"))
     matched = F.col("scored_file")
     status = (

@@ -22,14 +22,13 @@ from billsieve.sources.versions import new_version, resolve
 # Many shallow trees, each grown on half the rows and choosing among half the features.
 BOOSTING = {"maxIter": 50, "maxDepth": 2, "stepSize": 0.2, "subsamplingRate": 0.5, "featureSubsetStrategy": "0.5"}
 
-_FEWEST_ROWS_PER_TASK = 5_000
-_MOST_ROWS_PER_TASK = 500_000
+_ROWS_FOR_ONE_TASK = 2_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    """Use every core once there are enough rows, and more tasks once they would grow too large."""
-    worth_starting = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worth_starting, math.ceil(rows / _MOST_ROWS_PER_TASK))
+def _training_tasks(rows: int) -> int:
+    """Each tree level is a job with a cost per task, so tasks grow with the root of the rows until they are full."""
+    return math.ceil(max(math.sqrt(rows / _ROWS_FOR_ONE_TASK), rows / _MOST_ROWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -44,13 +43,13 @@ class LossModel:
         """Learn ``label_num`` from the train rows.
 
         Row sampling depends on each row's place, so the rows are laid out by id first. The trees then
-        don't depend on how the input was stored, and a task that is rerun draws the same rows.
+        depend neither on how the input was stored nor on the cluster, and a rerun task draws the same rows.
         """
         spark = train.sparkSession
         rows, features = side_by_side(spark, train.count, lambda: Features.fit(train, text_model))
         if rows == 0:
             raise ValueError("There are no train rows: training needs lines from at least two invoice files")
-        tasks = _training_tasks(spark, rows)
+        tasks = _training_tasks(rows)
         examples = _as_examples(features, train.repartition(tasks)).select("line_item_id", "label_num", "features")
         laid_out = checkpoint(examples.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id"))
         return cls(features, GBTClassifier(labelCol="label_num", seed=seed, **BOOSTING).fit(laid_out))

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.operators.parallelism import shuffle_partitions
+from billsieve.operators.parallelism import for_sketching, shuffle_partitions
 
 _MOST_HOT_KEYS = 100
+_KEYS_TRACKED = 1_000
 _PARTS_PER_PARTITION = 8
 _SMALLEST_PART = 1_000
 
@@ -36,8 +37,9 @@ def attach_salted(
     Their rows are salted by ``row_id`` into as many parts as they need, and only their lookup rows are
     repeated. The sketch decides how work is spread, never what the join returns.
     """
-    frequent = [F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MOST_HOT_KEYS)) for _, on in lookups]
-    total, *frequent = rows.agg(F.count("*"), *frequent).first()
+    sketch_size = F.lit(_MOST_HOT_KEYS), F.lit(_KEYS_TRACKED)
+    sketches = [F.call_function("approx_top_k", F.xxhash64(*on), *sketch_size) for _, on in lookups]
+    total, *frequent = for_sketching(rows).agg(F.count("*"), *sketches).first()
     part_size = max(total // (_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), _SMALLEST_PART)
     for (lookup, on), counts in zip(lookups, frequent):
         hot = [f"{key_hash}L, {count // part_size}" for key_hash, count in counts or [] if count >= 2 * part_size]

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from billsieve.functions.nested import number_array
 from billsieve.session import checkpoint
 
 
@@ -20,7 +21,7 @@ def _per_range(ranges: list[Row], values: Sequence[int]) -> Column:
     table = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for summary, value in zip(ranges, values):
         table[summary["_range"]] = value
-    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in table)})"), "_range")
+    return F.get(number_array(table, "bigint"), "_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Enough tasks for work that is costly per row. Spark sizes tasks by bytes and can't know that cost."""
+"""Task counts for the cases where Spark's sizing by input bytes is wrong."""
 
 from __future__ import annotations
 
@@ -19,3 +19,11 @@ def on_all_cores(table: DataFrame) -> DataFrame:
 def in_full_width(aggregated: DataFrame) -> DataFrame:
     """An aggregation's result in all shuffle partitions, which adaptive execution would merge into a few."""
     return aggregated.repartition(shuffle_partitions(aggregated.sparkSession))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in no more tasks than a shuffle has, without shuffling them.
+
+    Every task hands its sketch to the one task that merges them, so their number must not grow with the input.
+    """
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsieve.functions.nested import number_array
 from billsieve.operators.joins import attach
 from billsieve.operators.parallelism import in_full_width
 from billsieve.session import checkpoint
@@ -31,7 +32,7 @@ def attach_containing(asked: DataFrame, rows: DataFrame, name: Column, *aggregat
     pieces = (
         in_full_width(rows)
         .withColumn("_name", name)
-        .withColumn("_length", F.explode(F.lit(list(seen.get["lengths"])).cast("array<int>")))
+        .withColumn("_length", F.explode(number_array(seen.get["lengths"], "int")))
         .where(length <= F.length(text))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
         .withColumn("fragment", text.substr(start, length))

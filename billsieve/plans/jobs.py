@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.functions.money import or_zero
+from billsieve.ledger.star import describe_invoices
 from billsieve.ledger.store import read_ledger_tables
 from billsieve.model.text_vectors import TextModel
 from billsieve.operators.inference import ModelLoader
-from billsieve.operators.joins import attach
 from billsieve.plans import stages
 from billsieve.plans.resume import run_in_order
 from billsieve.session import output_folder
@@ -34,25 +34,11 @@ def run_preprocessing_stage(
 
 def run_database_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the invoice documents as a ledger; return each stored invoice with its parties and line totals."""
-    vendors, customers, invoices, lines = stages.database_stage(spark, data_dir, output_folder(spark, out_dir))
-    sums = lines.groupBy("invoice_id").agg(
-        F.count("*").alias("line_count"), or_zero(F.sum("amount")).alias("amount_sum")
-    )
-    described = invoices.join(sums, "invoice_id")
-    described = attach(described, vendors.selectExpr("vendor_id", "name AS vendor_name"), ["vendor_id"])
-    described = attach(described, customers.selectExpr("customer_id", "name AS customer_name"), ["customer_id"])
-    return described.select(
-        "invoice_id",
-        "invoice_number",
-        "file_name",
-        *[F.col(name).cast("date") for name in ("invoice_date", "due_date")],
-        "vendor_id",
-        "vendor_name",
-        "customer_id",
-        "customer_name",
-        *INVOICE_TOTALS,
-        "line_count",
-        "amount_sum",
+    ledger = stages.database_stage(spark, data_dir, output_folder(spark, out_dir))
+    dates = [F.col(name).cast("date") for name in ("invoice_date", "due_date")]
+    parties = "vendor_id", "vendor_name", "customer_id", "customer_name"
+    return describe_invoices(ledger).select(
+        "invoice_id", "invoice_number", "file_name", *dates, *parties, *INVOICE_TOTALS, "line_count", "amount_sum"
     )
 
 

@@ -17,12 +17,11 @@ from billsieve.operators.inference import ModelLoader
 from billsieve.operators.parallelism import on_all_cores
 from billsieve.replies.conform import save_documents
 from billsieve.replies.prompting import save_replies
-from billsieve.scans.ocr import save_ocr_texts, save_raw_texts
+from billsieve.scans.ocr import recognise_files, save_raw_texts
 from billsieve.scans.sampling import publish_sample_to_store, save_sample_to_folders
 from billsieve.session import side_by_side
 from billsieve.sources.folders import read_invoice_files, read_raw_texts
-from billsieve.sources.schemas import SCHEMAS
-from billsieve.sources.tables import as_declared, read_table
+from billsieve.sources.tables import read_table
 
 
 def _sampled_files(images: DataFrame, out_dir: str, percent: int) -> DataFrame:
@@ -34,13 +33,10 @@ def _sampled_files(images: DataFrame, out_dir: str, percent: int) -> DataFrame:
     )
     ending = F.when(F.col("folder") == "pdfs", "pdf").otherwise("png")
     local_path = F.format_string("data/raw/%s/%d.%s", "folder", "position", ending)
-    local_files = local.where(F.isnotnull("folder")).select(
-        F.lit("local").alias("origin"), local_path.alias("path"), "image"
-    )
-    stored_files = stored.where("uploaded").select(F.lit("store").alias("origin"), "path", "image")
-    return local_files.union(stored_files).withColumns(
-        {"size_bytes": F.length("image"), "modified_at": F.current_timestamp()}
-    )
+    local_files = local.where("folder IS NOT NULL").select(F.lit("local"), local_path, "image")
+    stored_files = stored.where("uploaded").select(F.lit("store"), "path", "image")
+    listing = local_files.union(stored_files).toDF("origin", "path", "bytes")
+    return listing.withColumns({"size_bytes": F.length("bytes"), "modified_at": F.current_timestamp()})
 
 
 def preprocessing_stage(
@@ -57,10 +53,7 @@ def preprocessing_stage(
     Returns the status of each file that was read.
     """
     files = _sampled_files(read_table(spark, data_dir, "scan_images"), out_dir, percent)
-    is_png = F.col("path").endswith(".png")
-    recognised = save_ocr_texts(on_all_cores(files.where(is_png)), ocr_engine, out_dir).where(F.col("status") == "read")
-    listing = recognised.unionByName(files.where(~is_png), allowMissingColumns=True)
-    scan_files = as_declared(listing.withColumn("ocr_blocks", F.lit(None)), SCHEMAS["scan_files"])
+    scan_files = recognise_files(on_all_cores(files), ocr_engine, out_dir)
     raw_texts = save_raw_texts(scan_files, out_dir, language_model)
     return save_documents(save_replies(on_all_cores(raw_texts), language_model, out_dir), out_dir)
 

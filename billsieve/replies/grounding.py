@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.documents.template import LEAVES, template_shape
+from billsieve.functions.nested import text_map
 from billsieve.functions.strict_json import KIND, TEXT
 from billsieve.replies.conform import search_replies
 
@@ -20,7 +21,7 @@ def grounding_by_field(raw_texts: DataFrame) -> DataFrame:
     Only letters and digits are compared, ignoring case. A low share points at a field that the model
     makes up or rewrites.
     """
-    values = F.create_map(*[part for name, path in LEAVES.items() for part in (F.lit(name), f"answer.{path}")])
+    values = text_map({name: F.col(f"answer.{path}") for name, path in LEAVES.items()})
     stated, found = F.count("*"), F.count_if(F.contains("source", "value"))
     return (
         search_replies(raw_texts, template_shape(TEXT, KIND))

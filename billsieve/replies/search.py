@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsieve.functions.arrays import let
+from billsieve.functions.nested import let
 from billsieve.functions.text import strip, without
 
 _SHALLOW_OBJECT = r"\{(?:[^{}]++|\{[^{}]*+\})*+\}"

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billsieve.functions.arrays import let
 from billsieve.functions.dates import invoice_date
 from billsieve.functions.money import sum_of
+from billsieve.functions.nested import let
 from billsieve.functions.text import empty_as_null, first_match, without
 
 _INVOICE_NUMBER = r"(?i)invoice +(?:number|no\.?|id|#) *+:? *+([a-z0-9][a-z0-9/-]*)"

@@ -8,6 +8,7 @@ from billsieve.operators.inference import ModelLoader
 from billsieve.operators.parallelism import on_all_cores
 from billsieve.scans import catalog, extraction, ocr, sampling
 from billsieve.session import output_folder
+from billsieve.sources.folders import list_scan_folders
 from billsieve.sources.tables import read_table, write_table
 
 
@@ -27,8 +28,13 @@ def sample_scans_to_store(spark: SparkSession, data_dir: str, out_dir: str | Non
     return drawn.select("position", "path", "image_id", "uploaded")
 
 
-def scan_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each listed file whether it is an input and how many inputs share its output name."""
+def scan_file_catalog(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Tell for each listed file whether it is an input and how many inputs share its output name.
+
+    With ``store_dir``, the listing is made of the real files beneath it and beneath ``data_dir``.
+    """
+    if store_dir:
+        return catalog.catalog_files(list_scan_folders(spark, data_dir, store_dir))
     return catalog.catalog_files(read_table(spark, data_dir, "scan_files"))
 
 

@@ -13,7 +13,8 @@ from billsieve.scans.sampling import has_image
 from billsieve.session import side_by_side
 from billsieve.sources.files import log, report
 from billsieve.sources.formats import read_json_lines, write_json_lines
-from billsieve.sources.tables import counted, write_table
+from billsieve.sources.schemas import SCHEMAS
+from billsieve.sources.tables import as_declared, counted, write_table
 
 READING_PROMPT = """\
 Below is the OCR text of one invoice. Write its fields as a single JSON object: invoice number, invoice date \
@@ -52,6 +53,20 @@ def save_ocr_texts(images: DataFrame, load_engine: ModelLoader, out_dir: str) ->
     return saved
 
 
+def recognise_files(listing: DataFrame, load_engine: ModelLoader, out_dir: str) -> DataFrame:
+    """Turn a listing with each file's ``bytes`` into ``scan_files``. Only inputs are put to the engine.
+
+    Files that it can't read are set aside in ``ocr_texts``.
+    """
+    files = classify_files(listing)
+    texts = save_ocr_texts(files.where(is_input()).withColumnRenamed("bytes", "image"), load_engine, out_dir)
+    read = texts.where(F.isnotnull("ocr_text")).unionByName(files.where(~is_input()), allowMissingColumns=True)
+    is_pdf = F.col("kind") == "store_pdf"
+    blocks = F.transform(F.split("ocr_text", "\n"), lambda line: F.struct(F.lit("LINE"), F.lit(None), line))
+    results = {"ocr_text": F.when(~is_pdf, F.col("ocr_text")), "ocr_blocks": F.when(is_pdf, blocks)}
+    return as_declared(read.withColumns(results), SCHEMAS["scan_files"])
+
+
 def text_of_blocks(blocks: Column | str) -> Column:
     """The LINE blocks of a PDF's OCR result in reading order, each followed by a line feed."""
     lines = F.transform(

@@ -7,16 +7,14 @@ stream that keeps running, use ``start`` of the classes named here.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from billsieve.ledger.store import Ledger, read_ledger_tables
-from billsieve.lookup.answers import read_predictions
+from billsieve.ledger.star import describe_invoices
+from billsieve.ledger.store import read_ledger_tables
+from billsieve.lookup.answers import read_index
 from billsieve.model.classifier import model_folder, saved_model
 from billsieve.model.text_vectors import TextModel
-from billsieve.operators.joins import attach
 from billsieve.session import output_folder
 from billsieve.sources import files
-from billsieve.sources.folders import read_invoice_files
 from billsieve.sources.tables import stream_table
 from billsieve.streaming.documents import CurrentLines, DailyLoss
 from billsieve.streaming.ledger import DuplicateAlerts, StarLoad
@@ -46,15 +44,10 @@ def stream_reply_status(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load arriving export rows into a star schema; return each invoice with its parties and line count."""
     stream = StarLoad(spark, f"{output_folder(spark, out_dir)}/star_load")
-    stream.catch_up(stream_table(spark, data_dir, "flat_lines"))
-    vendors, customers, invoices, lines = map(stream.current, Ledger._fields)
-    buyers = customers.selectExpr("customer_id", "name AS customer_name", "address AS customer_address")
-    described = invoices.join(lines.groupBy("invoice_id").agg(F.count("*").alias("line_count")), "invoice_id")
-    described = attach(described, vendors.selectExpr("vendor_id", "name AS vendor_name"), ["vendor_id"])
-    ids = "invoice_number", "invoice_id", "vendor_id", "customer_id"
-    return attach(described, buyers, ["customer_id"]).select(
-        *ids, "file_name", "vendor_name", "customer_name", "customer_address", "total_amount", "line_count"
-    )
+    ledger = stream.catch_up(stream_table(spark, data_dir, "flat_lines")).ledger()
+    keys = "invoice_number", "invoice_id", "vendor_id", "customer_id", "file_name"
+    parties = "vendor_name", "customer_name", "customer_address"
+    return describe_invoices(ledger).select(*keys, *parties, "total_amount", "line_count")
 
 
 def stream_duplicate_invoice_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,8 +61,8 @@ def stream_lookup_answers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, predictions_dir: str | None = None
 ) -> DataFrame:
     """Answer arriving requests and keep hourly counts of the outcomes."""
-    sources = read_invoice_files(spark, data_dir), read_predictions(spark, predictions_dir or data_dir)
-    stream = LookupAnswers(spark, f"{output_folder(spark, out_dir)}/lookup_answers", *sources)
+    index = read_index(spark, data_dir, predictions_dir)
+    stream = LookupAnswers(spark, f"{output_folder(spark, out_dir)}/lookup_answers", index)
     return stream.catch_up(stream_table(spark, data_dir, "lookup_requests")).current("hourly")
 
 

@@ -45,6 +45,10 @@ class StarLoad(TableStream):
         rows = self.tables.read(name)
         return first_rows(rows, [_ENTITIES[name].id], "row_no") if name in _ENTITIES else rows
 
+    def ledger(self) -> Ledger:
+        """The current rows of all four tables."""
+        return Ledger(*map(self.current, Ledger._fields))
+
     def _identify(self, name: str, lines: DataFrame) -> DataFrame:
         entity, stored = _ENTITIES[name], self.tables.read(name)
         keys = clean_lines(lines.select(*entity.key)).distinct()

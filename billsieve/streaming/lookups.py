@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.dates import utc_day, utc_hour
 from billsieve.functions.labels import NOT_CORRECT
-from billsieve.lookup.answers import answer_requests
+from billsieve.lookup.answers import InvoiceIndex
 from billsieve.session import checkpoint
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.table_set import Tables
@@ -25,13 +25,13 @@ class LookupAnswers(TableStream):
         "hourly": "hour timestamp, status string, requests bigint, flagged bigint",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, deliveries: DataFrame, scored: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, index: InvoiceIndex):
         super().__init__(spark, folder)
-        self._deliveries, self._scored = deliveries, scored
+        self._index = index.prepared()
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         requests = self._unseen(batch.withColumn("day", utc_day("requested_at")), "answers", ["request_id"])
-        return checkpoint(answer_requests(requests, self._deliveries, self._scored))
+        return checkpoint(self._index.answer(requests))
 
     def additions(self, prepared: DataFrame) -> Tables:
         return {"answers": prepared}

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from billsieve.documents.jobs import flatten_invoice_files
 from billsieve.scans import jobs, sampling
-from billsieve.scans.catalog import INPUT_KINDS, catalog_files
+from billsieve.scans.catalog import INPUT_KINDS
 from billsieve.scans.extraction import line_items_of, parties_of
-from billsieve.scans.ocr import READING_PROMPT
+from billsieve.scans.ocr import READING_PROMPT, recognise_files, save_raw_texts
 from billsieve.scans.sql import SCAN_FILE_CATALOG
 from billsieve.sources.files import read_report
 from billsieve.sources.folders import list_scan_folders
@@ -80,7 +80,7 @@ def test_the_catalog_can_list_real_folders(spark, tmp_path):
     for path in ("data/raw/png/a b.PNG", "data/raw/png/a b.png", "data/raw/pdfs/c.pdf", "notes.txt"):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"abc")
-    catalog = catalog_files(list_scan_folders(spark, str(tmp_path), str(tmp_path / "missing")))
+    catalog = jobs.scan_file_catalog(spark, str(tmp_path), store_dir=str(tmp_path / "missing"))
     assert sorted(catalog.select("path", "kind", "output_name", "inputs_with_name", "size_bytes").collect()) == [
         ("data/raw/pdfs/c.pdf", "local_pdf", None, None, 3),
         ("data/raw/png/a b.PNG", "local_png", "a b.json", 2, 3),
@@ -89,6 +89,23 @@ def test_the_catalog_can_list_real_folders(spark, tmp_path):
     ]
 
 
+def test_real_folders_can_be_read_with_an_engine(spark, tmp_path, out_dir):
+    contents = {
+        "local/data/raw/png/1.png": b"one",
+        "local/data/raw/png/2.png": b"\xff",
+        "local/data/raw/pdfs/3.pdf": b"skipped",
+        "store/pdfs/deep/4.pdf": b"two\nlines",
+    }
+    for path, content in contents.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    listing = list_scan_folders(spark, str(tmp_path / "local"), str(tmp_path / "store"))
+    scan_files = recognise_files(listing, lambda: lambda images: [image.decode() for image in images], out_dir)
+    texts = save_raw_texts(scan_files, out_dir).select("file_name", "invoice_text")
+    assert dict(texts.collect()) == {"1.json": "one", "4.json": "two\nlines\n"}
+    assert read_report(spark, out_dir, "ocr_texts") == {"images": 3, "read": 2, "set_aside": 1}
+
+
 def test_unreadable_images_are_set_aside(spark, images, tmp_path, out_dir):
     def load_engine():
         return lambda batch: [" " if int(image) < 100 else f"page {int(image)}" for image in batch]
