@@ -1,0 +1,128 @@
+"""Pattern-heavy jobs on thousands of texts glued together at random from the pieces that their rules turn on.
+
+All of this text is made up for the test.
+"""
+
+import os.path
+import random
+
+import pytest
+
+from billsieve.exports import jobs as exports
+from billsieve.functions.names import base_name
+from billsieve.scans import jobs as scans
+from tests import awkward, test_documents, test_replies
+from tests.support import assert_matches_sql, write_rows
+from tests.test_against_sql import EXPECTED
+
+
+def soup(pieces, longest, count=4_000):
+    draw = random.Random(len(pieces))
+    return ["".join(draw.choices(pieces, k=draw.randrange(longest + 1))) for _ in range(count)]
+
+
+def phrases(*slots, count=4_000):
+    """Texts of three phrases, each with one random piece per slot."""
+    draw = random.Random(len(slots))
+    return ["".join(draw.choice(slot) for _ in range(3) for slot in slots) for _ in range(count)]
+
+
+GAPS, BREAKS = ["", " ", "  ", " : ", ":", "\t"], ["\n", "\n", " ", "\r\n", "", "\x85", "x\n"]
+MONEY = ["1.00", "$1,200.50", "3", "4.5", "2.005", ",1.00", "1,.25", "1$.00"]
+OCR_TEXTS = {
+    scans.extract_header_fields: phrases(
+        ["invoice ", "INVOICE", "Due", "due ", "", "GSTIN"],
+        ["no", "No.", "number", "id", "#", "date", "DATE", ""],
+        GAPS,
+        ["A-1/", "7-mar-2024", "2024-02-30", "2024-02-291", "123-Mar-2024", "1-Foo-2024", "a1" * 8, "-"],
+        BREAKS,
+    ),
+    scans.extract_contacts: soup(
+        ["a", "b.c", "@", ".", "_", "-", "+", " ", "(555)", "010-0000", "http://", "/", "é"], 16
+    ),
+    scans.extract_totals: phrases(
+        ["", "", "* ", "é", "1 "],
+        ["Sub total", "sub_total", "Discount", "VAT", "tax", "Taxes", "Total", "TOTAL AMOUNT"],
+        ["", "", "(5%)", " (", " ()"],
+        [":", " : ", ": (-) ", ":-", ""],
+        MONEY,
+        BREAKS,
+    ),
+    scans.extract_line_items: phrases(
+        ["", "Nut ", "|a|b|", "a\t", " 1 "], *[MONEY[:5], [" ", " | "]] * 2, MONEY, BREAKS
+    ),
+}
+
+
+@pytest.mark.parametrize("job", OCR_TEXTS, ids=lambda job: job.__name__)
+def test_fields_of_ocr_text(spark, tmp_path, job):
+    scan_files = [
+        {"origin": "local", "path": str(place), "ocr_text": text} for place, text in enumerate(OCR_TEXTS[job])
+    ]
+    write_rows(tmp_path, "scan_files", scan_files)
+    assert_matches_sql(job(spark, str(tmp_path)), EXPECTED[job], tmp_path)
+
+
+@pytest.mark.parametrize("job", [exports.clean_flat_lines, exports.lossy_number_cells, exports.missing_value_report])
+def test_cells_of_an_export(spark, tmp_path, job):
+    spaces = [" ", "\t", "\n", "\v", "\x85", awkward.NO_BREAK_SPACE, awkward.LINE_SEPARATOR, "\N{ZERO WIDTH SPACE}"]
+    notes = soup(["a", "é", *spaces], 6)
+    amounts = soup(["1", "20", "0", ".", ",", "$", "-", "+", "e", "E", "%", "f", *spaces[4:]], 5)
+    dates = soup(["7-", "31-", "00-", "Feb-", "MAR-", "2024", "1900", "-02", "-29", " ", "\n"], 4)
+    cells = enumerate(zip(notes, amounts, dates))
+    write_rows(
+        tmp_path,
+        "flat_lines",
+        [dict(zip(("row_no", "notes", "amount", "due_date"), (place, *row))) for place, row in cells],
+    )
+    assert_matches_sql(job(spark, str(tmp_path)), EXPECTED[job], tmp_path)
+
+
+def test_base_names(spark):
+    names = soup([".", "a", "B", "Σ", " ", "\n", ".json"], 5)
+    found = spark.createDataFrame([(name,) for name in names], "name string").select("name", base_name("name"))
+    assert dict(found.collect()) == {name: os.path.splitext(name.lower())[0] for name in names}
+
+
+def test_braces_in_replies(spark, tmp_path, out_dir):
+    replies = soup(["{", "}", '"', "\\", '{"notes":', '"}"', "1", "{}", "```", "json", " ", "📦", "\n"], 9)
+    rows = [
+        {"file_name": f"{place}.json", "modified_at": awkward.at(0), "raw_text": "text", "reply": reply}
+        for place, reply in enumerate(replies)
+    ]
+    write_rows(tmp_path, "raw_texts", rows)
+    test_replies.test_objects_are_recovered_at_any_depth(spark, str(tmp_path), rows)
+    test_replies.test_dead_letters_keep_the_whole_reply(spark, str(tmp_path), rows)
+    test_replies.test_replies_become_documents_with_the_template_keys(spark, str(tmp_path), rows, out_dir)
+
+
+def test_documents_of_any_shape(spark, tmp_path, out_dir):
+    draw = random.Random(7)
+    keys = [
+        ["vendor", "totals", "bank_info", "line_items", "line_items", "notes", "ship_to"],
+        ["name", "bank_name", "taxes", "taxes", "discount"],
+        ["amount", "description", "VAT"],
+    ]
+    scalars = ["null", "true", '""', '"$ 5"', '"x"', "-1.50", "2E1"]
+
+    def an_object(depth):
+        return "{" + ",".join(
+            f'"{key}":{a_value(depth + 1)}' for key in draw.choices(keys[depth], k=draw.randrange(6))
+        ) + "}"
+
+    def a_value(depth):
+        kind = draw.choice(["scalar", "list", "object"]) if depth < len(keys) else "scalar"
+        if kind == "list":
+            return "[" + ",".join(a_value(depth + 1) for _ in range(draw.randrange(4))) + "]"
+        return an_object(depth) if kind == "object" else draw.choice(scalars)
+
+    rows = [
+        {"file_name": f"{place % 2_500}.json", "modified_at": awkward.at(place), "content": an_object(0)}
+        for place in range(3_000)
+    ]
+    write_rows(tmp_path, "invoice_files", rows)
+    test_documents.test_flattening_quarantines_and_counts(spark, str(tmp_path), rows, out_dir)
+    test_documents.test_every_file_gets_a_verdict(spark, str(tmp_path), rows)
+    test_documents.test_flat_columns_are_profiled_by_type(spark, str(tmp_path), rows)
+    test_documents.test_fields_outside_the_template_are_kept(spark, str(tmp_path), rows)
+    test_documents.test_itemised_taxes_are_totalled_by_name(spark, str(tmp_path), rows)
