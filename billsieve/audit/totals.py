@@ -80,20 +80,18 @@ def save_training_table(
     The remaining wrong totals give each line its ``saving_loss`` and its file's label.
     """
     spark = lines.sparkSession
-    faulty = checkpoint(
-        audit_files(lines, invoices).where(~F.col("all_add_up")).select("file_name", "is_wrong", "saving_loss")
-    )
+    faulty = checkpoint(audit_files(lines, invoices).where(~F.col("all_add_up")).select("file_name", "is_wrong"))
     wrong = RandomOrder(faulty.where("is_wrong"), "file_name", "correction", seed)
     corrections = wrong.size * corrected_percent // 100
     verdicts = faulty.select("file_name", (F.col("is_wrong") & wrong.among_first(corrections)).alias("is_corrected"))
 
     is_corrected = F.col("is_corrected")
-    label = label_name(is_corrected.isNull() | is_corrected)
+    total = F.when(is_corrected, F.col("corrected_total_amount")).otherwise(F.col("total_amount"))
+    was_never_faulty = is_corrected.isNull()
+    label = label_name(was_never_faulty | is_corrected)
     audited = (
         attach(billed_invoices(invoices), verdicts, ["file_name"])
-        .withColumn(
-            "total_amount", F.when(is_corrected, F.col("corrected_total_amount")).otherwise(F.col("total_amount"))
-        )
+        .withColumn("total_amount", total)
         .withColumns({"saving_loss": _shortfall(), "invoice_label": label, "label": label})
     )
     training = write_table(billed_lines(lines, audited).selectExpr(*TRAINING_COLUMNS), out_dir, "training_lines")

@@ -9,10 +9,10 @@ from billsieve.documents.template import LEAVES, template_shape
 from billsieve.documents.versions import current_documents, delivery_counts
 from billsieve.functions.money import or_zero
 from billsieve.functions.names import is_json_name
-from billsieve.functions.strict_json import KIND, SOURCE, elements, parse_object
+from billsieve.functions.strict_json import IS_FILLED, KIND, elements, parse_object
 from billsieve.sources.tables import write_table
 
-_OUTLINE = template_shape(SOURCE, elements(KIND))
+_OUTLINE = template_shape(IS_FILLED, elements(KIND))
 
 
 def judge_files(deliveries: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def judge_files(deliveries: DataFrame) -> DataFrame:
     readable = F.isnotnull("outline")
     items = or_zero(F.array_size(F.filter("outline.line_items", lambda kind: kind == "object")))
     leaves = F.array(*[f"outline.{path}" for path in LEAVES.values()])
-    missing = len(LEAVES) - F.array_size(F.filter(leaves, lambda source: source != '""'))
+    missing = len(LEAVES) - F.array_size(F.filter(leaves, lambda is_filled: is_filled))
     status = (
         F.when(~is_json_name("file_name"), "ignored")
         .when(~readable, "unreadable")

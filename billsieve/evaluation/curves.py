@@ -31,11 +31,12 @@ class Curves:
             "false_positives": F.col("tied_negatives"),
         }
         self._points, totals = running_totals(per_score, [F.desc("threshold")], steps)
-        self._positives, self._negatives = (F.lit(totals[name]).cast("bigint") for name in list(steps)[1:])
+        self._positives = F.lit(totals["true_positives"]).cast("bigint")
+        self._negatives = F.lit(totals["false_positives"]).cast("bigint")
 
     def _from_origin(self) -> DataFrame:
         """The points, after a point 0 at which no line passes."""
-        origin = self._points.sparkSession.range(0, 1, 1, 1).selectExpr("id", "CAST(NULL AS DOUBLE)", "id", "id")
+        origin = self._points.sparkSession.sql("SELECT 0L, CAST(NULL AS DOUBLE), 0L, 0L")
         return self._points.select("point", "threshold", "true_positives", "false_positives").union(origin)
 
     def roc(self) -> DataFrame:

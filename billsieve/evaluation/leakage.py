@@ -42,10 +42,9 @@ def summarise_leakage(scored: DataFrame) -> DataFrame:
 def leaked_lines(scored: DataFrame) -> DataFrame:
     """Every leak, with the total that its invoice should have had."""
     line = "line_item_id", "file_name", "invoice_number", "description", *LINE_NUMBERS, *INVOICE_TOTALS
-    leaks = with_label_names(scored.where(_is_leak())).withColumn(
-        "corrected_total_amount", round_cents(expected_total())
-    )
-    return leaks.selectExpr(*line, "corrected_total_amount", "saving_loss", "pred_prob", "pred_label", "actual_label")
+    corrected = round_cents(expected_total()).alias("corrected_total_amount")
+    leaks = with_label_names(scored.where(_is_leak()))
+    return leaks.select(*line, corrected, "saving_loss", "pred_prob", "pred_label", "actual_label")
 
 
 def decide_files(scored: DataFrame) -> DataFrame:

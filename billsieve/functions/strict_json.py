@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,6 +68,9 @@ KIND = Shape(StringType(), lambda value: _KINDS.get(type(value), "null"))
 SOURCE = Shape(StringType(), lambda value: None if value is None else _source(value))
 """Any value as compact JSON text, numbers as written; null for null and absent values."""
 
+IS_FILLED = Shape(BooleanType(), lambda value: value is not None and value != "")
+"""Whether a value is there and is neither null nor ``''``."""
+
 KEYS = Shape(ArrayType(StringType()), lambda value: list(value) if isinstance(value, dict) else None)
 """The keys of an object; null for anything else."""
 

@@ -46,7 +46,7 @@ def merge_lines(lines: DataFrame, store: TableSet, out_dir: str) -> DataFrame:
     Lines of an invoice that the ledger already holds are 'skipped', so merging the same export twice adds
     nothing. They are kept in ``skipped_lines``. Returns each row's ``action`` and ids.
     """
-    spark, ledger = lines.sparkSession, Ledger(*map(store.read, Ledger._fields))
+    spark, ledger = lines.sparkSession, Ledger.stored_in(store)
     vendors, customers, invoices, first_line_id = side_by_side(
         spark,
         *[partial(_merged, entity, lines, stored) for entity, stored in zip(ENTITIES, ledger)],

@@ -61,15 +61,19 @@ class Entity:
         return stored.withColumnsRenamed({name.removeprefix(self.prefix): name for name in self.key})
 
 
-VENDOR = Entity("vendor_id", ("vendor_name",), ("vendor_address", "vendor_gstin"), "vendor_")
+VENDOR = Entity(id="vendor_id", key=("vendor_name",), details=("vendor_address", "vendor_gstin"), prefix="vendor_")
 CUSTOMER = Entity(
-    "customer_id", ("buyer_name", "buyer_address"), ("buyer_email", "buyer_phone", "buyer_website"), "buyer_"
+    id="customer_id",
+    key=("buyer_name", "buyer_address"),
+    details=("buyer_email", "buyer_phone", "buyer_website"),
+    prefix="buyer_",
 )
+_INVOICE_HEADER = ("file_name", "invoice_date", "due_date", *FLAT_TOTALS, *BANK_FIELDS, "notes", "terms")
 INVOICE = Entity(
-    "invoice_id",
-    ("invoice_number",),
-    ("file_name", "invoice_date", "due_date", *FLAT_TOTALS, *BANK_FIELDS, "notes", "terms", *VENDOR.key, *CUSTOMER.key),
-    "totals_",
+    id="invoice_id",
+    key=("invoice_number",),
+    details=(*_INVOICE_HEADER, *VENDOR.key, *CUSTOMER.key),
+    prefix="totals_",
 )
 ENTITIES = (VENDOR, CUSTOMER, INVOICE)
 
@@ -82,9 +86,8 @@ def link_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame)
 
 def build_invoices(lines: DataFrame) -> DataFrame:
     """The invoice table alone."""
-    vendors, customers, invoices = side_by_side(
-        lines.sparkSession, *[partial(entity.numbered, lines) for entity in ENTITIES]
-    )
+    numberings = [partial(entity.numbered, lines) for entity in ENTITIES]
+    vendors, customers, invoices = side_by_side(lines.sparkSession, *numberings)
     return link_invoices(invoices, vendors, customers)
 
 
@@ -108,7 +111,7 @@ def load_ledger(lines: DataFrame, out_dir: str) -> Ledger:
     store = open_ledger(lines.sparkSession, out_dir)
     written = store.commit(replace=build_ledger(lines).tables())
     report(lines.sparkSession, out_dir, "ledger_load", **written)
-    return Ledger(*map(store.read, Ledger._fields))
+    return Ledger.stored_in(store)
 
 
 def describe_invoices(ledger: Ledger) -> DataFrame:

@@ -21,6 +21,11 @@ class Ledger(NamedTuple):
     invoices: DataFrame
     lines: DataFrame
 
+    @classmethod
+    def stored_in(cls, store: TableSet) -> Ledger:
+        """The tables as last committed."""
+        return cls(*map(store.read, cls._fields))
+
     def tables(self) -> Tables:
         """The tables by name."""
         return self._asdict()

@@ -16,6 +16,7 @@ from billsieve.model.features import Features
 from billsieve.model.sentence_model import load_sentence_model
 from billsieve.model.split import assign_splits, rows_of, save_splits
 from billsieve.model.text_vectors import HashedWords, TextModel
+from billsieve.operators.parallelism import on_all_cores
 from billsieve.session import output_folder
 from billsieve.sources.files import read_report
 from billsieve.sources.tables import read_table, write_table
@@ -74,7 +75,7 @@ def assemble_features(
     features = Features.fit(rows_of(splits, "train"), text_model)
     with new_version(spark, f"{out_dir}/feature_settings") as folder:
         features.save(spark, folder)
-    rows = features.add_to(splits).select("line_item_id", "file_name", "split", "label_num", "features")
+    rows = features.add_to(on_all_cores(splits)).select("line_item_id", "file_name", "split", "label_num", "features")
     return write_table(rows, out_dir, "features", apart_by="split")
 
 
@@ -83,7 +84,8 @@ def train_loss_classifier(
 ) -> DataFrame:
     """Split, train and save the classifier; return its prediction for the lines of all splits."""
     model, splits = train_and_save(_labelled_lines(spark, data_dir), output_folder(spark, out_dir), text_model)
-    return model.score(splits).select("line_item_id", "file_name", "split", "label_num", "pred_num", "pred_prob")
+    scored = model.score(on_all_cores(splits))
+    return scored.select("line_item_id", "file_name", "split", "label_num", "pred_num", "pred_prob")
 
 
 def validation_loss_curve(
@@ -113,6 +115,5 @@ def score_ledger_lines(
     model = saved_model(spark, data_dir, out_dir, model_dir, text_model)
     lines, invoices = read_ledger_tables(spark, data_dir, "lines", "invoices")
     scored = model.score(billed_lines(lines, billed_invoices(invoices)))
-    return write_table(
-        scored.select("line_item_id", "invoice_id", "pred_prob", "pred_label"), out_dir, "line_predictions"
-    )
+    predictions = scored.select("line_item_id", "invoice_id", "pred_prob", "pred_label")
+    return write_table(predictions, out_dir, "line_predictions")

@@ -46,9 +46,8 @@ class SentenceEncoder:
         for row, window in enumerate(windows):
             ids[row, : len(window)], mask[row, : len(window)] = window.ids, 1
         offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        vectors = self._session.run(
-            None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
-        )[0]
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        vectors = self._session.run(None, inputs)[0]
         return (vectors * mask[:, :, None]).sum(axis=1)
 
 
@@ -67,9 +66,8 @@ def load_sentence_model(spark: SparkSession, model_dir: str, window: int = 256)
         weights, vocabulary = shipped.value
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        return SentenceEncoder(
-            onnxruntime.InferenceSession(weights, options), Tokenizer.from_buffer(vocabulary), window
-        )
+        session = onnxruntime.InferenceSession(weights, options)
+        return SentenceEncoder(session, Tokenizer.from_buffer(vocabulary), window)
 
     digest = hashlib.sha256(b"".join(contents)).hexdigest()[:16]
     return TextModel(f"sentence model {digest}, window {window}", len(load()(["invoice"])[0]), load)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.money import cents, sum_of, total_adds_up
+from billsieve.operators.parallelism import in_full_width
 from billsieve.scans import fields
 from billsieve.scans.catalog import classify_files
 from billsieve.scans.ocr import input_texts, text_of_blocks
@@ -26,9 +27,8 @@ def headers_of(scans: DataFrame) -> DataFrame:
 
 def contacts_of(scans: DataFrame) -> DataFrame:
     """One row per e-mail address, phone number and website, with its ``position`` among its ``kind``."""
-    by_kind = _with_ocr_text(scans).select(
-        *SCAN_KEY, F.explode(fields.contacts(F.col("ocr_text"))).alias("kind", "found")
-    )
+    contacts = fields.contacts(F.col("ocr_text"))
+    by_kind = _with_ocr_text(scans).select(*SCAN_KEY, F.explode(contacts).alias("kind", "found"))
     return by_kind.select(*SCAN_KEY, "kind", F.posexplode("found").alias("position", "value"))
 
 
@@ -57,9 +57,8 @@ def documents_of(scan_files: DataFrame) -> DataFrame:
     Those were read in full; only the others are worth a language model's time.
     """
     text = F.col("invoice_text")
-    found = with_parties(input_texts(classify_files(scan_files)), text).withColumns(
-        fields.header_fields(text) | {"items": fields.item_lines(text), "totals": fields.printed_totals(text)}
-    )
+    printed = fields.header_fields(text) | {"items": fields.item_lines(text), "totals": fields.printed_totals(text)}
+    found = with_parties(in_full_width(input_texts(classify_files(scan_files))), text).withColumns(printed)
 
     def section(party: str, *more: str) -> Column:
         return F.struct(F.col(f"{party}_name").alias("name"), F.col(f"{party}_address").alias("address"), *more)

@@ -57,7 +57,6 @@ def publish_sample_to_store(images: DataFrame, target: str, percent: int = 1, se
     keyed = drawn.withColumns({"path": F.format_string("png/test_%d.png", "position"), "uploaded": has_image()})
     observed, seen = counted(keyed, uploaded=F.count_if("uploaded"))
     write_table(observed.where("uploaded").drop("uploaded"), target, "stored_scans")
-    report(
-        images.sparkSession, target, "stored_scans", read=read, drawn=seen.get["rows"], uploaded=seen.get["uploaded"]
-    )
+    counts = seen.get
+    report(images.sparkSession, target, "stored_scans", read=read, drawn=counts["rows"], uploaded=counts["uploaded"])
     return keyed

@@ -54,9 +54,8 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
 def read_raw_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """JSON files with ``raw_text``, and perhaps a recorded ``reply``, as ``raw_texts``."""
     fields = parse_object("content", record(raw_text=TEXT, reply=TEXT))
-    return read_document_folder(spark, folder).withColumn("fields", fields).select(
-        "file_name", "modified_at", "fields.*"
-    )
+    parsed = read_document_folder(spark, folder).withColumn("fields", fields)
+    return parsed.select("file_name", "modified_at", "fields.*")
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -64,9 +64,8 @@ class TableSet:
         changed = append | replace
         root, load = files.qualified(self.spark, self.root), uuid.uuid4().hex
         paths = {name: f"{root}/{name}/{load}" for name in changed}
-        written = side_by_side(
-            self.spark, *[partial(self._write, name, changed[name], paths[name]) for name in changed]
-        )
+        writes = [partial(self._write, name, changed[name], paths[name]) for name in changed]
+        written = side_by_side(self.spark, *writes)
 
         folders = self.folders | {name: [] for name in replace}
         folders |= {name: [*folders[name], paths[name]] for name, rows in zip(changed, written) if rows}

@@ -49,9 +49,8 @@ class TableStream(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on a streaming DataFrame, continuing where an earlier run in this folder stopped."""
-        writer = arrivals.writeStream.foreachBatch(self._commit).option(
-            "checkpointLocation", f"{self.tables.root}/_progress"
-        )
+        progress = f"{self.tables.root}/_progress"
+        writer = arrivals.writeStream.foreachBatch(self._commit).option("checkpointLocation", progress)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> Self:

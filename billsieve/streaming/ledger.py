@@ -87,10 +87,10 @@ class DuplicateAlerts(TableStream):
             return attach(rows, numbers, ["invoice_number"], "left_semi")
 
         sightings = of_these_numbers(self.tables.read("sightings")).unionByName(prepared)
+        stored = self._ledger_invoices.select("invoice_number", F.lit("ledger"), "invoice_id", "file_name")
+        arrived = sightings.select("invoice_number", F.lit("stream"), "first_row", "file_name")
+        claims = of_these_numbers(stored).union(arrived).toDF("invoice_number", "source", "place", "first_file")
         # 'ledger' sorts before 'stream', so a stored invoice always holds its number.
-        claims = of_these_numbers(self._ledger_invoices).selectExpr(
-            "invoice_number", "'ledger' AS source", "invoice_id AS place", "file_name AS first_file"
-        ).union(sightings.selectExpr("invoice_number", "'stream'", "first_row", "file_name"))
         holders = first_rows(claims, ["invoice_number"], F.struct("source", "place"))
 
         is_duplicate = (F.col("source") == "ledger") | (F.col("first_file") != F.col("file_name"))

@@ -9,7 +9,7 @@ import pytest
 from billsieve.model.jobs import train_loss_classifier
 from billsieve.session import build_session
 from billsieve.sources.schemas import SCHEMAS
-from tests import awkward
+from tests import awkward, noise
 from tests.support import rows_of, write_rows
 
 
@@ -44,6 +44,16 @@ def awkward_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def noisy_dir(spark, tmp_path_factory):
+    """The awkward rows, and randomly composed texts beside them."""
+    folder = tmp_path_factory.mktemp("noisy")
+    for part, tables in enumerate((awkward.TABLES, noise.TABLES)):
+        for name, rows in tables.items():
+            write_rows(folder, name, rows, part)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     """Every table without rows."""
@@ -53,7 +63,7 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="session", params=["sample_dir", "noisy_dir", "empty_dir"])
 def data_dir(request):
     """Each of the data sets in turn."""
     return request.getfixturevalue(request.param)

@@ -1,11 +1,13 @@
 """Answers to lookup requests."""
 
 import json
+import os.path
 
 from billsieve.evaluation.jobs import publish_evaluation_reports
+from billsieve.functions.names import base_name
 from billsieve.lookup.answers import ERRORS
 from billsieve.lookup.jobs import lookup_invoices
-from tests import awkward, by_hand
+from tests import awkward, by_hand, noise
 from tests.support import assert_same_rows, read_rows, write_rows, written
 
 
@@ -41,3 +43,9 @@ def test_predictions_can_come_from_published_reports(spark, awkward_dir, tmp_pat
     for name in ("lookup_requests", "invoice_files"):
         write_rows(tmp_path, name, awkward.TABLES[name])
     assert_same_rows(lookup_invoices(spark, str(tmp_path), predictions_dir=out_dir), expected_answers(awkward_dir))
+
+
+def test_a_base_name_loses_its_last_extension_but_not_leading_dots(spark):
+    names = noise.soup([".", "a", "B", "Σ", " ", "\n", ".json"], 5)
+    found = spark.createDataFrame([(name,) for name in names], "name string").select("name", base_name("name"))
+    assert dict(found.collect()) == {name: os.path.splitext(name.lower())[0] for name in names}
