@@ -10,7 +10,6 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from billsieve.session import build_session
-from billsieve.sources.files import log
 
 JOB_PACKAGES = (
     "scans",
@@ -61,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser(jobs).parse_args(argv))
     job, result = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
+    logging.getLogger("billsieve").setLevel(logging.INFO)
     rows = job(build_session(), **options)
     if result:
         rows.write.parquet(result)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import cache, partial
 
@@ -15,11 +16,13 @@ from billsieve.model.classifier import LossModel, model_folder
 from billsieve.model.split import rows_of
 from billsieve.model.text_vectors import TextModel
 from billsieve.session import side_by_side
-from billsieve.sources.files import log, report
+from billsieve.sources.files import report
 from billsieve.sources.formats import read_csv, write_csv, write_json_lines
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.tables import as_declared, read_as_stored, write_table
 
+log = logging.getLogger(__name__)
+
 PREDICTIONS_FILE = "predictions.csv"
 PREDICTIONS_SCHEMA = f"{SCHEMAS['scored_lines']}, pred_label string, actual_label string"
 

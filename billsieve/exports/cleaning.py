@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from billsieve.functions.dates import invoice_date
 from billsieve.functions.money import digits_amount
 from billsieve.functions.text import clean_text, empty_as_null
-from billsieve.sources.files import log, report
+from billsieve.sources.files import report
 from billsieve.sources.schemas import BANK_FIELDS, BUYER_FIELDS, FLAT_TOTALS, LINE_NUMBERS
 from billsieve.sources.tables import counted, write_table
 
+log = logging.getLogger(__name__)
+
 # The columns that cleaning expects, by kind. Identifiers such as the postal code are left as written.
 EXPECTED_COLUMNS = {
     "text": (

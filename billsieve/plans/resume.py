@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from billsieve.sources import files
 from billsieve.sources.folders import list_folder
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, str, str], object]
 
 
@@ -32,7 +35,7 @@ def run_in_order(
         folder, record = f"{out_dir}/{name}", f"{out_dir}/_finished/{name}.json"
         last = files.read_json(spark, record) if files.exists(spark, record) else {}
         if last.get("input") == seen and last["output"] == fingerprint(spark, folder):
-            files.log.info("The %s stage is up to date", name)
+            log.info("The %s stage is up to date", name)
         else:
             stage(spark, data_dir, folder)
             last = {"input": seen, "output": fingerprint(spark, folder)}

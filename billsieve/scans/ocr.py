@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ from billsieve.operators.parallelism import in_full_width
 from billsieve.scans.catalog import classify_files, is_input, winning_inputs
 from billsieve.scans.sampling import has_image
 from billsieve.session import side_by_side
-from billsieve.sources.files import log, report
+from billsieve.sources.files import report
 from billsieve.sources.formats import read_json_lines, write_json_lines
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.tables import as_declared, counted, write_table
 
+log = logging.getLogger(__name__)
+
 READING_PROMPT = """\
 Below is the OCR text of one invoice. Write its fields as a single JSON object: invoice number, invoice date \
 and due date; the vendor's name and address; the buyer's name, address, e-mail, phone and website; every line \

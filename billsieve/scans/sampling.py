@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.operators.draws import RandomOrder
 from billsieve.operators.ordering import number_rows
-from billsieve.sources.files import log, report
+from billsieve.sources.files import report
 from billsieve.sources.tables import counted, write_table
 
+log = logging.getLogger(__name__)
+
 
 def has_image() -> Column:
     """Whether the row's ``image`` holds any bytes."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
+log = logging.getLogger(__name__)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,7 +49,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The caller's output folder, or a new one inside the shared folder."""
-    return (out_dir or f"{shared_folder(spark).rstrip('/')}/billsieve/{uuid.uuid4().hex}").rstrip("/")
+    if out_dir is None:
+        out_dir = f"{shared_folder(spark).rstrip('/')}/billsieve/{uuid.uuid4().hex}"
+        log.info("No output folder was given; writing to %s", out_dir)
+    return str(out_dir).rstrip("/")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

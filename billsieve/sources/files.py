@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger("billsieve")
+log = logging.getLogger(__name__)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

@@ -41,7 +41,10 @@ class TableSet:
     @property
     def folders(self) -> dict[str, list[str]]:
         """The Parquet paths that make up each table."""
-        return self._state["folders"]
+        return {
+            name: [path if ":" in path else f"{self.root}/{path}" for path in paths]
+            for name, paths in self._state["folders"].items()
+        }
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table; none before its first write."""
@@ -60,17 +63,15 @@ class TableSet:
         self, append: Tables | None = None, replace: Tables | None = None, batch_id: int | None = None
     ) -> dict[str, int]:
         """Add rows to some tables and replace others, as one change. Returns the rows written per table."""
-        append, replace = append or {}, replace or {}
-        changed = append | replace
-        root, load = files.qualified(self.spark, self.root), uuid.uuid4().hex
-        paths = {name: f"{root}/{name}/{load}" for name in changed}
-        writes = [partial(self._write, name, changed[name], paths[name]) for name in changed]
-        written = side_by_side(self.spark, *writes)
-
-        folders = self.folders | {name: [] for name in replace}
-        folders |= {name: [*folders[name], paths[name]] for name, rows in zip(changed, written) if rows}
+        changed, load = (append or {}) | (replace or {}), uuid.uuid4().hex
+        writes = [partial(self._write, name, rows, f"{self.root}/{name}/{load}") for name, rows in changed.items()]
+        written = dict(zip(changed, side_by_side(self.spark, *writes)))
+
+        # The set's own folders are recorded relative to its root, so that it can be moved or copied.
+        folders = self._state["folders"] | {name: [] for name in replace or {}}
+        folders |= {name: [*folders[name], f"{name}/{load}"] for name, rows in written.items() if rows}
         self._record(folders, self.batch_id if batch_id is None else batch_id)
-        return dict(zip(changed, written))
+        return written
 
     def _write(self, name: str, rows: DataFrame, path: str) -> int:
         declared, seen = counted(as_declared(rows, self.schemas[name]))

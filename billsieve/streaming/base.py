@@ -8,6 +8,7 @@ its current rows when read.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar, Self
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billsieve.sources.files import log
 from billsieve.sources.table_set import Tables, TableSet
 
+log = logging.getLogger(__name__)
+
 
 class TableStream(ABC):
     """A stream whose every micro-batch becomes one commit to the tables in ``folder``.

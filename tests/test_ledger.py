@@ -1,5 +1,6 @@
 """What loads, merges and repairs leave in storage, and the grouping of misread vendors."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -32,6 +33,12 @@ def test_a_load_stores_four_tables_and_a_rerun_adds_nothing(spark, awkward_dir,
     assert jobs.ledger_integrity_report(spark, out_dir).isEmpty()
 
 
+def test_a_copied_ledger_reads_its_own_files(spark, awkward_dir, out_dir, tmp_path):
+    open_ledger(spark, out_dir).commit(replace=read_ledger(spark, awkward_dir).tables())
+    lines = read_ledger(spark, shutil.copytree(out_dir, tmp_path / "elsewhere")).lines
+    assert lines.count() == len(awkward.LEDGER_LINES) and all("/elsewhere/" in path for path in lines.inputFiles())
+
+
 def test_a_failed_load_shows_in_no_table(spark, awkward_dir, sample_dir, out_dir):
     jobs.load_star_schema(spark, awkward_dir, out_dir)
     before = stored(spark, out_dir)
