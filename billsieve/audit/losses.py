@@ -9,7 +9,7 @@ from billsieve.functions.dates import iso_date
 from billsieve.functions.money import cents, gap_cents, or_zero
 from billsieve.ledger.integrity import RELOAD_KEY
 from billsieve.operators.first_rows import first_rows
-from billsieve.operators.joins import attach
+from billsieve.operators.joins import attach, attach_salted
 from billsieve.operators.ordering import running_totals
 from billsieve.operators.parallelism import for_sketching
 from billsieve.session import checkpoint
@@ -87,9 +87,9 @@ def worst_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame
 
     Spark applies the limit inside each task before the shuffle, so a dominant vendor isn't gathered.
     """
-    losing = _once_each(invoices, "vendor_id", "customer_id").where(F.col("gap") > 0)
+    losing = checkpoint(_once_each(invoices, "vendor_id", "customer_id").where(F.col("gap") > 0))
     place = F.row_number().over(Window.partitionBy("vendor_name").orderBy(F.desc("gap"), "invoice_id"))
-    named = attach(losing, _names(vendors, "vendor"), ["vendor_id"])
+    named = attach_salted(losing, "invoice_id", (_names(vendors, "vendor"), ["vendor_id"]))
     worst = named.withColumn("place", place).where(F.col("place") <= per_vendor)
     return attach(worst, _names(customers, "customer"), ["customer_id"]).select(
         "vendor_name", "place", "invoice_id", *RELOAD_KEY, "customer_name", F.col("gap").alias("loss_cents")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billsieve.functions.labels import label_name
 from billsieve.functions.money import expected_total, or_zero, round_cents, total_adds_up
 from billsieve.operators.draws import RandomOrder
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach_salted
 from billsieve.session import checkpoint
 from billsieve.sources.files import report
 from billsieve.sources.schemas import INVOICE_TOTALS, LINE_NUMBERS
@@ -90,7 +90,7 @@ def save_training_table(
     was_never_faulty = is_corrected.isNull()
     label = label_name(was_never_faulty | is_corrected)
     audited = (
-        attach(billed_invoices(invoices), verdicts, ["file_name"])
+        attach_salted(billed_invoices(invoices), "invoice_id", (verdicts, ["file_name"]))
         .withColumn("total_amount", total)
         .withColumns({"saving_loss": _shortfall(), "invoice_label": label, "label": label})
     )

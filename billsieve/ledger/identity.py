@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from billsieve.functions.money import or_zero
 from billsieve.functions.text import clean_text
 from billsieve.operators.components import group_by_shared_keys
-from billsieve.operators.joins import attach
+from billsieve.operators.joins import attach_salted
 from billsieve.session import checkpoint
 
 _SHORTEST_PHONE = 7
@@ -43,7 +43,8 @@ def spelling_groups(lines: DataFrame, vendors: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min_by("name", F.struct(-F.col("line_count"), "name")).alias("group_name"), F.count("*").alias("group_size")
     )
-    return attach(members, groups, ["component"]).select("name", "line_count", "group_name", "group_size")
+    described = attach_salted(members, "node", (groups, ["component"]))
+    return described.select("name", "line_count", "group_name", "group_size")
 
 
 def customer_groups(customers: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -63,6 +64,5 @@ def customer_groups(customers: DataFrame, invoices: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         or_zero(F.sum("invoices")).alias("group_invoices"),
     )
-    return attach(members, groups, ["component"]).select(
-        F.col("node").alias("customer_id"), "group_id", "group_size", "group_invoices"
-    )
+    described = attach_salted(members, "node", (groups, ["component"]))
+    return described.select(F.col("node").alias("customer_id"), "group_id", "group_size", "group_invoices")

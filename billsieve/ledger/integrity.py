@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.money import or_zero
 from billsieve.ledger.store import Ledger, open_ledger
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach_salted
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import report
 
@@ -22,34 +22,41 @@ RELOAD_KEY = ("file_name", "invoice_number")
 def later_copies(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """The id of each row whose key a lower id also holds, with the lowest as ``first_id``."""
     firsts = rows.groupBy(*key).agg(F.min(id_column).alias("first_id"), F.count("*").alias("holders"))
-    repeated = attach(rows.select(id_column, *key), firsts.where(F.col("holders") > 1), key, "inner")
+    repeated = attach_salted(rows, id_column, (firsts.where(F.col("holders") > 1), key), how="inner")
     return repeated.where(F.col(id_column) > F.col("first_id")).select(id_column, "first_id")
 
 
+def _unmatched(rows: DataFrame, id_column: str, partners: DataFrame) -> DataFrame:
+    """The id of each row whose value in the one column of ``partners`` isn't there."""
+    return attach_salted(rows, id_column, (partners, partners.columns), how="left_anti").select(id_column)
+
+
 def find_problems(ledger: Ledger) -> DataFrame:
     """One row per ``problem`` and offending ``row_id``: links that lead nowhere, and repeated keys."""
     vendors, customers, invoices, lines = ledger
-
-    def invoices_without(other: DataFrame, link: str) -> DataFrame:
-        return attach(invoices, other, [link], "left_anti").select("invoice_id")
-
-    orphans = attach_salted(lines, "line_item_id", (invoices.select("invoice_id"), ["invoice_id"]), how="left_anti")
-    problems = {
-        "line_without_invoice": orphans.select("line_item_id"),
-        "invoice_without_vendor": invoices_without(vendors.select("vendor_id"), "vendor_id"),
-        "invoice_without_customer": invoices_without(customers.select("customer_id"), "customer_id"),
-        "invoice_without_lines": invoices_without(lines.select("invoice_id").distinct(), "invoice_id"),
-        "repeated_vendor": later_copies(vendors, VENDOR_KEY, "vendor_id"),
-        "repeated_customer": later_copies(customers, CUSTOMER_KEY, "customer_id"),
-        "repeated_invoice": later_copies(invoices, ["invoice_number"], "invoice_id"),
+    checks = {
+        "line_without_invoice": partial(_unmatched, lines, "line_item_id", invoices.select("invoice_id")),
+        "invoice_without_vendor": partial(_unmatched, invoices, "invoice_id", vendors.select("vendor_id")),
+        "invoice_without_customer": partial(_unmatched, invoices, "invoice_id", customers.select("customer_id")),
+        "invoice_without_lines": partial(_unmatched, invoices, "invoice_id", lines.select("invoice_id").distinct()),
+        "repeated_vendor": partial(later_copies, vendors, VENDOR_KEY, "vendor_id"),
+        "repeated_customer": partial(later_copies, customers, CUSTOMER_KEY, "customer_id"),
+        "repeated_invoice": partial(later_copies, invoices, ["invoice_number"], "invoice_id"),
     }
     named = [
         rows.withColumnRenamed(rows.columns[0], "row_id").select(F.lit(problem).alias("problem"), "*")
-        for problem, rows in problems.items()
+        for problem, rows in zip(checks, side_by_side(lines.sparkSession, *checks.values()))
     ]
     return reduce(lambda found, more: found.unionByName(more, allowMissingColumns=True), named)
 
 
+def _redirected(invoices: DataFrame, **copies_by_link: DataFrame) -> DataFrame:
+    """The invoices with each link to a copy replaced by the id of the copy's first row."""
+    survivors = [(copies.toDF(link, f"first_{link}"), [link]) for link, copies in copies_by_link.items()]
+    links = {link: F.coalesce(f"first_{link}", link) for link in copies_by_link}
+    return attach_salted(invoices, "invoice_id", *survivors).withColumns(links)
+
+
 def repair_reloads(ledger: Ledger, out_dir: str) -> DataFrame:
     """Store in ``out_dir`` a ledger without copies, and describe each invoice that survived.
 
@@ -59,25 +66,22 @@ def repair_reloads(ledger: Ledger, out_dir: str) -> DataFrame:
     spark = ledger.lines.sparkSession
     vendor_copies, customer_copies, invoice_copies, line_counts = side_by_side(
         spark,
-        partial(checkpoint, later_copies(ledger.vendors, VENDOR_KEY, "vendor_id")),
-        partial(checkpoint, later_copies(ledger.customers, CUSTOMER_KEY, "customer_id")),
-        partial(checkpoint, later_copies(ledger.invoices, RELOAD_KEY, "invoice_id")),
-        partial(checkpoint, ledger.lines.groupBy("invoice_id").agg(F.count("*").alias("line_count"))),
+        lambda: checkpoint(later_copies(ledger.vendors, VENDOR_KEY, "vendor_id")),
+        lambda: checkpoint(later_copies(ledger.customers, CUSTOMER_KEY, "customer_id")),
+        lambda: checkpoint(later_copies(ledger.invoices, RELOAD_KEY, "invoice_id")),
+        lambda: checkpoint(ledger.lines.groupBy("invoice_id").agg(F.count("*").alias("line_count"))),
     )
-    invoices = attach(ledger.invoices, invoice_copies, ["invoice_id"], "left_anti")
-    for link, copies in (("vendor_id", vendor_copies), ("customer_id", customer_copies)):
-        invoices = attach(invoices, copies, [link]).withColumn(link, F.coalesce("first_id", link)).drop("first_id")
+    invoices = _redirected(ledger.invoices, vendor_id=vendor_copies, customer_id=customer_copies)
     repaired = Ledger(
-        attach(ledger.vendors, vendor_copies, ["vendor_id"], "left_anti"),
-        attach(ledger.customers, customer_copies, ["customer_id"], "left_anti"),
-        invoices,
+        ledger.vendors.join(vendor_copies, "vendor_id", "left_anti"),
+        ledger.customers.join(customer_copies, "customer_id", "left_anti"),
+        invoices.join(invoice_copies, "invoice_id", "left_anti"),
         attach_salted(ledger.lines, "line_item_id", (invoice_copies, ["invoice_id"]), how="left_anti"),
     )
 
     store = open_ledger(spark, out_dir)
-    kept, *before = side_by_side(
-        spark, partial(store.commit, replace=repaired.tables()), *[rows.count for rows in ledger]
-    )
+    commit = partial(store.commit, replace=repaired.tables())
+    kept, *before = side_by_side(spark, commit, *[rows.count for rows in ledger])
     report(spark, out_dir, "ledger_repair", **{name: rows - kept[name] for name, rows in zip(Ledger._fields, before)})
 
     removed = (

@@ -16,7 +16,7 @@ from billsieve.exports.cleaning import clean_lines
 from billsieve.functions.money import or_zero
 from billsieve.ledger.store import Ledger, open_ledger
 from billsieve.operators.first_rows import first_rows
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach_salted
 from billsieve.operators.ordering import number_rows
 from billsieve.session import side_by_side
 from billsieve.sources.files import report
@@ -80,8 +80,7 @@ ENTITIES = (VENDOR, CUSTOMER, INVOICE)
 
 def link_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame) -> DataFrame:
     """Numbered invoices as the ledger stores them, pointing at the vendor and customer of their first line."""
-    linked = attach(attach(invoices, *VENDOR.ids(vendors)), *CUSTOMER.ids(customers))
-    return INVOICE.stored(linked)
+    return INVOICE.stored(attach_salted(invoices, INVOICE.id, VENDOR.ids(vendors), CUSTOMER.ids(customers)))
 
 
 def build_invoices(lines: DataFrame) -> DataFrame:
@@ -98,12 +97,12 @@ def build_ledger(lines: DataFrame) -> Ledger:
         *[partial(entity.numbered, lines) for entity in ENTITIES],
         lambda: number_rows(lines.select("row_no", *INVOICE.key, *LINE_FIELDS), ["row_no"], "line_item_id"),
     )
-    return Ledger(
-        VENDOR.stored(vendors),
-        CUSTOMER.stored(customers),
-        link_invoices(invoices, vendors, customers),
-        attach_salted(clean_lines(items), "line_item_id", INVOICE.ids(invoices)),
+    linked = side_by_side(
+        lines.sparkSession,
+        lambda: link_invoices(invoices, vendors, customers),
+        lambda: attach_salted(clean_lines(items), "line_item_id", INVOICE.ids(invoices)),
     )
+    return Ledger(VENDOR.stored(vendors), CUSTOMER.stored(customers), *linked)
 
 
 def load_ledger(lines: DataFrame, out_dir: str) -> Ledger:
@@ -121,5 +120,5 @@ def describe_invoices(ledger: Ledger) -> DataFrame:
     )
     vendors = ledger.vendors.selectExpr("vendor_id", "name AS vendor_name")
     customers = ledger.customers.selectExpr("customer_id", "name AS customer_name", "address AS customer_address")
-    invoices = ledger.invoices.join(sums, "invoice_id")
-    return attach(attach(invoices, vendors, ["vendor_id"]), customers, ["customer_id"])
+    named = attach_salted(ledger.invoices, "invoice_id", (vendors, ["vendor_id"]), (customers, ["customer_id"]))
+    return named.join(sums, "invoice_id")

@@ -16,7 +16,7 @@ from billsieve.functions.nested import text_map
 from billsieve.functions.strict_json import KIND, parse_object
 from billsieve.functions.text import without
 from billsieve.lookup.matching import document_names, first_predictions, match_predictions, resolve_names
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach_salted, prefilter
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources import files
 from billsieve.sources.folders import read_invoice_files
@@ -63,9 +63,9 @@ class InvoiceIndex:
         asked = requests.withColumn("asked_name", base_name("requested_name"))
         resolved = resolve_names(asked.selectExpr("asked_name AS fragment").distinct(), self.names)
         matched = checkpoint(match_predictions(resolved.withColumnRenamed("fragment", "asked_name"), self.predictions))
-        wanted = attach(self.deliveries, matched.select("file_name").distinct(), ["file_name"], "left_semi")
-        documents = current_documents(wanted).withColumn("kind", parse_object("content", KIND))
-        answers = attach(matched, documents, ["file_name"]).select("asked_name", "file_name", *_outcome())
+        documents = current_documents(prefilter(matched.select("file_name"))(self.deliveries))
+        found = attach_salted(matched, "asked_name", (documents, ["file_name"]))
+        answers = found.withColumn("kind", parse_object("content", KIND)).select("asked_name", "file_name", *_outcome())
         return attach_salted(asked, "request_id", (answers, ["asked_name"])).drop("asked_name")
 
 

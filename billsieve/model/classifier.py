@@ -19,8 +19,16 @@ from billsieve.sources.files import report
 from billsieve.sources.tables import read_table
 from billsieve.sources.versions import new_version, resolve
 
-# Many shallow trees, each grown on half the rows and choosing among half the features.
-BOOSTING = {"maxIter": 50, "maxDepth": 2, "stepSize": 0.2, "subsamplingRate": 0.5, "featureSubsetStrategy": "0.5"}
+# Many shallow trees, each grown on half the rows and choosing among half the features. Fine bins
+# let a tree single out rare values, such as a total of 0.
+BOOSTING = {
+    "maxIter": 50,
+    "maxDepth": 2,
+    "stepSize": 0.2,
+    "subsamplingRate": 0.5,
+    "featureSubsetStrategy": "0.5",
+    "maxBins": 256,
+}
 
 _ROWS_FOR_ONE_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000

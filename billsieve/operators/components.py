@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.operators.joins import attach
+from billsieve.operators.joins import attach, attach_salted
 from billsieve.session import checkpoint
 from billsieve.sources.tables import counted
 
@@ -40,7 +40,7 @@ def group_by_shared_keys(holdings: DataFrame, finish_limit: int = 200_000) -> Da
 
     groups = shared.select("node", "leader").coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
     for merge in reversed(merges):
-        merged = attach(merge, groups.withColumnRenamed("node", "parent"), ["parent"])
+        merged = attach_salted(merge, "node", (groups.withColumnRenamed("node", "parent"), ["parent"]))
         groups = merged.select("node", F.coalesce("component", "parent").alias("component"))
     return groups
 
@@ -52,7 +52,8 @@ def _shared_holdings(holdings: DataFrame, attempt: int) -> DataFrame:
         (F.min("node") < F.max("node")).alias("is_shared"),
     )
     # Holdings usually come from an explode, whose size Spark underestimates; they must not be broadcast.
-    return attach(holdings, keys.where("is_shared").drop("is_shared").hint("merge"), ["key"], "inner")
+    leaders = keys.where("is_shared").drop("is_shared").hint("merge")
+    return attach_salted(holdings, "node", (leaders, ["key"]), how="inner")
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

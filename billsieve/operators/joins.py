@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.operators.parallelism import for_sketching, shuffle_partitions
+from billsieve.session import checkpoint
+from billsieve.sources.tables import counted
 
 _MOST_HOT_KEYS = 100
 _KEYS_TRACKED = 1_000
 _PARTS_PER_PARTITION = 8
 _SMALLEST_PART = 1_000
+_BYTES_PER_BROADCAST_ROW = 48
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,10 +35,10 @@ def attach_salted(
 ) -> DataFrame:
     """:func:`attach` each ``(lookup, key columns)`` in turn, spreading hot keys over many tasks.
 
-    Meant for line-level tables, where one invoice, vendor or name can own a third of the rows. One
-    pass over the key columns finds, with a fixed-size sketch, the keys that would crowd a partition.
-    Their rows are salted by ``row_id`` into as many parts as they need, and only their lookup rows are
-    repeated. The sketch decides how work is spread, never what the join returns.
+    Meant for tables in which one invoice, vendor or name can own a third of the rows. One pass over the
+    key columns finds, with a fixed-size sketch, the keys that would crowd a partition, so ``rows``
+    should be cheap to read twice. Their rows are salted by ``row_id`` into as many parts as they need,
+    and only their lookup rows are repeated. The sketch decides how work is spread, never what is returned.
     """
     sketch_size = F.lit(_MOST_HOT_KEYS), F.lit(_KEYS_TRACKED)
     sketches = [F.call_function("approx_top_k", F.xxhash64(*on), *sketch_size) for _, on in lookups]
@@ -49,3 +52,17 @@ def attach_salted(
             lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
         rows = attach(rows, lookup, [*on, "_salt"] if hot else on, how).drop("_salt")
     return rows
+
+
+def prefilter(wanted: DataFrame, limit_bytes: int = 64 << 20) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops rows whose text key isn't ``wanted``, so that a few keys don't shuffle a large table.
+
+    The distinct keys are measured first and broadcast only if they fit ``limit_bytes``. Beyond that the
+    function keeps all rows, so it may only save work for a later join, never stand in for one.
+    """
+    size = F.sum(F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_BROADCAST_ROW)
+    keys, seen = counted(wanted.distinct(), bytes=size)
+    keys = checkpoint(keys)
+    if (seen.get["bytes"] or 0) > limit_bytes:
+        return lambda rows: rows
+    return lambda rows: attach(rows, F.broadcast(keys), keys.columns, "left_semi")

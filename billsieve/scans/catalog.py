@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billsieve.functions.names import last_segment
 from billsieve.operators.first_rows import last_rows
-from billsieve.operators.joins import attach
+from billsieve.operators.joins import attach_salted
 
 # Each kind of file: its origin and the pattern of its path.
 KINDS = {
@@ -40,7 +40,7 @@ def catalog_files(listing: DataFrame) -> DataFrame:
     """Classify every file and count, as ``inputs_with_name``, the inputs that compete for its output name."""
     files = classify_files(listing)
     rivals = files.where(is_input()).groupBy("output_name").agg(F.count("*").alias("inputs_with_name"))
-    return attach(files, rivals, ["output_name"]).select(
+    return attach_salted(files, "path", (rivals, ["output_name"])).select(
         "origin", "path", "name", "kind", "output_name", "inputs_with_name", "size_bytes"
     )
 

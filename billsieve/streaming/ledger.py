@@ -12,7 +12,7 @@ from billsieve.ledger.merge import assign_ids, next_id
 from billsieve.ledger.star import CUSTOMER, INVOICE, LINE_FIELDS, VENDOR, link_invoices
 from billsieve.ledger.store import LEDGER_SCHEMAS, Ledger
 from billsieve.operators.first_rows import first_rows, last_rows
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach_salted, prefilter
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
@@ -51,8 +51,9 @@ class StarLoad(TableStream):
 
     def _identify(self, name: str, lines: DataFrame) -> DataFrame:
         entity, stored = _ENTITIES[name], self.tables.read(name)
-        keys = clean_lines(lines.select(*entity.key)).distinct()
-        mentioned = attach(entity.with_line_key(stored), keys, entity.key, "left_semi")
+        mentioned = entity.with_line_key(stored)
+        if self.tables.folders[name]:
+            mentioned = prefilter(clean_lines(lines.select(*entity.key)))(mentioned)
         known = mentioned.groupBy(*entity.key).agg(
             F.min(entity.id).alias("stored_id"), F.min("row_no").alias("stored_row")
         )
@@ -81,11 +82,7 @@ class DuplicateAlerts(TableStream):
         return checkpoint(numbered.groupBy(*self._PAIR).agg(F.min("row_no").alias("first_row")))
 
     def additions(self, prepared: DataFrame) -> Tables:
-        numbers = prepared.select("invoice_number").distinct()
-
-        def of_these_numbers(rows: DataFrame) -> DataFrame:
-            return attach(rows, numbers, ["invoice_number"], "left_semi")
-
+        of_these_numbers = prefilter(prepared.select("invoice_number"))
         sightings = of_these_numbers(self.tables.read("sightings")).unionByName(prepared)
         stored = self._ledger_invoices.select("invoice_number", F.lit("ledger"), "invoice_id", "file_name")
         arrived = sightings.select("invoice_number", F.lit("stream"), "first_row", "file_name")
@@ -97,8 +94,9 @@ class DuplicateAlerts(TableStream):
         alert = F.when(is_duplicate, F.struct("source", "first_file"))
         raised = self._standing(of_these_numbers(self.tables.read("alerts")))
         revised = (
-            attach(sightings.select(*self._PAIR).distinct(), holders, ["invoice_number"])
+            attach_salted(sightings, "first_row", (holders, ["invoice_number"]))
             .select(*self._PAIR, alert.alias("alert"))
+            .distinct()
             .join(raised.select(*self._PAIR, alert.alias("raised")), list(self._PAIR), "left")
             .where(~F.col("alert").eqNullSafe(F.col("raised")))
             .select(*self._PAIR, "alert.*", F.lit(self.tables.batch_id + 1).alias("revision"))

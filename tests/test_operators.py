@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billsieve.operators.components import group_by_shared_keys
 from billsieve.operators.draws import RandomOrder
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach, attach_salted, prefilter
 from billsieve.operators.ordering import number_rows, running_totals
 from billsieve.operators.substrings import attach_containing
 from tests import by_hand
@@ -124,3 +124,12 @@ def test_components_follow_long_chains_and_hot_keys(spark, finish_limit):
     expected = by_hand.connected_groups(keys, lambda one, other: keys[one] & keys[other])
     assert sorted(found.values()) == sorted(sorted(group) for group in expected if len(group) > 1)
     assert all(component in nodes for component, nodes in found.items())
+
+
+def test_a_prefilter_broadcasts_only_keys_that_fit(spark):
+    rows = skewed(spark, 3_000).selectExpr("id", "string(key) AS key")
+    wanted = rows.where("id IN (1, 3, 7)").select("key")
+    narrowed = prefilter(wanted)(rows)
+    assert sorted(narrowed.collect()) == [row for row in rows.collect() if row.key in ("1", "0", None)]
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+    assert prefilter(wanted, limit_bytes=100)(rows) is rows

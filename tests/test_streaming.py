@@ -10,6 +10,7 @@ import pytest
 from billsieve.exports.sql import CLEAN_LINES
 from billsieve.model.classifier import model_folder
 from billsieve.model.jobs import score_ledger_lines
+from billsieve.operators.joins import prefilter
 from billsieve.sources.table_set import TableSet
 from billsieve.sources.tables import stream_table
 from billsieve.streaming import jobs
@@ -235,3 +236,9 @@ def test_a_restart_keeps_the_model_of_the_first_run(spark, awkward_dir, out_dir)
 )
 def test_an_empty_input_gives_an_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_alerts_are_the_same_when_a_batch_has_too_many_numbers_to_broadcast(source, deliver, monkeypatch):
+    monkeypatch.setattr("billsieve.streaming.ledger.prefilter", partial(prefilter, limit_bytes=0))
+    result = deliver(jobs.stream_duplicate_invoice_alerts, "flat_lines", "ledger_invoices")[-1]
+    assert_same_rows(result, run_sql(DUPLICATE_INVOICE_ALERTS, source).to_pylist())
