@@ -88,3 +88,20 @@ def test_false_positives_are_written_as_csv(spark, awkward_dir, out_dir):
     assert leaks and sorted(
         int(row["line_item_id"]) for row in csv_rows(out_dir, "false_positives.csv")
     ) == sorted(row["line_item_id"] for row in leaks)
+
+
+def test_a_worked_example(spark, tmp_path):
+    outcomes = [(0, 0)] * 23 + [(0, 1)] * 2 + [(1, 1)] * 80
+    rows = [
+        {"label_num": label, "pred_num": guess, "saving_loss": 0.0 if label else 34.42} for label, guess in outcomes
+    ]
+    write_rows(tmp_path, "scored_lines", rows)
+    leakage = jobs.leakage_report(spark, str(tmp_path)).first()
+    assert [round(figure, 2) for figure in leakage] == [105, 78.1, 2, 1.9, 68.84, 860.5, 791.66, 92]
+    report = jobs.classification_report(spark, str(tmp_path)).collect()
+    assert {name: [round(figure, 2) for figure in figures] for name, *figures in report} == {
+        "not_correct": [1, 0.92, 0.96, 25],
+        "correct": [0.98, 1, 0.99, 80],
+        "macro avg": [0.99, 0.96, 0.97, 105],
+        "weighted avg": [0.98, 0.98, 0.98, 105],
+    }
