@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from billsieve.operators.inference import ModelLoader, run_model
-from billsieve.operators.joins import attach_salted
+from billsieve.operators.joins import attach_salted, unmeasured
 from billsieve.operators.parallelism import in_full_width
 from billsieve.sources import files
 
@@ -58,7 +58,7 @@ class TextModel:
 
     def embed_lines(self, lines: DataFrame) -> DataFrame:
         """:meth:`embed` for lines; the model sees each distinct description once."""
-        vectors = self.embed(lines.select("description").distinct())
+        vectors = unmeasured(self.embed(lines.select("description").distinct()))
         return attach_salted(lines, "line_item_id", (vectors, ["description"]))
 
 

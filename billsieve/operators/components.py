@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.operators.joins import attach, attach_salted
-from billsieve.session import checkpoint
-from billsieve.sources.tables import counted
+from billsieve.operators.joins import attach, attach_salted, unmeasured
+from billsieve.session import new_folder
+from billsieve.sources.tables import counted, write_table
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,15 +27,17 @@ def group_by_shared_keys(holdings: DataFrame, finish_limit: int = 200_000) -> Da
     it shares a key with, so a key held by a third of all nodes collapses at once. Ranks are drawn
     anew per pass, which roughly halves a chain each time. When a count shows that no more than
     ``finish_limit`` rows remain, one task finishes them and saves the long tail of tiny passes.
+
+    Passes are stored as tables. A checkpoint would keep Spark's size estimate, which every join squares.
     """
-    merges = []
+    folder, merges = new_folder(holdings.sparkSession), []
     for attempt in itertools.count():
         shared, seen = counted(_shared_holdings(holdings, attempt))
-        shared = checkpoint(shared)
+        shared = write_table(shared, folder, "shared_holdings")
         if merges and seen.get["rows"] <= finish_limit:
             break
         best = F.min_by("leader", F.xxhash64(F.lit(attempt), "leader"))
-        merges.append(checkpoint(shared.groupBy("node").agg(best.alias("parent"))))
+        merges.append(write_table(shared.groupBy("node").agg(best.alias("parent")), folder, "merges"))
         holdings = attach(shared, merges[-1], ["node"]).select(F.col("parent").alias("node"), "key").distinct()
 
     groups = shared.select("node", "leader").coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
@@ -51,8 +53,7 @@ def _shared_holdings(holdings: DataFrame, attempt: int) -> DataFrame:
         F.min_by("node", F.xxhash64(F.lit(attempt), "node")).alias("leader"),
         (F.min("node") < F.max("node")).alias("is_shared"),
     )
-    # Holdings usually come from an explode, whose size Spark underestimates; they must not be broadcast.
-    leaders = keys.where("is_shared").drop("is_shared").hint("merge")
+    leaders = unmeasured(keys.where("is_shared").drop("is_shared"))
     return attach_salted(holdings, "node", (leaders, ["key"]), how="inner")
 
 

@@ -30,6 +30,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(lookup.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def unmeasured(lookup: DataFrame) -> DataFrame:
+    """Keep a join from being planned as a broadcast. Spark's size estimates ignore explodes and array lengths."""
+    return lookup.hint("merge")
+
+
 def attach_salted(
     rows: DataFrame, row_id: str, *lookups: tuple[DataFrame, Sequence[str]], how: str = "left"
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -11,9 +12,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
-    """A freshly read table, spread out if it has too few splits. A large table is never shuffled for this."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+    """A freshly read table, spread out if it would leave most cores idle. A large table is never shuffled for this."""
+    cores, splits = table.sparkSession.sparkContext.defaultParallelism, table.rdd.getNumPartitions()
+    if cores / 2 <= splits <= 2 * cores:
+        # A file with one huge row group is cut into several splits, of which only one gets rows.
+        splits = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores) if splits < cores / 2 else table
 
 
 def in_full_width(aggregated: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.nested import number_array
-from billsieve.operators.joins import attach
+from billsieve.operators.joins import attach, unmeasured
 from billsieve.operators.parallelism import in_full_width
 from billsieve.session import checkpoint
 from billsieve.sources.tables import counted
@@ -39,4 +39,4 @@ def attach_containing(asked: DataFrame, rows: DataFrame, name: Column, *aggregat
     )
     is_first_occurrence = F.position(fragment, text) == start
     wanted = pieces.where(is_first_occurrence).join(asked_slots, slot == F.col("_slot"), "left_semi")
-    return attach(asked, wanted.groupBy(fragment).agg(*aggregates), ["fragment"])
+    return attach(asked, unmeasured(wanted.groupBy(fragment).agg(*aggregates)), ["fragment"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from billsieve.sources import files
 from billsieve.sources.folders import list_folder
+from billsieve.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +33,16 @@ def run_in_order(
     """
     ran, seen = [], fingerprint(spark, first_input)
     for name, stage in stages.items():
-        folder, record = f"{out_dir}/{name}", f"{out_dir}/_finished/{name}.json"
-        last = files.read_json(spark, record) if files.exists(spark, record) else {}
+        folder, record = f"{out_dir}/{name}", f"{out_dir}/_finished/{name}"
+        finished = current_version(spark, record)
+        last = files.read_json(spark, f"{finished}/fingerprints.json") if finished else {}
         if last.get("input") == seen and last["output"] == fingerprint(spark, folder):
             log.info("The %s stage is up to date", name)
         else:
             stage(spark, data_dir, folder)
             last = {"input": seen, "output": fingerprint(spark, folder)}
-            files.write_json(spark, record, last)
+            with new_version(spark, record) as version:
+                files.write_json(spark, f"{version}/fingerprints.json", last)
             ran.append(name)
         data_dir, seen = folder, last["output"]
     return ran

@@ -49,10 +49,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession) -> str:
+    """A path inside the shared folder that nobody has used."""
+    return f"{shared_folder(spark).rstrip('/')}/billsieve/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The caller's output folder, or a new one inside the shared folder."""
     if out_dir is None:
-        out_dir = f"{shared_folder(spark).rstrip('/')}/billsieve/{uuid.uuid4().hex}"
+        out_dir = new_folder(spark)
         log.info("No output folder was given; writing to %s", out_dir)
     return str(out_dir).rstrip("/")
 

@@ -11,6 +11,7 @@ from billsieve.operators.components import group_by_shared_keys
 from billsieve.operators.draws import RandomOrder
 from billsieve.operators.joins import attach, attach_salted, prefilter
 from billsieve.operators.ordering import number_rows, running_totals
+from billsieve.operators.parallelism import on_all_cores
 from billsieve.operators.substrings import attach_containing
 from tests import by_hand
 from tests.support import final_plan, grouped, rows_of
@@ -109,7 +110,7 @@ def test_substring_join_equals_comparing_all_pairs(spark):
     assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
-@pytest.mark.parametrize("finish_limit", [0, 60, 200_000])
+@pytest.mark.parametrize("finish_limit", [60, 200_000])
 def test_components_follow_long_chains_and_hot_keys(spark, finish_limit):
     draw = random.Random(2)
     keys = {node: {f"chain {node}", f"chain {node + 1}"} for node in range(80)}
@@ -133,3 +134,19 @@ def test_a_prefilter_broadcasts_only_keys_that_fit(spark):
     assert sorted(narrowed.collect()) == [row for row in rows.collect() if row.key in ("1", "0", None)]
     assert "Exchange hashpartitioning" not in final_plan(narrowed)
     assert prefilter(wanted, limit_bytes=100)(rows) is rows
+
+
+def test_a_very_long_chain_needs_few_passes(spark):
+    chain = spark.range(100_000).selectExpr("id AS node", "explode(array(id, id + 1)) AS key")
+    assert [row["count"] for row in group_by_shared_keys(chain, 0).groupBy("component").count().collect()] == [100_000]
+
+
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, settings):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 100_000, 1, 1).write.parquet(str(tmp_path / "one_row_group"))
+    (file,) = (tmp_path / "one_row_group").glob("*.parquet")
+    settings({"spark.sql.files.maxPartitionBytes": str(file.stat().st_size // cores)})
+    spread = on_all_cores(spark.read.parquet(str(file)))
+    assert spread.select(F.spark_partition_id()).distinct().count() >= cores / 2
+    busy = spark.range(0, 1_000, 1, cores)
+    assert on_all_cores(busy) is busy
