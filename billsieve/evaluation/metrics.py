@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billsieve.functions.labels import CLASS_NAMES
+from billsieve.functions.labels import CLASS_NAMES, log_loss
 from billsieve.functions.money import or_zero
 
 # The cells of the confusion matrix by (actual, predicted) class. Class 1, no loss, is positive.
 OUTCOMES = {(1, 1): "true_positives", (0, 1): "false_positives", (0, 0): "true_negatives", (1, 0): "false_negatives"}
 
-_LEAST_PROBABILITY = 1e-15
-
 
 def outcome_counts() -> list[Column]:
     """Aggregates for the four cells of the confusion matrix."""
@@ -24,15 +22,13 @@ def outcome_counts() -> list[Column]:
 
 
 def summarise(scored: DataFrame) -> DataFrame:
-    """One row with accuracy and log loss. A confidently wrong score costs much, but not infinitely much."""
-    score = F.col("pred_prob")
-    given_to_truth = F.when(F.col("label_num") == 1, score).otherwise(1 - score)
+    """One row with accuracy and log loss."""
     lines, correct = F.count("*"), F.count_if(F.col("pred_num") == F.col("label_num"))
     return scored.agg(
         lines.alias("line_count"),
         correct.alias("correct_count"),
         F.try_divide(correct, lines).alias("accuracy"),
-        F.avg(-F.log(F.greatest(given_to_truth, F.lit(_LEAST_PROBABILITY)))).alias("log_loss"),
+        F.avg(log_loss(F.col("pred_prob"))).alias("log_loss"),
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 NOT_CORRECT, CORRECT = CLASS_NAMES = ("not_correct", "correct")
 
+_LEAST_PROBABILITY = 1e-15
+
 
 def label_name(is_correct: Column) -> Column:
     """'correct' where the condition holds, else 'not_correct'."""
@@ -24,3 +26,9 @@ def label_num() -> Column:
     An overcharged invoice loses no money, so it is class 1 although its total is wrong.
     """
     return (F.col("saving_loss") == 0).cast("int")
+
+
+def log_loss(score: Column) -> Column:
+    """The loss of giving class 1 the probability ``score``. A confident mistake costs much, but not infinitely much."""
+    given_to_truth = F.when(F.col("label_num") == 1, score).otherwise(1 - score)
+    return -F.log(F.greatest(given_to_truth, F.lit(_LEAST_PROBABILITY)))

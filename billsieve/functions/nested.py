@@ -14,7 +14,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def number_array(numbers: Iterable[float], element_type: str) -> Column:
+def number_array(numbers: Iterable, element_type: str) -> Column:
     """A constant array, handed to Spark in one piece rather than by one call per element."""
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
 

@@ -6,16 +6,17 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsieve.functions.labels import class_name
+from billsieve.functions.labels import class_name, log_loss
 from billsieve.model.features import Features
+from billsieve.model.log_odds import fit_intercept, probability, with_log_odds, with_steps
 from billsieve.model.split import rows_of, save_splits
 from billsieve.model.text_vectors import TextModel
 from billsieve.session import checkpoint, side_by_side
-from billsieve.sources.files import report
+from billsieve.sources.files import read_json, report, write_json
 from billsieve.sources.tables import read_table
 from billsieve.sources.versions import new_version, resolve
 
@@ -45,6 +46,7 @@ class LossModel:
 
     features: Features
     trees: GBTClassificationModel
+    intercept: float
 
     @classmethod
     def fit(cls, train: DataFrame, text_model: TextModel | None = None, seed: int = 42) -> LossModel:
@@ -60,35 +62,46 @@ class LossModel:
         tasks = _training_tasks(rows)
         examples = _as_examples(features, train.repartition(tasks)).select("line_item_id", "label_num", "features")
         laid_out = checkpoint(examples.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id"))
-        return cls(features, GBTClassifier(labelCol="label_num", seed=seed, **BOOSTING).fit(laid_out))
+        trees = GBTClassifier(labelCol="label_num", seed=seed, **BOOSTING).fit(laid_out)
+        return cls(features, trees, fit_intercept(trees, laid_out))
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``pred_prob``, the probability of no loss, and the class it implies: ``pred_num``, ``pred_label``."""
-        scored = self.trees.transform(_as_examples(self.features, lines))
         return (
-            scored.select(*lines.columns, vector_to_array("probability")[1].alias("pred_prob"))
+            with_log_odds(self.trees, _as_examples(self.features, lines))
+            .select(*lines.columns, probability(F.col("log_odds") + self.intercept).alias("pred_prob"))
             .withColumn("pred_num", (F.col("pred_prob") > 0.5).cast("int"))
             .withColumn("pred_label", class_name("pred_num"))
         )
 
-    def log_loss_per_tree(self, lines: DataFrame) -> list[float | None]:
-        """The log loss on labelled ``lines`` after each tree, from one pass; ``None`` if there are none."""
-        if lines.isEmpty():
-            return [None] * self.trees.getNumTrees
-        # Spark's loss for boosting is twice the usual log loss.
-        return [loss / 2 for loss in self.trees.evaluateEachIteration(_as_examples(self.features, lines))]
+    def loss_curve(self, splits: DataFrame, *names: str) -> DataFrame:
+        """Per number of ``trees`` so far, the log loss on each named split, from one pass; null for an empty split."""
+        examples = _as_examples(self.features, splits.where(F.col("split").isin(*names)))
+        alike = with_steps(self.trees, examples).groupBy("split", "label_num", "steps").count()
+        running = F.aggregate(
+            "steps",
+            F.array(F.lit(self.intercept)),
+            lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step),
+        )
+        staged = alike.select("*", F.posexplode(running).alias("trees", "log_odds")).where(F.col("trees") > 0)
+        losses = staged.withColumn("loss", log_loss(probability(F.col("log_odds"))))
+        lines = {name: F.when(F.col("split") == name, F.col("count")) for name in names}
+        means = [(F.sum(lines[name] * F.col("loss")) / F.sum(lines[name])).alias(f"{name}_log_loss") for name in names]
+        return losses.groupBy("trees").agg(*means)
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
-        """Write trees, scaling and text-vector settings, which replace an earlier model together."""
+        """Write trees, intercept, scaling and text-vector settings, which replace an earlier model together."""
         with new_version(spark, model_dir) as folder:
             self.trees.save(f"{folder}/trees")
+            write_json(spark, f"{folder}/intercept.json", self.intercept)
             self.features.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str, text_model: TextModel | None = None) -> LossModel:
         """Read the current version of a saved model, or the version that ``model_dir`` names."""
         folder = resolve(spark, model_dir)
-        return cls(Features.load(spark, folder, text_model), GBTClassificationModel.load(f"{folder}/trees"))
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(Features.load(spark, folder, text_model), trees, read_json(spark, f"{folder}/intercept.json"))
 
 
 def _as_examples(features: Features, lines: DataFrame) -> DataFrame:
@@ -108,12 +121,12 @@ def train_and_save(lines: DataFrame, out_dir: str, text_model: TextModel | None
     spark = lines.sparkSession
     splits = save_splits(lines, out_dir)
     model = LossModel.fit(rows_of(splits, "train"), text_model)
-    losses, _ = side_by_side(
+    curve, _ = side_by_side(
         spark,
-        lambda: model.log_loss_per_tree(rows_of(splits, "val")),
+        lambda: sorted(model.loss_curve(splits, "val").collect()),
         lambda: model.save(spark, model_folder(out_dir)),
     )
-    report(spark, out_dir, "training", val_log_loss=losses)
+    report(spark, out_dir, "training", val_log_loss=[loss for _, loss in curve])
     return model, splits
 
 

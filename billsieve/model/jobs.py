@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from billsieve.audit.totals import billed_invoices, billed_lines
@@ -18,7 +17,6 @@ from billsieve.model.split import assign_splits, rows_of, save_splits
 from billsieve.model.text_vectors import HashedWords, TextModel
 from billsieve.operators.parallelism import on_all_cores
 from billsieve.session import output_folder
-from billsieve.sources.files import read_report
 from billsieve.sources.tables import read_table, write_table
 from billsieve.sources.versions import new_version
 
@@ -92,14 +90,8 @@ def validation_loss_curve(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_model: TextModel | None = None
 ) -> DataFrame:
     """Train the classifier and show train and validation log loss as its trees are added."""
-    out_dir = output_folder(spark, out_dir)
-    model, splits = train_and_save(_labelled_lines(spark, data_dir), out_dir, text_model)
-    curves = {
-        "train_log_loss": model.log_loss_per_tree(rows_of(splits, "train")),
-        "val_log_loss": read_report(spark, out_dir, "training")["val_log_loss"],
-    }
-    table = pa.table({"round": range(1, model.trees.getNumTrees + 1), **curves})
-    return spark.createDataFrame(table, "round int, train_log_loss double, val_log_loss double")
+    model, splits = train_and_save(_labelled_lines(spark, data_dir), output_folder(spark, out_dir), text_model)
+    return model.loss_curve(on_all_cores(splits), "train", "val").withColumnRenamed("trees", "round")
 
 
 def score_ledger_lines(

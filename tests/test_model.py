@@ -195,6 +195,17 @@ def test_the_loss_curve_falls_and_is_null_for_an_empty_split(spark, tmp_path):
     assert 0 <= curve[-1].train_log_loss < curve[0].train_log_loss
 
 
+def test_the_base_rate_is_beaten_when_losses_are_very_rare(spark):
+    numbers = [f"double(id % 4) AS {name}" for name in NUMERIC_FEATURES]
+    train = spark.range(8_000).selectExpr(
+        "id AS line_item_id", "'Nuts' AS description", *numbers, "int(id % 1000 > 0) AS label_num", "'train' AS split"
+    )
+    model = LossModel.fit(train)
+    scored, curve = rows_of(model.score(train)), dict(model.loss_curve(train, "train").collect())
+    assert curve[50] == pytest.approx(log_loss(scored))
+    assert curve[50] < log_loss(scored, 0.999) and curve[50] < curve[1]
+
+
 @pytest.mark.parametrize("loss", [0.0, 5.0])
 def test_a_single_label_is_predicted(spark, tmp_path, loss):
     write_rows(tmp_path, "training_lines", [line | {"saving_loss": loss} for line in awkward.SCORED_LINES[:2]])
