@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from billsieve.llm.frames import project, unpacked
+from billsieve.llm.frames import packed, unpacked
 from billsieve.llm.lattice import segment
 from billsieve.llm.piece_model import SPACE_MARK, UNKNOWN, PieceModel
 from billsieve.operators.parallelism import shuffle_partitions
@@ -47,8 +47,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     text = F.replace(F.make_valid_utf8("text"), F.lit(SPACE_MARK), F.lit(" "))
     marked = F.when(F.col("text") != "", F.concat(F.lit(" "), text)).otherwise("").cast("binary")
-    others = [docs[at] for at, name in enumerate(docs.columns) if name.lower() not in ("text", "token_ids")]
-    rows = project(docs, row=F.struct(*others, F.lit(0).alias("token_ids")), text=marked)
+    others = F.col("row").withField("token_ids", F.lit(0)).dropFields("text")
+    rows = packed(docs, text=marked).withColumn("row", others)
     schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(rows.schema["row"].dataType))
     blocks = rows.mapInArrow(partial(_to_blocks, model.joined_bytes), schema)
     blocks = _bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
