@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.sources import files
-from billsieve.sources.folders import list_folder
+from billsieve.sources.listing import list_folder
 from billsieve.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
@@ -17,10 +17,17 @@ log = logging.getLogger(__name__)
 Stage = Callable[[SparkSession, str, str], object]
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and times of the files at ``path``. No file is opened."""
-    digest = F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at"))
-    return f"{files.qualified(spark, path)}#{list_folder(spark, path).agg(digest).first()[0]}"
+def fingerprint(spark: SparkSession, path: str, every_file: bool = False) -> str:
+    """A digest of the names, sizes and times of the files at ``path``. No file is opened.
+
+    Only the files that Spark's readers see count, unless ``every_file`` is set.
+    """
+    there = files.exists(spark, path)
+    if every_file and there and files.is_folder(spark, path):
+        listing = list_folder(spark, path).drop("bytes")
+    else:
+        listing = spark.read.load([path] if there else [], "binaryFile", recursiveFileLookup=True).drop("content")
+    return f"{files.qualified(spark, path)}#{listing.agg(F.bit_xor(F.xxhash64(*listing.columns))).first()[0]}"
 
 
 def run_in_order(
@@ -31,7 +38,7 @@ def run_in_order(
     A stage is skipped if its input and its own output are both as they were when it last finished.
     ``first_input`` is the path in ``data_dir`` that the first stage reads. A failure ends the run.
     """
-    ran, seen = [], fingerprint(spark, first_input)
+    ran, seen = [], fingerprint(spark, first_input, every_file=True)
     for name, stage in stages.items():
         folder, record = f"{out_dir}/{name}", f"{out_dir}/_finished/{name}"
         finished = current_version(spark, record)

@@ -1,7 +1,4 @@
-"""Folders with one file per scan or document, read into the same columns as the input tables.
-
-Spark's file listing leaves out empty files and names that start with '.' or '_'.
-"""
+"""Folders with one file per scan or document, read into the same columns as the input tables."""
 
 from __future__ import annotations
 
@@ -10,32 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsieve.functions.names import last_segment
 from billsieve.functions.strict_json import TEXT, parse_object, record
 from billsieve.sources import files
 from billsieve.sources.formats import read_json_lines
+from billsieve.sources.listing import list_folder
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.tables import read_table, table_path
 from billsieve.sources.versions import current_version
 
 
-def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """``path`` (relative to the folder), ``size_bytes``, ``modified_at`` and ``bytes`` of each file.
-
-    Files are opened only if ``bytes`` is used. A missing folder counts as empty.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([folder] if files.exists(spark, folder) else [])
-    prefix = files.qualified(spark, folder).rstrip("/") + "/"
-    found = listing.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("bytes"),
-    )
-    return found if recursive else found.where(~F.col("path").contains("/"))
-
-
 def list_scan_folders(spark: SparkSession, local_root: str, store_root: str) -> DataFrame:
     """The files beneath the local and the object-store root, told apart by ``origin``."""
     local = list_folder(spark, local_root).withColumn("origin", F.lit("local"))
@@ -45,7 +25,7 @@ def list_scan_folders(spark: SparkSession, local_root: str, store_root: str) ->
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in a folder as ``invoice_files``; content that isn't UTF-8 is null."""
     return list_folder(spark, folder, recursive=False).select(
-        last_segment("path").alias("file_name"),
+        F.col("path").alias("file_name"),
         "modified_at",
         F.try_validate_utf8(F.col("bytes").cast("string")).alias("content"),
     )
@@ -67,6 +47,8 @@ def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def _read_input(spark: SparkSession, data_dir: str, name: str, read_folder: Callable[..., DataFrame]) -> DataFrame:
     path = input_path(spark, data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} has no {name}, neither as a table nor as a folder")
     if path == table_path(spark, data_dir, name):
         return read_table(spark, data_dir, name)
     return read_folder(spark, path) if path == f"{data_dir}/{name}" else read_json_lines(spark, path, SCHEMAS[name])

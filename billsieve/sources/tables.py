@@ -12,13 +12,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from billsieve.sources import files
 from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.versions import current_version, new_version
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+_ANY_FILE_AGE = "1000000d"
+
+
+def supplied_path(folder: str, name: str) -> str:
+    """Where a table lies that no job has written."""
+    return f"{folder}/{name}.parquet"
+
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where the current content of a table lies."""
-    return current_version(spark, f"{folder}/{name}") or f"{folder}/{name}.parquet"
+    return current_version(spark, f"{folder}/{name}") or supplied_path(folder, name)
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the table was supplied or has been written."""
+    return files.exists(spark, table_path(spark, folder, name))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,11 +49,18 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise OSError(f"The table {name} can't be read from {path}") from error
 
 
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
+    """The Parquet files that ``path`` has and gains, however old they are."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.schema(schema).parquet(path)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
-    """A supplied table as a stream of the files that it has and gains, with its declared schema."""
+    """A supplied table as a stream, with its declared schema."""
+    if not files.exists(spark, supplied_path(folder, name)):
+        raise FileNotFoundError(f"There is no table at {supplied_path(folder, name)}")
     # A file stream can't be given a single file, but it accepts a glob that matches one.
-    pattern = f"{folder}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return stream_files(spark, supplied_path(folder, f"{{{name}}}"), SCHEMAS[name], files_per_batch)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, apart_by: str | None = None) -> DataFrame:

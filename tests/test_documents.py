@@ -12,7 +12,7 @@ from billsieve.documents.template import COLUMN_PREFIXES, LEAVES, TEMPLATE
 from billsieve.functions.strict_json import KIND, SOURCE, TEXT, parse_object, record
 from billsieve.sources.files import read_report
 from tests import awkward, by_hand
-from tests.support import assert_same_rows, grouped, read_rows, rows_of, written
+from tests.support import assert_same_rows, grouped, read_rows, rows_of, write_rows, written
 
 
 @pytest.fixture
@@ -84,6 +84,20 @@ def test_documents_can_come_from_a_folder_of_files(spark, tmp_path, out_dir):
     assert quarantined == {"2.json": "{", "latin.json": None}
 
 
+def test_a_folder_with_hidden_and_empty_files_equals_the_same_table(spark, tmp_path):
+    texts = dict.fromkeys(("a.json", "_b.json", ".c.json", "%41 [d]*.json"), awkward.JSON_TEXTS[6]) | {"e.json": ""}
+    folder, table = tmp_path / "a 100% folder", tmp_path / "table"
+    (folder / "invoice_files").mkdir(parents=True)
+    for name, text in texts.items():
+        (folder / "invoice_files" / name).write_text(text, "utf-8")
+    write_rows(table, "invoice_files", [{"file_name": n, "modified_at": 0, "content": texts[n]} for n in texts])
+    places = str(folder), str(table)
+    assert_same_rows(*(jobs.flatten_invoice_files(spark, place, place) for place in places))
+    assert_same_rows(*(jobs.ingest_counters(spark, place) for place in places))
+    assert read_report(spark, places[0], "flat_items") == read_report(spark, places[1], "flat_items")
+    assert [(row["file_name"], row["content"]) for row in read_rows(folder, "unreadable_files")] == [("e.json", "")]
+
+
 def test_every_file_gets_a_verdict(spark, data_dir, deliveries):
     assert_same_rows(jobs.validate_invoice_files(spark, data_dir), verdicts(deliveries))
 
