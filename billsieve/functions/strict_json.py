@@ -36,10 +36,16 @@ class _Number(str):
     """A JSON number, kept as it was written."""
 
 
+class _Mark(str):
+    """Punctuation that is written as it is."""
+
+
+_COMMA, _COLON = _Mark(","), _Mark(":")
 _KINDS = {str: "string", _Number: "number", bool: "boolean", list: "array", dict: "object"}
 
 # Matches escapes in order; only half of a surrogate pair, which UTF-8 can't hold, fills the group.
 _LONE_SURROGATE = re.compile(r"\\(?:\\|u(?i:d[89ab]..)\\u(?i:d[c-f]..)|u((?i:d[89a-f][0-9a-f]{2})))")
+_STRUCTURE = re.compile(r'"(?:[^"\\]|\\.)*+"?|[\[\]{}]|NaN|Infinity', re.DOTALL)
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 
@@ -50,13 +56,18 @@ def _text(value: Any) -> str | None:
 
 
 def _source(value: Any) -> str:
-    if type(value) is str:
-        return json.encoder.encode_basestring(value)
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{_source(key)}:{_source(item)}" for key, item in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_source(item) for item in value]) + "]"
-    return _text(value) or "null"
+    written, pending = [], [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict):
+            parts = [part for key, item in value.items() for part in (_COMMA, key, _COLON, item)]
+            pending += _Mark("}"), *parts[:0:-1], _Mark("{")
+        elif isinstance(value, list):
+            parts = [part for item in value for part in (_COMMA, item)]
+            pending += _Mark("]"), *parts[:0:-1], _Mark("[")
+        else:
+            written.append(json.encoder.encode_basestring(value) if type(value) is str else _text(value) or "null")
+    return "".join(written)
 
 
 TEXT = Shape(StringType(), _text)
@@ -115,23 +126,61 @@ def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
+def _decode_inside_out(document: str) -> Any:
+    """Decode a text that is nested too deeply for a recursive decoder.
+
+    Each list or object is decoded when it closes. The word NaN, which JSON lacks, then stands in for it one level up.
+    """
+    levels, inner, done = [([], [])], iter(()), 0
+    decoder = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=lambda _: next(inner))
+
+    def close_level(end: int) -> Any:
+        nonlocal inner
+        texts, values = levels.pop()
+        inner = iter(values)
+        return decoder.decode("NaN".join([*texts, document[done:end]]))
+
+    for token in _STRUCTURE.finditer(document):
+        if token[0] in ("[", "{"):
+            levels[-1][0].append(document[done : token.start()])
+            levels.append(([], []))
+            done = token.start()
+        elif token[0] in ("]", "}") and len(levels) > 1:
+            value = close_level(token.end())
+            levels[-1][1].append(value)
+            done = token.end()
+        elif not token[0].startswith('"'):
+            _reject_constant(token[0])
+    if len(levels) > 1:
+        raise ValueError("A list or object is never closed")
+    return close_level(len(document))
+
+
 def parse_object(text: Column | str, shape: Shape) -> Column:
     """Read ``shape`` from a text that is exactly one RFC 8259 object; null for any other text.
 
-    Of a repeated key the last counts. The result is marked non-deterministic only so that the
-    optimizer doesn't copy it into later filters and parse each text twice; apply cheap filters first.
+    Nesting may be of any depth, and of a repeated key the last counts. The result is marked non-deterministic only
+    so that the optimizer doesn't copy it into later filters and parse each text twice; apply cheap filters first.
     """
     read, arrow_type = shape.read, to_arrow_type(shape.type)
 
     def parse(texts: pa.Array) -> pa.Array:
         decode = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant).decode
 
+        def decode_any_depth(document: str) -> Any:
+            try:
+                return decode(document)
+            except RecursionError:
+                return _decode_inside_out(document)
+
         def parse_one(document: str) -> Any:
+            if "\\u" in document:
+                document = _LONE_SURROGATE.sub(lambda found: _REPLACEMENT if found[1] else found[0], document)
             try:
-                value = decode(_LONE_SURROGATE.sub(lambda found: _REPLACEMENT if found[1] else found[0], document))
-                return read(value) if isinstance(value, dict) else None
-            except (ValueError, RecursionError):
+                value = decode_any_depth(document)
+            except ValueError:
                 return None
+            return read(value) if isinstance(value, dict) else None
 
         return pa.array([parse_one(document) if document else None for document in texts.to_pylist()], arrow_type)
 

@@ -10,26 +10,33 @@ from billsieve.functions.nested import text_map
 from billsieve.functions.strict_json import KIND, TEXT
 from billsieve.replies.conform import search_replies
 
+_THOUSANDS_SEPARATOR = r"(?<=[0-9]),(?=[0-9]{3}(?![0-9]))"
+_TOKEN = r"[0-9]++\.[0-9]++|[\p{L}\p{N}]++"
+_TRAILING_ZEROS = r"(?:\.|(\.[0-9]*[1-9]))0++(?= )"
 
-def _letters_and_digits(text: str) -> Column:
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "")
+
+def _tokens(text: str) -> Column:
+    """The lower-cased words and numbers of a text, each between spaces. '1,204.50' is the one number '1204.5'."""
+    plain = F.regexp_replace(F.lower(text), _THOUSANDS_SEPARATOR, "")
+    tokens = F.regexp_extract_all(plain, F.lit(_TOKEN), 0)
+    return F.regexp_replace(F.format_string(" %s ", F.array_join(tokens, " ")), _TRAILING_ZEROS, "$1")
 
 
 def grounding_by_field(raw_texts: DataFrame) -> DataFrame:
     """Per template field: the answers that fill it, and how many of their values occur in the raw text.
 
-    Only letters and digits are compared, ignoring case. A low share points at a field that the model
-    makes up or rewrites.
+    A value occurs if its words and numbers stand in the text whole and in order, ignoring case and punctuation.
+    A low share points at a field that the model makes up or rewrites.
     """
     values = text_map({name: F.col(f"answer.{path}") for name, path in LEAVES.items()})
     stated, found = F.count("*"), F.count_if(F.contains("source", "value"))
     return (
         search_replies(raw_texts, template_shape(TEXT, KIND))
         .where(F.isnotnull("answer"))
-        .withColumn("source", _letters_and_digits("raw_text"))
+        .withColumn("source", _tokens("raw_text"))
         .select("source", F.explode(values).alias("field", "value"))
-        .withColumn("value", _letters_and_digits("value"))
-        .where(F.col("value") != "")
+        .where(F.col("value").rlike(_TOKEN))
+        .withColumn("value", _tokens("value"))
         .groupBy("field")
         .agg(stated.alias("stated"), found.alias("found_in_text"), (found / stated).alias("found_share"))
     )
