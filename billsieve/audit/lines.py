@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.functions.labels import CLASS_NAMES, label_name, label_num
-from billsieve.functions.money import cents, or_zero, total_adds_up
+from billsieve.functions.money import cents, or_zero, total_adds_up, whole_sum
 
 
 def faulty_amounts(lines: DataFrame, tolerance_cents: int = 1) -> DataFrame:
@@ -24,23 +24,30 @@ def faulty_amounts(lines: DataFrame, tolerance_cents: int = 1) -> DataFrame:
 
 
 def reconcile_subtotals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each invoice's subtotal beside the sum of its lines: 'no_lines', 'incomplete', 'equal' or 'different'."""
+    """Each invoice's subtotal beside the sum of its lines: 'no_lines', 'incomplete', 'equal' or 'different'.
+
+    Cents beyond 64 bits are null, and the amounts are then compared as doubles.
+    """
     sums = lines.groupBy("invoice_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(F.isnull("amount")).alias("missing_amounts"),
-        F.sum(cents(F.col("amount"))).alias("lines_cents"),
+        whole_sum(cents(or_zero("amount"))).alias("lines_cents"),
+        F.sum("amount").alias("lines_amount"),
     )
+    has_no_lines, subtotal_cents = F.isnull("line_count"), cents(F.col("subtotal"))
+    agree = F.coalesce(F.col("lines_cents") == subtotal_cents, F.col("lines_amount") == F.col("subtotal"))
     status = (
-        F.when(F.col("line_count") == 0, "no_lines")
-        .when(F.isnull("subtotal_cents") | (F.col("missing_amounts") > 0), "incomplete")
-        .when(F.col("lines_cents") == F.col("subtotal_cents"), "equal")
+        F.when(has_no_lines, "no_lines")
+        .when(F.isnull("subtotal") | (F.col("missing_amounts") > 0), "incomplete")
+        .when(agree, "equal")
         .otherwise("different")
     )
-    figures = [or_zero(name).alias(name) for name in ("line_count", "missing_amounts", "lines_cents")]
-    return (
-        invoices.join(sums, "invoice_id", "left")
-        .select("invoice_id", *figures, cents(F.col("subtotal")).alias("subtotal_cents"))
-        .withColumn("status", status)
+    return invoices.join(sums, "invoice_id", "left").select(
+        "invoice_id",
+        *[or_zero(name).alias(name) for name in ("line_count", "missing_amounts")],
+        F.when(has_no_lines, 0).otherwise(F.col("lines_cents")).alias("lines_cents"),
+        subtotal_cents.alias("subtotal_cents"),
+        status.alias("status"),
     )
 
 

@@ -1,4 +1,8 @@
-"""Where the money goes: wrong totals by cause, vendor and month. All sums are whole cents."""
+"""Where the money goes: wrong totals by cause, vendor and month.
+
+All sums are whole cents. An invoice whose cents don't fit 64 bits is judged like any other, but each figure that it
+enters is null, and a null loss ranks first.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +10,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billsieve.functions.dates import iso_date
-from billsieve.functions.money import cents, gap_cents, or_zero
+from billsieve.functions.money import cents, gap_cents, loss_cents, or_zero, total_adds_up, total_falls_short, whole_sum
 from billsieve.ledger.integrity import RELOAD_KEY
 from billsieve.operators.first_rows import first_rows
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach_salted
 from billsieve.operators.ordering import running_totals
 from billsieve.operators.parallelism import for_sketching
 from billsieve.session import checkpoint
 
 
 def _once_each(invoices: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each invoice as first loaded, with its ``gap`` and ``columns``. Only these few values are shuffled."""
-    narrow = invoices.select(*RELOAD_KEY, "invoice_id", gap_cents().alias("gap"), *columns)
-    return first_rows(narrow, RELOAD_KEY, "invoice_id")
+    """Each invoice as first loaded, with ``is_wrong``, ``loss`` and ``columns``. Only these values are shuffled."""
+    verdict = (~total_adds_up()).alias("is_wrong"), loss_cents().alias("loss")
+    return first_rows(invoices.select(*RELOAD_KEY, "invoice_id", *verdict, *columns), RELOAD_KEY, "invoice_id")
 
 
 def _tallies() -> list[Column]:
-    gap = F.col("gap")
     return [
         F.count("*").alias("invoices"),
-        F.count_if(gap != 0).alias("wrong_invoices"),
-        F.sum(F.greatest(gap, F.lit(0))).alias("loss_cents"),
+        F.count_if("is_wrong").alias("wrong_invoices"),
+        whole_sum("loss").alias("loss_cents"),
     ]
 
 
@@ -46,20 +49,21 @@ def error_causes(invoices: DataFrame) -> DataFrame:
         .when(gap_cents() == cents(-F.col("discount")), "discount_ignored")
         .otherwise("other")
     )
-    overcharge = F.sum(F.greatest(-F.col("gap"), F.lit(0))).alias("overcharge_cents")
-    wrong = _once_each(invoices, cause.alias("cause")).where(F.col("gap") != 0)
-    return wrong.groupBy("cause").agg(*_tallies(), overcharge).drop("wrong_invoices")
+    excess = F.when(total_falls_short(), 0).otherwise(F.try_subtract(F.lit(0), gap_cents())).alias("excess")
+    wrong = _once_each(invoices, cause.alias("cause"), excess).where("is_wrong").groupBy("cause")
+    return wrong.agg(*_tallies(), whole_sum("excess").alias("overcharge_cents")).drop("wrong_invoices")
 
 
 def rank_vendors(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Vendor names by descending loss, ties sharing a ``loss_rank``. Unknown vendors count as one."""
     per_id = _once_each(invoices, "vendor_id").groupBy("vendor_id").agg(*_tallies())
-    sums = [F.sum(name).alias(name) for name in ("invoices", "wrong_invoices", "loss_cents")]
+    sums = [whole_sum(name).alias(name) for name in ("invoices", "wrong_invoices", "loss_cents")]
     per_name = checkpoint(per_id.join(_names(vendors, "vendor"), "vendor_id", "left").groupBy("vendor_name").agg(*sums))
 
     tied = F.col("count")
-    levels, _ = running_totals(per_name.groupBy("loss_cents").count(), [F.desc("loss_cents")], {"so_far": tied})
-    return attach(per_name, levels, ["loss_cents"]).select(
+    by_loss = [F.desc_nulls_first("loss_cents")]
+    levels, _ = running_totals(per_name.groupBy("loss_cents").count(), by_loss, {"so_far": tied})
+    return attach_salted(per_name, "vendor_name", (levels, ["loss_cents"])).select(
         "vendor_name",
         "invoices",
         "wrong_invoices",
@@ -73,10 +77,12 @@ def monthly_trend(invoices: DataFrame) -> DataFrame:
     """Invoices, wrong totals, billed amount and loss per month, with the loss to date. Undated ones stand apart."""
     month = F.trunc(iso_date(F.col("invoice_date")), "month").alias("month")
     dated = _once_each(invoices, month, cents(or_zero("total_amount")).alias("billed"))
-    months = dated.groupBy("month").agg(*_tallies(), F.sum("billed").alias("billed_cents"))
+    months = dated.groupBy("month").agg(*_tallies(), whole_sum("billed").alias("billed_cents"))
     # The calendar bounds this window: it sees one row per month.
     has_month = F.isnotnull("month")
-    to_date = F.when(has_month, F.sum("loss_cents").over(Window.partitionBy(has_month).orderBy("month")))
+    so_far = Window.partitionBy(has_month).orderBy("month")
+    all_known = F.bool_and(F.isnotnull("loss_cents")).over(so_far)
+    to_date = F.when(has_month & all_known, F.try_sum("loss_cents").over(so_far))
     return months.select(
         "month", "invoices", "wrong_invoices", "billed_cents", "loss_cents", to_date.alias("running_loss_cents")
     )
@@ -87,21 +93,22 @@ def worst_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame
 
     Spark applies the limit inside each task before the shuffle, so a dominant vendor isn't gathered.
     """
-    losing = checkpoint(_once_each(invoices, "vendor_id", "customer_id").where(F.col("gap") > 0))
-    place = F.row_number().over(Window.partitionBy("vendor_name").orderBy(F.desc("gap"), "invoice_id"))
+    losing = checkpoint(_once_each(invoices, "vendor_id", "customer_id").where(~F.col("loss").eqNullSafe(0)))
+    place = F.row_number().over(Window.partitionBy("vendor_name").orderBy(F.desc_nulls_first("loss"), "invoice_id"))
     named = attach_salted(losing, "invoice_id", (_names(vendors, "vendor"), ["vendor_id"]))
-    worst = named.withColumn("place", place).where(F.col("place") <= per_vendor)
-    return attach(worst, _names(customers, "customer"), ["customer_id"]).select(
-        "vendor_name", "place", "invoice_id", *RELOAD_KEY, "customer_name", F.col("gap").alias("loss_cents")
+    worst = checkpoint(named.withColumn("place", place).where(F.col("place") <= per_vendor))
+    return attach_salted(worst, "invoice_id", (_names(customers, "customer"), ["customer_id"])).select(
+        "vendor_name", "place", "invoice_id", *RELOAD_KEY, "customer_name", F.col("loss").alias("loss_cents")
     )
 
 
 def loss_quantiles(invoices: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Per ``vendor_id``: the number of losses, the greatest, and percentiles from a mergeable sketch."""
-    losses = invoices.select("vendor_id", gap_cents().alias("loss")).where(F.col("loss") > 0)
+    # A loss beyond 64 bits takes the highest place in the sketch, and is null again where it is reported.
+    too_large = F.lit(2**63 - 1)
+    losses = invoices.where(total_falls_short()).select("vendor_id", F.coalesce(gap_cents(), too_large).alias("loss"))
     sketch = F.percentile_approx("loss", [percent / 100 for percent in percents], accuracy=2_000)
-    return for_sketching(losses).groupBy("vendor_id").agg(
-        F.count("*").alias("loss_count"),
-        *[sketch[place].alias(f"p{percent}_cents") for place, percent in enumerate(percents)],
-        F.max("loss").alias("max_cents"),
-    )
+    figures = {f"p{percent}_cents": sketch[place] for place, percent in enumerate(percents)}
+    figures["max_cents"] = F.max("loss")
+    reported = [F.when(value < too_large, value).alias(name) for name, value in figures.items()]
+    return for_sketching(losses).groupBy("vendor_id").agg(F.count("*").alias("loss_count"), *reported)

@@ -13,7 +13,7 @@ from billsieve.functions.labels import label_name
 from billsieve.functions.money import expected_total, or_zero, round_cents, total_adds_up
 from billsieve.operators.draws import RandomOrder
 from billsieve.operators.joins import attach_salted
-from billsieve.session import checkpoint
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import report
 from billsieve.sources.schemas import INVOICE_TOTALS, LINE_NUMBERS
 from billsieve.sources.tables import write_table
@@ -80,10 +80,12 @@ def save_training_table(
     The remaining wrong totals give each line its ``saving_loss`` and its file's label.
     """
     spark = lines.sparkSession
-    faulty = checkpoint(audit_files(lines, invoices).where(~F.col("all_add_up")).select("file_name", "is_wrong"))
+    files = checkpoint(audit_files(lines, invoices).select("file_name", "is_wrong", "all_add_up", "saving_loss"))
+    faulty = files.where(~F.col("all_add_up"))
     wrong = RandomOrder(faulty.where("is_wrong"), "file_name", "correction", seed)
     corrections = wrong.size * corrected_percent // 100
-    verdicts = faulty.select("file_name", (F.col("is_wrong") & wrong.among_first(corrections)).alias("is_corrected"))
+    is_drawn = F.col("is_wrong") & wrong.among_first(corrections)
+    verdicts = faulty.select("file_name", is_drawn.alias("is_corrected"))
 
     is_corrected = F.col("is_corrected")
     total = F.when(is_corrected, F.col("corrected_total_amount")).otherwise(F.col("total_amount"))
@@ -94,8 +96,11 @@ def save_training_table(
         .withColumn("total_amount", total)
         .withColumns({"saving_loss": _shortfall(), "invoice_label": label, "label": label})
     )
-    training = write_table(billed_lines(lines, audited).selectExpr(*TRAINING_COLUMNS), out_dir, "training_lines")
-    losses = summarise_losses(training).first()
+    training, losses = side_by_side(
+        spark,
+        lambda: write_table(billed_lines(lines, audited).selectExpr(*TRAINING_COLUMNS), out_dir, "training_lines"),
+        summarise_losses(files.withColumn("saving_loss", F.when(is_drawn, 0.0).otherwise(F.col("saving_loss")))).first,
+    )
     report(spark, out_dir, "training_lines", wrong_files=wrong.size, corrected_files=corrections, **losses.asDict())
     return training
 

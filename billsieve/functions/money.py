@@ -69,6 +69,24 @@ def total_adds_up() -> Column:
     return F.rint(expected_total() * 100) == F.rint(or_zero("total_amount") * 100)
 
 
+def total_falls_short() -> Column:
+    """Whether the row's ``total_amount`` is at least a cent below :func:`expected_total`."""
+    return F.rint(expected_total() * 100) > F.rint(or_zero("total_amount") * 100)
+
+
 def gap_cents() -> Column:
-    """Cents by which the row's ``total_amount`` falls short; negative if it is too high."""
+    """Cents by which the row's ``total_amount`` falls short; negative if it is too high, null beyond 64 bits.
+
+    Whether a total is wrong must not be read from this, but from :func:`total_adds_up`, which holds at any size.
+    """
     return F.try_subtract(cents(expected_total()), cents(or_zero("total_amount")))
+
+
+def loss_cents() -> Column:
+    """:func:`gap_cents` if the total falls short, else 0."""
+    return F.when(total_falls_short(), gap_cents()).otherwise(0)
+
+
+def whole_sum(figure: Column | str) -> Column:
+    """An aggregate that adds whole numbers. It is null, never too low, if one of them or the sum is beyond 64 bits."""
+    return F.when(F.count(figure) == F.count("*"), F.try_sum(figure))

@@ -1,5 +1,6 @@
 """The training table and the loss quantiles."""
 
+import json
 import math
 
 import pytest
@@ -8,6 +9,7 @@ from billsieve.audit import jobs
 from billsieve.audit.totals import save_training_table
 from billsieve.ledger.store import read_ledger
 from billsieve.sources.files import read_report
+from billsieve.streaming.jobs import stream_daily_loss
 from tests.support import assert_same_rows, grouped, read_rows, rows_of, write_rows
 
 NUMBERS = ("quantity", "unit_price", "amount", "subtotal", "discount", "taxes", "total_amount")
@@ -88,3 +90,33 @@ def test_quantiles_hold_when_sketches_are_merged(spark, tmp_path):
             part,
         )
     assert_quantiles_in_place(spark, str(tmp_path))
+
+
+def test_amounts_beyond_64_bits_of_cents_never_count_as_right(spark, tmp_path):
+    totals = {1: (10.0, 1e18), 2: (1e18, 10.0), 3: (10.0, 9.0), 4: (1e18, 1e18)}
+    invoices = [
+        {"invoice_id": n, "file_name": str(n), "vendor_id": n, "invoice_date": f"2024-0{n}-01"}
+        | {"subtotal": subtotal, "total_amount": total}
+        for n, (subtotal, total) in totals.items()
+    ]
+    write_rows(tmp_path, "ledger_invoices", invoices)
+    write_rows(tmp_path, "ledger_vendors", [{"vendor_id": n, "name": str(n)} for n in totals])
+    write_rows(tmp_path, "ledger_customers", [])
+    amounts = [(1, 10.0), (1, 1e18), (2, 1e18), (3, 10.0)]
+    write_rows(tmp_path, "ledger_lines", [{"invoice_id": n, "amount": amount} for n, amount in amounts])
+    texts = [json.dumps({"totals": {"subtotal": 10, "total_amount": total}}) for total in (10**18, 9)]
+    write_rows(tmp_path, "invoice_files", [{"file_name": f"{t}.json", "modified_at": 0, "content": t} for t in texts])
+
+    def run(job, key, *columns):
+        return [tuple(row) for row in job(spark, str(tmp_path)).orderBy(key).select(*columns).collect()]
+
+    figures = "wrong_invoices", "billed_cents", "loss_cents", "running_loss_cents"
+    trend = [(1, None, 0, 0), (1, 1_000, None, None), (1, 900, 100, None), (0, None, 0, None)]
+    assert run(jobs.monthly_loss_trend, "month", *figures) == trend
+    assert run(jobs.total_error_causes, "cause", "*") == [("other", 3, None, None)]
+    assert run(jobs.vendor_loss_ranking, "vendor_name", "loss_rank") == [(3,), (1,), (2,), (3,)]
+    assert run(jobs.top_loss_invoices, "invoice_id", "invoice_id", "loss_cents") == [(2, None), (3, 100)]
+    assert run(jobs.approx_loss_quantiles, "vendor_id", "loss_count", "max_cents") == [(1, None), (1, 100)]
+    statuses = [("different",), ("equal",), ("equal",), ("no_lines",)]
+    assert run(jobs.subtotal_reconciliation, "invoice_id", "status") == statuses
+    assert run(stream_daily_loss, "day", "wrong_documents", "loss_cents") == [(2, 100)]
