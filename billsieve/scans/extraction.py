@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsieve.documents.template import COLUMN_PREFIXES, TEMPLATE
 from billsieve.functions.money import cents, sum_of, total_adds_up
+from billsieve.functions.text import empty_as_null, first_match
 from billsieve.operators.parallelism import in_full_width
 from billsieve.scans import fields
 from billsieve.scans.catalog import classify_files
@@ -14,6 +19,11 @@ from billsieve.scans.parties import PARTY_FIELDS, with_parties
 
 SCAN_KEY = ("origin", "path")
 
+_KEY_FIELDS = ("invoice_number", "invoice_date", "vendor_name", "buyer_name")
+# The end of an address such as '9 Vault Way, Northby, QA 10001, Utopia'.
+_TOWN = r"(?:\A|, )([^,]++), ([A-Z]{2}) ([0-9][0-9-]++)(?:, ([^,]++))?\z"
+_TOWN_PARTS = ("city", "state", "zip", "country")
+
 
 def _with_ocr_text(scans: DataFrame) -> DataFrame:
     return scans.where(F.isnotnull("ocr_text"))
@@ -50,36 +60,36 @@ def parties_of(scans: DataFrame) -> DataFrame:
     return with_parties(readable, text).select(*SCAN_KEY, *PARTY_FIELDS)
 
 
+def _section(name: str, *extras: str) -> Column:
+    """A section of the template from the columns with its prefix."""
+    return F.struct(*[F.col(COLUMN_PREFIXES[name] + key).alias(key) for key in TEMPLATE[name]], *extras).alias(name)
+
+
 def documents_of(scan_files: DataFrame) -> DataFrame:
     """An invoice document per input, filled by patterns alone, in the columns of ``invoice_files``.
 
-    ``is_consistent`` marks the documents whose items add up to the subtotal and whose totals add up.
-    Those were read in full; only the others are worth a language model's time.
+    Every document has all keys of the template, with null for what wasn't found. ``is_consistent`` marks those whose
+    items add up to the subtotal and whose totals add up. ``is_complete`` also asks for the invoice number, its date,
+    the vendor and the buyer, without which a load would merge invoices. Only the others need a language model.
     """
     text = F.col("invoice_text")
     printed = fields.header_fields(text) | {"items": fields.item_lines(text), "totals": fields.printed_totals(text)}
     found = with_parties(in_full_width(input_texts(classify_files(scan_files))), text).withColumns(printed)
-
-    def section(party: str, *more: str) -> Column:
-        return F.struct(F.col(f"{party}_name").alias("name"), F.col(f"{party}_address").alias("address"), *more)
-
-    document = F.struct(
-        "invoice_number",
-        "invoice_date",
-        "due_date",
-        section("vendor", "gstin").alias("vendor"),
-        section("buyer").alias("buyer"),
-        F.transform("items", lambda item: item.dropFields("line_no")).alias("line_items"),
-        "totals",
-        section("bank").alias("bank_info"),
-        "notes",
-        "terms",
-    )
+    town = {f"bank_{part}": first_match("bank_address", _TOWN, group) for group, part in enumerate(_TOWN_PARTS, 1)}
+    found = found.withColumns(town | {"bank_address": empty_as_null(F.regexp_replace("bank_address", _TOWN, ""))})
+
+    parts = {name: _section(name) for name in ("buyer", "bank_info")} | {
+        "vendor": _section("vendor", "gstin"),
+        "line_items": F.transform("items", lambda item: item.dropFields("line_no")).alias("line_items"),
+    }
+    document = F.struct(*[parts.get(key, key) for key in TEMPLATE])
     items_add_up = cents(sum_of(F.col("items.amount"))) == cents(F.col("subtotal"))
+    is_consistent = (items_add_up & total_adds_up()).eqNullSafe(True)
     return found.select("*", "totals.*").select(
         "file_name",
         "modified_at",
-        F.to_json(document).alias("content"),
+        F.to_json(document, {"ignoreNullFields": "false"}).alias("content"),
         F.array_size("items").alias("line_count"),
-        (items_add_up & total_adds_up()).eqNullSafe(True).alias("is_consistent"),
+        is_consistent.alias("is_consistent"),
+        reduce(and_, map(F.isnotnull, _KEY_FIELDS), is_consistent).alias("is_complete"),
     )

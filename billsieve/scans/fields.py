@@ -18,7 +18,7 @@ _INVOICE_NUMBER = r"(?i)invoice +(?:number|no\.?|id|#) *+:? *+([a-z0-9][a-z0-9/-
 _TAX_NUMBER = r"(?i)gstin *: *([a-z0-9]{15})"
 _DATED_LABEL = r"(?i)(?:due *)?date *: *(?:[0-9]{1,2}-[a-z]{3}-[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})"
 
-_CONTACTS = {
+CONTACTS = {
     # An address can only start where a word or the last match ends; saying so keeps long words linear.
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "phone": r"\+?\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}",
@@ -55,8 +55,8 @@ def header_fields(text: Column) -> dict[str, Column]:
 
 def contacts(text: Column) -> Column:
     """A map from 'email', 'phone' and 'website' to all such values in the text, in order."""
-    found = [F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in _CONTACTS.values()]
-    return F.map_from_arrays(F.lit(list(_CONTACTS)), F.array(*found))
+    found = [F.regexp_extract_all(text, F.lit(pattern), 0) for pattern in CONTACTS.values()]
+    return F.map_from_arrays(F.lit(list(CONTACTS)), F.array(*found))
 
 
 def printed_totals(text: Column) -> Column:

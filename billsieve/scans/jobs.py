@@ -80,6 +80,6 @@ def extract_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scans_to_invoice_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write an invoice document for each input without a language model, marking those that add up."""
+    """Write an invoice document for each input without a language model, marking the complete ones."""
     documents = extraction.documents_of(read_table(spark, data_dir, "scan_files"))
     return write_table(documents, output_folder(spark, out_dir), "invoice_files")

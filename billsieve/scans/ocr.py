@@ -88,13 +88,14 @@ def input_texts(files: DataFrame) -> DataFrame:
 def read_scans(files: DataFrame, load_model: ModelLoader | None = None) -> DataFrame:
     """The :func:`input_texts` with the model's reading of each as ``raw_text``.
 
-    Without a model, ``raw_text`` is the prompt itself. It is null where the model failed. Inputs that
-    would be overwritten are dropped first, so the model is never asked about them.
+    Without a model, ``raw_text`` is the prompt itself. It is null where the model failed with an ``error``.
+    Inputs that would be overwritten are dropped first, so the model is never asked about them.
     """
     scans, prompt = input_texts(files), F.format_string(READING_PROMPT, "invoice_text")
     if load_model is None:
-        return scans.withColumn("raw_text", prompt)
-    return in_full_width(scans).withColumn("raw_text", run_model(prompt, load_model)["output"])
+        return scans.withColumns({"raw_text": prompt, "error": F.lit(None).cast("string")})
+    answered = in_full_width(scans).withColumn("answer", run_model(prompt, load_model))
+    return answered.select(*scans.columns, F.col("answer.output").alias("raw_text"), "answer.error")
 
 
 def save_raw_texts(scan_files: DataFrame, out_dir: str, load_model: ModelLoader | None = None) -> DataFrame:

@@ -2,15 +2,20 @@
 
 The buyer, bank, notes and terms follow a label, which is recognised even with one letter misread or
 lost. The vendor usually has none: it is the first block of plain lines above the other blocks and the
-item table, whether it stands before or after the title.
+item table, whether it stands before or after the title. A label that lost its colon counts only if the
+page has no other for that block, and a word such as 'Bank' never takes the vendor's place from it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billsieve.functions.nested import let
 from billsieve.functions.text import clean_text, first_match
+from billsieve.scans.fields import CONTACTS
 
 # The words that introduce each block.
 LABELS = {
@@ -23,58 +28,72 @@ LABELS = {
 PARTIES = ("vendor", "buyer", "bank")
 PARTY_FIELDS = (*(f"{party}_{field}" for party in PARTIES for field in ("name", "address")), "notes", "terms")
 
+
+def _with_one_slip(words: Iterable[str]) -> str:
+    return "|".join(f"{word[:place]}.?{word[place + 1 :]}" for word in words for place in range(len(word)))
+
+
 _EDGE_MARKS = r"(?md)^[ \t\f\r|\p{Pi}]++|(?<![ \t\f\r|])[ \t\f\r|]++$"
 _HEADING = "(?:item|description|qty|quantity|price|amount)"
 _TABLE_HEAD = rf"(?imd)^(?=[^0-9<\n]++$).*?{_HEADING}.*?{_HEADING}.*+"
 _OTHER_LABEL = r"(?md)^[\p{L}0-9 _.#()%]{1,30}+:.*+"
+_VALUE = r"(?-i:[\p{Lu}\p{Lo}0-9])"
 
-# Parts of titles, contacts, tax numbers, dates and amounts: a line with one is no name or address.
-_FOREIGN = (
-    r"\binv\w?\w?ce",
-    r"\binvoi",
-    r"oice\b(?<!choice)",
-    "@|://",
-    r"[0-9]{3}[)-] ?[0-9]{3}",
-    r"[0-9][a-z]{5}[0-9]",
-    r"[0-9]-\w{2,3}-[0-9]",
-    r"[0-9]\.[0-9]{2}",
-)
-_FOREIGN_LINE = rf"(?imd)^(?!<).*?(?:{'|'.join(_FOREIGN)}).*+"
+# A whole line such as 'TAX INVOICE' or 'Invoice No. 77'.
+_TITLE = rf"(?:\w++ |\w{{0,12}}?)(?:{_with_one_slip(['invoice'])})(?: ?(?:no\.?|number|id|#)|.*[0-9].*)?$"
+# Parts of contacts, tax numbers, dates and amounts: a line with one is no name or address.
+_FOREIGN = ("@|://", r"[0-9]{3}[)-] ?[0-9]{3}", r"[0-9][a-z]{5}[0-9]", r"[0-9]-\w{2,3}-[0-9]", r"[0-9]\.[0-9]{2}")
+_FOREIGN_LINE = rf"(?!<)(?:{_TITLE}|.*?(?:{'|'.join(_FOREIGN)}).*+)"
+_BEFORE_FIRST_PLAIN_LINE = rf"(?imd)\A(?:(?:{_FOREIGN_LINE}|{_OTHER_LABEL})?+\n)*+(?=[^<])"
 _BLOCK = r"([^\n]++(?:\n[^\n]++)*+)"
 
 
-def _label_pattern(labels: tuple[str, ...]) -> str:
-    """A label with at most one slip and its colon, or a faultless one that lost the colon."""
-    slips = "|".join(f"{label[:place]}.?{label[place + 1 :]}" for label in labels for place in range(len(label)))
-    before_value = r"(?!.{0,20}:)(?= ?(?-i:[\p{Lu}\p{Lo}0-9]))"
-    return rf"(?imd)^(?:(?=[^:\n]{{3,24}}+:)(?:{slips}) *+:|(?:{'|'.join(labels)}){before_value}) *+\n?"
+def _mark_bare_labels(page: Column, block: str, labels: Iterable[str]) -> Column:
+    """Open ``block`` at a label without a colon, unless the page has that block already."""
+    pattern = rf"(?imd)^(?:{'|'.join(labels)})(?!.{{0,20}}:)(?={_VALUE})"
+    mark = f"<{block}>"
+    return let(page, lambda it: F.when(it.contains(mark), it).otherwise(F.regexp_replace(it, pattern, f"\n{mark}")))
 
 
 def _marked(text: Column) -> Column:
-    """The page with each known block opened by a blank line and ``<name>``, and other labelled lines emptied."""
+    """The page with each known block opened by a blank line and ``<name>``, the surest signs first."""
     page = F.regexp_replace(text, _EDGE_MARKS, "")
     for block, labels in LABELS.items():
-        page = F.regexp_replace(page, _label_pattern(labels), f"\n<{block}>")
-    return F.regexp_replace(F.regexp_replace(page, _TABLE_HEAD, "\n<items>"), _OTHER_LABEL, "")
+        with_colon = rf"(?imd)^(?=[^:\n]{{3,24}}+:)(?:{_with_one_slip(labels)}) *+: *+\n?"
+        page = F.regexp_replace(page, with_colon, f"\n<{block}>")
+    page = F.regexp_replace(page, _TABLE_HEAD, "\n<items>")
+    # No name starts with a label of several words, or with one that is glued to a capital.
+    for block, labels in LABELS.items():
+        sure = [f"{label} ?" if " " in label else f"{label}(?-i:(?<=[a-z]))" for label in labels]
+        page = _mark_bare_labels(page, block, sure)
+    page = _mark_bare_labels(page, "vendor", [f"{label} " for label in LABELS["vendor"]])
+    page = F.regexp_replace(page, _BEFORE_FIRST_PLAIN_LINE, "$0<first>")
+    for block, labels in LABELS.items():
+        page = _mark_bare_labels(page, block, [f"{label} " for label in labels])
+    return page
 
 
 def _name_and_address(party: str) -> dict[str, Column]:
-    """A block's first line is the name, unless that was lost and the block starts with a house number."""
-    name_line = r"\A(?![0-9]++ )([^\n]*+)\n?"
+    """A block's first line is the name, unless that was lost: it starts with a house number and the next doesn't."""
+    name_line = r"\A(?![0-9]++ [^\n]*+(?!\n[0-9]++ ))([^\n]*+)\n?"
     address = F.replace(F.regexp_replace(f"_{party}", name_line, ""), F.lit("\n"), F.lit(", "))
     return {f"{party}_name": clean_text(first_match(f"_{party}", name_line)), f"{party}_address": clean_text(address)}
 
 
 def with_parties(scans: DataFrame, text: Column) -> DataFrame:
-    """Add the ``PARTY_FIELDS`` found in ``text``; what isn't printed is null."""
+    """Add the ``PARTY_FIELDS`` of ``text`` and the contacts in the buyer's block; what isn't printed is null."""
     blocks = {f"_{party}": first_match("_names", f"<{party}>{_BLOCK}") for party in PARTIES}
-    blocks["_vendor"] = F.coalesce(blocks["_vendor"], first_match("_names", rf"\A\n*+(?!<){_BLOCK}"))
+    blocks["_vendor"] = F.coalesce(blocks["_vendor"], first_match("_names", f"<first>{_BLOCK}"))
     fields = {name: value for party in PARTIES for name, value in _name_and_address(party).items()}
-    fields |= {block: clean_text(first_match("_page", f"<{block}>{_BLOCK}")) for block in ("notes", "terms")}
+    fields |= {block: clean_text(first_match("_prose", f"<{block}>{_BLOCK}")) for block in ("notes", "terms")}
+    # A lost line leaves a gap in a block, so contacts count as the buyer's until the next block opens.
+    below_buyer = first_match("_page", r"<buyer>([^\n]*+(?:\n(?!<)[^\n]*+)*+)")
+    fields |= {f"buyer_{kind}": first_match(below_buyer, pattern, 0) for kind, pattern in CONTACTS.items()}
     return (
         scans.withColumn("_page", _marked(text))
-        .withColumn("_names", F.regexp_replace("_page", _FOREIGN_LINE, ""))
+        .withColumn("_prose", F.regexp_replace("_page", _OTHER_LABEL, ""))
+        .withColumn("_names", F.regexp_replace("_prose", f"(?imd)^{_FOREIGN_LINE}", ""))
         .withColumns(blocks)
         .withColumns(fields)
-        .drop("_page", "_names", *blocks)
+        .drop("_page", "_prose", "_names", *blocks)
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsieve.documents.jobs import flatten_invoice_files
+from billsieve.documents.template import COLUMN_PREFIXES, TEMPLATE
 from billsieve.scans import jobs, sampling
 from billsieve.scans.catalog import INPUT_KINDS
 from billsieve.scans.extraction import line_items_of, parties_of
@@ -159,6 +160,11 @@ def test_a_rerun_with_a_model_replaces_the_records(spark, awkward_dir, out_dir):
     assert all("倉庫" in line and json.loads(line)["raw_text"] == "倉庫" for line in lines)
 
 
+def test_the_error_of_a_failing_model_is_stored(spark, awkward_dir, out_dir):
+    saved = save_raw_texts(read_table(spark, awkward_dir, "scan_files"), out_dir, lambda: lambda prompts: 1 / 0)
+    assert set(saved.select("raw_text", "error").collect()) == {(None, "ZeroDivisionError: division by zero")}
+
+
 VENDOR = "Oak & Elm, Inc.\n12 Mill Lane\nNorthby, QA 10001\nEmail: pay@oak.example\n"
 TITLE = "TAX INVOICE\nInvoice No. 77\nDate: 01-Mar-2024\n"
 BUYER = "Bill to : Ann Örn\n3 Quay Row\nSouthby, QB 20002\nTel: (555) 010-0000\n"
@@ -196,6 +202,16 @@ def test_parties_are_found_in_any_layout(spark, tmp_path, text):
     }
 
 
+def test_vendor_names_are_not_taken_for_labels_titles_or_addresses(spark, tmp_path):
+    names = ["Clear Voice Ltd", "3 Rivers Supply", "Bank Street Books", "Client Services Inc", "Invoice Paper Mill"]
+    layouts = [[TITLE, VENDOR, BUYER, TABLE, FOOT], [VENDOR, TITLE, BUYER.replace(" :", ""), TABLE, "Bank Fir Bank"]]
+    pages = [(name, "\n".join(layout).replace("Oak & Elm, Inc.", name)) for name in names for layout in layouts]
+    write_rows(tmp_path, "scan_files", [{"path": name, "ocr_text": page} for name, page in pages])
+    for row in rows_of(jobs.extract_parties(spark, str(tmp_path))):
+        found = row["vendor_name"], row["vendor_address"], row["buyer_name"], row["bank_name"]
+        assert found == (row["path"], "12 Mill Lane, Northby, QA 10001", "Ann Örn", "Fir Bank")
+
+
 def test_every_scan_with_ocr_output_gets_a_row_of_parties(spark, data_dir):
     readable = [
         row for row in read_rows(data_dir, "scan_files") if (row["ocr_text"], row["ocr_blocks"]) != (None, None)
@@ -205,12 +221,16 @@ def test_every_scan_with_ocr_output_gets_a_row_of_parties(spark, data_dir):
     ) == sorted(grouped(readable, "origin", "path"))
 
 
-def test_extracted_vendors_are_vendors_that_the_ledger_knows(spark, large_dir):
+def test_extracted_parties_are_parties_that_the_ledger_knows(spark, large_dir):
     known = {by_hand.clean_text(row["name"]) for row in read_rows(large_dir, "ledger_vendors")}
     known |= {by_hand.clean_text(row["vendor_name"]) for row in read_rows(large_dir, "flat_lines")}
     scans = read_table(spark, large_dir, "scan_files").where(F.length("ocr_text") > 100)
-    names = [row["vendor_name"] for row in rows_of(parties_of(scans))]
-    assert sum(name is not None and name in known for name in names) > 0.85 * len(names)
+    found = rows_of(parties_of(scans))
+    assert sum(row["vendor_name"] in known - {None} for row in found) > 0.85 * len(found)
+    buyers = {by_hand.clean_text(row["name"]) for row in read_rows(large_dir, "ledger_customers")}
+    buyers |= {by_hand.clean_text(row["buyer_name"]) for row in read_rows(large_dir, "flat_lines")}
+    named = [row["buyer_name"] for row in found if row["buyer_name"]]
+    assert len(named) > 0.85 * len(found) and sum(name in buyers for name in named) > 0.75 * len(named)
 
 
 def test_documents_made_by_patterns_flatten_to_the_printed_items(spark, data_dir, out_dir):
@@ -225,13 +245,22 @@ def test_documents_made_by_patterns_flatten_to_the_printed_items(spark, data_dir
 
 def test_a_document_is_consistent_only_if_items_and_totals_add_up(spark, tmp_path):
     page = "\n".join([TITLE, VENDOR, BUYER, TABLE + "Subtotal: 2.00", FOOT])
+    page = page.replace("Vault Way", "Vault Way\nEastby, QC 30003").replace("Tel:", "Email: ann@orn.example\nTel:")
     texts = {"whole": page, "lost item": page.replace("| 1 |", ""), "wrong total": page.replace("Total: 2", "Total: 3")}
+    texts["no number"] = page.replace("Invoice No. 77", "")
     write_rows(
         tmp_path,
         "scan_files",
         [{"origin": "store", "path": f"png/{name}.png", "ocr_text": texts[name]} for name in texts],
     )
-    (whole,) = rows_of(jobs.scans_to_invoice_json(spark, str(tmp_path)).where("is_consistent"))
-    found = by_hand.leaves(json.loads(whole["content"]))
+    consistent = rows_of(jobs.scans_to_invoice_json(spark, str(tmp_path)).where("is_consistent"))
+    (numberless,), (whole,) = (grouped(consistent, "is_complete")[verdict] for verdict in (False, True))
+    document = json.loads(whole["content"])
+    found = by_hand.leaves(document)
+    assert numberless["file_name"] == "no number.json" and list(document) == list(TEMPLATE)
+    assert all(set(document[section]) >= set(TEMPLATE[section]) for section in COLUMN_PREFIXES)
+    contacts = [found[f"buyer_{kind}"] for kind in ("email", "phone", "website")]
+    assert contacts == ["ann@orn.example", "(555) 010-0000", None]
+    assert list(document["bank_info"].values()) == ["Fir Bank", "9 Vault Way", "Eastby", "QC", "30003", None]
     assert (whole["file_name"], found["invoice_number"], found["invoice_date"]) == ("whole.json", "77", "2024-03-01")
     assert (found["buyer_name"], found["bank_name"], found["totals_total_amount"]) == ("Ann Örn", "Fir Bank", 2.0)
