@@ -16,6 +16,7 @@ _KEYS_TRACKED = 1_000
 _PARTS_PER_PARTITION = 8
 _SMALLEST_PART = 1_000
 _BYTES_PER_BROADCAST_ROW = 48
+_MOST_KEYS_PUSHED_DOWN = 1_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,6 +36,12 @@ def unmeasured(lookup: DataFrame) -> DataFrame:
     return lookup.hint("merge")
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    plans = lookup._jdf.queryExecution()
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return plans.optimizedPlan().stats().sizeInBytes() <= limit and "ResolvedHint" not in plans.analyzed().toString()
+
+
 def attach_salted(
     rows: DataFrame, row_id: str, *lookups: tuple[DataFrame, Sequence[str]], how: str = "left"
 ) -> DataFrame:
@@ -44,10 +51,13 @@ def attach_salted(
     key columns finds, with a fixed-size sketch, the keys that would crowd a partition, so ``rows``
     should be cheap to read twice. Their rows are salted by ``row_id`` into as many parts as they need,
     and only their lookup rows are repeated. The sketch decides how work is spread, never what is returned.
+    It is left out if the session broadcasts lookups of this size, for then the rows aren't shuffled at all.
     """
-    sketch_size = F.lit(_MOST_HOT_KEYS), F.lit(_KEYS_TRACKED)
-    sketches = [F.call_function("approx_top_k", F.xxhash64(*on), *sketch_size) for _, on in lookups]
-    total, *frequent = for_sketching(rows).agg(F.count("*"), *sketches).first()
+    total, frequent = 0, [[] for _ in lookups]
+    if not all(_will_be_broadcast(lookup) for lookup, _ in lookups):
+        sketch_size = F.lit(_MOST_HOT_KEYS), F.lit(_KEYS_TRACKED)
+        sketches = [F.call_function("approx_top_k", F.xxhash64(*on), *sketch_size) for _, on in lookups]
+        total, *frequent = for_sketching(rows).agg(F.count("*"), *sketches).first()
     part_size = max(total // (_PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)), _SMALLEST_PART)
     for (lookup, on), counts in zip(lookups, frequent):
         hot = [f"{key_hash}L, {count // part_size}" for key_hash, count in counts or [] if count >= 2 * part_size]
@@ -60,14 +70,19 @@ def attach_salted(
 
 
 def prefilter(wanted: DataFrame, limit_bytes: int = 64 << 20) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops rows whose text key isn't ``wanted``, so that a few keys don't shuffle a large table.
+    """A function that drops rows whose key isn't ``wanted``, so that a few keys don't shuffle a large table.
 
     The distinct keys are measured first and broadcast only if they fit ``limit_bytes``. Beyond that the
-    function keeps all rows, so it may only save work for a later join, never stand in for one.
+    function keeps all rows, so it may only save work for a later join, never stand in for one. Up to a thousand keys
+    become a filter that reaches the scan, where it skips most of a table that is sorted by them.
     """
     size = F.sum(F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_BROADCAST_ROW)
     keys, seen = counted(wanted.distinct(), bytes=size)
     keys = checkpoint(keys)
     if (seen.get["bytes"] or 0) > limit_bytes:
         return lambda rows: rows
-    return lambda rows: attach(rows, F.broadcast(keys), keys.columns, "left_semi")
+    first, possible = F.col(keys.columns[0]), F.lit(True)
+    if seen.get["rows"] <= _MOST_KEYS_PUSHED_DOWN:
+        values = {row[0] for row in keys.collect()}
+        possible = first.isin(list(values - {None})) | (first.isNull() & F.lit(None in values))
+    return lambda rows: attach(rows.where(possible), F.broadcast(keys), keys.columns, "left_semi")
