@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billsieve.exports import cleaning, quality
+from billsieve.exports import cleaning, importing, quality, rescans
+from billsieve.exports.reading import read_uncleaned
 from billsieve.operators.parallelism import on_all_cores
 from billsieve.session import output_folder
+from billsieve.sources import files
 from billsieve.sources.formats import read_csv, write_csv
+from billsieve.sources.schemas import SCHEMAS
 from billsieve.sources.tables import read_as_stored, read_table
 
 
 def clean_flat_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the export with tidy text, numeric amounts and real dates."""
-    lines = on_all_cores(read_as_stored(spark, data_dir, "flat_lines"))
+    """Write the export, or else the flattened documents, with tidy text, numeric amounts and real dates."""
+    lines = on_all_cores(read_uncleaned(spark, data_dir))
     return cleaning.save_clean_lines(lines, output_folder(spark, out_dir))
 
 
@@ -22,7 +25,28 @@ def flat_lines_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str |
     lines = on_all_cores(read_table(spark, data_dir, "flat_lines"))
     path = f"{output_folder(spark, out_dir)}/flat_lines.csv"
     write_csv(lines, path)
-    return read_csv(spark, path, lines.schema)
+    return read_csv(spark, path, SCHEMAS["flat_lines"])
+
+
+def import_csv_exports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    flat_lines: str | None = None,
+    training_lines: str | None = None,
+    scored_lines: str | None = None,
+) -> DataFrame:
+    """Turn CSV exports into input tables, quarantining bad records; return control totals per column.
+
+    Each table comes from the file or folder given for it, or else from ``<data_dir>/<table>.csv`` if that exists.
+    """
+    given = dict(zip(importing.IMPORTABLE, (flat_lines, training_lines, scored_lines)))
+    places = {name: path or f"{data_dir}/{name}.csv" for name, path in given.items()}
+    exports = {name: path for name, path in places.items() if given[name] or files.exists(spark, path)}
+    if not exports:
+        raise FileNotFoundError(f"There is no CSV export at any of {', '.join(places.values())}")
+    return importing.import_tables(spark, exports, output_folder(spark, out_dir))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +64,11 @@ def duplicate_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.shared_invoice_numbers(read_table(spark, data_dir, "flat_lines"))
 
 
+def rescanned_invoice_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the files that hold one invoice by their parties and items, whatever their invoice numbers say."""
+    return rescans.rescan_groups(read_table(spark, data_dir, "flat_lines"))
+
+
 def approx_star_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of files, invoices, vendors and customers in the export."""
     return quality.estimated_sizes(read_table(spark, data_dir, "flat_lines"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from billsieve.sources.versions import new_version, resolve
+from billsieve.sources.csv_files import read_by_name
+from billsieve.sources.tables import as_declared
+from billsieve.sources.versions import current_version, new_version, resolve
 
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values as they are.
 _CSV_DIALECT = {
@@ -29,10 +31,15 @@ def write_csv(rows: DataFrame, output: str) -> None:
         rows.write.options(quoteAll=True, maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV_DIALECT).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an output, or any CSV files, whose header matches ``schema``. Empty cells are null; bad rows fail."""
-    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", **_CSV_DIALECT}
-    return spark.read.schema(schema).options(**options).csv(resolve(spark, path))
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema``, by name, from an output of :func:`write_csv` or from other tools' CSV files.
+
+    Empty cells are null, and a bad record fails the job.
+    """
+    version = current_version(spark, path)
+    if version is None:
+        return read_by_name(spark, path, schema)
+    return as_declared(spark.read.options(multiLine=True, mode="FAILFAST", **_CSV_DIALECT).csv(version), schema)
 
 
 def write_json_lines(rows: DataFrame, output: str) -> None:
