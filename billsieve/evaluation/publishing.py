@@ -9,6 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsieve.audit.totals import TRAINING_COLUMNS
 from billsieve.evaluation import metrics
 from billsieve.evaluation.curves import Curves
 from billsieve.evaluation.leakage import with_label_names
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 PREDICTIONS_FILE = "predictions.csv"
 PREDICTIONS_SCHEMA = f"{SCHEMAS['scored_lines']}, pred_label string, actual_label string"
+AUDITED_PREDICTION_COLUMNS = (*TRAINING_COLUMNS, "label_num", "pred_num", "pred_prob", "pred_label", "actual_label")
+AUDITED_PREDICTIONS_SCHEMA = f"{PREDICTIONS_SCHEMA}, corrected_total_amount double, invoice_label string, label string"
 
 Reports = dict[str, Callable[[], DataFrame]]
 
@@ -42,14 +45,21 @@ def _publish_each(reports: Reports, target: str) -> dict[str, str]:
     return outcomes
 
 
+def _predictions(scored: DataFrame) -> DataFrame:
+    named = with_label_names(scored)
+    is_audited = set(TRAINING_COLUMNS) <= set(scored.columns)
+    return named.select(*AUDITED_PREDICTION_COLUMNS) if is_audited else as_declared(named, PREDICTIONS_SCHEMA)
+
+
 def publish_reports(scored: DataFrame, target: str, curves: Curves | None = None) -> dict[str, str]:
     """Write the predictions and their report tables to ``target``, replacing earlier ones.
 
-    A report that fails doesn't stop the others. Returns, and records, what became of each.
+    The predictions keep the audit's columns if ``scored`` has them. A report that fails doesn't stop the others.
+    Returns, and records, what became of each. If the predictions failed it raises, lest older ones be taken for them.
     """
     spark, shared_curves = scored.sparkSession, cache(lambda: curves or Curves(scored))
     independent: list[Reports] = [
-        {PREDICTIONS_FILE: lambda: as_declared(with_label_names(scored), PREDICTIONS_SCHEMA)},
+        {PREDICTIONS_FILE: lambda: _predictions(scored)},
         {"metrics_summary.json": lambda: metrics.summarise(scored)},
         {"classification_report.csv": lambda: metrics.class_report(scored)},
         {"confusion_matrix.csv": lambda: metrics.confusion_table(scored)},
@@ -61,12 +71,14 @@ def publish_reports(scored: DataFrame, target: str, curves: Curves | None = None
     results = side_by_side(spark, *[partial(_publish_each, reports, target) for reports in independent])
     outcomes = {name: outcome for result in results for name, outcome in result.items()}
     report(spark, target, "reports", **outcomes)
+    if outcomes[PREDICTIONS_FILE] != "published":
+        raise OSError(f"The predictions weren't published to {target}: {outcomes[PREDICTIONS_FILE]}")
     return outcomes
 
 
-def read_published_predictions(spark: SparkSession, target: str) -> DataFrame:
-    """The predictions that :func:`publish_reports` wrote."""
-    return read_csv(spark, f"{target}/{PREDICTIONS_FILE}", PREDICTIONS_SCHEMA)
+def read_published_predictions(spark: SparkSession, target: str, schema: str = PREDICTIONS_SCHEMA) -> DataFrame:
+    """The columns of ``schema`` from the predictions that :func:`publish_reports` wrote."""
+    return read_csv(spark, f"{target}/{PREDICTIONS_FILE}", schema)
 
 
 def evaluate(

@@ -8,6 +8,7 @@ import pytest
 
 from billsieve.evaluation import jobs, sql
 from billsieve.evaluation.publishing import publish_reports
+from billsieve.sources.files import read_report
 from billsieve.sources.tables import read_table
 from tests.support import rows_of, run_sql, write_rows, written
 
@@ -76,13 +77,23 @@ def test_publishing_replaces_earlier_reports(spark, sample_dir, awkward_dir, out
 
 
 def test_a_failing_report_does_not_stop_the_others(spark, awkward_dir, out_dir):
-    outcomes = publish_reports(read_table(spark, awkward_dir, "scored_lines").drop("pred_prob"), out_dir)
+    with pytest.raises(OSError, match="predictions weren't published"):
+        publish_reports(read_table(spark, awkward_dir, "scored_lines").drop("pred_prob"), out_dir)
+    outcomes = read_report(spark, out_dir, "reports")
     published = {name for name, outcome in outcomes.items() if outcome == "published"}
     assert published == {"classification_report.csv", "confusion_matrix.csv"}
     assert outcomes["roc_curve.csv"].startswith("failed")
     assert len(csv_rows(out_dir, "confusion_matrix.csv")) == 2
 
 
+def test_only_failed_predictions_fail_the_job_so_older_ones_never_stand_in(spark, awkward_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("billsieve.evaluation.metrics.confusion_table", None)
+    assert not jobs.publish_evaluation_reports(spark, awkward_dir, out_dir).isEmpty()
+    monkeypatch.setattr("billsieve.evaluation.publishing.with_label_names", None)
+    with pytest.raises(OSError, match="predictions weren't published"):
+        jobs.publish_evaluation_reports(spark, awkward_dir, out_dir)
+
+
 def test_false_positives_are_written_as_csv(spark, awkward_dir, out_dir):
     leaks = rows_of(jobs.false_positives(spark, awkward_dir, out_dir))
     assert leaks and sorted(
