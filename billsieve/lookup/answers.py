@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.documents.versions import current_documents
-from billsieve.evaluation.publishing import PREDICTIONS_FILE, read_published_predictions
+from billsieve.evaluation.publishing import PREDICTIONS_FILE
 from billsieve.functions.labels import class_name
 from billsieve.functions.names import base_name
 from billsieve.functions.nested import text_map
@@ -20,6 +20,7 @@ from billsieve.operators.joins import attach_salted, prefilter
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources import files
 from billsieve.sources.folders import read_invoice_files
+from billsieve.sources.formats import read_csv
 from billsieve.sources.tables import read_table
 from billsieve.sources.versions import new_version
 
@@ -30,11 +31,17 @@ ERRORS = {
 }
 
 
-def read_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The predictions published in ``folder``, or else its table ``scored_lines``."""
-    if files.exists(spark, f"{folder}/{PREDICTIONS_FILE}"):
-        return read_published_predictions(spark, folder)
-    return read_table(spark, folder, "scored_lines")
+def read_predictions(spark: SparkSession, place: str) -> DataFrame:
+    """The predictions in a '.csv' file or folder, or those published in a folder, or else its ``scored_lines``.
+
+    A CSV file may come from any tool, as long as it has the four columns that a lookup needs.
+    """
+    path = place if place.lower().endswith(".csv") else f"{place}/{PREDICTIONS_FILE}"
+    if path != place and not files.exists(spark, path):
+        return read_table(spark, place, "scored_lines")
+    rows = read_csv(spark, path, "line_item_id bigint, file_name string, label_num int, pred_num int")
+    needed = ("line_item_id", "label_num", "pred_num")
+    return rows.withColumns({name: F.coalesce(name, F.raise_error(f"{path} lacks a {name}")) for name in needed})
 
 
 @dataclass(frozen=True)
@@ -56,13 +63,13 @@ class InvoiceIndex:
         return InvoiceIndex(self.deliveries, *side_by_side(self.deliveries.sparkSession, *actions))
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Add ``file_name``, ``status`` and, if that is 'ok', ``content`` and both labels to each request.
+        """Add ``file_name``, ``status`` and, if that is 'ok', ``content`` and the prediction's labels and line.
 
         Each distinct name is answered once, and only the documents that were asked for are parsed.
         """
         asked = requests.withColumn("asked_name", base_name("requested_name"))
-        resolved = resolve_names(asked.selectExpr("asked_name AS fragment").distinct(), self.names)
-        matched = checkpoint(match_predictions(resolved.withColumnRenamed("fragment", "asked_name"), self.predictions))
+        resolved = resolve_names(asked.select("asked_name").distinct(), self.names)
+        matched = checkpoint(match_predictions(resolved, self.predictions))
         documents = current_documents(prefilter(matched.select("file_name"))(self.deliveries))
         found = attach_salted(matched, "asked_name", (documents, ["file_name"]))
         answers = found.withColumn("kind", parse_object("content", KIND)).select("asked_name", "file_name", *_outcome())
@@ -87,6 +94,7 @@ def _outcome() -> list[Column]:
         F.when(is_ok, F.col("content")).alias("content"),
         F.when(is_ok, class_name("label_num")).alias("actual_label"),
         F.when(is_ok, class_name("pred_num")).alias("predicted_label"),
+        F.when(is_ok, F.col("first_line")).alias("line_item_id"),
     ]
 
 

@@ -13,9 +13,10 @@ from billsieve.sources.tables import read_table
 def lookup_invoices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, predictions_dir: str | None = None
 ) -> DataFrame:
-    """Answer every logged request. Predictions come from ``predictions_dir``, by default ``data_dir``."""
+    """Answer every logged request. ``predictions_dir``, a folder or a CSV file, defaults to ``data_dir``."""
     requests = read_table(spark, data_dir, "lookup_requests").select("request_id", "requested_name")
-    return save_answers(requests, read_index(spark, data_dir, predictions_dir), output_folder(spark, out_dir))
+    answers = save_answers(requests, read_index(spark, data_dir, predictions_dir), output_folder(spark, out_dir))
+    return answers.drop("line_item_id")
 
 
 def prediction_match_audit(spark: SparkSession, data_dir: str, *, predictions_dir: str | None = None) -> DataFrame:

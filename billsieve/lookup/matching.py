@@ -28,14 +28,17 @@ def first_predictions(scored: DataFrame) -> DataFrame:
 
 
 def resolve_names(base_names: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to each ``fragment``, a base name, the ``file_name`` that it stands for, if any.
+    """Add to each ``asked_name``, a base name, the ``file_name`` that it stands for, if any.
 
-    The file of exactly that name wins; otherwise the least name whose base name contains the fragment.
+    The file of exactly that name wins, and is found by a plain join. Only the other names are searched for, and
+    get the least name whose base name contains them.
     """
     name = F.col("file_name")
-    is_exact = name == F.concat("fragment", F.lit(".json"))
-    best = F.coalesce(F.min(F.when(is_exact, name)), F.min(name)).alias("file_name")
-    return attach_containing(base_names, documents, base_name(name), best)
+    exact = documents.select(F.left(name, F.length(name) - len(".json")).alias("asked_name"), name.alias("exact"))
+    asked = base_names.join(exact, "asked_name", "left")
+    asked = asked.withColumn("fragment", F.when(F.isnull("exact"), F.col("asked_name")))
+    searched = attach_containing(asked, documents, base_name(name), F.min(name).alias("containing"))
+    return searched.select("asked_name", F.coalesce("exact", "containing").alias("file_name"))
 
 
 def match_predictions(documents: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def match_predictions(documents: DataFrame, predictions: DataFrame) -> DataFrame
 
     ``candidate_files`` counts those names; it and the prediction's columns are null if there is none.
     """
-    earliest = [F.min_by(name, "first_line").alias(name) for name in ("scored_file", "label_num", "pred_num")]
+    earliest = [F.min_by(name, "first_line").alias(name) for name in predictions.columns]
     candidates = F.count("*").alias("candidate_files")
     named = documents.withColumn("fragment", base_name("file_name"))
     return attach_containing(named, predictions, F.lower("scored_file"), *earliest, candidates).drop("fragment")

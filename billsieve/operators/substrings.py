@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +13,66 @@ from billsieve.operators.parallelism import in_full_width
 from billsieve.session import checkpoint
 from billsieve.sources.tables import counted
 
+PIECE_LENGTH = 16
+
 _FILTER_SLOTS = 1 << 22
 
 
 def attach_containing(asked: DataFrame, rows: DataFrame, name: Column, *aggregates: Column) -> DataFrame:
     """Add to each ``asked`` row the aggregates over the ``rows`` whose ``name`` contains its ``fragment``.
 
-    Matching is literal, and the aggregates are null where no name matches.
+    Matching is literal, and the aggregates are null where no name matches or the fragment is null.
 
-    Each name is cut into its pieces of the lengths that fragments have; names are short, so that is a
-    small multiple of the input. Pieces are aggregated before they meet the fragments, so a fragment
-    found in every name costs one row per task. A broadcast filter of hash slots, which can't exceed
-    four million integers, discards most pieces that nobody asks for before the shuffle.
+    Names are cut into pieces of at most ``PIECE_LENGTH`` characters, so the work is linear in their length. A fragment
+    that short is a piece itself; such pieces are aggregated before they meet the fragments, so one that is found in
+    every name costs one row per task. A longer fragment is compared with the names that have its rarest piece.
     """
-    fragment, text, length, start = map(F.col, ("fragment", "_name", "_length", "_start"))
-    asked, seen = counted(asked, lengths=F.collect_set(F.length(fragment)))
+    length = F.length("fragment")
+    asked, seen = counted(
+        asked,
+        short=F.count_if(length <= PIECE_LENGTH),
+        lengths=F.collect_set(F.when(length <= PIECE_LENGTH, length)),
+        long_pieces=F.sum(F.when(length > PIECE_LENGTH, length - PIECE_LENGTH + 1)),
+    )
     asked = checkpoint(asked)
-    slot = F.pmod(F.hash(fragment), F.lit(_FILTER_SLOTS))
-    asked_slots = F.broadcast(asked.select(slot.alias("_slot")).distinct())
-    pieces = (
-        in_full_width(rows)
-        .withColumn("_name", name)
-        .withColumn("_length", F.explode(number_array(seen.get["lengths"], "int")))
+    fragments, names = asked.select("fragment"), in_full_width(rows).withColumn("_name", name)
+
+    short = fragments.where(length <= PIECE_LENGTH).withColumnRenamed("fragment", "_piece")
+    pieces = _among(_pieces(names, "_name", seen.get["lengths"]), short, seen.get["short"])
+    matches = pieces.withColumnRenamed("_piece", "fragment")
+    if seen.get["long_pieces"]:
+        long = fragments.where(length > PIECE_LENGTH).distinct()
+        matches = matches.unionByName(_holders(long, names, seen.get["long_pieces"]))
+    return attach(asked, unmeasured(matches.groupBy("fragment").agg(*aggregates)), ["fragment"])
+
+
+def _pieces(rows: DataFrame, text: str, lengths: Sequence[int]) -> DataFrame:
+    """Each row once for every distinct ``_piece`` of its text that has one of the ``lengths``."""
+    length = F.col("_length")
+    pieces = F.transform(F.sequence(F.lit(1), F.length(text) - length + 1), lambda start: F.substr(text, start, length))
+    return (
+        rows.withColumn("_length", F.explode(number_array(lengths, "int")))
         .where(length <= F.length(text))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text) - length + 1)))
-        .withColumn("fragment", text.substr(start, length))
+        .select(*rows.columns, F.explode(F.array_distinct(pieces)).alias("_piece"))
     )
-    is_first_occurrence = F.position(fragment, text) == start
-    wanted = pieces.where(is_first_occurrence).join(asked_slots, slot == F.col("_slot"), "left_semi")
-    return attach(asked, unmeasured(wanted.groupBy(fragment).agg(*aggregates)), ["fragment"])
+
+
+def _among(pieces: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """Discard most of the pieces that nobody wants before they are shuffled, unless very many are wanted.
+
+    The filter that is broadcast holds hash slots, so it can't exceed four million integers.
+    """
+    if count > _FILTER_SLOTS:
+        return pieces
+    slot = F.pmod(F.hash("_piece"), F.lit(_FILTER_SLOTS))
+    return pieces.join(F.broadcast(wanted.select(slot.alias("_slot"))), slot == F.col("_slot"), "left_semi")
+
+
+def _holders(fragments: DataFrame, names: DataFrame, piece_count: int) -> DataFrame:
+    """The names that contain each long fragment."""
+    own = _pieces(fragments, "fragment", [PIECE_LENGTH])
+    pieces = checkpoint(_among(_pieces(names, "_name", [PIECE_LENGTH]), own, piece_count))
+    frequencies = attach(own, unmeasured(pieces.groupBy("_piece").count()), ["_piece"])
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "_piece"))["_piece"].alias("_piece")
+    candidates = attach(pieces, unmeasured(frequencies.groupBy("fragment").agg(rarest)), ["_piece"], "inner")
+    return candidates.where(F.contains("_name", "fragment")).drop("_piece")

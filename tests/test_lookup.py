@@ -1,9 +1,11 @@
 """Answers to lookup requests."""
 
+import csv
 import json
 import os.path
 
 from billsieve.evaluation.jobs import publish_evaluation_reports
+from billsieve.evaluation.publishing import AUDITED_PREDICTION_COLUMNS
 from billsieve.functions.names import base_name
 from billsieve.lookup.answers import ERRORS
 from billsieve.lookup.jobs import lookup_invoices
@@ -45,6 +47,15 @@ def test_predictions_can_come_from_published_reports(spark, awkward_dir, tmp_pat
     assert_same_rows(lookup_invoices(spark, str(tmp_path), predictions_dir=out_dir), expected_answers(awkward_dir))
 
 
+def test_predictions_can_come_from_a_crlf_file_of_another_tool(spark, awkward_dir, tmp_path):
+    with (tmp_path / "theirs.csv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, AUDITED_PREDICTION_COLUMNS, lineterminator="\r\n")
+        writer.writeheader()
+        writer.writerows(read_rows(awkward_dir, "scored_lines"))
+    result = lookup_invoices(spark, awkward_dir, predictions_dir=str(tmp_path / "theirs.csv"))
+    assert_same_rows(result, expected_answers(awkward_dir))
+
+
 def test_a_base_name_loses_its_last_extension_but_not_leading_dots(spark):
     names = noise.soup([".", "a", "B", "Σ", " ", "\n", ".json"], 5)
     found = spark.createDataFrame([(name,) for name in names], "name string").select("name", base_name("name"))

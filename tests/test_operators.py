@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from billsieve.operators import substrings
 from billsieve.operators.components import group_by_shared_keys
 from billsieve.operators.draws import RandomOrder
 from billsieve.operators.joins import attach, attach_salted, prefilter
@@ -96,6 +97,9 @@ def test_substring_join_equals_comparing_all_pairs(spark):
     draw = random.Random(1)
     names = {"".join(draw.choices("ab.%📦", k=draw.randrange(12))) for _ in range(400)}
     fragments = {"".join(draw.choices("ab.%📦", k=draw.choice([0, 1, 2, 4, 7, 300]))) for _ in range(200)}
+    long_names = ["".join(draw.choices(["a" * 9, "ab" * 5, "📦."], k=draw.randrange(3, 12))) for _ in range(200)]
+    names |= set(long_names)
+    fragments |= {name[draw.randrange(4) :][: draw.choice([15, 16, 17, 30, 99])] for name in long_names}
     found = attach_containing(
         spark.createDataFrame([(fragment,) for fragment in fragments], "fragment string"),
         spark.createDataFrame([(name,) for name in names], "name string"),
@@ -110,6 +114,18 @@ def test_substring_join_equals_comparing_all_pairs(spark):
     assert "NestedLoop" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
+def test_substring_work_is_linear_in_the_length_of_the_names(spark, monkeypatch):
+    def pieces_cut(length):
+        names = spark.range(20).selectExpr(f"left(concat(sha2(string(id), 512), sha2(hex(-id), 512)), {length}) name")
+        asked = spark.range(1, length + 1).selectExpr("repeat('a', int(id)) AS fragment")
+        counts = []
+        monkeypatch.setattr(substrings, "_among", lambda pieces, *_: counts.append(pieces.count()) or pieces)
+        attach_containing(asked, names, F.col("name"), F.count("*"))
+        return sum(counts) / 20
+
+    assert all(length < pieces_cut(length) <= (substrings.PIECE_LENGTH + 1) * length for length in (40, 200))
+
+
 @pytest.mark.parametrize("finish_limit", [60, 200_000])
 def test_components_follow_long_chains_and_hot_keys(spark, finish_limit):
     draw = random.Random(2)
