@@ -49,6 +49,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             kind = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"} if option.name in _OBJECT_OPTIONS else {}
+            kind = {"type": float, "default": option.default} if isinstance(option.default, float) else kind
             command.add_argument(f"--{option.name.replace('_', '-')}", required=option.default is option.empty, **kind)
         command.add_argument("--result", help="a new Parquet folder for the returned rows; without it, some are shown")
     return parser

@@ -16,8 +16,8 @@ from billsieve.model.log_odds import fit_intercept, probability, with_log_odds,
 from billsieve.model.split import rows_of, save_splits
 from billsieve.model.text_vectors import TextModel
 from billsieve.session import checkpoint, side_by_side
-from billsieve.sources.files import read_json, report, write_json
-from billsieve.sources.tables import read_table
+from billsieve.sources.files import qualified, read_json, report, write_json
+from billsieve.sources.tables import counted, read_table
 from billsieve.sources.versions import new_version, resolve
 
 # Many shallow trees, each grown on half the rows and choosing among half the features. Fine bins
@@ -31,6 +31,8 @@ BOOSTING = {
     "maxBins": 256,
 }
 
+PASS_MARK = 0.5
+
 _ROWS_FOR_ONE_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
@@ -55,36 +57,45 @@ class LossModel:
         Row sampling depends on each row's place, so the rows are laid out by id first. The trees then
         depend neither on how the input was stored nor on the cluster, and a rerun task draws the same rows.
         """
-        spark = train.sparkSession
-        rows, features = side_by_side(spark, train.count, lambda: Features.fit(train, text_model))
+        tallied, seen = counted(train)
+        features, rows = Features.fit(tallied, text_model), seen.get["rows"]
         if rows == 0:
             raise ValueError("There are no train rows: training needs lines from at least two invoice files")
         tasks = _training_tasks(rows)
-        examples = _as_examples(features, train.repartition(tasks)).select("line_item_id", "label_num", "features")
-        laid_out = checkpoint(examples.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id"))
+
+        def lay_out(lines: DataFrame) -> DataFrame:
+            return lines.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id")
+
+        # The built-in vectors leave rows where they are, so they are made after the shuffle. A model's are joined.
+        examples = lay_out(_as_examples(features, train)) if text_model else _as_examples(features, lay_out(train))
+        laid_out = checkpoint(examples.select("label_num", "features"))
         trees = GBTClassifier(labelCol="label_num", seed=seed, **BOOSTING).fit(laid_out)
         return cls(features, trees, fit_intercept(trees, laid_out))
 
-    def score(self, lines: DataFrame) -> DataFrame:
-        """Add ``pred_prob``, the probability of no loss, and the class it implies: ``pred_num``, ``pred_label``."""
+    def score(self, lines: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
+        """Add ``pred_prob``, the probability of no loss, and ``pred_num`` and ``pred_label``: 1 above ``pass_mark``."""
         return (
             with_log_odds(self.trees, _as_examples(self.features, lines))
             .select(*lines.columns, probability(F.col("log_odds") + self.intercept).alias("pred_prob"))
-            .withColumn("pred_num", (F.col("pred_prob") > 0.5).cast("int"))
+            .withColumn("pred_num", (F.col("pred_prob") > pass_mark).cast("int"))
             .withColumn("pred_label", class_name("pred_num"))
         )
 
     def loss_curve(self, splits: DataFrame, *names: str) -> DataFrame:
-        """Per number of ``trees`` so far, the log loss on each named split, from one pass; null for an empty split."""
+        """Per number of ``trees`` so far, the log loss on each named split, from one pass; null for an empty split.
+
+        The intercept is fitted once the last tree is grown, so it counts as a part of that tree.
+        """
         examples = _as_examples(self.features, splits.where(F.col("split").isin(*names)))
         alike = with_steps(self.trees, examples).groupBy("split", "label_num", "steps").count()
         running = F.aggregate(
             "steps",
-            F.array(F.lit(self.intercept)),
+            F.array(F.lit(0.0)),
             lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step),
         )
         staged = alike.select("*", F.posexplode(running).alias("trees", "log_odds")).where(F.col("trees") > 0)
-        losses = staged.withColumn("loss", log_loss(probability(F.col("log_odds"))))
+        shift = F.when(F.col("trees") == F.size("steps"), self.intercept).otherwise(0.0)
+        losses = staged.withColumn("loss", log_loss(probability(F.col("log_odds") + shift)))
         lines = {name: F.when(F.col("split") == name, F.col("count")) for name in names}
         means = [(F.sum(lines[name] * F.col("loss")) / F.sum(lines[name])).alias(f"{name}_log_loss") for name in names]
         return losses.groupBy("trees").agg(*means)
@@ -130,10 +141,10 @@ def train_and_save(lines: DataFrame, out_dir: str, text_model: TextModel | None
     return model, splits
 
 
-def saved_model(
+def model_version(
     spark: SparkSession, data_dir: str, out_dir: str, model_dir: str | None, text_model: TextModel | None
-) -> LossModel:
-    """Load the model in ``model_dir``. Without one, first train and save a model in ``out_dir``."""
+) -> str:
+    """The folder with the current version of the model in ``model_dir``; without one, of a new model in ``out_dir``."""
     if model_dir is None:
         train_and_save(read_table(spark, data_dir, "training_lines"), out_dir, text_model)
-    return LossModel.load(spark, model_dir or model_folder(out_dir), text_model)
+    return qualified(spark, resolve(spark, model_dir or model_folder(out_dir)))

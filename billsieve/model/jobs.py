@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from billsieve.audit.totals import billed_invoices, billed_lines
 from billsieve.ledger.store import read_ledger_tables
 from billsieve.model import scaling, text_vectors
-from billsieve.model.classifier import saved_model, train_and_save
+from billsieve.model.classifier import PASS_MARK, LossModel, model_version, train_and_save
 from billsieve.model.features import Features
+from billsieve.model.folds import cross_validate
 from billsieve.model.sentence_model import load_sentence_model
 from billsieve.model.split import assign_splits, rows_of, save_splits
 from billsieve.model.text_vectors import HashedWords, TextModel
@@ -94,6 +95,13 @@ def validation_loss_curve(
     return model.loss_curve(on_all_cores(splits), "train", "val").withColumnRenamed("trees", "round")
 
 
+def cross_validate_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_model: TextModel | None = None
+) -> DataFrame:
+    """Score each of five folds of invoice files by a model trained on the others, and report how they differ."""
+    return cross_validate(_labelled_lines(spark, data_dir), output_folder(spark, out_dir), text_model)
+
+
 def score_ledger_lines(
     spark: SparkSession,
     data_dir: str,
@@ -101,11 +109,15 @@ def score_ledger_lines(
     *,
     model_dir: str | None = None,
     text_model: TextModel | None = None,
+    pass_mark: float = PASS_MARK,
 ) -> DataFrame:
-    """Write a saved model's prediction for every stored line; the ledger never affects the model."""
+    """Write a saved model's prediction for every stored line; the ledger never affects the model.
+
+    A line passes if its score exceeds ``pass_mark``; ``approval_threshold_sweep`` helps to choose one.
+    """
     out_dir = output_folder(spark, out_dir)
-    model = saved_model(spark, data_dir, out_dir, model_dir, text_model)
+    model = LossModel.load(spark, model_version(spark, data_dir, out_dir, model_dir, text_model), text_model)
     lines, invoices = read_ledger_tables(spark, data_dir, "lines", "invoices")
-    scored = model.score(billed_lines(lines, billed_invoices(invoices)))
+    scored = model.score(billed_lines(lines, billed_invoices(invoices)), pass_mark)
     predictions = scored.select("line_item_id", "invoice_id", "pred_prob", "pred_label")
     return write_table(predictions, out_dir, "line_predictions")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -26,13 +25,18 @@ def with_log_odds(trees: GBTClassificationModel, examples: DataFrame) -> DataFra
     return trees.transform(examples).withColumn("log_odds", vector_to_array("rawPrediction")[1] * _LOG_ODDS_PER_MARGIN)
 
 
+def _leaf_predictions(node: JavaObject) -> list[float]:
+    """The leaves below a node of Spark ML's tree API from left to right, as ``leafCol`` numbers them."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return [node.prediction()]
+    return _leaf_predictions(node.leftChild()) + _leaf_predictions(node.rightChild())
+
+
 def with_steps(trees: GBTClassificationModel, examples: DataFrame) -> DataFrame:
     """Add ``steps``, an array of what each tree adds to the log odds."""
-    # A tree's description lists its leaves in the order in which ``leafCol`` numbers them.
-    descriptions = re.split(r"(?m)^  Tree \d+", trees.toDebugString)[1:]
     leaf_values = [
-        [_LOG_ODDS_PER_MARGIN * weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for description, weight in zip(descriptions, trees.treeWeights, strict=True)
+        [_LOG_ODDS_PER_MARGIN * weight * value for value in _leaf_predictions(tree.rootNode())]
+        for tree, weight in zip(trees._java_obj.trees(), trees.treeWeights, strict=True)
     ]
     leaves = vector_to_array("leaves").cast("array<int>")
     steps = F.zip_with(number_array(leaf_values, "array<double>"), leaves, lambda values, leaf: values[leaf])

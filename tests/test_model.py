@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from billsieve.evaluation.jobs import evaluate_saved_model
@@ -195,6 +196,40 @@ def test_the_loss_curve_falls_and_is_null_for_an_empty_split(spark, tmp_path):
     assert 0 <= curve[-1].train_log_loss < curve[0].train_log_loss
 
 
+def test_each_round_of_the_loss_curve_uses_only_the_trees_so_far(spark, trained):
+    model = LossModel.load(spark, model_folder(trained.folder))
+    lines = model.features.add_to(read_as_stored(spark, trained.folder, "splits").where("split = 'val'"))
+    scored = lines.select("label_num", array_to_vector("features").alias("features"))
+    for number, tree in enumerate(model.trees.trees[:10]):
+        scored = tree.transform(scored, {tree.predictionCol: f"tree_{number}"})
+    labels, *margins = np.array(scored.drop("features").collect()).T
+    log_odds = 2 * np.cumsum(np.array(model.trees.treeWeights[:10])[:, None] * margins, axis=0)
+    expected = np.log1p(np.exp((1 - 2 * labels) * log_odds)).mean(axis=1)
+    assert read_report(spark, trained.folder, "training")["val_log_loss"][:10] == pytest.approx(expected)
+
+
+def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, sample_dir, out_dir):
+    result = jobs.cross_validate_classifier(spark, sample_dir, out_dir)
+    rows, lines = rows_of(result), read_table(spark, sample_dir, "training_lines")
+    folds = dict(sorted(grouped(rows, "fold").items()))
+    files = [len(grouped(fold, "file_name")) for fold in folds.values()]
+    assert list(folds) == [1, 2, 3, 4, 5] and max(files) - min(files) <= 1
+    assert sum(files) == len(grouped(rows, "file_name")) and len(grouped(rows, "line_item_id")) == lines.count()
+
+    dealt = lines.join(result.select("line_item_id", "fold", "label_num"), "line_item_id")
+    alone = LossModel.fit(dealt.where("fold != 2")).score(dealt.where("fold = 2").drop("label_num", "saving_loss"))
+    assert_same_rows(*(scored.select("line_item_id", "pred_prob") for scored in (result.where("fold = 2"), alone)))
+    areas = [by_hand.roc_area((row["label_num"], row["pred_prob"]) for row in fold) for fold in folds.values()]
+    reported = read_report(spark, out_dir, "cross_validation")["roc_auc"]
+    assert [*reported.pop("by_fold"), *reported.values()] == pytest.approx([*areas, np.mean(areas), np.std(areas)])
+
+
+def test_five_folds_need_five_files(spark, tmp_path):
+    write_rows(tmp_path, "training_lines", awkward.SCORED_LINES[:4])
+    with pytest.raises(ValueError, match="5 folds need as many invoice files"):
+        jobs.cross_validate_classifier(spark, str(tmp_path))
+
+
 def test_the_base_rate_is_beaten_when_losses_are_very_rare(spark):
     numbers = [f"double(id % 4) AS {name}" for name in NUMERIC_FEATURES]
     train = spark.range(8_000).selectExpr(
