@@ -4,40 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billsieve.exports.reading import read_loadable
 from billsieve.ledger import identity, integrity, merge, star
 from billsieve.ledger.store import read_ledger, read_ledger_tables, working_copy
 from billsieve.operators.joins import attach_salted
 from billsieve.session import output_folder
 from billsieve.sources.schemas import BANK_FIELDS, INVOICE_TOTALS
-from billsieve.sources.tables import read_table
-
-
-def _export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flat_lines")
 
 
 def star_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's vendors: one per name, numbered in order of appearance, with their first details."""
-    vendors = star.VENDOR.stored(star.VENDOR.numbered(_export(spark, data_dir)))
+    vendors = star.VENDOR.stored(star.VENDOR.numbered(read_loadable(spark, data_dir)))
     return vendors.select("vendor_id", "name", "address", "gstin")
 
 
 def star_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's customers: one per name and address, numbered in order of appearance."""
-    customers = star.CUSTOMER.stored(star.CUSTOMER.numbered(_export(spark, data_dir)))
+    customers = star.CUSTOMER.stored(star.CUSTOMER.numbered(read_loadable(spark, data_dir)))
     return customers.select("customer_id", "name", "address", "email", "phone", "website")
 
 
 def star_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's invoices: one per number, with the header, vendor and customer of its first line."""
     header = "invoice_id", "file_name", "invoice_number", "invoice_date", "due_date", "vendor_id", "customer_id"
-    invoices = star.build_invoices(_export(spark, data_dir))
+    invoices = star.build_invoices(read_loadable(spark, data_dir))
     return invoices.select(*header, *INVOICE_TOTALS, *BANK_FIELDS, "notes", "terms")
 
 
 def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the export as a whole ledger; return its lines with their invoice's file, vendor and customer."""
-    ledger = star.load_ledger(_export(spark, data_dir), output_folder(spark, out_dir))
+    ledger = star.load_ledger(read_loadable(spark, data_dir), output_folder(spark, out_dir))
     invoices = ledger.invoices.select("invoice_id", "file_name", "vendor_id", "customer_id")
     lines = attach_salted(ledger.lines, "line_item_id", (invoices, ["invoice_id"]))
     return lines.select("line_item_id", *invoices.columns, *star.LINE_FIELDS)
@@ -46,7 +42,7 @@ def load_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_lines_into_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the export into the ledger in ``out_dir``, which starts as a working copy of the input ledger."""
     out_dir = output_folder(spark, out_dir)
-    return merge.merge_lines(_export(spark, data_dir), working_copy(spark, data_dir, out_dir), out_dir)
+    return merge.merge_lines(read_loadable(spark, data_dir), working_copy(spark, data_dir, out_dir), out_dir)
 
 
 def repair_ledger_reloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,7 +57,7 @@ def ledger_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vendor names of the export and the ledger that differ only by misread characters."""
-    return identity.spelling_groups(_export(spark, data_dir), *read_ledger_tables(spark, data_dir, "vendors"))
+    return identity.spelling_groups(read_loadable(spark, data_dir), *read_ledger_tables(spark, data_dir, "vendors"))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

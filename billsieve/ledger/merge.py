@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billsieve.exports.cleaning import clean_lines
-from billsieve.ledger.star import CUSTOMER, ENTITIES, INVOICE, LINE_FIELDS, VENDOR, Entity, link_invoices
+from billsieve.ledger.star import CUSTOMER, ENTITIES, ENTITY_TABLES, INVOICE, LINE_FIELDS, VENDOR, link_invoices
 from billsieve.ledger.store import Ledger
-from billsieve.operators.joins import attach, attach_salted
+from billsieve.operators.joins import attach, attach_salted, prefilter
 from billsieve.operators.ordering import number_rows
 from billsieve.session import side_by_side
 from billsieve.sources.files import report
@@ -18,39 +18,32 @@ from billsieve.sources.table_set import TableSet
 from billsieve.sources.tables import write_table
 
 
-def next_id(stored: DataFrame, id_column: str) -> int:
-    """The id after the highest stored one; 1 for an empty table."""
-    return (stored.agg(F.max(id_column)).first()[0] or 0) + 1
+def identify(store: TableSet, name: str, lines: DataFrame, *of_stored: Column) -> DataFrame:
+    """The entities of ``lines`` that belong in the table ``name``, with their ids and ``is_new``.
 
-
-def assign_ids(entity: Entity, lines: DataFrame, known: DataFrame, first_id: int) -> DataFrame:
-    """The entities of ``lines`` with their ids and ``is_new``, given the ``stored_id`` of each ``known`` key.
-
-    New keys count from ``first_id`` in order of first appearance: they are sorted in front, so one
-    numbering serves all rows.
+    A stored key has its lowest id, and the aggregates ``of_stored`` over its rows. New keys continue the ids in order
+    of first appearance: they are sorted in front, so one numbering serves all rows.
     """
+    entity = ENTITY_TABLES[name]
+    stored = entity.with_line_key(store.read(name))
+    if store.folders[name]:
+        stored = prefilter(clean_lines(lines.select(*entity.key)))(stored)
+    known = stored.groupBy(*entity.key).agg(F.min(entity.id).alias("stored_id"), *of_stored)
     seen = attach(entity.first_seen(lines), known, entity.key).withColumn("is_new", F.isnull("stored_id"))
-    numbered = entity.with_clean_details(number_rows(seen, [F.desc("is_new"), "row_no"], entity.id, first_id))
-    return numbered.withColumn(entity.id, F.coalesce("stored_id", entity.id)).drop("stored_id")
-
-
-def _merged(entity: Entity, lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """A key that was stored several times keeps its lowest id."""
-    known = entity.with_line_key(stored).groupBy(*entity.key).agg(F.min(entity.id).alias("stored_id"))
-    return assign_ids(entity, lines, known, next_id(stored, entity.id))
+    numbered = number_rows(seen, [F.desc("is_new"), "row_no"], entity.id, store.next_id(name))
+    identified = numbered.withColumn(entity.id, F.coalesce("stored_id", entity.id)).drop("stored_id")
+    return entity.with_clean_details(identified)
 
 
-def merge_lines(lines: DataFrame, store: TableSet, out_dir: str) -> DataFrame:
+def merge_lines(lines: DataFrame, store: TableSet, out_dir: str, *kept: str) -> DataFrame:
     """Add the unseen vendors, customers and invoices of ``lines`` to ``store``, in one commit.
 
     Lines of an invoice that the ledger already holds are 'skipped', so merging the same export twice adds
-    nothing. They are kept in ``skipped_lines``. Returns each row's ``action`` and ids.
+    nothing. They are kept in ``skipped_lines``. Returns each row's ``action``, ids and ``kept`` line fields.
     """
-    spark, ledger = lines.sparkSession, Ledger.stored_in(store)
+    spark = lines.sparkSession
     vendors, customers, invoices, first_line_id = side_by_side(
-        spark,
-        *[partial(_merged, entity, lines, stored) for entity, stored in zip(ENTITIES, ledger)],
-        partial(next_id, ledger.lines, "line_item_id"),
+        spark, *[partial(identify, store, name, lines) for name in ENTITY_TABLES], partial(store.next_id, "lines")
     )
     invoice_ids = invoices.select(*INVOICE.key, INVOICE.id, "is_new"), INVOICE.key
 
@@ -79,4 +72,5 @@ def merge_lines(lines: DataFrame, store: TableSet, out_dir: str) -> DataFrame:
         F.when(F.col("is_new"), "inserted").otherwise("skipped").alias("action"),
         *[entity.id for entity in ENTITIES],
         F.when(F.col("is_new"), F.col("line_item_id")).alias("line_item_id"),
+        *kept,
     )

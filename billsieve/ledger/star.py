@@ -34,9 +34,14 @@ class Entity:
     details: tuple[str, ...]
     prefix: str
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The key and the details."""
+        return *self.key, *self.details
+
     def first_seen(self, lines: DataFrame) -> DataFrame:
         """One row per cleaned key, null being a key too, with the ``row_no`` and details of its first line."""
-        keyed = clean_lines(lines.selectExpr("row_no", *self.key, *self.details), only=self.key)
+        keyed = clean_lines(lines.selectExpr("row_no", *self.columns), only=self.key)
         return first_rows(keyed, self.key, "row_no")
 
     def with_clean_details(self, first_seen: DataFrame) -> DataFrame:
@@ -53,7 +58,7 @@ class Entity:
 
     def stored(self, numbered: DataFrame) -> DataFrame:
         """The rows under the ledger's column names, which drop the flat table's prefix."""
-        prefixed = [name for name in (*self.key, *self.details) if name.startswith(self.prefix)]
+        prefixed = [name for name in self.columns if name.startswith(self.prefix)]
         return numbered.withColumnsRenamed({name: name.removeprefix(self.prefix) for name in prefixed})
 
     def with_line_key(self, stored: DataFrame) -> DataFrame:
@@ -76,6 +81,7 @@ INVOICE = Entity(
     prefix="totals_",
 )
 ENTITIES = (VENDOR, CUSTOMER, INVOICE)
+ENTITY_TABLES = dict(zip(Ledger._fields, ENTITIES))
 
 
 def link_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame) -> DataFrame:

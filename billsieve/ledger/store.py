@@ -11,6 +11,7 @@ from billsieve.sources.table_set import Tables, TableSet
 from billsieve.sources.tables import read_table, table_path
 
 LEDGER_SCHEMAS = {name: SCHEMAS[f"ledger_{name}"] for name in ("vendors", "customers", "invoices", "lines")}
+LEDGER_SORTING = {"vendors": "name", "customers": "name", "invoices": "invoice_number"}
 
 
 class Ledger(NamedTuple):

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billsieve.evaluation.publishing import AUDITED_PREDICTIONS_SCHEMA, read_published_predictions
 from billsieve.functions.money import or_zero
 from billsieve.ledger.star import describe_invoices
 from billsieve.ledger.store import read_ledger_tables
+from billsieve.lookup.answers import InvoiceIndex, save_answers
 from billsieve.model.text_vectors import TextModel
 from billsieve.operators.inference import ModelLoader
+from billsieve.operators.joins import attach_salted
 from billsieve.plans import stages
 from billsieve.plans.resume import run_in_order
-from billsieve.session import output_folder
+from billsieve.session import checkpoint, output_folder
 from billsieve.sources.files import report
-from billsieve.sources.folders import input_path
+from billsieve.sources.folders import input_path, read_invoice_files
 from billsieve.sources.schemas import INVOICE_TOTALS
 from billsieve.sources.tables import read_as_stored, read_table
 
@@ -42,6 +45,16 @@ def run_database_stage(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def merge_documents_into_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, ledger_dir: str | None = None
+) -> DataFrame:
+    """Flatten and clean the documents and add what is new to a ledger; return what became of every file.
+
+    The ledger is kept in ``out_dir``. It starts as a working copy of that in ``ledger_dir``, by default ``data_dir``.
+    """
+    return stages.merge_stage(spark, data_dir, output_folder(spark, out_dir), ledger_dir or data_dir)
+
+
 def run_model_stage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, text_model: TextModel | None = None
 ) -> DataFrame:
@@ -53,6 +66,27 @@ def run_model_stage(
     return read_as_stored(spark, out_dir, "splits").select(*audited).join(predictions, "line_item_id", "left")
 
 
+def run_documents_to_answers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, target: str | None = None
+) -> DataFrame:
+    """Load the documents, audit, train, publish the predictions to ``target``, and answer the requests from that file.
+
+    Returns each request with the audited prediction that answers it. A stage that fails ends the run.
+    """
+    out_dir = output_folder(spark, out_dir)
+    target = target or f"{out_dir}/reports"
+    stages.database_stage(spark, data_dir, out_dir)
+    stages.model_stage(spark, out_dir, out_dir, target=target)
+    published = checkpoint(read_published_predictions(spark, target, AUDITED_PREDICTIONS_SCHEMA))
+    requests = read_table(spark, data_dir, "lookup_requests").select("request_id", "requested_name")
+    answers = save_answers(requests, InvoiceIndex.of(read_invoice_files(spark, data_dir), published), out_dir)
+
+    audit = "total_amount", "corrected_total_amount", "saving_loss", "invoice_label", "label", "pred_prob"
+    matches = published.selectExpr("file_name AS matched_file", "line_item_id", *audit)
+    answered = attach_salted(answers, "request_id", (matches, ["line_item_id"]))
+    return answered.select("request_id", "file_name", "status", *matches.columns, "predicted_label", "actual_label")
+
+
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from recorded replies to evaluation reports; return each invoice with its audit and mean score.
 

@@ -9,19 +9,23 @@ from billsieve.audit.totals import save_training_table
 from billsieve.documents.flatten import save_flat_lines
 from billsieve.evaluation.publishing import evaluate
 from billsieve.exports.cleaning import save_clean_lines
-from billsieve.ledger.star import load_ledger
-from billsieve.ledger.store import Ledger, read_ledger_tables
+from billsieve.functions.money import or_zero
+from billsieve.functions.names import is_json_name
+from billsieve.ledger.merge import merge_lines
+from billsieve.ledger.star import ENTITIES, load_ledger
+from billsieve.ledger.store import Ledger, read_ledger_tables, working_copy
 from billsieve.model.classifier import train_and_save
 from billsieve.model.text_vectors import TextModel
 from billsieve.operators.inference import ModelLoader
+from billsieve.operators.joins import attach_salted
 from billsieve.operators.parallelism import on_all_cores
 from billsieve.replies.conform import save_documents
 from billsieve.replies.prompting import save_replies
 from billsieve.scans.ocr import recognise_files, save_raw_texts
 from billsieve.scans.sampling import publish_sample_to_store, save_sample_to_folders
-from billsieve.session import side_by_side
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.folders import read_invoice_files, read_raw_texts
-from billsieve.sources.tables import read_table
+from billsieve.sources.tables import read_as_stored, read_table
 
 
 def _sampled_files(images: DataFrame, out_dir: str, percent: int) -> DataFrame:
@@ -63,14 +67,53 @@ def extraction_stage(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return save_documents(on_all_cores(read_raw_texts(spark, data_dir)), out_dir)
 
 
+def _lines_of(deliveries: DataFrame, out_dir: str) -> DataFrame:
+    """Write the flat and the cleaned table; return the cleaned lines in order of file and position."""
+    cleaned = save_clean_lines(save_flat_lines(deliveries, out_dir), out_dir)
+    return cleaned.withColumn("row_no", F.struct("file_name", "position"))
+
+
 def database_stage(spark: SparkSession, data_dir: str, out_dir: str) -> Ledger:
-    """From ``invoice_files`` to the stored ledger: flatten, clean, and load in order of file and position."""
-    cleaned = save_clean_lines(save_flat_lines(read_invoice_files(spark, data_dir), out_dir), out_dir)
-    return load_ledger(cleaned.withColumn("row_no", F.struct("file_name", "position")), out_dir)
+    """From ``invoice_files`` to the stored ledger: flatten, clean and load."""
+    return load_ledger(_lines_of(read_invoice_files(spark, data_dir), out_dir), out_dir)
+
 
+def merge_stage(spark: SparkSession, data_dir: str, out_dir: str, ledger_dir: str) -> DataFrame:
+    """Add ``invoice_files`` to the ledger in ``out_dir``, which starts from that in ``ledger_dir``.
 
-def model_stage(spark: SparkSession, data_dir: str, out_dir: str, text_model: TextModel | None = None) -> DataFrame:
+    Returns what became of every file, with the ids and lines of those that reached the ledger.
+    """
+    deliveries, store = read_invoice_files(spark, data_dir), working_copy(spark, ledger_dir, out_dir)
+    lines = _lines_of(deliveries, out_dir)
+    ids = [entity.id for entity in ENTITIES]
+    outcomes = (
+        merge_lines(lines, store, out_dir, "amount")
+        .groupBy(F.col("row_no.file_name").alias("file_name"), "action", *ids)
+        .agg(
+            F.count("line_item_id").alias("lines_added"),
+            F.sum(F.when(F.isnotnull("line_item_id"), F.col("amount"))).alias("amount_sum"),
+            F.min("line_item_id").alias("first_line_item_id"),
+        )
+    )
+    totals = store.read("invoices").selectExpr("invoice_id", "total_amount AS stored_total")
+    outcomes = attach_salted(checkpoint(outcomes), "file_name", (totals, ["invoice_id"]))
+    unreadable = read_as_stored(spark, out_dir, "unreadable_files").selectExpr("file_name", "'unreadable' AS fault")
+    without_lines = F.when(is_json_name("file_name"), F.coalesce("fault", F.lit("no_lines"))).otherwise("ignored")
+    names = deliveries.select("file_name").distinct()
+    return names.join(unreadable, "file_name", "left").join(outcomes, "file_name", "left").select(
+        "file_name",
+        F.coalesce("action", without_lines).alias("action"),
+        *ids,
+        "stored_total",
+        *[or_zero(name).alias(name) for name in ("lines_added", "amount_sum")],
+        "first_line_item_id",
+    )
+
+
+def model_stage(
+    spark: SparkSession, data_dir: str, out_dir: str, text_model: TextModel | None = None, target: str | None = None
+) -> DataFrame:
     """From a ledger to a saved model and its reports: audit, split, train, evaluate. Returns the headline figures."""
     training = save_training_table(*read_ledger_tables(spark, data_dir, "lines", "invoices"), out_dir)
     train_and_save(training, out_dir, text_model)
-    return evaluate(spark, trained_dir=out_dir, out_dir=out_dir, text_model=text_model)
+    return evaluate(spark, trained_dir=out_dir, out_dir=out_dir, target=target, text_model=text_model)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,30 @@ from billsieve.sources.tables import as_declared, counted
 
 Tables = dict[str, DataFrame]
 
+FOLDERS_PER_TIER = 16
+
+# Parquet skips whole pages, so a key that is looked up costs this many rows per file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_024}
+
 
 class TableSet:
     """Tables whose contents are the Parquet folders named by the newest file in ``<root>/_commits``.
 
     A change writes new folders and then one commit file. A run that stops before that file exists
     has changed nothing, and no stored file is ever rewritten or removed. One writer at a time.
+
+    Whenever a table has gained ``FOLDERS_PER_TIER`` folders of one tier they are merged into one of the next, so a
+    commit file grows only with the logarithm of the commits. ``sorted_by`` names, per table, the column that its files
+    are sorted by, which lets a reader of a few keys skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str]):
-        self.spark, self.root, self.schemas = spark, root.rstrip("/"), schemas
+    def __init__(
+        self, spark: SparkSession, root: str, schemas: dict[str, str], sorted_by: dict[str, str] | None = None
+    ):
+        self.spark, self.root, self.schemas, self._sorted_by = spark, root.rstrip("/"), schemas, sorted_by or {}
         newest = files.last_match(spark, f"{self.root}/_commits/*.json")
-        nothing = {"version": 0, "batch_id": -1, "folders": {name: [] for name in schemas}}
-        self._state = files.read_json(spark, newest) if newest else nothing
+        empty = {"folders": {name: [] for name in schemas}, "highest": dict.fromkeys(schemas)}
+        self._state = files.read_json(spark, newest) if newest else {"version": 0, "batch_id": -1, **empty}
 
     @property
     def is_new(self) -> bool:
@@ -41,45 +53,68 @@ class TableSet:
     @property
     def folders(self) -> dict[str, list[str]]:
         """The Parquet paths that make up each table."""
-        return {
-            name: [path if ":" in path else f"{self.root}/{path}" for path in paths]
-            for name, paths in self._state["folders"].items()
-        }
+        return {name: list(map(self._absolute, paths)) for name, paths in self._state["folders"].items()}
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table; none before its first write."""
-        schema, folders = self.schemas[name], self.folders[name]
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        blank = self.spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row"))
-        return blank.select("row.*").where(F.lit(False))
+        return self._read(name, self._state["folders"][name])
+
+    def next_id(self, name: str) -> int:
+        """The id after the highest in a table's first column; 1 if it is empty. Only adopted files must be read."""
+        known, rows = self._state.get("highest", {}), self.read(name)
+        return ((known[name] if name in known else rows.agg(F.max(rows.columns[0])).first()[0]) or 0) + 1
 
     def start_from(self, folders: dict[str, list[str]]) -> None:
         """Begin as a working copy of existing tables, by naming their files instead of copying them."""
         absolute = {name: [files.qualified(self.spark, path) for path in folders[name]] for name in self.schemas}
-        self._record(absolute, self.batch_id)
+        self._record({"folders": absolute, "highest": {}}, self.batch_id)
 
     def commit(
         self, append: Tables | None = None, replace: Tables | None = None, batch_id: int | None = None
     ) -> dict[str, int]:
         """Add rows to some tables and replace others, as one change. Returns the rows written per table."""
-        changed, load = (append or {}) | (replace or {}), uuid.uuid4().hex
-        writes = [partial(self._write, name, rows, f"{self.root}/{name}/{load}") for name, rows in changed.items()]
-        written = dict(zip(changed, side_by_side(self.spark, *writes)))
-
-        # The set's own folders are recorded relative to its root, so that it can be moved or copied.
+        changed = (append or {}) | (replace or {})
+        written = dict(zip(changed, side_by_side(self.spark, *[partial(self._write, *one) for one in changed.items()])))
         folders = self._state["folders"] | {name: [] for name in replace or {}}
-        folders |= {name: [*folders[name], f"{name}/{load}"] for name, rows in written.items() if rows}
-        self._record(folders, self.batch_id if batch_id is None else batch_id)
-        return written
-
-    def _write(self, name: str, rows: DataFrame, path: str) -> int:
-        declared, seen = counted(as_declared(rows, self.schemas[name]))
-        declared.write.parquet(path)
-        return seen.get["rows"]
+        highest = self._state.get("highest", {}) | dict.fromkeys(replace or {})
+        for name, (folder, figures) in written.items():
+            if figures["rows"]:
+                folders[name] = self._merge_tiers(name, [*folders[name], folder])
+            if name in highest:
+                highest[name] = max({highest[name], figures.get("highest")} - {None}, default=None)
+        self._record({"folders": folders, "highest": highest}, self.batch_id if batch_id is None else batch_id)
+        return {name: figures["rows"] for name, (_, figures) in written.items()}
+
+    def _absolute(self, folder: str) -> str:
+        """The set's own folders are recorded relative to its root, so that it can be moved or copied."""
+        return folder if ":" in folder else f"{self.root}/{folder}"
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(self.schemas[name]).parquet(*map(self._absolute, folders))
+        blank = self.spark.range(1).select(F.lit(None).cast(f"struct<{self.schemas[name]}>").alias("row"))
+        return blank.select("row.*").where(F.lit(False))
 
-    def _record(self, folders: dict[str, list[str]], batch_id: int) -> None:
-        state = {"version": self._state["version"] + 1, "batch_id": batch_id, "folders": folders}
+    def _write(self, name: str, rows: DataFrame, tier: int = 0) -> tuple[str, dict]:
+        rows, folder = as_declared(rows, self.schemas[name]), f"{name}/tier{tier}-{uuid.uuid4().hex}"
+        if name in self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by[name])
+        first, kind = rows.dtypes[0]
+        rows, seen = counted(rows, **({"highest": F.max(first)} if kind == "bigint" else {}))
+        rows.write.options(**(_SMALL_PAGES if name in self._sorted_by else {})).parquet(self._absolute(folder))
+        return folder, seen.get
+
+    def _merge_tiers(self, name: str, folders: list[str]) -> list[str]:
+        for tier in count():
+            peers = [folder for folder in folders if folder.startswith(f"{name}/tier{tier}-")]
+            if len(peers) < FOLDERS_PER_TIER:
+                return folders
+            rows, key = self._read(name, peers), self._sorted_by.get(name)
+            merged, _ = self._write(name, rows.repartitionByRange(key) if key else rows.hint("rebalance"), tier + 1)
+            folders = [*(folder for folder in folders if folder not in peers), merged]
+
+    def _record(self, contents: dict, batch_id: int) -> None:
+        state = {"version": self._state["version"] + 1, "batch_id": batch_id, **contents}
         draft = f"{self.root}/_commits/{uuid.uuid4().hex}.draft"
         files.write_json(self.spark, draft, state)
         files.rename_to_new(self.spark, draft, f"{self.root}/_commits/{state['version']:012d}.json")

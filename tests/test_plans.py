@@ -1,5 +1,6 @@
 """Whole stages, their restart, and the command line. The OCR engine and model are made up for the tests."""
 
+import csv
 import json
 from collections import Counter
 from pathlib import Path
@@ -67,6 +68,28 @@ def test_the_model_stage_scores_only_the_test_split(spark, sample_dir):
         assert (row["pred_prob"] is not None) == (row["pred_label"] is not None) == (row["split"] == "test")
 
 
+def test_requests_are_answered_from_the_published_predictions(spark, sample_dir, out_dir):
+    result = {row["request_id"]: row for row in rows_of(jobs.run_documents_to_answers(spark, sample_dir, out_dir))}
+    published = []
+    for path in written(f"{out_dir}/reports", "predictions.csv").glob("part-*"):
+        with path.open(newline="", encoding="utf-8") as file:
+            numbers = ("line_item_id", "label_num", "pred_num")
+            published += [row | {name: int(row[name]) for name in numbers} for row in csv.DictReader(file)]
+    assert len(published[0]) == 20 and len(published) == read_report(spark, out_dir, "splits")["rows"]["test"]
+
+    audited = {row["line_item_id"]: row for row in read_rows(out_dir, "training_lines")}
+    scores = {row["line_item_id"]: float(row["pred_prob"]) for row in published}
+    requests, deliveries = (read_rows(sample_dir, name) for name in ("lookup_requests", "invoice_files"))
+    answers = list(by_hand.lookup_answers(requests, deliveries, published))
+    assert len(answers) == len(result) and "ok" in grouped(answers, "status")
+    for answer in answers:
+        row = result[answer["request_id"]]
+        assert all(row[name] == answer[name] for name in ("file_name", "status", "actual_label", "predicted_label"))
+        line = audited[row["line_item_id"]] if answer["status"] == "ok" else {}
+        assert (row["matched_file"], row["pred_prob"]) == (line.get("file_name"), scores.get(row["line_item_id"]))
+        assert all(row[name] == line.get(name) for name in ("corrected_total_amount", "saving_loss", "invoice_label"))
+
+
 def test_all_stages_repeat_and_a_restart_skips_them(spark, sample_dir, tmp_path):
     out_dir = str(tmp_path / "first")
     result = rows_of(jobs.run_all_stages(spark, sample_dir, out_dir))
