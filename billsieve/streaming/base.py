@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from billsieve.functions.money import whole_sum
 from billsieve.sources.table_set import Tables, TableSet
+from billsieve.streaming.inputs import stream_input
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +31,10 @@ class TableStream(ABC):
     """
 
     schemas: ClassVar[dict[str, str]]
+    sorted_by: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tables = TableSet(spark, folder, self.schemas)
+        self.tables = TableSet(spark, folder, self.schemas, self.sorted_by)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         """Do, once, the costly work on a batch that all tables share."""
@@ -60,8 +63,12 @@ class TableStream(ABC):
         self.start(arrivals, availableNow=True).awaitTermination()
         return self
 
+    def catch_up_with(self, data_dir: str, name: str) -> Self:
+        """:meth:`catch_up` with an input of a data folder, be it a table, a folder of documents or a job's output."""
+        return self.catch_up(stream_input(self.tables.spark, data_dir, name, f"{self.tables.root}/inbox"))
+
     def compact(self) -> None:
-        """Rewrite each table as one folder of its current rows. Call it now and then, between runs."""
+        """Rewrite each table as one folder of its current rows, which drops superseded ones. Call it between runs."""
         self.tables.commit(replace={name: self.current(name) for name in self.schemas})
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,10 +83,10 @@ class TableStream(ABC):
         distinct = rows.dropDuplicates(list(key))
         if not self.tables.folders[table]:
             return distinct
-        first, last = rows.agg(F.min("day"), F.max("day")).first()
-        return distinct.join(self.tables.read(table).where(F.col("day").between(first, last)), list(key), "left_anti")
+        (days,) = rows.agg(F.collect_set("day")).first()
+        return distinct.join(self.tables.read(table).where(F.col("day").isin(days)), list(key), "left_anti")
 
     def _added_up(self, table: str, key: Sequence[str], increments: DataFrame) -> DataFrame:
         """The summary ``table`` with the batch's ``increments`` added to its counts."""
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
+        sums = [whole_sum(name).alias(name) for name in increments.columns if name not in key]
         return self.tables.read(table).select(increments.columns).union(increments).groupBy(*key).agg(*sums)

@@ -7,39 +7,45 @@ from pyspark.sql import functions as F
 
 from billsieve.documents.flatten import TAXES, flat_lines, parse_documents, unreadable_documents
 from billsieve.functions.dates import utc_day
-from billsieve.functions.money import digits_amount, gap_cents, sum_of
+from billsieve.functions.money import digits_amount, loss_cents, sum_of, total_adds_up, whole_sum
 from billsieve.functions.names import is_json_name
 from billsieve.functions.strict_json import TEXT, record
-from billsieve.operators.joins import attach
+from billsieve.operators.joins import attach_salted
 from billsieve.session import checkpoint
 from billsieve.sources.schemas import INVOICE_TOTALS, SCHEMAS
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
 
-_VERSION = ("file_name", "modified_at")
+VERSION = ("file_name", "modified_at")
 _TOTALS = record(totals=record(**dict.fromkeys(INVOICE_TOTALS, TEXT) | {"taxes": TAXES}))
 
 
-class _VersionStream(TableStream):
+class VersionStream(TableStream):
     """Handles each version of a '.json' file once, and quarantines the unreadable ones."""
 
     schemas = {"versions": "file_name string, modified_at timestamp, day date", "quarantine": SCHEMAS["invoice_files"]}
+    sorted_by = {"versions": "day"}
 
     def _new_versions(self, batch: DataFrame) -> DataFrame:
         documents = batch.where(is_json_name("file_name")).withColumn("day", utc_day("modified_at"))
-        return self._unseen(documents, "versions", _VERSION)
+        return self._unseen(documents, "versions", VERSION)
+
+    def _of_latest_versions(self, rows: DataFrame) -> DataFrame:
+        latest = self.tables.read("versions").groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
+        salted = rows.withColumn("_spread", F.xxhash64("*"))
+        return attach_salted(salted, "_spread", (latest, VERSION), how="left_semi").drop("_spread")
 
     def additions(self, prepared: DataFrame) -> Tables:
         return {"versions": prepared, "quarantine": unreadable_documents(prepared)}
 
 
-class CurrentLines(_VersionStream):
+class CurrentLines(VersionStream):
     """Keeps ``lines`` at the line items of each file's latest version.
 
     A version that is unreadable or has no items still supersedes older ones, whenever those arrive.
     """
 
-    schemas = _VersionStream.schemas | {
+    schemas = VersionStream.schemas | {
         "lines": (
             "file_name string, position int, modified_at timestamp, invoice_number string, vendor_name string, "
             "description string, quantity double, unit_price double, amount double, totals_total_amount double"
@@ -54,16 +60,13 @@ class CurrentLines(_VersionStream):
 
     def current(self, name: str) -> DataFrame:
         rows = self.tables.read(name)
-        if name != "lines":
-            return rows
-        latest = self.tables.read("versions").groupBy("file_name").agg(F.max("modified_at").alias("modified_at"))
-        return attach(rows, latest, _VERSION, "left_semi")
+        return self._of_latest_versions(rows) if name == "lines" else rows
 
 
-class DailyLoss(_VersionStream):
+class DailyLoss(VersionStream):
     """Audits the total of every version and keeps ``daily`` figures by the UTC day it was written."""
 
-    schemas = _VersionStream.schemas | {
+    schemas = VersionStream.schemas | {
         "daily": "day date, documents bigint, wrong_documents bigint, loss_cents bigint"
     }
 
@@ -74,16 +77,14 @@ class DailyLoss(_VersionStream):
         amounts = {name: digits_amount(f"invoice.totals.{name}") for name in INVOICE_TOTALS if name != "taxes"}
         itemised = sum_of(F.transform("invoice.totals.taxes.itemised.value", digits_amount))
         taxes = F.coalesce(digits_amount("invoice.totals.taxes.single"), itemised)
-        gap = F.col("gap")
         increments = (
             prepared.where(F.isnotnull("invoice"))
             .withColumns(amounts | {"taxes": taxes})
-            .withColumn("gap", gap_cents())
             .groupBy("day")
             .agg(
                 F.count("*").alias("documents"),
-                F.count_if(gap != 0).alias("wrong_documents"),
-                F.sum(F.greatest(gap, F.lit(0))).alias("loss_cents"),
+                F.count_if(~total_adds_up()).alias("wrong_documents"),
+                whole_sum(loss_cents()).alias("loss_cents"),
             )
         )
         return {"daily": self._added_up("daily", ["day"], increments)}

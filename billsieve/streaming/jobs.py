@@ -1,21 +1,24 @@
-"""Jobs that read an input table as a stream, catch up with it and return the table that they keep.
+"""Jobs that read an input as a stream, catch up with it and return the table that they keep.
 
-Run again with the same ``out_dir``, a job takes only the files that arrived in the meantime. For a
-stream that keeps running, use ``start`` of the classes named here.
+The input may be a Parquet table, a folder of documents or another job's output. Run again with the same ``out_dir``,
+a job takes only what arrived in the meantime. For a stream that keeps running, use ``start`` of the classes named here.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billsieve.ledger.star import describe_invoices
 from billsieve.ledger.store import read_ledger_tables
 from billsieve.lookup.answers import read_index
-from billsieve.model.classifier import model_folder, saved_model
+from billsieve.model.classifier import PASS_MARK, LossModel, model_version
 from billsieve.model.text_vectors import TextModel
 from billsieve.session import output_folder
 from billsieve.sources import files
-from billsieve.sources.tables import stream_table
+from billsieve.sources.schemas import INVOICE_TOTALS
+from billsieve.sources.versions import current_version, new_version
+from billsieve.streaming.document_ledger import DocumentLedger
 from billsieve.streaming.documents import CurrentLines, DailyLoss
 from billsieve.streaming.ledger import DuplicateAlerts, StarLoad
 from billsieve.streaming.lookups import LookupAnswers
@@ -26,35 +29,45 @@ from billsieve.streaming.scoring import LineScoring
 def stream_invoice_file_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the line items of each document's latest version."""
     stream = CurrentLines(spark, f"{output_folder(spark, out_dir)}/current_lines")
-    return stream.catch_up(stream_table(spark, data_dir, "invoice_files")).current("lines")
+    return stream.catch_up_with(data_dir, "invoice_files").current("lines")
 
 
 def stream_daily_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily counts of arriving documents, their wrong totals and their loss."""
     stream = DailyLoss(spark, f"{output_folder(spark, out_dir)}/daily_loss")
-    return stream.catch_up(stream_table(spark, data_dir, "invoice_files")).current("daily")
+    return stream.catch_up_with(data_dir, "invoice_files").current("daily")
 
 
 def stream_reply_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn arriving replies into documents and keep daily counts per status."""
     stream = ReplyStatus(spark, f"{output_folder(spark, out_dir)}/reply_status")
-    return stream.catch_up(stream_table(spark, data_dir, "raw_texts")).current("daily")
+    return stream.catch_up_with(data_dir, "raw_texts").current("daily")
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load arriving export rows into a star schema; return each invoice with its parties and line count."""
     stream = StarLoad(spark, f"{output_folder(spark, out_dir)}/star_load")
-    ledger = stream.catch_up(stream_table(spark, data_dir, "flat_lines")).ledger()
+    ledger = stream.catch_up_with(data_dir, "flat_lines").ledger()
     keys = "invoice_number", "invoice_id", "vendor_id", "customer_id", "file_name"
     parties = "vendor_name", "customer_name", "customer_address"
     return describe_invoices(ledger).select(*keys, *parties, "total_amount", "line_count")
 
 
+def stream_documents_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a star schema current as documents arrive, come late or are rewritten; return its invoices."""
+    stream = DocumentLedger(spark, f"{output_folder(spark, out_dir)}/document_ledger")
+    ledger = stream.catch_up_with(data_dir, "invoice_files").ledger()
+    keys = "invoice_number", "invoice_id", "vendor_id", "customer_id", "file_name"
+    dates = [F.col(name).cast("date") for name in ("invoice_date", "due_date")]
+    parties = "vendor_name", "customer_name", "customer_address"
+    return describe_invoices(ledger).select(*keys, *dates, *parties, *INVOICE_TOTALS, "line_count", "amount_sum")
+
+
 def stream_duplicate_invoice_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep an alert on each arriving file whose invoice number is already taken."""
     (invoices,) = read_ledger_tables(spark, data_dir, "invoices")
     stream = DuplicateAlerts(spark, f"{output_folder(spark, out_dir)}/duplicate_alerts", invoices)
-    return stream.catch_up(stream_table(spark, data_dir, "flat_lines")).current("alerts").drop("revision")
+    return stream.catch_up_with(data_dir, "flat_lines").current("alerts").drop("revision")
 
 
 def stream_lookup_answers(
@@ -63,7 +76,7 @@ def stream_lookup_answers(
     """Answer arriving requests and keep hourly counts of the outcomes."""
     index = read_index(spark, data_dir, predictions_dir)
     stream = LookupAnswers(spark, f"{output_folder(spark, out_dir)}/lookup_answers", index)
-    return stream.catch_up(stream_table(spark, data_dir, "lookup_requests")).current("hourly")
+    return stream.catch_up_with(data_dir, "lookup_requests").current("hourly")
 
 
 def stream_line_scoring(
@@ -73,15 +86,20 @@ def stream_line_scoring(
     *,
     model_dir: str | None = None,
     text_model: TextModel | None = None,
+    pass_mark: float = PASS_MARK,
 ) -> DataFrame:
     """Score arriving ledger lines and keep a review flag per invoice.
 
-    Without ``model_dir`` the first run trains a model, and later runs keep using that one.
+    Without ``model_dir`` the first run trains a model. Later runs in the same ``out_dir`` keep the first run's model
+    version and ``pass_mark``, even if the model has been trained again since.
     """
     out_dir = output_folder(spark, out_dir)
-    folder = f"{out_dir}/line_scoring"
-    if model_dir is None and files.exists(spark, folder):
-        model_dir = model_folder(out_dir)
-    (invoices,) = read_ledger_tables(spark, data_dir, "invoices")
-    stream = LineScoring(spark, folder, saved_model(spark, data_dir, out_dir, model_dir, text_model), invoices)
-    return stream.catch_up(stream_table(spark, data_dir, "ledger_lines")).current("flags")
+    folder, settings = f"{out_dir}/line_scoring", f"{out_dir}/line_scoring/settings"
+    if current_version(spark, settings) is None:
+        chosen = {"model": model_version(spark, data_dir, out_dir, model_dir, text_model), "pass_mark": pass_mark}
+        with new_version(spark, settings) as version:
+            files.write_json(spark, f"{version}/scoring.json", chosen)
+    pinned = files.read_json(spark, f"{current_version(spark, settings)}/scoring.json")
+    model = LossModel.load(spark, pinned["model"], text_model)
+    stream = LineScoring(spark, folder, model, *read_ledger_tables(spark, data_dir, "invoices"), pinned["pass_mark"])
+    return stream.catch_up_with(data_dir, "ledger_lines").current("flags")

@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.exports.cleaning import clean_lines
-from billsieve.ledger.merge import assign_ids, next_id
-from billsieve.ledger.star import CUSTOMER, INVOICE, LINE_FIELDS, VENDOR, link_invoices
-from billsieve.ledger.store import LEDGER_SCHEMAS, Ledger
+from billsieve.ledger.merge import identify
+from billsieve.ledger.star import CUSTOMER, ENTITY_TABLES, INVOICE, LINE_FIELDS, VENDOR, link_invoices
+from billsieve.ledger.store import LEDGER_SCHEMAS, LEDGER_SORTING, Ledger
 from billsieve.operators.first_rows import first_rows, last_rows
 from billsieve.operators.joins import attach_salted, prefilter
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
 
-_ENTITIES = {"vendors": VENDOR, "customers": CUSTOMER, "invoices": INVOICE}
-
 
 class StarLoad(TableStream):
     """Loads rows into the four ledger tables. A key keeps the id that it was first given.
@@ -27,10 +25,12 @@ class StarLoad(TableStream):
     its ``row_no``.
     """
 
-    schemas = LEDGER_SCHEMAS | {name: f"{LEDGER_SCHEMAS[name]}, row_no bigint" for name in _ENTITIES}
+    schemas = LEDGER_SCHEMAS | {name: f"{LEDGER_SCHEMAS[name]}, row_no bigint" for name in ENTITY_TABLES}
+    sorted_by = LEDGER_SORTING
 
     def additions(self, prepared: DataFrame) -> Tables:
-        identified = [partial(self._identify, name, prepared) for name in _ENTITIES]
+        stored_row = F.min("row_no").alias("stored_row")
+        identified = [partial(identify, self.tables, name, prepared, stored_row) for name in ENTITY_TABLES]
         vendors, customers, invoices = side_by_side(prepared.sparkSession, *identified)
         items = clean_lines(prepared.selectExpr("row_no AS line_item_id", *INVOICE.key, *LINE_FIELDS))
         changed = F.col("is_new") | (F.col("row_no") < F.col("stored_row"))
@@ -43,22 +43,12 @@ class StarLoad(TableStream):
 
     def current(self, name: str) -> DataFrame:
         rows = self.tables.read(name)
-        return first_rows(rows, [_ENTITIES[name].id], "row_no") if name in _ENTITIES else rows
+        return first_rows(rows, [ENTITY_TABLES[name].id], "row_no") if name in ENTITY_TABLES else rows
 
     def ledger(self) -> Ledger:
         """The current rows of all four tables."""
         return Ledger(*map(self.current, Ledger._fields))
 
-    def _identify(self, name: str, lines: DataFrame) -> DataFrame:
-        entity, stored = _ENTITIES[name], self.tables.read(name)
-        mentioned = entity.with_line_key(stored)
-        if self.tables.folders[name]:
-            mentioned = prefilter(clean_lines(lines.select(*entity.key)))(mentioned)
-        known = mentioned.groupBy(*entity.key).agg(
-            F.min(entity.id).alias("stored_id"), F.min("row_no").alias("stored_row")
-        )
-        return assign_ids(entity, lines, known, next_id(stored, entity.id))
-
 
 class DuplicateAlerts(TableStream):
     """Keeps ``alerts`` on the files whose invoice number the ledger, or an earlier file, already has.
@@ -72,6 +62,7 @@ class DuplicateAlerts(TableStream):
         "sightings": "invoice_number string, file_name string, first_row bigint",
         "alerts": "invoice_number string, file_name string, source string, first_file string, revision bigint",
     }
+    sorted_by = dict.fromkeys(schemas, "invoice_number")
 
     def __init__(self, spark: SparkSession, folder: str, ledger_invoices: DataFrame):
         super().__init__(spark, folder)

@@ -24,6 +24,7 @@ class LookupAnswers(TableStream):
         ),
         "hourly": "hour timestamp, status string, requests bigint, flagged bigint",
     }
+    sorted_by = {"answers": "day"}
 
     def __init__(self, spark: SparkSession, folder: str, index: InvoiceIndex):
         super().__init__(spark, folder)

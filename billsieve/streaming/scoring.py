@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billsieve.audit.totals import billed_invoices, billed_lines
 from billsieve.model.classifier import LossModel
+from billsieve.operators.joins import prefilter
 from billsieve.session import checkpoint
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.base import TableStream
@@ -32,12 +33,13 @@ class LineScoring(TableStream):
         ),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, model: LossModel, invoices: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, model: LossModel, invoices: DataFrame, pass_mark: float):
         super().__init__(spark, folder)
-        self._model, self._invoices = model, billed_invoices(invoices)
+        self._model, self._invoices, self._pass_mark = model, billed_invoices(invoices), pass_mark
 
     def prepare(self, batch: DataFrame) -> DataFrame:
-        scored = self._model.score(billed_lines(batch, self._invoices))
+        invoices = prefilter(batch.select("invoice_id"))(self._invoices)
+        scored = self._model.score(billed_lines(batch, invoices), self._pass_mark)
         return checkpoint(scored.select("line_item_id", "invoice_id", "pred_prob", "pred_num", "pred_label"))
 
     def additions(self, prepared: DataFrame) -> Tables:

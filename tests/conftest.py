@@ -1,5 +1,6 @@
 """A local session and the data sets that jobs are tested on."""
 
+import json
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,29 +11,55 @@ from billsieve.model.jobs import train_loss_classifier
 from billsieve.session import build_session
 from billsieve.sources.schemas import SCHEMAS
 from tests import awkward, noise
-from tests.support import rows_of, write_rows
+from tests.support import rows_of, supplied_dir, write_rows
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    """The one session of a test run. Its event log keeps only plans and finished tasks."""
+    unused = ("JobStart", "JobEnd", "StageSubmitted", "StageCompleted", "TaskStart")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(f"SparkListener{event}" for event in unused),
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def events(spark):
+    """A function that returns the logged events which mention a text, since the test began or it was last called."""
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+
+    def read(text):
+        spark.range(1).collect()
+        listeners.waitUntilEmpty(60_000)
+        return [json.loads(line) for line in log if text in line and line.startswith('{"Event"') and line[-1] == "\n"]
+
+    listeners.waitUntilEmpty(60_000)
+    with next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")).open(errors="replace") as log:
+        log.seek(0, os.SEEK_END)
+        yield read
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at a scale that is quick to check."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """The supplied tables at a scale where the classifier has something to learn."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return supplied_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

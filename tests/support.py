@@ -1,6 +1,7 @@
 """Writing test tables and comparing results."""
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,13 @@ from pyspark.sql.types import StructType
 from billsieve.sources.schemas import SCHEMAS
 
 
+def supplied_dir(name):
+    """One of the supplied data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def write_rows(folder, name, rows, part=0):
     """Write dicts as one more file of an input table; absent columns are null."""
     table = Path(folder) / f"{name}.parquet"

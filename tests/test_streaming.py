@@ -1,19 +1,24 @@
 """Streams give the batch result whatever the arrival order and batch boundaries, also across stops."""
 
+import os
 import random
+import time
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from billsieve.exports.sql import CLEAN_LINES
-from billsieve.model.classifier import model_folder
+from billsieve.ledger.integrity import find_problems
+from billsieve.model.classifier import LossModel, model_folder
 from billsieve.model.jobs import score_ledger_lines
 from billsieve.operators.joins import prefilter
 from billsieve.sources.table_set import TableSet
 from billsieve.sources.tables import stream_table
 from billsieve.streaming import jobs
+from billsieve.streaming.document_ledger import DocumentLedger
 from billsieve.streaming.documents import CurrentLines, DailyLoss
 from billsieve.streaming.ledger import DuplicateAlerts, StarLoad
 from billsieve.streaming.lookups import LookupAnswers
@@ -31,7 +36,10 @@ def source(request):
 
 @pytest.fixture
 def deliver(spark, source, tmp_path, out_dir, settings):
-    """Feed a table to a job in three shuffled parts, with a restart after each and one without new input."""
+    """Feed a table to a job in three shuffled parts, with a restart after each and one without new input.
+
+    Each part is a month older than the one before, as in a backfill that keeps file times.
+    """
     settings({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     inbox = str(tmp_path / "inbox")
 
@@ -42,6 +50,7 @@ def deliver(spark, source, tmp_path, out_dir, settings):
         random.Random(5).shuffle(rows)
         for part in range(3):
             write_rows(inbox, table, rows[part::3], part)
+            os.utime(f"{inbox}/{table}.parquet/part-{part}.parquet", (0, time.time() - part * 30 * 86_400))
             results.append(rows_of(job(spark, inbox, out_dir)))
         commits = sorted(Path(out_dir).glob("*/_commits/*.json"))
         assert_same_rows(job(spark, inbox, out_dir), results[-1])
@@ -106,9 +115,9 @@ def test_a_batch_that_is_interrupted_counts_once(spark, awkward_dir, tmp_path, o
     arrivals = stream_table(spark, str(tmp_path), "invoice_files", files_per_batch=1)
     record = TableSet._record
 
-    def crash_in_second_batch(tables, folders, batch_id):
+    def crash_in_second_batch(tables, contents, batch_id):
         if committed or batch_id != 1:
-            record(tables, folders, batch_id)
+            record(tables, contents, batch_id)
         if batch_id == 1:
             raise OSError("machine lost")
 
@@ -169,6 +178,31 @@ def test_the_star_keeps_its_ids_and_takes_details_from_the_lowest_row(spark, sou
     assert_same_rows(results[-1], expected)
 
 
+def test_the_document_ledger_ends_as_a_fresh_load(spark, source, deliver, out_dir):
+    ids = ("invoice_id", "vendor_id", "customer_id")
+    results = deliver(jobs.stream_documents_to_ledger, "invoice_files")
+    expected = by_hand.stored_invoices(read_rows(source, "invoice_files"))
+    compared = [name for name in expected[0] if name not in ids]
+    assert_same_rows(*([{name: row[name] for name in compared} for row in rows] for rows in (results[-1], expected)))
+
+    history = [row for result in results for row in result]
+    for name, key in zip(ids, (["invoice_number"], ["vendor_name"], ["customer_name", "customer_address"])):
+        assert len(grouped(history, name)) == len(grouped(history, *key)) == len(grouped(history, name, *key))
+    assert rows_of(find_problems(DocumentLedger(spark, f"{out_dir}/document_ledger").ledger())) == []
+
+
+def test_a_small_batch_reads_little_of_what_is_stored(spark, tmp_path, out_dir, events):
+    keys = [f"md5(string(id)) AS {name}" for name in ("invoice_number", "vendor_name", "buyer_name")]
+    spark.range(240_000).selectExpr("id AS row_no", *keys).write.parquet(str(tmp_path / "flat_lines.parquet"))
+    stream = StarLoad(spark, out_dir).catch_up_with(str(tmp_path), "flat_lines")
+    events("")
+    write_rows(tmp_path, "flat_lines", [{"row_no": -1, "invoice_number": "7", "vendor_name": "8", "buyer_name": "9"}])
+    stream.catch_up_with(str(tmp_path), "flat_lines")
+    read = sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in events('"Input Metrics"'))
+    assert 0 < read < 3 * 240_000 / 5
+    assert stream.tables.next_id("invoices") == 240_002
+
+
 def test_alerts_end_as_if_all_rows_had_come_at_once(source, deliver):
     result = deliver(jobs.stream_duplicate_invoice_alerts, "flat_lines", "ledger_invoices")[-1]
     assert_same_rows(result, run_sql(DUPLICATE_INVOICE_ALERTS, source).to_pylist())
@@ -217,6 +251,17 @@ def test_streamed_scores_equal_scoring_all_lines_at_once(spark, source, deliver,
     assert_same_rows(result, expected)
 
 
+def test_a_model_that_is_trained_again_changes_no_score_of_a_stream(spark, trained, tmp_path, out_dir):
+    model, model_dir = LossModel.load(spark, model_folder(trained.folder)), str(tmp_path / "model")
+    write_rows(tmp_path, "ledger_invoices", [{"invoice_id": 1, "subtotal": 5.0, "total_amount": 5.0}])
+    for part in range(2):
+        replace(model, intercept=-3.0 * part).save(spark, model_dir)
+        write_rows(tmp_path, "ledger_lines", [{"line_item_id": part, "invoice_id": 1}], part)
+        flags = jobs.stream_line_scoring(spark, str(tmp_path), out_dir, model_dir=model_dir, pass_mark=1.0 - part)
+    first, second = stored(spark, f"{out_dir}/line_scoring", LineScoring, "predictions")
+    assert first["pred_prob"] == second["pred_prob"] and flags.first()["flagged_lines"] == 2
+
+
 def test_a_restart_keeps_the_model_of_the_first_run(spark, awkward_dir, out_dir):
     first = rows_of(jobs.stream_line_scoring(spark, awkward_dir, out_dir))
     model_files = {path: path.stat().st_mtime_ns for path in Path(model_folder(out_dir)).rglob("*")}
@@ -232,6 +277,7 @@ def test_a_restart_keeps_the_model_of_the_first_run(spark, awkward_dir, out_dir)
         jobs.stream_reply_status,
         jobs.stream_star_load,
         jobs.stream_lookup_answers,
+        jobs.stream_documents_to_ledger,
     ],
 )
 def test_an_empty_input_gives_an_empty_table(spark, empty_dir, job):
