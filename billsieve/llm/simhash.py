@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, searched through a table of distances to pivots.
 
-A fingerprint's row in the table holds its Hamming distance to each of 64 reference fingerprints. By the triangle
+A fingerprint's row in the table holds its Hamming distance to each of 64 fixed pivot fingerprints. By the triangle
 inequality two fingerprints differ in at least as many bits as their rows differ in any one column. So a pair is
 discarded by its largest column difference, and only survivors have their bits compared.
 
@@ -103,7 +103,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 2, max_cell: int =
     cells = filed.where(~is_crowded).drop("members").union(refiled).groupBy("cell")
     cells = cells.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).drop("cell")
     links = cells.mapInArrow(partial(_link_cells, max_distance), "node bigint, key bigint")
-    return group_by_shared_keys(stored(links.distinct())).withColumnRenamed("node", "fingerprint")
+    return group_by_shared_keys(stored(links)).withColumnRenamed("node", "fingerprint")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -68,7 +68,9 @@ def remove_repeated_spans(docs: DataFrame, length: SpanLength = SpanLength()) ->
     sentences; null and tied ids and other columns follow the rules of the package.
     """
     sentences = split_sentences(F.coalesce("text", F.lit(""))).cast("array<binary>")
-    spans = project(docs, **identity(), sentences=sentences).mapInArrow(partial(_hash_spans, length), _SPANS)
+    # Sorting makes a task that is run again form the same batches, and so send each span the same way.
+    texts = project(docs, "text", **identity()).sortWithinPartitions(*IDENTITY)
+    spans = project(texts, *IDENTITY, sentences=sentences).mapInArrow(partial(_hash_spans, length), _SPANS)
     # A span that is known to repeat needs no partner, so it travels with its document instead of its hash.
     spans = spans.withColumn("hash", F.when(F.col("repeats"), F.xxhash64(*IDENTITY)).otherwise(F.col("hash")))
     occurrence = F.rank().over(Window.partitionBy(*_HASH).orderBy(*IDENTITY, "first"))
