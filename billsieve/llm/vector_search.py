@@ -2,7 +2,7 @@
 
 Every vector is keyed by its nearest pivot and its distance to it. Sorted by that key, the vectors fall into annuli
 around the pivots, and each annulus into pages. The triangle inequality bounds the score that a query can reach in any
-of them. A query visits the annuli by falling bound, in rounds that widen, and leaves out every annulus and page whose
+of them. A query visits the annuli by falling bound, in passes that widen, and leaves out every annulus and page whose
 bound is below its k-th best score so far. The pivots decide how much is left out, never what is found.
 """
 
@@ -30,7 +30,7 @@ _FIRST_ANNULI = 2
 _WIDENING = 32
 _QUERIES_PER_BLOCK = 1_024
 _BOUNDS_AT_ONCE = 1 << 21
-_FITTING_ROUNDS = 5
+_FITTING_STEPS = 5
 # Bounds are doubles. This share of the squared lengths covers their rounding errors.
 _SLACK = 1e-6
 
@@ -149,7 +149,7 @@ def _fit_pivots(sample: np.ndarray, pivots: int) -> np.ndarray:
         return np.zeros((1, sample.shape[1]), np.int64)
     distinct = np.sort(np.unique(sample, axis=0, return_index=True)[1])
     centres = sample[distinct[:pivots]]
-    for _ in range(_FITTING_ROUNDS):
+    for _ in range(_FITTING_STEPS):
         nearest = _distances(sample, centres).argmin(axis=1)
         centres = np.stack([sample[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
     return centres.round().astype(np.int64)
@@ -187,21 +187,24 @@ def _paginate(dims: int, page_size: int, batches: Iterator[pa.RecordBatch]) -> I
 def _route(
     pivots: np.ndarray, annuli: dict[str, np.ndarray], turn: slice, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of the queries that must visit an annulus in this round: it is their ``turn``, and its bound allows it."""
+    """Blocks of the queries that must visit an annulus in this pass: it is their ``turn``, and its bound allows it."""
     pivot, near, far, norm = (annuli[name] for name in _RING)
-    step = max(min(_BOUNDS_AT_ONCE // len(pivot), _QUERIES_PER_BLOCK), 1)
+
+    def visits(queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        distance = _distances(queries, pivots)[:, pivot]
+        bounds = _bounds(queries, distance, near, far, norm)
+        in_turn = np.zeros(bounds.shape, bool)
+        np.put_along_axis(in_turn, np.lexsort((distance, -bounds))[:, turn], True, axis=1)
+        return in_turn & (bounds >= floors[:, None])
+
     for batch in batches:
-        for start in range(0, len(batch), step):
-            rows = batch.slice(start, step)
-            ids, floors = rows["query_id"].to_numpy(), rows["floor"].to_numpy()
-            queries = _matrix(rows["vector"], pivots.shape[1])
-            distance = _distances(queries, pivots)[:, pivot]
-            bounds = _bounds(queries, distance, near, far, norm)
-            due = np.zeros(bounds.shape, bool)
-            np.put_along_axis(due, np.lexsort((distance, -bounds))[:, turn], True, axis=1)
-            due &= bounds >= floors[:, None]
+        for start in range(0, len(batch), _QUERIES_PER_BLOCK):
+            rows = batch.slice(start, _QUERIES_PER_BLOCK)
+            queries, floors = _matrix(rows["vector"], pivots.shape[1]), rows["floor"].to_numpy()
+            portions = np.array_split(np.arange(len(rows)), len(rows) * len(pivot) // _BOUNDS_AT_ONCE + 1)
+            due = np.vstack([visits(queries[some], floors[some]) for some in portions])
+            parts = {"query_ids": rows["query_id"].to_numpy(), "queries": queries, "floors": floors}
             for annulus in np.flatnonzero(due.any(axis=0)):
-                parts = {"query_ids": ids, "queries": queries, "floors": floors}
                 block = {name: [_to_bytes(part[due[:, annulus]])] for name, part in parts.items()}
                 yield pa.record_batch({"annulus": annuli["annulus"][[annulus]], **block})
 
