@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers in a standard format are the seeds. The words around
 them are lexical patterns, such as ``call me _``. Patterns and the identifiers that they surround form a graph, which
-is scored in rounds: a pattern earns confidence from the share of its identifiers that are known to be of one kind,
+is scored in turns: a pattern earns confidence from the share of its identifiers that are known to be of one kind,
 and a trusted pattern hands its confidence to the rest. That finds, say, phone numbers without a country code.
 
 Only Spark's built-in functions are used. Identifiers are stored as hashes.
@@ -45,7 +45,7 @@ _SPANS = "array<struct<start: bigint, end: bigint, kind: string, learned: boolea
 
 
 def find_pii(
-    docs: DataFrame, seeds: DataFrame | None = None, rounds: int = 3, min_confidence: float = 0.7
+    docs: DataFrame, seeds: DataFrame | None = None, iterations: int = 3, min_confidence: float = 0.7
 ) -> DataFrame:
     """Add ``pii``, the ``(start, end, kind, learned)`` spans of each text, by start and then in the order of KINDS.
 
@@ -62,7 +62,7 @@ def find_pii(
     known = project(candidates.where(F.col("overlaps").isNotNull()), "instance", kind=F.col("overlaps"))
     if seeds is not None:
         known = known.unionByName(project(seeds.dropna(subset=["kind", "value"]), "kind", instance=_instance("value")))
-    known = _bootstrap(_graph(candidates, min_confidence), known, rounds, min_confidence)
+    known = _bootstrap(_graph(candidates, min_confidence), known, iterations, min_confidence)
 
     unexplained = candidates.where(F.col("overlaps").isNull()).select(*IDENTITY, "start", "end", "instance")
     learned = attach_salted(unexplained, "doc", (known.select("instance", "kind"), ["instance"]), how="inner")
@@ -171,10 +171,10 @@ def _most_confident(claims: DataFrame) -> DataFrame:
     return claims.groupBy("instance").agg(best).select("instance", "best.kind", "best.confidence")
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
-    """Every ``(instance, kind, confidence)`` that is known once a round finds no more, or after ``rounds``."""
+def _bootstrap(edges: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float) -> DataFrame:
+    """Every ``(instance, kind, confidence)`` that is known once a pass finds no more, or after ``iterations``."""
     known, count = stored_with_count(_most_confident(seeds.withColumn("confidence", F.lit(1).cast(_CONFIDENCE))))
-    for _ in range(rounds):
+    for _ in range(iterations):
         hits = attach_salted(edges, "pattern", (known, ["instance"]), how="inner")
         confidence = (F.sum("confidence") / (F.col("reach") + _DOUBT)).cast(_CONFIDENCE)
         scored = hits.groupBy("pattern", "reach", "kind").agg(confidence.alias("confidence")).drop("reach")
