@@ -17,7 +17,7 @@ from billsieve.model.split import rows_of, save_splits
 from billsieve.model.text_vectors import TextModel
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import qualified, read_json, report, write_json
-from billsieve.sources.tables import counted, read_table
+from billsieve.sources.tables import read_table
 from billsieve.sources.versions import new_version, resolve
 
 # Many shallow trees, each grown on half the rows and choosing among half the features. Fine bins
@@ -57,11 +57,10 @@ class LossModel:
         Row sampling depends on each row's place, so the rows are laid out by id first. The trees then
         depend neither on how the input was stored nor on the cluster, and a rerun task draws the same rows.
         """
-        tallied, seen = counted(train)
-        features, rows = Features.fit(tallied, text_model), seen.get["rows"]
-        if rows == 0:
+        features = Features.fit(train, text_model)
+        if features.scaler.rows == 0:
             raise ValueError("There are no train rows: training needs lines from at least two invoice files")
-        tasks = _training_tasks(rows)
+        tasks = _training_tasks(features.scaler.rows)
 
         def lay_out(lines: DataFrame) -> DataFrame:
             return lines.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id")

@@ -32,16 +32,18 @@ def feature_statistics(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scaler:
-    """The fitted mean and scale of each feature; both are ``None`` if there were no rows to fit on."""
+    """The mean and scale of each feature, fitted on so many ``rows``; both are ``None`` if there were none."""
 
     means: dict[str, float | None]
     scales: dict[str, float | None]
+    rows: int = 0
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame) -> Scaler:
         """Take the seven rows of :func:`feature_statistics`."""
         rows = statistics.collect()
-        return cls({row["feature"]: row["mean"] for row in rows}, {row["feature"]: row["scale"] for row in rows})
+        means, scales = ({row["feature"]: row[figure] for row in rows} for figure in ("mean", "scale"))
+        return cls(means, scales, max(row["row_count"] for row in rows))
 
     @classmethod
     def fit(cls, lines: DataFrame) -> Scaler:
