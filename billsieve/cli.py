@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from billsieve.session import build_session
 
@@ -30,8 +31,12 @@ _OBJECT_OPTIONS = ("ocr_engine", "language_model", "text_model")
 
 
 def all_jobs() -> dict[str, Callable]:
-    """The public functions of every ``jobs`` module, by name."""
-    modules = [importlib.import_module(f"billsieve.{package}.jobs") for package in JOB_PACKAGES]
+    """The jobs of all invoice packages."""
+    return jobs_of(*(importlib.import_module(f"billsieve.{package}.jobs") for package in JOB_PACKAGES))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of the modules, by name."""
     return {
         name: job
         for module in modules
@@ -41,7 +46,7 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="billsieve", description="Invoice data jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="billsieve", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
@@ -55,9 +60,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named in the arguments."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Run the job named in the arguments, by default one of :func:`all_jobs`."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     job, result = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
