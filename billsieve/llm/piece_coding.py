@@ -54,13 +54,14 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     blocks = _bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
     lane = F.pmod(F.hash("block"), F.lit(blocks.count() // _BLOCKS_PER_LANE + 1)).alias("lane")
-    words = blocks.select("block", lane, F.posexplode("words").alias("code", "word"))
+    words = blocks.select("block", lane, F.explode("words").alias("word"))
     words = words.repartition(_LATTICE_TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession), "word", "lane")
-    words = words.groupBy("word", "lane").agg(F.collect_list(F.struct("block", "code")).alias("places"))
-    pieces = segment(words, model, carried="places").select(F.inline("places"), "ids")
+    words = words.groupBy("word", "lane").agg(F.collect_list("block").alias("blocks"))
+    pieces = segment(words, model, carried="blocks").select(F.explode("blocks").alias("block"), "ids")
 
     result = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("ids", ArrayType(IntegerType()))
-    encoded = blocks.drop("words").groupBy("block").cogroup(pieces.groupBy("block")).applyInArrow(_from_block, result)
+    together = blocks.groupBy("block").cogroup(pieces.groupBy("block"))
+    encoded = together.applyInArrow(partial(_from_block, pa.array(model.surfaces)), result)
     return unpacked(encoded, token_ids=F.col("ids"))
 
 
@@ -133,9 +134,11 @@ def _as_one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _from_block(block: pa.Table, pieces: pa.Table) -> pa.Table:
-    """The documents of a block, each with the ids of its words in a row."""
-    ids = pieces.sort_by("code")["ids"].combine_chunks()
+def _from_block(surfaces: pa.Array, block: pa.Table, pieces: pa.Table) -> pa.Table:
+    """The documents of a block, each with the ids of its words in a row. Ids find their word by spelling it."""
+    ids = pieces["ids"].combine_chunks()
+    spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, surfaces.take(ids.values)), b"")
+    ids = ids.take(pc.index_in(block["words"][0].values.cast(pa.binary()), spelled))
     rows, borders = block["rows"][0].values, _offsets(block["lengths"][0].values.to_numpy())
     planes = pa.decompress(block["codes"][0].as_buffer(), 4 * int(borders[-1]), "zstd")
     codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
