@@ -26,9 +26,12 @@ def grounding_by_field(raw_texts: DataFrame) -> DataFrame:
     """Per template field: the answers that fill it, and how many of their values occur in the raw text.
 
     A value occurs if its words and numbers stand in the text whole and in order, ignoring case and punctuation.
-    A low share points at a field that the model makes up or rewrites.
+    The bank's state must follow its city, as other addresses have the same few codes. A low share points at a field
+    that the model makes up or rewrites.
     """
-    values = text_map({name: F.col(f"answer.{path}") for name, path in LEAVES.items()})
+    leaves = {name: F.col(f"answer.{path}") for name, path in LEAVES.items()}
+    state = F.when(leaves["bank_state"].rlike(_TOKEN), F.concat_ws(" ", leaves["bank_city"], leaves["bank_state"]))
+    values = text_map(leaves | {"bank_state": state})
     stated, found = F.count("*"), F.count_if(F.contains("source", "value"))
     return (
         search_replies(raw_texts, template_shape(TEXT, KIND))
