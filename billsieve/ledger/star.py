@@ -18,6 +18,7 @@ from billsieve.ledger.store import Ledger, open_ledger
 from billsieve.operators.first_rows import first_rows
 from billsieve.operators.joins import attach_salted
 from billsieve.operators.ordering import number_rows
+from billsieve.operators.parallelism import shuffle_partitions
 from billsieve.session import side_by_side
 from billsieve.sources.files import report
 from billsieve.sources.schemas import BANK_FIELDS, FLAT_TOTALS, LINE_NUMBERS
@@ -48,9 +49,9 @@ class Entity:
         """Clean the columns that :meth:`first_seen` left as they were."""
         return clean_lines(first_seen, only=self.details)
 
-    def numbered(self, lines: DataFrame) -> DataFrame:
+    def numbered(self, lines: DataFrame, tasks: int | None = None) -> DataFrame:
         """The cleaned entities of ``lines``, with ids that count from 1 in order of first appearance."""
-        return self.with_clean_details(number_rows(self.first_seen(lines), ["row_no"], self.id))
+        return self.with_clean_details(number_rows(self.first_seen(lines), ["row_no"], self.id, tasks=tasks))
 
     def ids(self, numbered: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
         """The lookup from key to id, with its key columns."""
@@ -98,10 +99,14 @@ def build_invoices(lines: DataFrame) -> DataFrame:
 
 def build_ledger(lines: DataFrame) -> Ledger:
     """All four tables. Lines with the same invoice number, or with none, belong to one invoice."""
-    vendors, customers, invoices, items = side_by_side(
+    # The two large tables are cleaned after they are numbered, which takes more tasks than their bytes suggest.
+    tasks, items = shuffle_partitions(lines.sparkSession), lines.select("row_no", *INVOICE.key, *LINE_FIELDS)
+    invoices, customers, vendors, items = side_by_side(
         lines.sparkSession,
-        *[partial(entity.numbered, lines) for entity in ENTITIES],
-        lambda: number_rows(lines.select("row_no", *INVOICE.key, *LINE_FIELDS), ["row_no"], "line_item_id"),
+        partial(INVOICE.numbered, lines, tasks),
+        partial(CUSTOMER.numbered, lines),
+        partial(VENDOR.numbered, lines),
+        partial(number_rows, items, ["row_no"], "line_item_id", tasks=tasks),
     )
     linked = side_by_side(
         lines.sparkSession,

@@ -36,9 +36,10 @@ def unmeasured(lookup: DataFrame) -> DataFrame:
     return lookup.hint("merge")
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
-    plans = lookup._jdf.queryExecution()
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _is_small(table: DataFrame) -> bool:
+    """Whether the session would broadcast a table of this size."""
+    plans = table._jdf.queryExecution()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return plans.optimizedPlan().stats().sizeInBytes() <= limit and "ResolvedHint" not in plans.analyzed().toString()
 
 
@@ -51,10 +52,10 @@ def attach_salted(
     key columns finds, with a fixed-size sketch, the keys that would crowd a partition, so ``rows``
     should be cheap to read twice. Their rows are salted by ``row_id`` into as many parts as they need,
     and only their lookup rows are repeated. The sketch decides how work is spread, never what is returned.
-    It is left out if the session broadcasts lookups of this size, for then the rows aren't shuffled at all.
+    It is left out if either side is small enough to broadcast, for then no task can be crowded.
     """
     total, frequent = 0, [[] for _ in lookups]
-    if not all(_will_be_broadcast(lookup) for lookup, _ in lookups):
+    if not (_is_small(rows) or all(_is_small(lookup) for lookup, _ in lookups)):
         sketch_size = F.lit(_MOST_HOT_KEYS), F.lit(_KEYS_TRACKED)
         sketches = [F.call_function("approx_top_k", F.xxhash64(*on), *sketch_size) for _, on in lookups]
         total, *frequent = for_sketching(rows).agg(F.count("*"), *sketches).first()

@@ -24,13 +24,17 @@ def _per_range(ranges: list[Row], values: Sequence[int]) -> Column:
     return F.get(number_array(table, "bigint"), "_range")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Add ``name``, counting from ``start`` without gaps. ``order`` must have no ties.
 
-    The result reads from a checkpoint, so it is cheap to use several times.
+    The result reads from a checkpoint, so it is cheap to use several times. It has ``tasks`` partitions, by default
+    as many as its bytes call for.
     """
     placed = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-    ranged = checkpoint(rows.orderBy(*order).withColumns(placed))
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+    ranged = checkpoint(ordered.withColumns(placed))
     ranges = sorted(ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.min("_slot").alias("slot")).collect())
     starts = accumulate((summary["rows"] for summary in ranges), initial=start)
     shift = _per_range(ranges, [first - summary["slot"] for summary, first in zip(ranges, starts)])

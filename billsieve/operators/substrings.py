@@ -41,8 +41,10 @@ def attach_containing(asked: DataFrame, rows: DataFrame, name: Column, *aggregat
     pieces = _among(_pieces(names, "_name", seen.get["lengths"]), short, seen.get["short"])
     matches = pieces.withColumnRenamed("_piece", "fragment")
     if seen.get["long_pieces"]:
-        long = fragments.where(length > PIECE_LENGTH).distinct()
-        matches = matches.unionByName(_holders(long, names, seen.get["long_pieces"]))
+        own = _pieces(fragments.where(length > PIECE_LENGTH).distinct(), "fragment", [PIECE_LENGTH])
+        common, found = counted(_among(_pieces(names, "_name", [PIECE_LENGTH]), own, seen.get["long_pieces"]))
+        common = checkpoint(common)
+        matches = matches.unionByName(_holders(own, common)) if found.get["rows"] else matches
     return attach(asked, unmeasured(matches.groupBy("fragment").agg(*aggregates)), ["fragment"])
 
 
@@ -68,10 +70,8 @@ def _among(pieces: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
     return pieces.join(F.broadcast(wanted.select(slot.alias("_slot"))), slot == F.col("_slot"), "left_semi")
 
 
-def _holders(fragments: DataFrame, names: DataFrame, piece_count: int) -> DataFrame:
-    """The names that contain each long fragment."""
-    own = _pieces(fragments, "fragment", [PIECE_LENGTH])
-    pieces = checkpoint(_among(_pieces(names, "_name", [PIECE_LENGTH]), own, piece_count))
+def _holders(own: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The names that contain each long fragment, from the fragments' ``own`` pieces and the ``pieces`` of names."""
     frequencies = attach(own, unmeasured(pieces.groupBy("_piece").count()), ["_piece"])
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "_piece"))["_piece"].alias("_piece")
     candidates = attach(pieces, unmeasured(frequencies.groupBy("fragment").agg(rarest)), ["_piece"], "inner")
