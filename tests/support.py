@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -47,9 +48,9 @@ def rows_of(result):
 def run_sql(sql, folder):
     """The result of DuckDB SQL over a folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if name in sql:
-                connection.register(name, pq.read_table(Path(folder) / f"{name}.parquet"))
+        for table in Path(folder).glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", sql):
+                connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(sql))
 
 
