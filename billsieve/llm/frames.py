@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.session import new_folder
@@ -14,6 +14,11 @@ IDENTITY = ["doc", "text_hash"]
 _AFTER_ALL_IDS = 2**63 - 1
 
 
+def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A table of the corpus in a data folder."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
 def word_count(text: Column) -> Column:
     """The number of words in a text; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

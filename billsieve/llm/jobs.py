@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billsieve.llm import mixing, piece_coding, pii, quality, sharding, simhash, vector_search
-from billsieve.llm.frames import project, stored, word_count
+from billsieve.llm.frames import project, read_corpus, stored, word_count
 from billsieve.llm.line_dedup import remove_repeated_lines
 from billsieve.llm.piece_model import load_piece_model
 from billsieve.llm.span_dedup import remove_repeated_spans
@@ -26,11 +26,6 @@ SITE_RULES = (
 )
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A table of the corpus."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of its personal data in standard formats, and all its spans."""
     found = pii.find_pii(read_corpus(spark, data_dir).select("doc_id", "text"))
@@ -108,12 +103,5 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Per document, its token ids and whether they decode to its text."""
-    return tokenize(read_corpus(spark, data_dir).select("doc_id", "text"), model_file)
-
-
-def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Replace ``text`` by ``text_sha256``, ``token_ids``, ``n_tokens`` and ``round_trip``; null counts as empty."""
-    model = load_piece_model(model_file)
-    encoded = piece_coding.encode(docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)), model)
-    round_trip = F.sha2(piece_coding.decode(F.col("token_ids"), model), 256) == F.col("text_sha256")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trip": round_trip})
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    return piece_coding.encode_and_verify(docs, load_piece_model(model_file))

@@ -76,6 +76,16 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     return F.regexp_replace(F.make_valid_utf8(F.unhex(octets).cast("string")), r"\A ", "")
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode`, with ``n_tokens``, the ``text_sha256`` and whether decoding gives it back, as ``round_trip``.
+
+    A null text counts as an empty one.
+    """
+    encoded = encode(docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)), model)
+    round_trip = F.sha2(decode(F.col("token_ids"), model), 256) == F.col("text_sha256")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trip": round_trip})
+
+
 def _bucketed(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` stored in the shared folder so that grouping by ``key`` needs no shuffle.
 

@@ -11,9 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billsieve.llm import jobs, mixing, quality, simhash
-from billsieve.llm.frames import WORD, packed, unpacked
+from billsieve import cli
+from billsieve.llm import jobs, mixing, piece_coding, quality, simhash
+from billsieve.llm.frames import WORD, packed, read_corpus, unpacked
 from billsieve.llm.line_dedup import remove_repeated_lines
+from billsieve.llm.piece_model import load_piece_model
 from billsieve.session import output_folder
 from billsieve.sources.files import report
 from billsieve.sources.tables import counted, write_table
@@ -58,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece ids, none if it is null or empty, and verify them by decoding."""
-    return jobs.tokenize(docs)
+    return piece_coding.encode_and_verify(docs, load_piece_model())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -72,9 +74,13 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each is written as a table of its name, with its count, and read back."""
-    out_dir, docs = output_folder(spark, out_dir), jobs.read_corpus(spark, sf_dir)
+    out_dir, docs = output_folder(spark, out_dir), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         kept, seen = counted(stage(spark, docs, sf_dir))
         docs = write_table(kept, out_dir, name)
         report(spark, out_dir, name, **seen.get)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

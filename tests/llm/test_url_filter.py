@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from billsieve.llm.jobs import SITE_RULES, url_verdicts
+from billsieve.llm.sql import URL_VERDICTS
 from billsieve.llm.url_filter import GlobAutomaton, Rule, judge_urls
-from tests.llm.corpus import EXTRAS, assert_extras_survive, plan_of, supplied
-from tests.support import rows_of
+from tests.llm.corpus import EXTRAS, assert_extras_survive, plan_of
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -54,12 +55,4 @@ def test_block_wins_a_tie_and_the_default_decides_without_rules(spark):
 
 
 def test_the_job_equals_comparing_each_rule(spark, sample_dir):
-    found = {row["page_id"]: row for row in rows_of(url_verdicts(spark, sample_dir))}
-    for page in supplied(sample_dir, "pages"):
-        row = found.pop(page["page_id"])
-        host, path = re.search(r"://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fitting = [r for r in SITE_RULES if f".{host.lower()}".endswith(f".{r.host}") and path.startswith(r.path)]
-        best = max(fitting, key=lambda rule: len(rule.name), default=None)
-        expected = (best.name, best.verdict) if best else (None, "block" if row["fallback"] else "allow")
-        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host.lower(), path, *expected)
-    assert not found
+    assert_matches_sql(url_verdicts(spark, sample_dir), URL_VERDICTS, sample_dir)
