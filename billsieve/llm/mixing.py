@@ -17,8 +17,8 @@ from billsieve.llm.frames import packed, project, stored, unpacked, word_count
 from billsieve.operators.joins import attach, attach_salted
 from billsieve.operators.ordering import number_rows
 
-# Ranks are log odds, whose density is at most a quarter, so a bucket holds about 1/16,000 of a source at most.
-_BUCKETS_PER_UNIT = 4096
+# Ranks are log odds, whose density is at most a quarter, so a fine bucket holds about a millionth of a source.
+_BUCKETS_PER_UNIT = (16, 1 << 18)
 _NEAR_CERTAIN = 1e-12
 
 
@@ -116,20 +116,22 @@ def _rank(seed: int) -> Column:
 def _cuts(ranked: DataFrame) -> DataFrame:
     """Per source, the rank ``cut`` below which the sizes come nearest to the remainder.
 
-    No source is sorted. A histogram of the ranks finds the bucket in which the remainder runs out, and only that
-    bucket's documents are put in order.
+    No source is sorted. A histogram of the ranks finds the bucket in which the remainder runs out, a finer one does
+    the same inside that bucket, and only the documents of the last are put in order.
     """
 
     def size_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * _BUCKETS_PER_UNIT))
-    histogram = ranked.groupBy("source", "remainder", "bucket").agg(F.sum("size").alias("size"))
-    histogram = histogram.withColumn("left", F.col("remainder") - size_before("bucket"))
-    last_buckets = histogram.where((F.col("left") >= 0) & (F.col("left") < F.col("size")))
+    inside = ranked.withColumnRenamed("remainder", "left")
+    for per_unit in _BUCKETS_PER_UNIT:
+        bucket = F.floor(F.col("rank") * per_unit).alias("bucket")
+        histogram = inside.groupBy("source", "left", bucket).agg(F.sum("size").alias("size"))
+        histogram = histogram.withColumn("left", F.col("left") - size_before("bucket"))
+        last_buckets = histogram.where((F.col("left") >= 0) & (F.col("left") < F.col("size"))).drop("size")
+        inside = attach(ranked.select("source", "size", "rank", bucket), last_buckets, ["source", "bucket"], "inner")
 
-    inside = attach(ranked, last_buckets.select("source", "bucket", "left"), ["source", "bucket"], "inner")
     inside = inside.groupBy("source", "bucket", "left", "rank").agg(F.sum("size").alias("size"))
     inside = inside.withColumn("too_much", size_before("rank") + F.col("size") / 2 > F.col("left"))
-    cut = F.when(F.col("too_much"), F.col("rank")).otherwise((F.col("bucket") + 1) / _BUCKETS_PER_UNIT)
+    cut = F.when(F.col("too_much"), F.col("rank")).otherwise((F.col("bucket") + 1) / _BUCKETS_PER_UNIT[-1])
     return inside.groupBy("source").agg(F.min(cut).alias("cut"))
