@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from billsieve.documents.flatten import flat_lines, parse_documents
 from billsieve.exports.cleaning import clean_lines

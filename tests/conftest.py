@@ -45,7 +45,8 @@ def events(spark):
         return [json.loads(line) for line in log if text in line and line.startswith('{"Event"') and line[-1] == "\n"]
 
     listeners.waitUntilEmpty(60_000)
-    with next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")).open(errors="replace") as log:
+    folder = Path(spark.sparkContext.getConf().get("spark.eventLog.dir"))
+    with next(folder.glob("local-*")).open(errors="replace") as log:
         log.seek(0, os.SEEK_END)
         yield read
 
