@@ -33,7 +33,7 @@ def import_table(spark: SparkSession, path: str, name: str, out_dir: str) -> Dat
 
     Flat lines without a ``row_no`` are numbered by file name and record order, after any that have one.
     """
-    figures = {"rejected": F.count("problem"), "absent": F.collect_set("absent")}
+    figures = {"rejected": F.count("problem"), "absent": F.collect_set(F.when(F.isnull("problem"), F.col("absent")))}
     if name == "flat_lines":
         figures |= {"numbered": F.count("row.row_no"), "highest": or_zero(F.max("row.row_no"))}
     records, seen = counted(read_records(spark, path, SCHEMAS[name]), **figures)

@@ -36,8 +36,8 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     ``row`` holds the columns of ``schema``, matched by name. Other columns are ignored; empty cells are null, and so
     are the columns that the ``file`` lacks, which ``absent`` names. ``position`` orders the rows of a file. A record
-    with the wrong number of fields, or a cell that isn't of its column's type, has a ``problem`` and its text as
-    ``record`` instead.
+    with no known column, the wrong number of fields, or a cell that isn't of its column's type, has a ``problem``
+    and its text as ``record`` instead.
     """
     location, fields = files.qualified(spark, resolve(spark, path)), StructType.fromDDL(schema).fields
     if not files.exists(spark, location):
@@ -53,7 +53,9 @@ def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     cells = {field.name: F.col("cells")[field.name].cast("string") for field in fields}
     records = records.withColumn("row", F.struct(*[_typed(cells[field.name], field) for field in fields]))
     unfit = [F.when(cell.isNotNull() & F.col("row")[name].isNull(), f"bad {name}") for name, cell in cells.items()]
-    problem = F.coalesce(F.when(F.isnotnull("misfit"), "wrong number of fields"), *unfit)
+    is_other_table = F.col("absent") == ", ".join(cells)
+    misshapen = F.when(is_other_table, "no known column").when(F.isnotnull("misfit"), "wrong number of fields")
+    problem = F.coalesce(misshapen, *unfit)
     as_read = F.to_json(F.struct(*[F.make_valid_utf8(cell).alias(name) for name, cell in cells.items()]))
     return records.withColumn("problem", problem).select(
         "file",

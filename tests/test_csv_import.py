@@ -35,14 +35,15 @@ def test_bad_records_are_quarantined_and_the_rest_is_totalled(spark, tmp_path, o
     (folder / "b.csv").write_bytes(b"amount,line_item_id\r\n-1e1,6\r\n1,7,surplus\r\n1,7.5\r\n")
     (folder / "header.csv").write_bytes(b"amount,line_item_id\n")
     (folder / "empty.csv").touch()
+    (folder / "readme.txt").write_text("About\nthese files\n")
     with caplog.at_level(logging.WARNING, "billsieve"):
         totals = {row["column_name"]: row for row in rows_of(import_csv_exports(spark, str(tmp_path), out_dir))}
     figures = {name: list(totals[name].values())[2:] for name in ("line_item_id", "amount", "description", "taxes")}
     assert figures == {
-        "line_item_id": [3, 5, 3, None, 11.0],
-        "amount": [3, 5, 2, None, -7.5],
-        "description": [3, 5, 2, 5, None],
-        "taxes": [3, 5, 0, None, 0.0],
+        "line_item_id": [3, 6, 3, None, 11.0],
+        "amount": [3, 6, 2, None, -7.5],
+        "description": [3, 6, 2, 5, None],
+        "taxes": [3, 6, 0, None, 0.0],
     }
     assert sorted((row["file"], row["problem"]) for row in read_rows(out_dir, "training_lines_rejects")) == [
         ("a.csv", "bad amount"),
@@ -50,6 +51,7 @@ def test_bad_records_are_quarantined_and_the_rest_is_totalled(spark, tmp_path, o
         ("a.csv", "wrong number of fields"),
         ("b.csv", "bad line_item_id"),
         ("b.csv", "wrong number of fields"),
+        ("readme.txt", "no known column"),
     ]
     assert "lack expected columns: description, discount" in caplog.text
 
