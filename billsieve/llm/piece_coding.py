@@ -21,11 +21,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from billsieve.llm.frames import packed, unpacked
 from billsieve.llm.lattice import segment
 from billsieve.llm.piece_model import SPACE_MARK, UNKNOWN, PieceModel
+from billsieve.llm.word_cuts import WordCutter
 from billsieve.operators.parallelism import shuffle_partitions
 from billsieve.session import new_folder
 
-MAX_WORD_BYTES = 256
-
 _BLOCK = "lengths array<int>, codes binary, words array<string>"
 _DOCS_AT_ONCE = 500
 # A word is segmented once per lane of about this many blocks, which bounds the list of blocks that wait for it.
@@ -38,9 +37,8 @@ _MAX_BUCKETS = 100_000
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Replace ``text`` by ``token_ids``, without marks for start and end.
 
-    Texts are cut into words wherever no piece could span the cut, so the ids are those of the SentencePiece library.
-    A run of over ``MAX_WORD_BYTES`` bytes without such a place is cut at that length too; its ids may then differ
-    there, but decode to the same text. As in the library, U+2581 counts as a space.
+    Texts are cut into words only at borders of their pieces, so the ids are those of the SentencePiece library, however
+    long a text or a run without spaces is. As in the library, U+2581 counts as a space.
 
     Every row gives one row, whatever its other columns hold; so repeated rows stay and an empty table gives none.
     A null or empty text has no ids. Of paths with equal scores, the one whose later pieces are longer wins.
@@ -50,7 +48,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     others = F.col("row").withField("token_ids", F.lit(0)).dropFields("text")
     rows = packed(docs, text=marked).withColumn("row", others)
     schema = StructType.fromDDL(_BLOCK).add("rows", ArrayType(rows.schema["row"].dataType))
-    blocks = rows.mapInArrow(partial(_to_blocks, model.joined_bytes), schema)
+    blocks = rows.mapInArrow(partial(_to_blocks, WordCutter(model)), schema)
     blocks = _bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
     lane = F.pmod(F.hash("block"), F.lit(blocks.count() // _BLOCKS_PER_LANE + 1)).alias("lane")
@@ -103,28 +101,10 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
-def _cut_words(texts: pa.Array, joined: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts in a row, and how many each text has."""
-    content = b"".join(texts.to_pylist())
-    data, borders = np.frombuffer(content, np.uint8), _offsets(pc.binary_length(texts).to_numpy())
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ~joined[data[:-1], data[1:]]
-    is_cut[borders] = True
-    cuts = np.flatnonzero(is_cut)
-    for long_word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-        for cut in range(cuts[long_word], cuts[long_word + 1], MAX_WORD_BYTES):
-            while data[cut] & 0xC0 == 0x80:
-                cut -= 1
-            is_cut[cut] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    return words, np.diff(np.searchsorted(cuts, borders)).astype(np.int32)
-
-
-def _to_blocks(joined: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_blocks(cutter: WordCutter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         parts = (batch["text"].slice(start, _DOCS_AT_ONCE) for start in range(0, len(batch), _DOCS_AT_ONCE))
-        words, lengths = zip(*(_cut_words(texts, joined) for texts in parts))
+        words, lengths = zip(*map(cutter.cut, parts))
         words = pa.chunked_array(words)
         # Frequent words get small numbers, and the numbers are stored byte by byte, so that they compress well.
         vocabulary = pa.Table.from_struct_array(words.value_counts())

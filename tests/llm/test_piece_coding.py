@@ -1,8 +1,9 @@
 import os
 import random
-from itertools import product
+from itertools import accumulate, product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from billsieve.llm.jobs import sentencepiece_tokens
 from billsieve.llm.lattice import segment
 from billsieve.llm.piece_coding import decode, encode
 from billsieve.llm.piece_model import PieceModel, load_piece_model
+from billsieve.llm.word_cuts import WordCutter
 from tests.llm.corpus import EXTRAS, assert_extras_survive, documents, plan_of, prose, supplied
 from tests.support import rows_of
 
@@ -42,6 +44,23 @@ def test_ids_equal_those_of_the_library(spark, model, library):
         assert (row["decoded"], row["token_ids"]) == (text, library.encode(text))
 
 
+def test_long_runs_without_a_safe_cut_equal_the_library_too(spark, model, library):
+    draw = random.Random(3)
+    texts = [start + unit * 700 + "s" for unit in ("a", "ab", " ", "-", "ing", "ст") for start in ("", "e")]
+    texts += ["".join(draw.choices(letters, k=2_000)) for letters in ("aeinrst", "ab", "остаен")] + ["e" * 200_001]
+    found = {row["doc_id"]: row["token_ids"] for row in encoded(documents(spark, list(enumerate(texts))), model)}
+    assert [number for number, text in enumerate(texts) if found[number] != library.encode(text)] == []
+
+
+def test_words_are_short_and_end_where_the_pieces_of_the_library_do(model, library):
+    draw, cutter = random.Random(4), WordCutter(model, max_chars=20)
+    for letters in ("ab", "aeinrst", "-=", " ", "*/ ", "остаен", "eé") * 30:
+        text = "".join(draw.choices(letters, k=draw.randint(1, 400)))
+        words = cutter.cut(pa.array([f" {text}".encode()]))[0].to_pylist()
+        assert "".join(words) == f" {text}" and max(map(len, words)) <= 20
+        assert set(accumulate(map(len, words))) <= set(accumulate(map(len, library.encode(text, out_type=str))))
+
+
 def test_odd_rows(spark, model):
     unbroken = "é" * 5_000 + "a" + "日" * 300 + "ab" * 3_000
     rows = [(1, None), (2, ""), (3, "a▁b"), (3, "a▁b"), (None, " ", None, None), (4, unbroken)]
@@ -75,12 +94,16 @@ def test_log_probabilities_give_the_best_of_all_paths(spark):
         return [[n, *rest] for n in starts for rest in paths(word[len(pieces[n]) :])] if word else [[]]
 
     words = ["".join(letters) for size in range(1, 9) for letters in product("ab", repeat=size)]
-    table = spark.createDataFrame([(word,) for word in [*words, "aé"]], "word string")
+    run = "".join(draw.choices("ab", k=300))
+    parts = WordCutter(unigram, max_chars=10).cut(pa.array([run.encode()]))[0].to_pylist()
+    table = spark.createDataFrame([(word,) for word in {*words, "aé", run, *parts}], "word string")
     found = {row["word"]: row["ids"] for row in rows_of(segment(table, unigram))}
     assert found["aé"] == [0, 100 + 0xC3, 100 + 0xA9]
     for word in words:
         totals = {tuple(path): sum(scores[n] for n in path) for path in paths(word)}
         assert totals[tuple(found[word])] == pytest.approx(max(totals.values()))
+    in_parts = sum(scores[n] for part in parts for n in found[part])
+    assert len(parts) > 1 and in_parts == pytest.approx(sum(scores[n] for n in found[run]))
 
 
 def test_the_job_equals_the_library_and_shuffles_only_words(spark, sample_dir, library):
