@@ -19,13 +19,13 @@ QUALIFY rank <= {NEIGHBOURS}
 """
 
 _RULE_ROWS = ", ".join(
-    f"({is_fallback}, '{rule.verdict}', '{rule.host}', '{rule.path}')"
-    for is_fallback, rules in ((False, SITE_RULES), (True, UNWANTED_SITES))
+    f"({tier}, '{rule.verdict}', '{rule.host}', '{rule.path}')"
+    for tier, rules in enumerate((SITE_RULES, SITE_RULES, UNWANTED_SITES))
     for rule in rules
 )
 
 URL_VERDICTS = f"""
-WITH rules(is_fallback, decision, rule_host, rule_path) AS (VALUES {_RULE_ROWS}), urls AS (
+WITH rules(tier, decision, rule_host, rule_path) AS (VALUES {_RULE_ROWS}), urls AS (
     SELECT
         page_id,
         translate(
@@ -35,17 +35,36 @@ WITH rules(is_fallback, decision, rule_host, rule_path) AS (VALUES {_RULE_ROWS})
         ) AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
+), unescaped AS (
+    SELECT *, coalesce(array_to_string([
+        CASE WHEN length(part) = 3 AND regexp_matches(chr(('0x' || part[2:])::INT), '[A-Za-z0-9._~-]')
+            THEN url_decode(part) ELSE part END
+        FOR part IN regexp_extract_all(path, '(?s)%[0-9A-Fa-f][0-9A-Fa-f]|.')
+    ], ''), '') AS plain_path
+    FROM urls
+), canonical AS (
+    SELECT
+        *,
+        rtrim(regexp_replace(regexp_extract(host, '[^@]*$'), ':[0-9]*$', ''), '.') AS canonical_host,
+        list_reduce(string_split(plain_path, '/'), lambda kept, step: CASE
+            WHEN step = '..' THEN regexp_replace(kept, '/[^/]*$', '')
+            WHEN step IN ('', '.') THEN kept
+            ELSE kept || '/' || step
+        END) || CASE WHEN split_part(plain_path, '/', -1) IN ('', '.', '..') THEN '/' ELSE '' END AS canonical_path
+    FROM unescaped
 )
 SELECT
     page_id,
     host,
     path,
-    CASE WHEN NOT is_fallback THEN rule_host || rule_path END AS rule,
+    CASE WHEN tier = 0 THEN rule_host || rule_path END AS rule,
     coalesce(decision, 'allow') AS verdict,
-    CASE WHEN is_fallback THEN rule_host || rule_path END AS fallback
-FROM urls LEFT JOIN rules ON ('.' || host) GLOB ('*.' || rule_host) AND path GLOB (rule_path || '*')
+    CASE WHEN tier > 0 THEN rule_host || rule_path END AS fallback
+FROM canonical LEFT JOIN rules
+    ON ('.' || if(tier = 0, host, canonical_host)) GLOB ('*.' || rule_host)
+    AND if(tier = 0, path, canonical_path) GLOB (rule_path || '*')
 QUALIFY 1 = row_number() OVER (
     PARTITION BY page_id
-    ORDER BY is_fallback, length(rule_host || rule_path) DESC, decision DESC, rule_host || rule_path
+    ORDER BY tier, length(rule_host || rule_path) DESC, decision DESC, rule_host || rule_path
 )
 """

@@ -7,9 +7,11 @@ and nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from billsieve.llm.frames import packed, unpacked
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PORT = re.compile(r":[0-9]*+\Z")
+# Escapes of letters, digits and "-._~", which mean the same as these characters (RFC 3986, section 2.3).
+_NEEDLESS_ESCAPE = re.compile(r"%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)", re.IGNORECASE)
 # Stands between host and path, neither of which can contain it. No wildcard matches it.
 _BORDER = "#"
 _STATE_WORDS_AT_ONCE = 1 << 18
@@ -47,7 +52,7 @@ class Rule:
 
     @property
     def glob(self) -> str:
-        """What the whole canonical URL, ``.host#path``, must match."""
+        """What the whole URL, written as ``.host#path``, must match."""
         return f"*.{self.host.translate(str.maketrans(ascii_uppercase, ascii_lowercase))}{_BORDER}{self.path}*"
 
 
@@ -133,13 +138,30 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def canonical(host: str, path: str) -> tuple[str, str]:
+    """One spelling for all that lead to the same page.
+
+    The host loses its user, port and final dots. The path loses needless escapes, doubled slashes and its ``.`` and
+    ``..`` steps, and an empty one becomes ``/``.
+    """
+    steps, kept = _NEEDLESS_ESCAPE.sub(lambda escape: unquote(escape[0]), path).split("/"), []
+    for step in steps:
+        if step == "..":
+            del kept[-1:]
+        elif step not in ("", "."):
+            kept.append(f"/{step}")
+    is_folder = steps[-1] in ("", ".", "..")
+    return _PORT.sub("", host.rpartition("@")[2]).rstrip("."), "".join(kept) + "/" * is_folder
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], fallbacks: Sequence[Rule] = UNWANTED_SITES, default: str = "allow"
 ) -> DataFrame:
     """Add the ``host``, ``path``, ``rule``, ``fallback`` and ``verdict`` of each ``url``.
 
-    The longest of the ``rules`` that fit decides and is named in ``rule``; of equally long ones ``block`` wins, then
-    the alphabetically first. If none fits, the ``fallbacks`` decide likewise and fill ``fallback``, else ``default``.
+    The longest of the ``rules`` that fit the URL as written decides and is named in ``rule``; of equally long ones
+    ``block`` wins, then the alphabetically first. If none fits, the URL's :func:`canonical` spelling is held against
+    the ``rules`` and then the ``fallbacks``. The one that fits there is named in ``fallback``; else ``default`` holds.
 
     A URL that is null, empty or without ``://`` has an empty host and path. URLs of any length are read to the end.
     Rows are judged one by one, so repeated rows stay and an empty table gives no rows.
@@ -151,18 +173,24 @@ def judge_urls(
     automaton = GlobAutomaton([rule.glob for rule in first + second])
     outcomes = pa.array(
         [
-            (None, None, default),
             *((rule.name, None, rule.verdict) for rule in first),
-            *((None, rule.name, rule.verdict) for rule in second),
+            (None, None, default),
+            *((None, rule.name, rule.verdict) for rule in first + second),
         ],
         pa.struct(dict.fromkeys(("rule", "fallback", "verdict"), pa.string())),
     )
 
-    def decide(canonical: pa.Array) -> pa.Array:
-        return outcomes.take(automaton.first_matches(canonical.to_pylist()) + 1)
+    def first_matches(urls: list[tuple[str, str]]) -> np.ndarray:
+        return automaton.first_matches([f".{host}{_BORDER}{path}" for host, path in urls])
+
+    def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        urls = list(zip(hosts.to_pylist(), paths.to_pylist()))
+        found = first_matches(urls)
+        undecided = np.flatnonzero((found < 0) | (found >= len(first)))
+        found[undecided] = len(first) + 1 + first_matches([canonical(*urls[number]) for number in undecided])
+        return outcomes.take(found)
 
     rows = packed(pages, host=host_of(F.col("url")), path=path_of(F.col("url")))
-    canonical = F.concat(F.lit("."), "host", F.lit(_BORDER), "path")
-    outcome = F.arrow_udf(decide, "struct<rule: string, fallback: string, verdict: string>")(canonical)
+    outcome = F.arrow_udf(decide, "struct<rule: string, fallback: string, verdict: string>")("host", "path")
     decided = {name: F.col("outcome")[name] for name in outcomes.type.names}
     return unpacked(rows.withColumn("outcome", outcome), host=F.col("host"), path=F.col("path"), **decided)

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ CASES = [
     ("http://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
     ("http://a.com?next=http://b.net/es/", "a.com", "", None, "allow"),
     ("http://a.org/b.net/es/", "a.org", "/b.net/es/", None, "allow"),
-    ("http://É.net:80/es/", "É.net:80", "/es/", None, "allow"),
+    ("http://É.net:80/es/", "É.net:80", "/es/", None, "block"),
     ("://net/fr/\n", "net", "/fr/\n", "net/fr/", "block"),
     ("http://casino-win.example.org/", "casino-win.example.org", "/", None, "block"),
     ("http://casino-win.example.com/", "casino-win.example.com", "/", "com/", "allow"),
@@ -48,6 +50,30 @@ def test_odd_urls_are_judged_without_a_shuffle(spark):
     assert rows_of(judge_urls(pages.limit(0), SITE_RULES)) == []
 
 
+# The user name and password are made up for the test.
+RESPELLED = {
+    "http://guest:secret@ads.example.org/": ("ads.*", "block"),
+    "http://a.net.:8080/es/": ("net/es/", "block"),
+    "http://a.net/%65%73/": ("net/es/", "block"),
+    "http://a.net//en/%2e%2E/./fr/x": ("net/fr/", "block"),
+    "http://a.org/../wp-admin/x/..": ("*/wp-admin/", "block"),
+    "http://www.example.com:443/en/": ("www.example.com/en/", "allow"),
+    "http://a.net/es%2F": (None, "allow"),
+    "http://a.org/cart/../%ff%": (None, "allow"),
+    "http://casino.example@a.org/": (None, "allow"),
+}
+
+
+def test_other_spellings_get_the_verdict_of_the_canonical_url(spark, tmp_path):
+    draw, steps = random.Random(1), ["/", "/", "/", ".", "..", "es", "%65s", "%2e", "%2F", "%", "cart", "é"]
+    urls = [*RESPELLED, *("http://a.net/" + "".join(draw.choices(steps, k=6)) for _ in range(2_000)), None, ""]
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    result = url_verdicts(spark, str(tmp_path))
+    found = {urls[row["page_id"]]: (row["fallback"], row["verdict"]) for row in rows_of(result)}
+    assert {url: found[url] for url in RESPELLED} == RESPELLED
+    assert_matches_sql(result, URL_VERDICTS, str(tmp_path))
+
+
 def test_block_wins_a_tie_and_the_default_decides_without_rules(spark):
     pages = spark.createDataFrame([("http://ab.org/",)], "url string")
     assert judge_urls(pages, [Rule("allow", "?b.org"), Rule("block", "a?.org")]).first()["rule"] == "a?.org"
