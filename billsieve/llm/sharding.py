@@ -21,8 +21,10 @@ from billsieve.llm.frames import packed, project, stored, unpacked
 from billsieve.operators.parallelism import shuffle_partitions
 from billsieve.sources.tables import write_table
 
-_KEYS = (-(2**63), 2**63 - 1)
 _ID_BITS = 24
+_TIE_BITS = 60
+# The lowest and highest key, without and with the bits that break ties.
+_KEY_SPANS = {"bigint": (-(2**63), 2**63 - 1), "decimal(38,0)": (-(2**63) << _TIE_BITS, (2**63 << _TIE_BITS) - 1)}
 _FIRST_PROBES_PER_RANGE = 4
 _PROBES_PER_CELL = 64
 # Borders between the ranges of one shard only balance tasks, so they may be off by this share of a range.
@@ -38,6 +40,14 @@ class _Cell(NamedTuple):
     size: int
 
 
+class _Ranges(NamedTuple):
+    """The first key of every range but the first, the rows before every range, and the keys too heavy to stay whole."""
+
+    splitters: list[int]
+    rows_before: list[int]
+    hot_keys: list[int]
+
+
 def text_size() -> Column:
     """The UTF-8 bytes of ``text`` and one for a separator; null has only the separator."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
@@ -53,22 +63,25 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     """Sort the documents by a bigint ``key`` and add ``size``, ``shard`` and ``slot``, gapless from 0 in each shard.
 
     Each border between shards is within ``tolerance`` of a shard's bytes from its ideal place, or else as near as
-    whole keys allow. By default copies of a text share a shard unless the tolerance forces them apart. A shard is cut
+    whole rows allow. By default copies of a text share a shard unless the tolerance forces them apart. A shard is cut
     into as many ranges as keep all tasks busy, and the histogram tells each range its first slot.
 
-    Rows with equal keys, such as repeated rows, get neighbouring slots of one shard. A null key counts as 0, and a
-    null or empty text has size 1. With too few documents some shards stay empty; an empty table gives no rows.
+    Rows with equal keys, such as repeated rows, are neighbours. Where a border must fall among them they are split,
+    so a hot key crowds neither a shard nor a task. A null key counts as 0, and a null or empty text has size 1. With
+    too few documents some shards stay empty; an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     key = content_key() if key is None else F.coalesce(key.cast("bigint"), F.lit(0))
     per_shard = math.ceil(shuffle_partitions(docs.sparkSession) / shards)
-    splitters, rows_before = _find_splitters(
-        stored(project(docs, key=key, size=text_size())), shards, per_shard, tolerance
-    )
+    keyed = packed(docs, key=key, size=text_size())
+    splitters, rows_before, hot_keys = _find_ranges(keyed, shards, per_shard, tolerance)
+    if hot_keys:
+        keyed = _break_ties(keyed, hot_keys)
+        splitters, rows_before, _ = _find_ranges(keyed, shards, per_shard, tolerance)
     first_slots = [rows - rows_before[number - number % per_shard] for number, rows in enumerate(rows_before)]
 
-    ranged = packed(docs, key=key, size=text_size()).withColumn("range", _count_up_to(splitters, F.col("key")))
+    ranged = keyed.withColumn("range", _count_up_to(splitters, _key_type(keyed)))
     position = F.row_number().over(Window.partitionBy("range").orderBy("key", "row.doc_id")) - 1
     return unpacked(
         ranged.repartitionById(shards * per_shard, "range"),
@@ -83,9 +96,26 @@ def write_shards(docs: DataFrame, out_dir: str, shards: int, tolerance: float =
     return write_table(assign_shards(docs, shards, tolerance=tolerance), out_dir, "shards", apart_by="shard")
 
 
-def _count_up_to(borders: Sequence[int], key: Column) -> Column:
+def _break_ties(keyed: DataFrame, hot_keys: Sequence[int]) -> DataFrame:
+    """Widen all keys, and fill the new bits of hot ones from the document and, for repeated rows, from their places.
+
+    The hot rows are stored with these bits, so every pass and every task that is run again sees the same ones.
+    """
+    is_hot, half = F.col("key").isin(hot_keys), _TIE_BITS // 2
+    of_document = F.shiftrightunsigned(F.xxhash64("row.doc_id", "row.text"), 64 - half)
+    of_place = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - half)
+    hot = stored(keyed.where(is_hot).withColumn("tie", F.shiftleft(of_document, half) + of_place))
+    tied = keyed.where(~is_hot).withColumn("tie", F.lit(0)).union(hot)
+    return project(tied, "row", "size", key=F.col("key").cast("decimal(38,0)") * (1 << _TIE_BITS) + F.col("tie"))
+
+
+def _key_type(keyed: DataFrame) -> str:
+    return keyed.schema["key"].dataType.simpleString()
+
+
+def _count_up_to(borders: Sequence[int], key_type: str) -> Column:
     """How many of the sorted ``borders`` are at most ``key``, by binary search."""
-    table = number_array(borders, "bigint")
+    table, key = number_array(borders, key_type), F.col("key")
     steps = number_array([1 << bit for bit in reversed(range(len(borders).bit_length()))], "int")
 
     def advance(found: Column, step: Column) -> Column:
@@ -101,29 +131,32 @@ def _probe(sizes: DataFrame, spans: Sequence[tuple[int, int]], probes: int) -> l
         outside.add(len(borders))
         borders += sorted({low + (high - low + 1) * step // probes for step in range(probes + 1)})
     outside.add(len(borders))
-    cells = sizes.groupBy(_count_up_to([b for b in borders if b <= _KEYS[1]], F.col("key")).alias("cell"))
+    key_type = _key_type(sizes)
+    cells = sizes.groupBy(_count_up_to([b for b in borders if b <= _KEY_SPANS[key_type][1]], key_type).alias("cell"))
     counts = cells.agg(F.min("key"), F.max("key"), F.count("*"), F.sum("size")).collect()
-    return [_Cell(*figures) for cell, *figures in counts if cell not in outside]
+    return [_Cell(*map(int, figures)) for cell, *figures in counts if cell not in outside]
 
 
-def _find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: float) -> tuple[list[int], list[int]]:
-    """The first key of every range but the first, and the number of rows before every range."""
-    ranges = shards * per_shard
-    cells = sorted(_probe(sizes, [_KEYS], _FIRST_PROBES_PER_RANGE * ranges))
+def _find_ranges(keyed: DataFrame, shards: int, per_shard: int, tolerance: float) -> _Ranges:
+    """Refine the histogram of the keys until every border is close enough or lies within a single key."""
+    sizes, ranges = stored(keyed.select("key", "size")), shards * per_shard
+    cells = sorted(_probe(sizes, [_KEY_SPANS[_key_type(sizes)]], _FIRST_PROBES_PER_RANGE * ranges))
     while True:
         size_before = list(accumulate((cell.size for cell in cells), initial=0))
-        total, cuts, too_wide = size_before[-1], [], set()
+        total, cuts, too_heavy = size_before[-1], [], set()
         for number in range(1, ranges if cells else 0):
             target = total * number / ranges
             allowed = total * (_RANGE_TOLERANCE / ranges if number % per_shard else tolerance / shards)
             at = bisect_right(size_before, target) - 1
             error, nearest = min((abs(size_before[border] - target), border) for border in (at, at + 1))
-            if error > allowed and cells[at].low < cells[at].high:
-                too_wide.add(cells[at])
+            if error > allowed and cells[at].rows > 1:
+                too_heavy.add(cells[at])
             if nearest < len(cells):
                 cuts.append(nearest)
+        too_wide = {cell for cell in too_heavy if cell.low < cell.high}
         if not too_wide:
             rows_before = list(accumulate((cell.rows for cell in cells), initial=0))
-            return [cells[cut].low for cut in cuts], [0, *(rows_before[cut] for cut in cuts)]
+            hot_keys = [cell.low for cell in too_heavy]
+            return _Ranges([cells[cut].low for cut in cuts], [0, *(rows_before[cut] for cut in cuts)], hot_keys)
         finer = _probe(sizes, [(cell.low, cell.high) for cell in sorted(too_wide)], _PROBES_PER_CELL)
         cells = sorted([*(cell for cell in cells if cell not in too_wide), *finer])
