@@ -1,15 +1,19 @@
 """Cutting words into pieces through a relational lattice.
 
 The substrings of each word, up to the length of the longest piece, are joined to the piece table. The hits are the
-edges of the word's lattice. They are grouped by word, and Viterbi's recurrence is folded over them.
+edges of the word's lattice. They are grouped by word, and Viterbi's recurrence is folded over them: a position is
+worth the most that any edge into it offers. A second fold follows the winning edges back from the word's end.
 
-With log probabilities that gives the most probable path. A BPE model's scores don't add up, so there all edges weigh
-the same and the transitions decide: one piece can't follow another if a merge across their border would have come
-before the merges that build them. Exactly one path has no such border, and it is the one that BPE gives.
+With log probabilities an edge offers its score plus the worth of its start, which gives the most probable path. A BPE
+model's scores don't add up. There an edge offers its score alone, and only if the winner at its split leaves the
+piece's left part free to be merged; see :attr:`PieceModel.table`. That gives the path that merging would.
+
+Spark copies a fold's state at every step, so the state is just one number per position.
 """
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from billsieve.functions.nested import number_array
 from billsieve.llm.piece_model import PieceModel
 
 _MAX_PIECES = 1_000_000
-_PATHS = "array<struct<total: double, ids: array<int>, start: int, suffix_ranks: array<int>>>"
+# A character without a piece scores this much below every piece.
+_UNKNOWN_PENALTY = 10.0
 
 
 def segment(words: DataFrame, model: PieceModel, carried: str | None = None) -> DataFrame:
@@ -28,55 +33,61 @@ def segment(words: DataFrame, model: PieceModel, carried: str | None = None) ->
     if len(model.pieces) > _MAX_PIECES:
         raise ValueError(f"The piece table is broadcast and may not have more than {_MAX_PIECES} rows.")
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    start, end = F.col("start"), F.col("end")
+    end, size = F.col("end"), F.col("size")
     substrings = (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(end - max(map(len, model.pieces)), F.lit(0)), end - 1)))
-        .withColumn("piece", F.substring("word", start + 1, end - start))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(max(map(len, model.pieces)))))))
+        .withColumn("piece", F.substring("word", end - size + 1, size))
     )
-    edges = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (end - start == 1))
-
-    border = (start + F.col("split")).alias("border")
-    edge = F.struct("end", "start", "id", "score", border, "rank", "prefix_ranks", "suffix_ranks")
-    once = [F.first(F.when(end == 1, F.col(carried)), ignorenulls=True).alias(carried)] if carried else []
-    keys = [name for name in words.columns if name != carried]
-    lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list(edge)).alias("edges"), *once)
+    hits = substrings.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (size == 1))
+
+    # Edges are built before the aggregation, where code is generated, so that it only has to copy them.
+    score = F.coalesce("score", F.lit(pc.min(model.table["score"]).as_py() - _UNKNOWN_PENALTY)).alias("score")
+    anchor = (end - size + F.coalesce("split", F.lit(0))).alias("anchor")
+    once = {carried: F.when(end == 1, F.col(carried))} if carried else {}
+    keys = [name for name in words.columns if name not in once]
+    edge = F.struct(end, size, "id", score, anchor, "low", "high").alias("edge")
+    edges = hits.withColumns(once).select(*keys, *once, edge)
+    gathered = [F.first(name, ignorenulls=True).alias(name) for name in once]
+    lattices = edges.groupBy(*keys).agg(F.sort_array(F.collect_list("edge")).alias("edges"), *gathered)
     return lattices.select(*words.columns, _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
 
 
 def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold the edges, by end and longest first, into the best path to each position, and take the last one's ids."""
+    """The ids along the best path through ``edges``, which are sorted by end and size. Ties go to the longer edge."""
 
-    def ids_of(edge: Column) -> Column:
-        octets = F.regexp_extract_all(F.hex(F.substring(word, edge["end"], 1)), F.lit(".."), 0)
-        byte_ids = number_array(model.byte_ids, "int")
-        spelled = F.transform(octets, lambda octet: byte_ids[F.conv(octet, 16, 10).cast("int")])
-        return F.when(edge["id"].isNull(), spelled).otherwise(F.array(edge["id"]))
+    def offer(edge: Column, best: Column) -> Column:
+        before = best[edge["anchor"]]
+        if model.by_merges:
+            return F.when((before < edge["low"]) | (before >= edge["high"]), None).otherwise(edge["score"])
+        return before + edge["score"]
 
-    def relax(paths: Column, edge: Column) -> Column:
-        before, rival = F.get(paths, edge["start"] - 1), F.get(paths, edge["end"] - 1)
-        total = F.coalesce(before["total"], F.lit(0.0)) + edge["score"]
-        ids = F.when(edge["start"] == 0, ids_of(edge)).otherwise(F.concat(before["ids"], ids_of(edge)))
-        path = F.struct(total.alias("total"), ids.alias("ids"), edge["start"], edge["suffix_ranks"])
-        # A single character is tried last, so it is the only way left and needs no test.
-        is_merged = (edge["start"] > 0) & edge["border"].isNotNull()
-        barred = is_merged & F.exists(edges, lambda merge: _comes_between(merge, before, edge))
-        extended = F.concat(F.when(rival.isNull(), paths).otherwise(F.slice(paths, 1, edge["end"] - 1)), F.array(path))
-        return F.when((rival["total"] >= total) | barred, paths).otherwise(extended)
+    def relax(best: Column, edge: Column) -> Column:
+        offered = offer(edge, best)
+        return (
+            F.when(edge["size"] == 1, F.array_append(best, offered))
+            .when(offered > best[edge["end"]], F.array_append(F.slice(best, 1, edge["end"]), offered))
+            .otherwise(best)
+        )
 
-    return F.aggregate(edges, F.array().cast(_PATHS), relax, lambda paths: F.element_at(paths, -1)["ids"])
+    def trace_back(best: Column) -> Column:
+        def step(tail: Column, edge: Column) -> Column:
+            wins = (edge["end"] == tail["start"]) & (offer(edge, best) == best[edge["end"]])
+            longer = _tail(edge["end"] - edge["size"], _prepend_ids(tail["ids"], edge, word, model))
+            return F.when(wins, longer).otherwise(tail)
 
+        return F.aggregate(F.reverse(edges), _tail(F.length(word), F.array().cast("array<int>")), step)["ids"]
 
-def _comes_between(merge: Column, left: Column, right: Column) -> Column:
-    """Whether ``merge`` joins an end of ``left`` to a start of ``right`` while both are still symbols of their own.
+    return F.aggregate(edges, number_array([0.0], "double"), relax, trace_back)
 
-    Of merges with one rank the leftmost goes first.
-    """
-    border = right["start"]
-    left_until = F.get(left["suffix_ranks"], border - merge["start"] - 1)
-    right_until = F.get(right["prefix_ranks"], merge["end"] - border - 1)
-    return (
-        merge["border"].eqNullSafe(border)
-        & ((merge["start"] == left["start"]) | (merge["rank"] < left_until))
-        & ((merge["end"] == right["end"]) | (merge["rank"] <= right_until))
-    )
+
+def _tail(start: Column, ids: Column) -> Column:
+    return F.struct(start.alias("start"), ids.alias("ids"))
+
+
+def _prepend_ids(ids: Column, edge: Column, word: Column, model: PieceModel) -> Column:
+    """``ids`` behind that of an edge's piece, or behind those of the bytes of a character without a piece."""
+    octets = F.regexp_extract_all(F.hex(F.substring(word, edge["end"], 1)), F.lit(".."), 0)
+    byte_ids = number_array(model.byte_ids, "int")
+    spelled = F.transform(octets, lambda octet: byte_ids[F.conv(octet, 16, 10).cast("int")])
+    return F.when(edge["id"].isNull(), F.concat(spelled, ids)).otherwise(F.array_prepend(ids, edge["id"]))

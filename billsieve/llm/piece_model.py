@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,14 @@ SPACE_MARK = "▁"
 UNKNOWN = " ⁇ "
 
 _DEFAULT_FILE = "piece_bpe_32k.model"
-_RANKS = pa.list_(pa.int32())
 _TABLE = pa.schema(
     {
         "piece": pa.string(),
         "id": pa.int32(),
         "score": pa.float64(),
         "split": pa.int32(),
-        "rank": pa.int32(),
-        "prefix_ranks": _RANKS,
-        "suffix_ranks": _RANKS,
+        "low": pa.float64(),
+        "high": pa.float64(),
     }
 )
 
@@ -45,18 +45,20 @@ class PieceModel:
 
     @cached_property
     def table(self) -> pa.Table:
-        """A row for each piece that an encoding can contain."""
+        """A row for each piece that an encoding can contain.
+
+        A BPE piece is merged from its first ``split`` characters and the rest. Until that merge has its turn nothing
+        crosses the split, so the text before it is merged as if it ended there. The merge happens if the left part is
+        then a symbol of its own, which the last piece of that shorter text tells. BPE pieces are scored so that those
+        which allow the merge run from ``low`` up to ``high``, exclusive, and so that a piece beats its right part.
+        """
         if not self.by_merges:
             rows = [{"piece": piece, "id": number, "score": score} for piece, (number, score) in self.pieces.items()]
             return pa.Table.from_pylist(rows, _TABLE)
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
         rank_of_score = {score: rank for rank, score in enumerate(scores)}
         ranks = {piece: rank_of_score[score] for piece, (_, score) in self.pieces.items()}
-        rows = [
-            {"piece": piece, "id": number, "score": 0.0, **history}
-            for piece, (number, _) in self.pieces.items()
-            if (history := _merge_history(piece, ranks)) is not None
-        ]
+        rows = [row | {"id": self.pieces[row["piece"]][0]} for row in _merge_rows(ranks)]
         return pa.Table.from_pylist(rows, _TABLE)
 
     @cached_property
@@ -99,24 +101,43 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel(pieces, byte_ids, list(filter(model.is_control, ids)), by_merges)
 
 
-def _merge_history(piece: str, ranks: Mapping[str, int]) -> dict | None:
-    """How BPE builds a piece from its characters, which is the same in every context; None if it never does.
+class _Merge(NamedTuple):
+    """The merge that completes a piece: the length of its left part, and the rank at which it has its turn."""
 
-    The last merge happens at ``rank`` and joins the first ``split`` characters to the rest. The first n characters
-    are a symbol of their own until ``prefix_ranks[n - 1]``, which is -1 if they never are; likewise the last n.
-    """
-    parts, history, rank = list(piece), {}, 0
-    prefix_ranks, suffix_ranks = [-1] * (len(piece) - 1), [-1] * (len(piece) - 1)
+    split: int
+    rank: int
+
+
+def _last_merge(piece: str, ranks: Mapping[str, int]) -> _Merge | None:
+    """How BPE completes a piece, which is the same in every context; None if it never does."""
+    parts, merge = list(piece), _Merge(0, 0)
     while len(parts) > 1:
-        merges = [(ranks[pair], at) for at, pair in enumerate(map("".join, pairwise(parts))) if pair in ranks]
-        if not merges:
+        possible = [(ranks[pair], at) for at, pair in enumerate(map("".join, pairwise(parts))) if pair in ranks]
+        if not possible:
             return None
-        next_rank, at = min(merges)
-        rank = max(rank, next_rank)
-        if at == 0:
-            prefix_ranks[len(parts[0]) - 1] = rank
-        if at == len(parts) - 2:
-            suffix_ranks[len(parts[-1]) - 1] = rank
-        history = {"split": len(parts[0]), "rank": rank, "prefix_ranks": prefix_ranks, "suffix_ranks": suffix_ranks}
+        rank, at = min(possible)
+        merge = _Merge(len(parts[0]), max(merge.rank, rank))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return history
+    return merge
+
+
+def _merge_rows(ranks: Mapping[str, int]) -> Iterator[dict]:
+    """Score the pieces by their place in an order where each is followed by all that grow from it to the left.
+
+    Those that take it latest come first. So the pieces in which it outlasts a given rank follow it without a gap. Of
+    merges with one rank the leftmost goes first.
+    """
+    merges = {piece: merge for piece in ranks if (merge := _last_merge(piece, ranks))}
+
+    def descent(piece: str) -> tuple:
+        if len(piece) == 1:
+            return (piece,)
+        return *descent(piece[merges[piece].split :]), -merges[piece].rank, piece
+
+    order = sorted(map(descent, merges))
+    for place, (*_, piece) in enumerate(order):
+        row, (split, rank) = {"piece": piece, "score": place}, merges[piece]
+        if split:
+            left = descent(piece[:split])
+            row |= {"split": split, "low": bisect_left(order, left), "high": bisect_left(order, (*left, -rank))}
+        yield row

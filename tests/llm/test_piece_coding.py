@@ -1,6 +1,6 @@
 import os
 import random
-from itertools import accumulate, product
+from itertools import accumulate, pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -106,6 +106,27 @@ def test_log_probabilities_give_the_best_of_all_paths(spark):
     assert len(parts) > 1 and in_parts == pytest.approx(sum(scores[n] for n in found[run]))
 
 
+@pytest.mark.parametrize("pieces_per_rank", [1, 6])
+def test_made_up_merges_give_what_merging_one_pair_at_a_time_does(spark, pieces_per_rank):
+    draw, ids = random.Random(pieces_per_rank), {"a": 0, "b": 1}
+    while len(ids) < 30:
+        if len(piece := "".join(draw.choices(list(ids), k=2))) <= 6:
+            ids.setdefault(piece, len(ids))
+    ranks = {piece: number // pieces_per_rank for piece, number in ids.items()}
+    model = PieceModel({piece: (ids[piece], -float(ranks[piece])) for piece in ids}, range(100, 356), by_merges=True)
+
+    def merged(word):
+        parts = list(word)
+        while due := [(ranks[pair], at) for at, pair in enumerate(map("".join, pairwise(parts))) if pair in ranks]:
+            at = min(due)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [ids[part] for part in parts]
+
+    words = ["".join(letters) for size in range(1, 12) for letters in product("ab", repeat=size)]
+    found = rows_of(segment(spark.createDataFrame(pa.table({"word": words})), model))
+    assert {row["word"]: row["ids"] for row in found} == {word: merged(word) for word in words}
+
+
 def test_the_job_equals_the_library_and_shuffles_only_words(spark, sample_dir, library):
     result = sentencepiece_tokens(spark, sample_dir)
     assert plan_of(result).count("Exchange hashpartitioning") == 2
