@@ -106,6 +106,12 @@ def test_log_probabilities_give_the_best_of_all_paths(spark):
     assert len(parts) > 1 and in_parts == pytest.approx(sum(scores[n] for n in found[run]))
 
 
+def test_of_equally_probable_paths_the_one_with_longer_later_pieces_wins(spark):
+    unigram = PieceModel({"a": (0, -1.0), "aa": (1, -2.0)}, byte_ids=range(100, 356))
+    found = rows_of(segment(spark.createDataFrame(pa.table({"word": ["aaaaa", "aaa!aa"]})), unigram))
+    assert {row["word"]: row["ids"] for row in found} == {"aaaaa": [0, 1, 1], "aaa!aa": [0, 1, 100 + ord("!"), 1]}
+
+
 @pytest.mark.parametrize("pieces_per_rank", [1, 6])
 def test_made_up_merges_give_what_merging_one_pair_at_a_time_does(spark, pieces_per_rank):
     draw, ids = random.Random(pieces_per_rank), {"a": 0, "b": 1}
