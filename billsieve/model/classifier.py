@@ -6,7 +6,6 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from billsieve.functions.labels import class_name, log_loss
 from billsieve.model.features import Features
 from billsieve.model.log_odds import fit_intercept, probability, with_log_odds, with_steps
 from billsieve.model.split import rows_of, save_splits
-from billsieve.model.text_vectors import TextModel
+from billsieve.model.text_vectors import HashedWords, TextModel
 from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import qualified, read_json, report, write_json
 from billsieve.sources.tables import read_table
@@ -52,12 +51,16 @@ class LossModel:
 
     @classmethod
     def fit(cls, train: DataFrame, text_model: TextModel | None = None, seed: int = 42) -> LossModel:
-        """Learn ``label_num`` from the train rows.
+        """Fit the scaling on the train rows and learn ``label_num`` from them."""
+        return cls.fit_trees(Features.fit(train, text_model), train, seed)
+
+    @classmethod
+    def fit_trees(cls, features: Features, train: DataFrame, seed: int = 42) -> LossModel:
+        """Learn ``label_num`` from the train rows that ``features`` were fitted on.
 
         Row sampling depends on each row's place, so the rows are laid out by id first. The trees then
         depend neither on how the input was stored nor on the cluster, and a rerun task draws the same rows.
         """
-        features = Features.fit(train, text_model)
         if features.scaler.rows == 0:
             raise ValueError("There are no train rows: training needs lines from at least two invoice files")
         tasks = _training_tasks(features.scaler.rows)
@@ -66,7 +69,8 @@ class LossModel:
             return lines.repartition(tasks, "line_item_id").sortWithinPartitions("line_item_id")
 
         # The built-in vectors leave rows where they are, so they are made after the shuffle. A model's are joined.
-        examples = lay_out(_as_examples(features, train)) if text_model else _as_examples(features, lay_out(train))
+        built_in = isinstance(features.text, HashedWords)
+        examples = features.as_examples(lay_out(train)) if built_in else lay_out(features.as_examples(train))
         laid_out = checkpoint(examples.select("label_num", "features"))
         trees = GBTClassifier(labelCol="label_num", seed=seed, **BOOSTING).fit(laid_out)
         return cls(features, trees, fit_intercept(trees, laid_out))
@@ -74,7 +78,7 @@ class LossModel:
     def score(self, lines: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
         """Add ``pred_prob``, the probability of no loss, and ``pred_num`` and ``pred_label``: 1 above ``pass_mark``."""
         return (
-            with_log_odds(self.trees, _as_examples(self.features, lines))
+            with_log_odds(self.trees, self.features.as_examples(lines))
             .select(*lines.columns, probability(F.col("log_odds") + self.intercept).alias("pred_prob"))
             .withColumn("pred_num", (F.col("pred_prob") > pass_mark).cast("int"))
             .withColumn("pred_label", class_name("pred_num"))
@@ -85,7 +89,7 @@ class LossModel:
 
         The intercept is fitted once the last tree is grown, so it counts as a part of that tree.
         """
-        examples = _as_examples(self.features, splits.where(F.col("split").isin(*names)))
+        examples = self.features.as_examples(splits.where(F.col("split").isin(*names)))
         alike = with_steps(self.trees, examples).groupBy("split", "label_num", "steps").count()
         running = F.aggregate(
             "steps",
@@ -114,10 +118,6 @@ class LossModel:
         return cls(Features.load(spark, folder, text_model), trees, read_json(spark, f"{folder}/intercept.json"))
 
 
-def _as_examples(features: Features, lines: DataFrame) -> DataFrame:
-    return features.add_to(lines).withColumn("features", array_to_vector("features"))
-
-
 def model_folder(out_dir: str) -> str:
     """Where a job with this output folder keeps its model."""
     return f"{out_dir}/model"

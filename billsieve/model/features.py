@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,31 @@ from billsieve.model.scaling import Scaler
 from billsieve.model.text_vectors import HashedWords, TextModel, TextVectors, load_settings, save_settings
 from billsieve.sources.versions import resolve
 
+TEXT_VECTOR = "_text_vector"
+
+
+def _embedded(lines: DataFrame, text: TextVectors) -> DataFrame:
+    """Add the ``vector`` of each line's description, null as ''."""
+    kept = lines.withColumn("_description", F.col("description")).fillna("", "description")
+    return text.embed_lines(kept).withColumn("description", F.col("_description")).drop("_description")
+
+
+def with_text_vector(lines: DataFrame, text: TextVectors) -> DataFrame:
+    """Add the description's vector as the ML vector ``TEXT_VECTOR``, unless the lines bring it along.
+
+    Nothing is fitted for it, so models that learn from different rows can share it.
+    """
+    if TEXT_VECTOR in lines.columns:
+        return lines
+    dense = _embedded(lines, text).withColumn("vector", array_to_vector("vector"))
+    sized = VectorSizeHint(inputCol="vector", size=text.dimensions, handleInvalid="optimistic").transform(dense)
+    return _assembled(sized, ["vector"], TEXT_VECTOR).drop("vector")
+
+
+def _assembled(rows: DataFrame, parts: list[str], name: str) -> DataFrame:
+    """Add the columns ``parts`` as one ML vector, which is sparse wherever that is smaller."""
+    return VectorAssembler(inputCols=parts, outputCol=name, handleInvalid="keep").transform(rows)
+
 
 @dataclass(frozen=True)
 class Features:
@@ -26,10 +53,13 @@ class Features:
 
     def add_to(self, lines: DataFrame) -> DataFrame:
         """Add ``features``, an array of doubles. Loss and corrected total never enter it."""
-        kept = lines.withColumn("_description", F.col("description")).fillna("", "description")
         features = F.concat(F.col("vector").cast("array<double>"), F.array(*self.scaler.standardised().values()))
-        embedded = self.text.embed_lines(kept).withColumns({"features": features, "description": F.col("_description")})
-        return embedded.drop("vector", "_description")
+        return _embedded(lines, self.text).withColumn("features", features).drop("vector")
+
+    def as_examples(self, lines: DataFrame) -> DataFrame:
+        """Add the same ``features`` as an ML vector, which leaves out the many zeros of hashed words."""
+        numbers = {f"_z_{name}": value for name, value in self.scaler.standardised().items()}
+        return _assembled(with_text_vector(lines, self.text).withColumns(numbers), [TEXT_VECTOR, *numbers], "features")
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         """Write the scaling and the text-vector settings into a model folder."""

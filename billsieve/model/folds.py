@@ -12,11 +12,19 @@ from billsieve.evaluation.curves import Curves
 from billsieve.evaluation.metrics import summarise
 from billsieve.functions.labels import label_num
 from billsieve.model.classifier import LossModel
-from billsieve.model.text_vectors import TextModel
+from billsieve.model.features import TEXT_VECTOR, Features, with_text_vector
+from billsieve.model.scaling import NUMERIC_FEATURES
+from billsieve.model.text_vectors import HashedWords, TextModel
 from billsieve.operators.draws import RandomOrder
-from billsieve.session import side_by_side
+from billsieve.operators.parallelism import on_all_cores
+from billsieve.session import cache_bytes, checkpoint, side_by_side
 from billsieve.sources.files import report
-from billsieve.sources.tables import write_table
+from billsieve.sources.tables import counted, write_table
+
+# While it runs, boosting caches each train row's bin numbers, and its label, residual and last three scores.
+_BYTES_PER_FEATURE = 4
+_BYTES_PER_ROW = 200
+_SHARE_OF_CACHE = 0.75
 
 
 def assign_folds(lines: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
@@ -29,16 +37,30 @@ def assign_folds(lines: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
     return lines.withColumns({"label_num": label_num(), "fold": fold})
 
 
+def _folds_at_once(train_rows: int, features: int, memory: int) -> int:
+    """How many folds fit into ``memory`` together. Rows that don't fit are read from disk for every tree level."""
+    fold_bytes = train_rows * (_BYTES_PER_ROW + _BYTES_PER_FEATURE * features)
+    return max(int(memory * _SHARE_OF_CACHE / fold_bytes), 1)
+
+
 def cross_validate(lines: DataFrame, out_dir: str, text_model: TextModel | None = None, folds: int = 5) -> DataFrame:
-    """Write ``fold_predictions``, and report each fold's accuracy and ROC area with their mean and spread."""
+    """Write ``fold_predictions``, and report each fold's accuracy and ROC area with their mean and spread.
+
+    The folds share the description vectors, which depend on no other row. Scaling and trees are fitted per fold.
+    """
     spark, dealt, numbers = lines.sparkSession, assign_folds(lines, folds), range(1, folds + 1)
+    text, kept = text_model or HashedWords(), ("line_item_id", "file_name", "fold", "label_num")
+    rows, seen = counted(with_text_vector(on_all_cores(dealt), text).select(*kept, *NUMERIC_FEATURES, TEXT_VECTOR))
+    embedded = checkpoint(rows)
 
     def predict(fold: int) -> DataFrame:
-        model = LossModel.fit(dealt.where(F.col("fold") != fold), text_model)
-        scored = model.score(dealt.where(F.col("fold") == fold))
-        return scored.select("line_item_id", "file_name", "fold", "label_num", "pred_num", "pred_prob")
+        held_out = F.col("fold") == fold
+        model = LossModel.fit_trees(Features.fit(dealt.where(~held_out), text_model), embedded.where(~held_out))
+        return model.score(embedded.where(held_out)).select(*kept, "pred_num", "pred_prob")
 
-    parts = side_by_side(spark, *[partial(predict, fold) for fold in numbers])
+    train_rows = seen.get["rows"] * (folds - 1) // folds
+    at_once = _folds_at_once(train_rows, text.dimensions + len(NUMERIC_FEATURES), cache_bytes(spark))
+    parts = side_by_side(spark, *[partial(predict, fold) for fold in numbers], at_once=at_once)
     predictions = write_table(reduce(lambda so_far, part: so_far.union(part), parts), out_dir, "fold_predictions")
 
     def judge(fold: int) -> tuple[float, float | None]:

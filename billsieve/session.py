@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import statistics
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -70,8 +71,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+def cache_bytes(spark: SparkSession) -> int:
+    """The memory that the present executors have between them for cached rows."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [process.totalOnHeapStorageMemory() for process in processes]
+    # The session's own process is listed too, but it runs tasks only in a local session.
+    return max(len(sizes) - 1, 1) * statistics.median_low(sizes or [0])
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list:
+    """Run independent Spark actions at the same time, or ``at_once`` at a time, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from billsieve.evaluation.jobs import evaluate_saved_model
@@ -14,6 +16,7 @@ from billsieve.evaluation.publishing import read_published_predictions
 from billsieve.model import jobs
 from billsieve.model.classifier import LossModel, model_folder
 from billsieve.model.features import Features
+from billsieve.model.folds import cross_validate
 from billsieve.model.scaling import NUMERIC_FEATURES, Scaler
 from billsieve.model.sentence_model import SentenceEncoder
 from billsieve.model.split import assign_splits, split_sizes
@@ -224,6 +227,47 @@ def test_each_fold_is_scored_by_a_model_of_the_other_folds(spark, sample_dir, ou
     assert [*reported.pop("by_fold"), *reported.values()] == pytest.approx([*areas, np.mean(areas), np.std(areas)])
 
 
+def invented_lines(spark):
+    """Labelled lines with six descriptions, one of them null, made up for the tests."""
+    numbers = [f"double(id % {place + 2}) AS {name}" for place, name in enumerate(NUMERIC_FEATURES)]
+    description = "concat('Nuts, size ', nullif(id % 6, 0)) AS description"
+    return spark.range(24).selectExpr(
+        "id AS line_item_id", "string(id % 8) AS file_name", description, *numbers, "double(id % 2) AS saving_loss"
+    )
+
+
+def test_folds_share_their_text_vectors_and_take_turns_when_memory_is_short(spark, tmp_path, out_dir, monkeypatch):
+    asked, fit, turns = tmp_path / "asked.txt", GBTClassifier.fit, []
+
+    def lengths(texts):
+        with asked.open("a") as log:
+            log.writelines(f"{text}\n" for text in texts)
+        return [[len(text), 1] for text in texts]
+
+    def watched_fit(classifier, examples):
+        turns.append("start")
+        trees = fit(classifier, examples)
+        turns.append("end")
+        return trees
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched_fit)
+    monkeypatch.setattr("billsieve.model.folds.cache_bytes", lambda _: 4_000)
+    result = cross_validate(invented_lines(spark), out_dir, TextModel("lengths", 2, lambda: lengths), folds=2)
+    assert sorted(row.line_item_id for row in result.collect()) == list(range(24))
+    assert sorted(asked.read_text().splitlines()) == ["", *(f"Nuts, size {size}" for size in range(1, 6))]
+    assert turns == ["start", "end"] * 2
+
+
+def test_the_trees_get_the_same_features_without_their_zeros(spark):
+    lines = invented_lines(spark)
+    features = Features.fit(lines)
+    vectors, arrays = (
+        dict(add(lines).select("line_item_id", "features").collect()) for add in (features.as_examples, features.add_to)
+    )
+    assert all(isinstance(vector, SparseVector) for vector in vectors.values())
+    assert {line: vector.toArray().tolist() for line, vector in vectors.items()} == arrays
+
+
 def test_five_folds_need_five_files(spark, tmp_path):
     write_rows(tmp_path, "training_lines", awkward.SCORED_LINES[:4])
     with pytest.raises(ValueError, match="5 folds need as many invoice files"):
