Find ledger ids on keys alone when merging an export

Symptom: merge_lines_into_ledger shuffled 448 MB to merge 0.05 GB (600,000 lines).
Evidence: invoice headers crossed five shuffles and line fields four on the way to their ids, and every full line was shuffled (100 MB) to find the 13% that are skipped.
Fix: wide columns stay out of the id lookups. Stored ids join in the first-row aggregation, headers and line fields meet their ids once at the end, and skipped lines pass the size-limited key filter before their join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 805 s, shuffle 4.31 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.92 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 285 -> 218 MB; at 6 GB of input CPU 3138 -> 2784 s, shuffle 27.68 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 802 -> 764 s, shuffle 4.50 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.92 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -10,67 +10,89 @@ from pyspark.sql import functions as F
 from billsieve.exports.cleaning import clean_lines
 from billsieve.ledger.star import CUSTOMER, ENTITIES, ENTITY_TABLES, INVOICE, LINE_FIELDS, VENDOR, link_invoices
 from billsieve.ledger.store import Ledger
-from billsieve.operators.joins import attach, attach_salted, prefilter
+from billsieve.operators.joins import attach_salted, prefilter
 from billsieve.operators.ordering import number_rows
-from billsieve.session import side_by_side
+from billsieve.session import checkpoint, side_by_side
 from billsieve.sources.files import report
 from billsieve.sources.table_set import TableSet
 from billsieve.sources.tables import write_table
 
+_KEYS = tuple(name for entity in ENTITIES for name in entity.key)
+_IDS = tuple(entity.id for entity in ENTITIES)
+
 
 def identify(store: TableSet, name: str, lines: DataFrame, *of_stored: Column) -> DataFrame:
     """The entities of ``lines`` that belong in the table ``name``, with their ids and ``is_new``.
 
     A stored key has its lowest id, and the aggregates ``of_stored`` over its rows. New keys continue the ids in order
-    of first appearance: they are sorted in front, so one numbering serves all rows.
+    of first appearance: they are sorted in front, so one numbering serves all rows. Details are sorted along, so
+    ``lines`` should have only those that the caller needs.
     """
-    entity = ENTITY_TABLES[name]
+    entity = ENTITY_TABLES[name].within(lines)
     stored = entity.with_line_key(store.read(name))
     if store.folders[name]:
         stored = prefilter(clean_lines(lines.select(*entity.key)))(stored)
     known = stored.groupBy(*entity.key).agg(F.min(entity.id).alias("stored_id"), *of_stored)
-    seen = attach(entity.first_seen(lines), known, entity.key).withColumn("is_new", F.isnull("stored_id"))
+    seen = entity.first_seen(lines, known).withColumn("is_new", F.isnull("stored_id"))
     numbered = number_rows(seen, [F.desc("is_new"), "row_no"], entity.id, store.next_id(name))
     identified = numbered.withColumn(entity.id, F.coalesce("stored_id", entity.id)).drop("stored_id")
     return entity.with_clean_details(identified)
 
 
+def _with_headers(linked: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``linked`` invoices as the ledger stores them, with the header fields of their first line."""
+    headers = lines.drop(*VENDOR.key, *CUSTOMER.key)
+    entity = INVOICE.within(headers)
+    first = entity.first_seen(headers, linked.select(*INVOICE.key, *_IDS)).where(F.isnotnull(INVOICE.id))
+    return entity.stored(entity.with_clean_details(first))
+
+
 def merge_lines(lines: DataFrame, store: TableSet, out_dir: str, *kept: str) -> DataFrame:
     """Add the unseen vendors, customers and invoices of ``lines`` to ``store``, in one commit.
 
     Lines of an invoice that the ledger already holds are 'skipped', so merging the same export twice adds
     nothing. They are kept in ``skipped_lines``. Returns each row's ``action``, ids and ``kept`` line fields.
+
+    Finding the ids takes several shuffles, so it is done on keys. Header and line fields meet their ids at the end.
     """
     spark = lines.sparkSession
+    # ``_line`` tells lines apart even where a ``row_no`` is repeated. The checkpoint keeps it from changing.
+    items = clean_lines(lines.select("row_no", *_KEYS, *LINE_FIELDS), only=_KEYS)
+    items = checkpoint(items.withColumn("_line", F.monotonically_increasing_id()))
     vendors, customers, invoices, first_line_id = side_by_side(
-        spark, *[partial(identify, store, name, lines) for name in ENTITY_TABLES], partial(store.next_id, "lines")
+        spark,
+        partial(identify, store, "vendors", lines),
+        partial(identify, store, "customers", lines),
+        partial(identify, store, "invoices", items),
+        partial(store.next_id, "lines"),
     )
     invoice_ids = invoices.select(*INVOICE.key, INVOICE.id, "is_new"), INVOICE.key
 
     def place_lines() -> DataFrame:
-        keyed = clean_lines(lines, only=[name for entity in ENTITIES for name in entity.key])
-        linked = attach_salted(keyed, "row_no", VENDOR.ids(vendors), CUSTOMER.ids(customers), invoice_ids)
-        narrow = linked.select("row_no", "is_new", *[entity.id for entity in ENTITIES], *LINE_FIELDS)
-        return number_rows(narrow, [F.desc("is_new"), "row_no"], "line_item_id", first_line_id)
+        # Each join trades a key for its id, so the longest key goes first.
+        linked = attach_salted(items, "row_no", CUSTOMER.ids(customers), VENDOR.ids(vendors), invoice_ids)
+        narrow = linked.select("_line", "row_no", "is_new", *_IDS, *kept)
+        return number_rows(narrow, [F.desc("is_new"), "row_no", "_line"], "line_item_id", first_line_id)
 
     def keep_skipped() -> None:
-        held = INVOICE.ids(invoices.where(~F.col("is_new")))
-        skipped = attach_salted(clean_lines(lines, only=INVOICE.key), "row_no", held, how="inner")
-        write_table(skipped, out_dir, "skipped_lines")
+        held = invoices.where(~F.col("is_new"))
+        candidates = prefilter(held.select(*INVOICE.key))(clean_lines(lines, only=INVOICE.key))
+        write_table(attach_salted(candidates, "row_no", INVOICE.ids(held), how="inner"), out_dir, "skipped_lines")
 
     placed, _ = side_by_side(spark, place_lines, keep_skipped)
+    line_ids = placed.where("is_new").select("_line", "line_item_id", INVOICE.id)
     additions = Ledger(
-        VENDOR.stored(vendors),
-        CUSTOMER.stored(customers),
-        link_invoices(invoices, vendors, customers),
-        clean_lines(placed),
+        VENDOR.stored(vendors.where("is_new")),
+        CUSTOMER.stored(customers.where("is_new")),
+        _with_headers(link_invoices(invoices.where("is_new"), vendors, customers), lines),
+        clean_lines(line_ids.join(items.select("_line", *LINE_FIELDS), "_line")),
     )
-    inserted = store.commit(append={name: rows.where("is_new") for name, rows in additions.tables().items()})
+    inserted = store.commit(append=additions.tables())
     report(spark, out_dir, "ledger_merge", **inserted)
     return placed.select(
         "row_no",
         F.when(F.col("is_new"), "inserted").otherwise("skipped").alias("action"),
-        *[entity.id for entity in ENTITIES],
+        *_IDS,
         F.when(F.col("is_new"), F.col("line_item_id")).alias("line_item_id"),
         *kept,
     )

@@ -6,7 +6,7 @@ the first line of each entity, after the others have been dropped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billsieve.exports.cleaning import clean_lines
 from billsieve.functions.money import or_zero
 from billsieve.ledger.store import Ledger, open_ledger
-from billsieve.operators.first_rows import first_rows
+from billsieve.operators.first_rows import first_rows, first_rows_with
 from billsieve.operators.joins import attach_salted
 from billsieve.operators.ordering import number_rows
 from billsieve.operators.parallelism import shuffle_partitions
@@ -40,10 +40,19 @@ class Entity:
         """The key and the details."""
         return *self.key, *self.details
 
-    def first_seen(self, lines: DataFrame) -> DataFrame:
-        """One row per cleaned key, null being a key too, with the ``row_no`` and details of its first line."""
+    def within(self, lines: DataFrame) -> Entity:
+        """The entity with only the details that ``lines`` has columns for."""
+        return replace(self, details=tuple(name for name in self.details if name in lines.columns))
+
+    def first_seen(self, lines: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+        """One row per cleaned key, null being a key too, with the ``row_no`` and details of its first line.
+
+        A ``lookup`` that holds each key once adds its other columns.
+        """
         keyed = clean_lines(lines.selectExpr("row_no", *self.columns), only=self.key)
-        return first_rows(keyed, self.key, "row_no")
+        if lookup is None:
+            return first_rows(keyed, self.key, "row_no")
+        return first_rows_with(keyed, self.key, "row_no", lookup)
 
     def with_clean_details(self, first_seen: DataFrame) -> DataFrame:
         """Clean the columns that :meth:`first_seen` left as they were."""

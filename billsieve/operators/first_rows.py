@@ -22,6 +22,20 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Column | str, *extra
     return _pick(rows, keys, F.min_by, order, extras)
 
 
+def first_rows_with(rows: DataFrame, keys: Sequence[str], order: str, lookup: DataFrame) -> DataFrame:
+    """:func:`first_rows`, with the columns of a ``lookup`` that holds each key once, or nulls if it lacks the key.
+
+    Both tables go through the one aggregation. A join that matches null keys would shuffle the first rows again.
+    """
+
+    def packed(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*keys, F.struct(*table.drop(*keys).columns).alias(name))
+
+    both = packed(rows, "_own").unionByName(packed(lookup, "_lookup"), allowMissingColumns=True)
+    picked = first_rows(both, keys, f"_own.{order}", F.count("_own").alias("_count"), F.max("_lookup").alias("_found"))
+    return picked.where(F.col("_count") > 0).select(*keys, "_own.*", "_found.*")
+
+
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
     """The row with the highest ``order`` of each key; see :func:`first_rows`."""
     return _pick(rows, keys, F.max_by, order, extras)

@@ -93,6 +93,15 @@ def grouped(rows, *keys):
     return groups
 
 
+def task_total(events, group, figure):
+    """The sum of one task metric over the tasks that ``events`` has not reported yet."""
+    return sum(event["Task Metrics"][group][figure] for event in events('"Task Metrics"'))
+
+
+def shuffled_bytes(events):
+    return task_total(events, "Shuffle Write Metrics", "Shuffle Bytes Written")
+
+
 def final_plan(result):
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     result.collect()

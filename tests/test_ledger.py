@@ -1,5 +1,6 @@
 """What loads, merges and repairs leave in storage, and the grouping of misread vendors."""
 
+import random
 import shutil
 from collections import Counter
 
@@ -10,7 +11,16 @@ from billsieve.ledger import jobs, sql
 from billsieve.ledger.store import open_ledger, read_ledger
 from billsieve.sources.files import read_report
 from tests import awkward, by_hand
-from tests.support import assert_matches_sql, assert_same_rows, grouped, read_rows, rows_of, run_sql, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    grouped,
+    read_rows,
+    rows_of,
+    run_sql,
+    shuffled_bytes,
+    write_rows,
+)
 
 
 def stored(spark, folder):
@@ -95,6 +105,62 @@ def test_a_merge_keeps_stored_rows_and_adds_nothing_twice(spark, sample_dir, out
     assert stored(spark, sample_dir) == before
 
 
+def write_merge_inputs(folder, lines, **ledger):
+    write_rows(folder, "flat_lines", lines)
+    for name in ("vendors", "customers", "invoices", "lines"):
+        write_rows(folder, f"ledger_{name}", ledger.get(name, []))
+    return str(folder)
+
+
+@pytest.mark.parametrize("field", ["description", "notes"])
+def test_a_merge_shuffles_line_and_header_fields_once(spark, tmp_path, out_dir, like_a_cluster, events, field):
+    draw = random.Random(1)
+    lines = [{"row_no": row, "invoice_number": str(row), field: draw.randbytes(5_000).hex()} for row in range(200)]
+    folder = write_merge_inputs(tmp_path, lines, invoices=[{"invoice_id": 1, "invoice_number": "7"}])
+    assert jobs.merge_lines_into_ledger(spark, folder, out_dir).where("action = 'inserted'").count() == 199
+    assert 0.5 < shuffled_bytes(events) / sum(len(line[field]) for line in lines) < 1.5
+
+
+def test_a_merge_keeps_null_keys_and_repeated_row_numbers_apart(spark, tmp_path, out_dir, like_a_cluster):
+    columns = "row_no", "invoice_number", "vendor_name", "description", "notes"
+    rows = [
+        (1, "", " ", "blank keys", " first  note "),
+        (2, None, "Ash", "null number", "later note"),
+        *[(3, "A", "Elm", "copied", None)] * 2,
+        (4, "B", " Ash ", "shares its row", "of B"),
+        (4, "held", None, "skipped", "of held"),
+    ]
+    folder = write_merge_inputs(
+        tmp_path,
+        [dict(zip(columns, row)) for row in rows],
+        vendors=[{"vendor_id": 5}, {"vendor_id": 3}, {"vendor_id": 4, "name": "Unused"}],
+        invoices=[{"invoice_id": 9, "invoice_number": "held"}],
+    )
+    assert sorted(jobs.merge_lines_into_ledger(spark, folder, out_dir).collect()) == [
+        (1, "inserted", 3, 1, 10, 1),
+        (2, "inserted", 6, 1, 10, 2),
+        (3, "inserted", 7, 1, 11, 3),
+        (3, "inserted", 7, 1, 11, 4),
+        (4, "inserted", 6, 1, 12, 5),
+        (4, "skipped", 3, 1, 9, None),
+    ]
+    ledger = read_ledger(spark, out_dir)
+    assert sorted(ledger.lines.select("line_item_id", "invoice_id", "description").collect()) == [
+        (1, 10, "blank keys"),
+        (2, 10, "null number"),
+        (3, 11, "copied"),
+        (4, 11, "copied"),
+        (5, 12, "shares its row"),
+    ]
+    assert sorted(ledger.invoices.select("invoice_id", "invoice_number", "vendor_id", "notes").collect()) == [
+        (9, "held", None, None),
+        (10, None, 3, "first note"),
+        (11, "A", 7, None),
+        (12, "B", 6, "of B"),
+    ]
+    assert [row["notes"] for row in read_rows(out_dir, "skipped_lines")] == ["of held"]
+
+
 def test_repairing_twice_changes_nothing_more(spark, awkward_dir, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     jobs.repair_ledger_reloads(spark, awkward_dir, once)
