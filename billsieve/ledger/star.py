Handle a streamed document's header once, not on every line

Symptom: stream_documents_to_ledger shuffled 228 MB for 0.02 GB of documents (67,402 deliveries).
Evidence: every line carried its whole header through cleaning, the sort and the regrouping into headers, which then crossed three joins. The summary picked the current headers twice, with fields that it never returns.
Fix: headers travel only where they are used. They are flattened once per version, apart from the lines, and meet their ids in one join; the summary picks them once, without notes, terms and bank details.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 554 s, shuffle 1.66 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.30 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 2385 -> 1564 s, shuffle 13.66 -> 8.11 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.99 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 352 -> 306 MB; with hot keys, at 1 GB of input CPU 708 -> 576 s, shuffle 1.66 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -94,9 +94,17 @@ ENTITIES = (VENDOR, CUSTOMER, INVOICE)
 ENTITY_TABLES = dict(zip(Ledger._fields, ENTITIES))
 
 
-def link_invoices(invoices: DataFrame, vendors: DataFrame, customers: DataFrame) -> DataFrame:
-    """Numbered invoices as the ledger stores them, pointing at the vendor and customer of their first line."""
-    return INVOICE.stored(attach_salted(invoices, INVOICE.id, VENDOR.ids(vendors), CUSTOMER.ids(customers)))
+def link_invoices(
+    invoices: DataFrame, vendors: DataFrame, customers: DataFrame, numbered: DataFrame | None = None
+) -> DataFrame:
+    """Numbered invoices as the ledger stores them, pointing at the vendor and customer of their first line.
+
+    Invoices that have no id yet take that of their number in ``numbered``.
+    """
+    parties = VENDOR.ids(vendors), CUSTOMER.ids(customers)
+    if numbered is None:
+        return INVOICE.stored(attach_salted(invoices, INVOICE.id, *parties))
+    return INVOICE.stored(attach_salted(invoices, "row_no", *parties, INVOICE.ids(numbered)))
 
 
 def build_invoices(lines: DataFrame) -> DataFrame:

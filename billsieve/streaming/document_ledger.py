@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billsieve.documents.flatten import flat_lines, parse_documents
 from billsieve.exports.cleaning import clean_lines
 from billsieve.ledger.merge import identify
-from billsieve.ledger.star import CUSTOMER, ENTITY_TABLES, INVOICE, LINE_FIELDS, VENDOR, link_invoices
+from billsieve.ledger.star import CUSTOMER, ENTITIES, INVOICE, LINE_FIELDS, VENDOR, link_invoices
 from billsieve.ledger.store import LEDGER_SCHEMAS, LEDGER_SORTING, Ledger
 from billsieve.operators.first_rows import first_rows
-from billsieve.operators.joins import attach_salted
+from billsieve.operators.joins import attach, attach_salted
 from billsieve.operators.ordering import number_rows
 from billsieve.session import checkpoint, side_by_side
+from billsieve.sources.schemas import FLAT_HEADER
 from billsieve.sources.table_set import Tables
 from billsieve.streaming.documents import VERSION, VersionStream
 
 _PER_VERSION = ("invoices", "lines")
 
 
+def _headers(parsed: DataFrame) -> DataFrame:
+    """The cleaned header of each version that has lines. Its ``row_no`` sorts as those lines do."""
+    first_item = F.slice(F.array_compact("invoice.line_items"), 1, 1)
+    one_line_each = parsed.withColumn("invoice", F.col("invoice").withField("line_items", first_item))
+    first_lines = clean_lines(flat_lines(one_line_each, "modified_at"))
+    return first_lines.select(F.struct(*VERSION).alias("row_no"), *VERSION, *FLAT_HEADER)
+
+
 class DocumentLedger(VersionStream):
     """Keeps four tables that hold what a fresh load of each file's latest version would. A key keeps its id.
 
@@ -42,19 +53,24 @@ class DocumentLedger(VersionStream):
         return checkpoint(parse_documents(self._new_versions(batch)))
 
     def additions(self, prepared: DataFrame) -> Tables:
-        flat = clean_lines(flat_lines(prepared, "modified_at"))
-        lines = number_rows(flat, [*VERSION, "position"], "row_no", self.tables.next_id("lines"))
-        vendors, customers, invoices, headers = side_by_side(
+        flat = clean_lines(flat_lines(prepared, "modified_at")).select(*VERSION, "position", *INVOICE.key, *LINE_FIELDS)
+        items, headers = side_by_side(
             prepared.sparkSession,
-            *[partial(identify, self.tables, name, lines) for name in ENTITY_TABLES],
-            lambda: checkpoint(first_rows(lines, VERSION, "row_no").select("modified_at", *INVOICE.columns)),
+            partial(number_rows, flat, [*VERSION, "position"], "line_item_id", self.tables.next_id("lines")),
+            partial(checkpoint, _headers(prepared)),
         )
-        headers = attach_salted(headers, "file_name", INVOICE.ids(invoices))
-        items = lines.selectExpr("row_no AS line_item_id", *VERSION, *INVOICE.key, *LINE_FIELDS)
+        vendors, customers, invoices = side_by_side(
+            prepared.sparkSession,
+            partial(identify, self.tables, "vendors", headers),
+            partial(identify, self.tables, "customers", headers),
+            partial(identify, self.tables, "invoices", headers.select("row_no", *INVOICE.key)),
+        )
+        # Only keys pass through the three lookups. The other header fields are shuffled once, to meet the ids.
+        ids = link_invoices(headers, vendors, customers, invoices).select(*VERSION, *[entity.id for entity in ENTITIES])
         added = Ledger(
             VENDOR.stored(vendors.where("is_new")),
             CUSTOMER.stored(customers.where("is_new")),
-            link_invoices(headers, vendors, customers),
+            attach(INVOICE.stored(headers), ids, VERSION),
             attach_salted(items, "line_item_id", INVOICE.ids(invoices)),
         )
         return super().additions(prepared) | added.tables()
@@ -63,7 +79,10 @@ class DocumentLedger(VersionStream):
         rows = self.tables.read(name)
         return self._of_latest_versions(rows) if name in _PER_VERSION else rows
 
-    def ledger(self) -> Ledger:
-        """The current rows of all four tables, with one header per invoice."""
+    def ledger(self, without: Sequence[str] = ()) -> Ledger:
+        """The current rows of all four tables, with one header per invoice.
+
+        A header is picked as a whole, so its unused fields are shuffled too unless ``without`` names them.
+        """
         ledger = Ledger(*map(self.current, Ledger._fields))
-        return ledger._replace(invoices=first_rows(ledger.invoices, [INVOICE.id], "file_name"))
+        return ledger._replace(invoices=first_rows(ledger.invoices.drop(*without), [INVOICE.id], "file_name"))

@@ -14,9 +14,9 @@ from billsieve.ledger.store import read_ledger_tables
 from billsieve.lookup.answers import read_index
 from billsieve.model.classifier import PASS_MARK, LossModel, model_version
 from billsieve.model.text_vectors import TextModel
-from billsieve.session import output_folder
+from billsieve.session import checkpoint, output_folder
 from billsieve.sources import files
-from billsieve.sources.schemas import INVOICE_TOTALS
+from billsieve.sources.schemas import BANK_FIELDS, INVOICE_TOTALS
 from billsieve.sources.versions import current_version, new_version
 from billsieve.streaming.document_ledger import DocumentLedger
 from billsieve.streaming.documents import CurrentLines, DailyLoss
@@ -56,7 +56,9 @@ def stream_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_documents_to_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a star schema current as documents arrive, come late or are rewritten; return its invoices."""
     stream = DocumentLedger(spark, f"{output_folder(spark, out_dir)}/document_ledger")
-    ledger = stream.catch_up_with(data_dir, "invoice_files").ledger()
+    ledger = stream.catch_up_with(data_dir, "invoice_files").ledger(without=(*BANK_FIELDS, "notes", "terms"))
+    # Describing the invoices reads them twice: to find hot parties, and to join them.
+    ledger = ledger._replace(invoices=checkpoint(ledger.invoices))
     keys = "invoice_number", "invoice_id", "vendor_id", "customer_id", "file_name"
     dates = [F.col(name).cast("date") for name in ("invoice_date", "due_date")]
     parties = "vendor_name", "customer_name", "customer_address"

@@ -2,7 +2,9 @@
 
 import json
 import os
+import random
 import time
+from datetime import UTC, datetime
 
 import pytest
 
@@ -16,7 +18,7 @@ from billsieve.sources.files import read_report
 from billsieve.streaming.document_ledger import DocumentLedger
 from billsieve.streaming.jobs import stream_documents_to_ledger, stream_invoice_file_upsert, stream_star_load
 from tests import by_hand
-from tests.support import assert_same_rows, grouped, read_rows, rows_of
+from tests.support import assert_same_rows, grouped, read_rows, rows_of, shuffled_bytes, write_rows
 
 
 def merge_outcomes(folder):
@@ -122,6 +124,58 @@ def test_a_watched_folder_gives_up_old_hidden_empty_and_rewritten_files(spark, t
     assert stream.current("quarantine").select("file_name", "content").collect() == [("c.json", "")]
 
 
+def delivery(name, day, **document):
+    """An invoice file that is made up for a test."""
+    modified_at = day and datetime(2024, 1, day, tzinfo=UTC)
+    return {"file_name": name, "modified_at": modified_at, "content": json.dumps(document)}
+
+
+def test_a_stream_shuffles_a_header_once_as_text_and_once_as_fields(spark, tmp_path, out_dir, like_a_cluster, events):
+    draw, items = random.Random(1), [{"amount": 1}, {"amount": 2}]
+    notes = [draw.randbytes(5_000).hex() for _ in range(200)]
+    files = [delivery(f"{n}.json", 1, invoice_number=n, notes=note, line_items=items) for n, note in enumerate(notes)]
+    write_rows(tmp_path, "invoice_files", files)
+    assert len(rows_of(stream_documents_to_ledger(spark, str(tmp_path), out_dir))) == 200
+    assert 0.5 < shuffled_bytes(events) / sum(map(len, notes)) < 2.5
+    stored = DocumentLedger(spark, f"{out_dir}/document_ledger").ledger().invoices
+    assert sorted(row["notes"] for row in rows_of(stored)) == sorted(notes)
+
+
+def test_a_stream_stores_null_keys_copies_and_gaps_among_items(spark, tmp_path, out_dir, like_a_cluster):
+    one, ash = [{"amount": 1}], {"name": " Ash "}
+    files = [
+        *[delivery("a.json", 1, line_items=[None, "no item", {"amount": 2}, None, {}])] * 2,
+        delivery("b.json", 1, invoice_number="7", line_items=one),
+        delivery("b.json", 2, invoice_number="", vendor=ash, line_items=one),
+        delivery("c.json", None, invoice_number="8", vendor=ash, line_items=one),
+        delivery("d.json", 1, invoice_number="9", vendor={"name": "Elm"}, line_items=[None]),
+        delivery("e.json", 1, invoice_number="10"),
+        delivery("f.json", 1) | {"content": None},
+    ]
+    write_rows(tmp_path, "invoice_files", files)
+    result = stream_documents_to_ledger(spark, str(tmp_path), out_dir)
+    described = result.select("invoice_number", "file_name", "vendor_name", "line_count", "amount_sum")
+    assert described.orderBy("file_name").collect() == [(None, "a.json", None, 3, 3.0), ("8", "c.json", "Ash", 1, 1.0)]
+
+    def stored(name, *columns):
+        return sorted(DocumentLedger(spark, f"{out_dir}/document_ledger").tables.read(name).select(*columns).collect())
+
+    assert stored("vendors", "vendor_id", "name") == [(1, None), (2, "Ash")]
+    assert stored("invoices", "file_name", "invoice_id", "vendor_id", "customer_id") == [
+        ("a.json", 1, 1, 1),
+        ("b.json", 1, 2, 1),
+        ("b.json", 2, 1, 1),
+        ("c.json", 3, 2, 1),
+    ]
+    assert stored("lines", "line_item_id", "invoice_id", "amount") == [
+        (1, 1, 2.0),
+        (2, 1, None),
+        (3, 2, 1.0),
+        (4, 1, 1.0),
+        (5, 3, 1.0),
+    ]
+
+
 @pytest.mark.parametrize("job", [stream_documents_to_ledger, stream_star_load, merge_documents_into_ledger])
 def test_a_missing_input_is_an_error(spark, tmp_path, job):
     with pytest.raises(OSError, match="invoice_files|flat_lines"):
